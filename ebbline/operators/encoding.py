@@ -128,7 +128,8 @@ class Encoding:
             .groupBy("pos")
             .agg(F.expr("if(min(col) = max(col), array(min(col), 1), array(avg(col), stddev_pop(col)))"))
         )
-        scales = {places[position]: scale for position, scale in statistics.collect()}
+        found = dict(statistics.collect())
+        scales = {place: found.get(position, [0.0, 1.0]) for position, place in enumerate(places)}
         return Encoding(tuple(replace(e, scale=scales.get(i, e.scale)) for i, e in enumerate(self.inputs)))
 
     def vector(self, element_type: str = "double") -> Column:
