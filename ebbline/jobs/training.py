@@ -1,7 +1,9 @@
 """Jobs that train classifiers with given settings. Runs go to the tracking tables, models to ``artifacts``."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ebbline.functions.numbers import plain_number
 from ebbline.jobs import steps
 from ebbline.learning import presets
 from ebbline.learning.classifier import Classifier, feature_importance, train_classifier, train_classifiers
+from ebbline.learning.mllib import train_mllib_model
 from ebbline.learning.panel import score_all_models
 from ebbline.learning.settings import FAMILIES, Logistic, Settings, check_families
 from ebbline.operators import evaluation, history
@@ -17,7 +20,8 @@ from ebbline.operators.scoring import decide
 from ebbline.operators.weights import BALANCED
 from ebbline.plans.evaluation import correlation_matrix
 from ebbline.schema import EVALUATION_METRICS, FAMILY_EXPERIMENTS, KEY, PRODUCTION
-from ebbline.session import new_folder
+from ebbline.session import concurrently, new_folder
+from ebbline.sources import snapshots
 from ebbline.sources.tables import materialize, read_table, replace_tables, small_table
 from ebbline.sources.tracking import Run, log_runs, model_path, now_millis
 
@@ -117,6 +121,22 @@ def score_with_reloaded_models(spark: SparkSession, input_dir: str, output_dir:
     )
 
 
+def train_mllib_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train each family as a plain MLlib model into ``mllib_models``, and evaluate the reloaded copies."""
+    folder = f"{output_dir or new_folder(spark, 'handover')}/mllib_models"
+    prepared = recipes.prep_dummy(read_table(spark, input_dir, "subscribers"), trainable_only=True)
+
+    def train_and_reload(family: str) -> PipelineModel:
+        with snapshots.replacing(spark, f"{folder}/{family}") as path:
+            train_mllib_model(prepared.train, prepared.encoding, presets.FIXED[family]).save(path)
+        return PipelineModel.load(path)
+
+    models = concurrently(spark, [partial(train_and_reload, family) for family in FAMILIES])
+    scores = steps.held_out_scores(prepared.test, dict(zip(FAMILIES, models)))
+    results = evaluation.evaluate(scores, ["model_name"])
+    return results.selectExpr("model_name AS family", "n_rows AS n_test", *EVALUATION_METRICS)
+
+
 def refit_best_trial(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, experiment: str = FAMILY_EXPERIMENTS["logistic"]
 ) -> DataFrame:

@@ -1,18 +1,19 @@
-"""Training rows as cached NumPy blocks spread over the cluster, and the two ways to sum over them.
+"""Training rows as cached NumPy blocks spread over the cluster, and passes over them.
 
 Every trainer repeats one step: each task reduces its own blocks to sums whose size depends on the models
-alone, and Spark adds those up. No task, and no other process, ever sees more rows than its partition.
-Boosting takes hundreds of such passes, and an RDD pass has half the fixed cost of a DataFrame one, which is
-why this is the only place that leaves the DataFrame API.
+alone, Spark adds those up, and the models move on. Rows never leave their partition. Boosting takes hundreds
+of such passes, and an RDD pass has half the fixed cost of a DataFrame one, which is why training is the only
+part of the package that leaves the DataFrame API.
 """
 
 import math
 import pickle
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from types import SimpleNamespace
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,18 @@ from ebbline.session import shared_folder, ship_package
 STORAGE = StorageLevel.MEMORY_AND_DISK
 
 # Below the first size a task is mostly overhead; above the second its rows may not fit in memory.
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# The most partial sums that one task adds up.
+# The most partial sums that one task adds up without an intermediate step.
 FAN_IN = 64
 
+# Partial sums up to this total size are fetched and added at once, which saves the shuffle stage.
+MAX_FETCHED_BYTES = 4 << 20
+
+# Questions up to this size travel with the tasks, and larger ones by broadcast.
+MAX_INLINED_BYTES = 512 << 10
+
 
 class Block(NamedTuple):
     """Some thousand rows. ``draws`` are random bits from each row's key, for sampling."""
@@ -68,7 +75,8 @@ class TrainingRows:
 
     def without_fold(self, fold: int) -> "TrainingRows":
         blocks = self.blocks.map(lambda block: Block(*(column[block.folds != fold] for column in block)))
-        return replace(self, blocks=blocks, counts={k: rows for k, rows in self.counts.items() if k[0] != fold})
+        counts = {group: rows for group, rows in self.counts.items() if group[0] != fold}
+        return replace(self, blocks=blocks, counts=counts)
 
 
 @contextmanager
@@ -81,40 +89,79 @@ def cached(blocks: RDD) -> Iterator[RDD]:
 
 @contextmanager
 def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[TrainingRows]:
-    """Cache the rows of ``df``, which has a ``label`` and perhaps a ``fold``, for the length of a block."""
+    """Cache the rows of ``df``, which has a ``label`` and perhaps a ``fold``, until the context ends."""
     spark, width = df.sparkSession, len(encoding.inputs)
     shared_folder(spark)
     ship_package(spark)
     folded = df if "fold" in df.columns else df.withColumn("fold", F.lit(0))
     counts = {(fold, label): rows for fold, label, rows in folded.groupBy("fold", "label").count().collect()}
-    total, cores = sum(counts.values()), spark.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(total / MIN_ROWS_PER_TASK)), math.ceil(total / MAX_ROWS_PER_TASK), 1)
+    total, folds = sum(counts.values()), {fold for fold, _ in counts}
+    # Folds are trained side by side, so each needs only its share of the cores.
+    cores = spark.sparkContext.defaultParallelism / max(len(folds), 1)
+    tasks = math.ceil(max(min(cores, total / MIN_ROWS_PER_TASK), total / MAX_ROWS_PER_TASK, 1))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for vectors, *others in (batch.columns for batch in batches):
-            labels, folds, draws = (column.to_numpy() for column in others)
-            block = Block(as_matrix(vectors, width), labels.astype("u1"), folds.astype("u2"), draws.view("u8"))
-            if not np.isfinite(block.inputs).all():
+        for batch in batches:
+            inputs = as_matrix(batch["inputs"], width)
+            if not np.isfinite(inputs).all():
                 raise ValueError("A training row has a missing input; fill or drop such rows first.")
+            labels, folds, draws = (batch[name].to_numpy() for name in ("label", "fold", "draw"))
+            block = Block(inputs, labels.astype("u1"), folds.astype("u2"), draws.view("u8"))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    encoded = folded.repartition(tasks, key).select(encoding.vector().alias("inputs"), "label", "fold", F.xxhash64(key))
-    with cached(encoded.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))) as blocks:
+    columns = [encoding.vector().alias("inputs"), "label", "fold", F.xxhash64(key).alias("draw")]
+    packed = folded.repartition(tasks, key).select(*columns).mapInArrow(pack, "block binary")
+    with cached(packed.rdd.map(lambda row: pickle.loads(row.block))) as blocks:
         yield TrainingRows(blocks, width, counts)
 
 
-def sum_all(partials: RDD) -> list[np.ndarray]:
-    """Add up equally shaped lists of arrays, through as many levels as keep the fan-in small."""
-    depth = max(1, math.ceil(math.log(partials.getNumPartitions(), FAN_IN)))
-    return partials.treeReduce(lambda ours, theirs: [a + b for a, b in zip(ours, theirs)], depth)
+class Question(Protocol):
+    """What a model wants to know about the rows: an array that adds up over them, and what follows from it."""
+
+    def summary_bytes(self) -> int: ...
+
+    def summarize(self, blocks: list) -> np.ndarray: ...
+
+    def conclude(self, total: np.ndarray) -> Any: ...
+
+
+def run_pass(blocks: RDD, questions: Sequence[Question]) -> list:
+    """Answer all the questions in one pass over the blocks.
+
+    Large summaries are shuffled by question and concluded where they meet, so only the answers come back.
+    """
+    senders = blocks.getNumPartitions()
+    is_large = len(pickle.dumps(questions)) > MAX_INLINED_BYTES
+    asked = blocks.context.broadcast(questions) if is_large else SimpleNamespace(value=questions)
+
+    def summarize(partition: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        own = list(partition)
+        return enumerate(question.summarize(own) for question in asked.value)
+
+    def conclude(numbered: tuple[int, np.ndarray]) -> tuple[int, Any]:
+        number, total = numbered
+        return number, asked.value[number].conclude(total)
+
+    summaries = blocks.mapPartitions(summarize)
+    try:
+        if senders == 1:
+            answers = summaries.map(conclude).collectAsMap()
+        elif senders * sum(question.summary_bytes() for question in questions) <= MAX_FETCHED_BYTES:
+            answers = dict(map(conclude, summaries.reduceByKeyLocally(np.add).items()))
+        else:
+            concluded = _add_up(summaries, senders, len(questions)).map(conclude)
+            answers = concluded.collectAsMap()
+            concluded.cleanShuffleDependencies()
+    finally:
+        if is_large:
+            asked.destroy()
+    return [answers[number] for number in range(len(questions))]
 
 
-def sum_by_key(partials: RDD, keys: int) -> RDD:
-    """Add up ``(key, array)`` pairs, for keys from 0, of which each partition has one per key."""
-    spread = min(keys, partials.context.defaultParallelism)
-    senders = partials.getNumPartitions()
+def _add_up(summaries: RDD, senders: int, questions: int) -> RDD:
+    receivers = min(questions, senders)
     if senders > FAN_IN:
         lanes = math.isqrt(senders)
-        salted = partials.mapPartitionsWithIndex(lambda i, pairs: (((k, i % lanes), v) for k, v in pairs))
-        partials = salted.reduceByKey(np.add, lanes * spread).map(lambda pair: (pair[0][0], pair[1]))
-    return partials.reduceByKey(np.add, min(spread, senders))
+        salted = summaries.mapPartitionsWithIndex(lambda i, own: (((n, i % lanes), part) for n, part in own))
+        summaries = salted.reduceByKey(np.add, min(lanes * questions, senders)).map(lambda kv: (kv[0][0], kv[1]))
+    return summaries.reduceByKey(np.add, receivers)

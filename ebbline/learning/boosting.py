@@ -10,15 +10,24 @@ splits and all its leaf values are computed from the margins of all trees before
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
-from ebbline.learning.blocks import STORAGE, Block, TrainingRows, sum_all
+from ebbline.learning.blocks import STORAGE, Block, TrainingRows, run_pass
 from ebbline.learning.logistic import sigmoid
 from ebbline.learning.settings import Boosted
-from ebbline.learning.trees import NodeTable, Routes, TreeEnsemble, binned, pick_features, row_tickets, tree_keys
+from ebbline.learning.trees import (
+    NodeTable,
+    Routes,
+    TreeEnsemble,
+    binned,
+    pick_features,
+    row_offsets,
+    row_tickets,
+    tree_keys,
+)
 
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
@@ -26,24 +35,25 @@ MIN_GAIN = 1e-6
 # Finished trees are folded into the cached margins every few passes, and less often the margins are
 # checkpointed, so that a lost executor costs a bounded amount of work.
 PASSES_PER_REFRESH = 10
-PASSES_PER_CHECKPOINT = 110
+REFRESHES_PER_CHECKPOINT = 11
 
 # Derivatives are whole multiples of this, so their sums are exact and do not depend on the order of rows.
 _GRAIN = 2.0**-20
 
 
 class _Cuts(NamedTuple):
-    """Every possible split, input by input. ``last`` is the last cut of the same input."""
+    """Every possible split of the ``width`` inputs. ``last`` is the last cut of the same input."""
 
     feature: np.ndarray
     limit: np.ndarray
     last: np.ndarray
+    width: int
 
     @classmethod
     def of(cls, edges: list[np.ndarray]) -> "_Cuts":
         sizes = np.array([len(cuts) for cuts in edges])
         feature, ends = np.arange(len(edges)).repeat(sizes), sizes.cumsum()
-        return cls(feature, np.arange(len(feature)) - (ends - sizes)[feature], ends[feature] - 1)
+        return cls(feature, np.arange(len(feature)) - (ends - sizes)[feature], ends[feature] - 1, len(edges))
 
 
 class _ScoredBlock(NamedTuple):
@@ -67,54 +77,90 @@ class _ScoredBlock(NamedTuple):
         return cls(block, cells, np.count_nonzero(bins, axis=1).astype("u2"), {})
 
 
-class _Request(NamedTuple):
-    """A model as tasks see it: the trees that its cached margins lack, and the unfinished ones."""
+class _Update(NamedTuple):
+    """The finished trees that a model's cached margins lack."""
 
     model: int
-    settings: Boosted
-    class_weights: np.ndarray
     base_margin: float
     routes: Routes
     values: np.ndarray
-    places: np.ndarray
-    finished_roots: list[int]
-    unfinished: list[tuple[int, int]]
-    unfinished_keys: np.ndarray
+    roots: list[int]
+    depth: int
 
     def margins(self, scored: _ScoredBlock) -> np.ndarray:
-        rows = np.arange(len(scored.block.labels))
-        margins = np.zeros(len(rows), "f4") + scored.margins.get(self.model, self.base_margin)
-        for root in self.finished_roots:
-            margins += self.values.take(self.routes.descend(scored.block.inputs, rows, root, self.settings.max_depth))
+        bins, offsets = scored.block.inputs, row_offsets(scored.block.inputs)
+        margins = np.full(len(bins), scored.margins.get(self.model, self.base_margin), "f4")
+        for root in self.roots:
+            margins += self.values[self.routes.descend(bins, offsets, root, self.depth)]
         return margins
 
-    def histogram(self, scored: _ScoredBlock, width: int) -> np.ndarray:
-        """Per open leaf and cell, the loss's first and second derivative as one complex number."""
-        block, repeats, leaves = scored.block, scored.cells_per_row.astype(int), self.places.max() + 1
-        p = sigmoid(self.margins(scored).astype(float))
-        derivatives = self.class_weights[block.labels] * (p - block.labels + 1j * p * (1 - p))
-        per_cell = (np.rint(derivatives.view(float) / _GRAIN) * _GRAIN).view(complex).repeat(repeats)
-        sampled = row_tickets(self.unfinished_keys, block.draws) < self.settings.subsample * 65_536
-        sums, rows, starts = np.zeros((leaves + 1) * width, complex), np.arange(len(p)), self.places * np.int64(width)
-        for (root, depth), in_sample in zip(self.unfinished, sampled):
-            reached = starts.take(self.routes.descend(block.inputs, rows, root, depth))
-            cells = np.where(in_sample, reached, leaves * width).repeat(repeats)
-            np.add.at(sums, np.add(cells, scored.cells, out=cells), per_cell)
-        return sums.reshape(-1, width)[:leaves]
 
+def _refreshed(updates: list[_Update], scored: _ScoredBlock) -> _ScoredBlock:
+    return scored._replace(margins={update.model: update.margins(scored) for update in updates})
 
-def _histograms(requests: list[_Request], width: int, scored: _ScoredBlock) -> list[np.ndarray]:
-    return [request.histogram(scored, width) for request in requests]
 
+class _Splits(NamedTuple):
+    """Which open leaves to split and where, and the sums of the unsplit, the left and the right leaves."""
 
-def _refreshed(requests: list[_Request], scored: _ScoredBlock) -> _ScoredBlock:
-    return scored._replace(margins={request.model: request.margins(scored) for request in requests})
+    is_split: np.ndarray
+    cuts: np.ndarray
+    sums: np.ndarray
 
 
 def _merit(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + L2_PENALTY)
 
 
+class _NextLevel(NamedTuple):
+    """The question of how to split the ``leaves`` of a model's unfinished trees.
+
+    ``roots``, ``depths`` and ``keys`` describe those trees, and ``owners`` tells which one has each leaf.
+    """
+
+    update: _Update
+    settings: Boosted
+    class_weights: np.ndarray
+    cuts: _Cuts
+    roots: list[int]
+    depths: list[int]
+    keys: np.ndarray
+    leaves: np.ndarray
+    owners: np.ndarray
+
+    def summary_bytes(self) -> int:
+        return 16 * len(self.leaves) * (len(self.cuts.feature) + 1)
+
+    def summarize(self, blocks: list[_ScoredBlock]) -> np.ndarray:
+        """Per leaf and cell, the loss's first and second derivative as one complex number."""
+        sums = np.zeros((len(self.leaves) + 1, len(self.cuts.feature) + 1), complex)
+        *first_cells, discarded = range(0, sums.size, sums.shape[1])
+        first_cell_of = np.zeros(len(self.update.values), int)
+        first_cell_of[self.leaves] = first_cells
+        for scored in blocks:
+            (bins, labels, _, draws), repeats = scored.block, scored.cells_per_row.astype(int)
+            p = sigmoid(self.update.margins(scored).astype(float))
+            derivatives = self.class_weights[labels] * (p - labels + 1j * p * (1 - p))
+            per_cell = (np.rint(derivatives.view(float) / _GRAIN) * _GRAIN).view(complex).repeat(repeats)
+            samples, offsets = row_tickets(self.keys, draws) < int(self.settings.subsample * 65_536), row_offsets(bins)
+            for root, depth, in_sample in zip(self.roots, self.depths, samples):
+                reached = first_cell_of[self.update.routes.descend(bins, offsets, root, depth)]
+                cells = np.where(in_sample, reached, discarded).repeat(repeats)
+                np.add.at(sums.ravel(), np.add(cells, scored.cells, out=cells), per_cell)
+        return sums[:-1]
+
+    def conclude(self, total: np.ndarray) -> _Splits:
+        whole, running = total[:, :1], total.cumsum(axis=1)
+        right = running.take(self.cuts.last + 1, axis=1) - running[:, :-1]
+        left = whole - right
+        picked = pick_features(self.keys, self.cuts.width, max(1, int(self.settings.colsample_bytree * self.cuts.width)))
+        is_picked = (picked[:, :, None] == self.cuts.feature).any(axis=1)
+        allowed = is_picked[self.owners] & (np.minimum(left.imag, right.imag) >= self.settings.min_child_weight)
+        gains = (_merit(left) + _merit(right) - _merit(whole)) * allowed
+        is_split = gains.max(axis=1, initial=0) > MIN_GAIN
+        best = gains[is_split].argmax(axis=1) if is_split.any() else np.zeros(0, int)
+        return _Splits(is_split, best, np.r_[whole[~is_split, 0], left[is_split, best], right[is_split, best]])
+
+
 class _Booster:
     """One model in training. ``leaves`` are those of its unfinished trees, and ``owners`` their trees."""
 
@@ -124,77 +170,69 @@ class _Booster:
         negatives, positives = self.class_weights * rows.class_sizes()
         self.base_margin = float(np.log(positives / negatives))
         self.keys = tree_keys(settings.seed, settings.n_estimators)
-        picked = pick_features(self.keys, rows.width, max(1, int(settings.colsample_bytree * rows.width)))
-        self.cut_is_allowed = np.array([np.isin(cuts.feature, features) for features in picked])
-        self.table, self.roots, self.finished = NodeTable(), [], 0
+        self.table, self.roots = NodeTable(), []
         self.leaves = self.owners = np.zeros(0, int)
+        self.passes = self.finished_trees = self.cached_trees = 0
+        self._plant()
 
-    def plant(self) -> None:
+    def _plant(self) -> None:
         if len(self.roots) < self.settings.n_estimators:
             self.owners = np.append(self.owners, len(self.roots))
             self.leaves = np.append(self.leaves, self.table.add_leaves(1))
             self.roots.append(int(self.leaves[-1]))
 
-    def request(self, passes: int, cached_trees: int) -> _Request:
-        first = self.roots[cached_trees]
-        nodes, roots = self.table.nodes[first:], {t: self.roots[t] - first for t in range(cached_trees, len(self.roots))}
-        places = np.zeros(len(nodes), "i4")
-        places[self.leaves - first] = np.arange(len(self.leaves))
-        return _Request(
-            self.number,
+    def question(self) -> _NextLevel:
+        """It holds only the nodes from the first uncached tree on, numbered from there."""
+        first = self.roots[self.cached_trees]
+        nodes, roots = self.table.nodes[first:], [root - first for root in self.roots[self.cached_trees :]]
+        done = self.finished_trees - self.cached_trees
+        routes, values = Routes.of(nodes), nodes["value"].copy()
+        return _NextLevel(
+            _Update(self.number, self.base_margin, routes, values, roots[:done], self.settings.max_depth),
             self.settings,
             self.class_weights,
-            self.base_margin,
-            Routes.of(nodes),
-            nodes["value"].copy(),
-            places,
-            finished_roots=[root for tree, root in roots.items() if tree < self.finished],
-            unfinished=[(root, passes - tree) for tree, root in roots.items() if tree >= self.finished],
-            unfinished_keys=self.keys[self.finished : len(self.roots)],
+            self.cuts,
+            roots=roots[done:],
+            depths=[self.passes - tree for tree in range(self.finished_trees, len(self.roots))],
+            keys=self.keys[self.finished_trees : len(self.roots)],
+            leaves=self.leaves - first,
+            owners=self.owners - self.finished_trees,
         )
 
-    def deepen(self, histogram: np.ndarray, passes: int) -> None:
-        """Split every open leaf that gains by it, and close the oldest tree if it is at full depth."""
-        totals, running = histogram[:, :1], histogram.cumsum(axis=1)
-        right = running.take(self.cuts.last + 1, axis=1) - running[:, :-1]
-        left = totals - right
-        heavy_enough = np.minimum(left.imag, right.imag) >= self.settings.min_child_weight
-        gains = (_merit(left) + _merit(right) - _merit(totals)) * (heavy_enough & self.cut_is_allowed[self.owners])
-        splits = gains.max(axis=1, initial=0) > MIN_GAIN
-        best = gains[splits].argmax(axis=1) if splits.any() else np.zeros(0, int)
-        children = self.table.split(self.leaves[splits], self.cuts.feature[best], self.cuts.limit[best])
-        leaves = np.concatenate([self.leaves[~splits], *children.T])
-        owners = np.concatenate([self.owners[~splits], self.owners[splits], self.owners[splits]])
-        sums = np.concatenate([totals[~splits, 0], left[splits, best], right[splits, best]])
-        weights = sums.imag + L2_PENALTY
-        self.table.update(leaves, value=-self.settings.learning_rate * sums.real / weights, weight=weights)
-        self.finished = max(0, passes + 2 - self.settings.max_depth)
-        self.leaves, self.owners = leaves[owners >= self.finished], owners[owners >= self.finished]
-
-
-def _train(boosters: list[_Booster], scored, width: int) -> None:
-    scored, cached_trees = scored.persist(STORAGE), [0] * len(boosters)
+    def grow(self, splits: _Splits) -> None:
+        """Deepen the unfinished trees, close the oldest if it is at full depth, and start the next."""
+        chosen, cuts = splits.is_split, splits.cuts
+        children = self.table.split(self.leaves[chosen], self.cuts.feature[cuts], self.cuts.limit[cuts])
+        leaves = np.concatenate([self.leaves[~chosen], *children.T])
+        owners = np.concatenate([self.owners[~chosen], self.owners[chosen], self.owners[chosen]])
+        weights = splits.sums.imag + L2_PENALTY
+        self.table.update(leaves, value=-self.settings.learning_rate * splits.sums.real / weights, weight=weights)
+        self.passes += 1
+        self.finished_trees = max(0, self.passes + 1 - self.settings.max_depth)
+        is_open = owners >= self.finished_trees
+        self.leaves, self.owners = leaves[is_open], owners[is_open]
+        self._plant()
+
+
+def _train(boosters: list[_Booster], blocks: RDD) -> None:
+    generations, passes = [blocks.persist(STORAGE)], 0
     try:
-        for passes in count():
-            active = [booster for booster in boosters if booster.finished < booster.settings.n_estimators]
-            if not active:
-                return
-            for booster in active:
-                booster.plant()
-            stale = None
-            if passes and passes % PASSES_PER_REFRESH == 0:
-                requests = [booster.request(passes, cached_trees[booster.number]) for booster in active]
-                stale, scored = scored, scored.map(partial(_refreshed, requests)).persist(STORAGE)
-                cached_trees = [booster.finished for booster in boosters]
-                if passes % PASSES_PER_CHECKPOINT == 0:
-                    scored.checkpoint()
-            requests = [booster.request(passes, cached_trees[booster.number]) for booster in active]
-            for booster, histogram in zip(active, sum_all(scored.map(partial(_histograms, requests, width)))):
-                booster.deepen(histogram, passes)
-            if stale is not None:
-                stale.unpersist()
+        while active := [booster for booster in boosters if len(booster.leaves)]:
+            passes += 1
+            if passes % PASSES_PER_REFRESH == 0:
+                updates = [booster.question().update for booster in active]
+                generations.append(generations[-1].map(partial(_refreshed, updates)).persist(STORAGE))
+                for booster in active:
+                    booster.cached_trees = booster.finished_trees
+                if passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
+                    generations[-1].checkpoint()
+            for booster, splits in zip(active, run_pass(generations[-1], [b.question() for b in active])):
+                booster.grow(splits)
+            if len(generations) > 1:
+                generations.pop(0).unpersist()
     finally:
-        scored.unpersist()
+        for generation in generations:
+            generation.unpersist()
 
 
 def fit_boosted(rows: TrainingRows, candidates: Sequence[Boosted]) -> list[TreeEnsemble]:
@@ -203,7 +241,7 @@ def fit_boosted(rows: TrainingRows, candidates: Sequence[Boosted]) -> list[TreeE
     with binned(rows) as (blocks, edges):
         cuts = _Cuts.of(edges)
         boosters = {kind: _Booster(i, settings, rows, cuts) for i, (kind, settings) in enumerate(longest.items())}
-        _train(list(boosters.values()), blocks.map(partial(_ScoredBlock.of, cuts)), len(cuts.feature) + 1)
+        _train(list(boosters.values()), blocks.map(partial(_ScoredBlock.of, cuts)))
     chosen = [boosters[replace(settings, n_estimators=1)] for settings in candidates]
     return [
         TreeEnsemble(b.table.nodes, edges, b.roots[: s.n_estimators], s.max_depth, base_margin=b.base_margin)

@@ -7,14 +7,14 @@ the tree that those settings would have grown, and one forest serves many candid
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
-from ebbline.learning.blocks import Block, TrainingRows, sum_by_key
+from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.settings import Forest
 from ebbline.learning.trees import (
     NodeTable,
@@ -34,22 +34,6 @@ _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in ra
 _COPIES = _POISSON_CDF.searchsorted((np.arange(65_536) + 0.5) / 65_536).astype("u1")
 
 
-class _Frontier(NamedTuple):
-    """A grove as tasks see it. Its roots are its first nodes."""
-
-    routes: Routes
-    tree_keys: np.ndarray
-    depth: int
-    open_nodes: np.ndarray
-    node_keys: np.ndarray
-
-    def layout(self, bin_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs that each open node tries, with the first cell and the number of cells of each."""
-        features = pick_features(self.node_keys, len(bin_counts), math.isqrt(len(bin_counts)))
-        sizes = bin_counts[features]
-        return features, sizes.cumsum().reshape(sizes.shape) - sizes, sizes
-
-
 class _Splits(NamedTuple):
     """The best split of each open node that has one. Counts are of negatives, positives and distinct rows."""
 
@@ -60,47 +44,67 @@ class _Splits(NamedTuple):
     child_counts: np.ndarray
 
 
-def _histogram(blocks: list[Block], frontier: _Frontier, bin_counts: np.ndarray) -> np.ndarray:
-    """Negatives, positives and distinct rows for each open node, input tried and bin."""
-    features, starts, sizes = frontier.layout(bin_counts)
-    size = sizes.sum()
-    place_of = np.full(len(frontier.routes.jump), -1)
-    place_of[frontier.open_nodes] = np.arange(len(frontier.open_nodes))
-    counts = np.zeros((3, size))
-    for block in blocks:
-        copies = _COPIES.take(row_tickets(frontier.tree_keys, block.draws))
-        trees, rows = np.nonzero(copies)
-        places = place_of.take(frontier.routes.descend(block.inputs, rows, trees, frontier.depth))
-        trees, rows, places = (column[places >= 0] for column in (trees, rows, places))
-        tried = features.take(places, axis=0) + (rows * len(bin_counts))[:, None]
-        cells = starts.take(places, axis=0) + block.inputs.take(tried)
-        by_class = cells + (size * block.labels.take(rows).astype(int))[:, None]
-        weights = copies[trees, rows].repeat(cells.shape[1])
-        counts[:2] += np.bincount(by_class.ravel(), weights, 2 * size).reshape(2, size)
-        counts[2] += np.bincount(cells.ravel(), minlength=size)
-    return counts
-
-
-def _best_splits(
-    counts: np.ndarray, frontier: _Frontier, bin_counts: np.ndarray, class_weights: np.ndarray, min_leaf: int
-) -> _Splits:
-    features, starts, sizes = frontier.layout(bin_counts)
-    segment = np.arange(sizes.size).repeat(sizes.ravel())
-    place = segment // sizes.shape[1]
-    running = counts.cumsum(axis=1)
-    left = running - (running - counts)[:, starts.ravel()].take(segment, axis=1)
-    totals = left[:, starts[:, 0] + sizes[:, 0] - 1]
-    right = totals.take(place, axis=1) - left
-
-    def purity(side: np.ndarray) -> np.ndarray:
-        negatives, positives = class_weights[:, None] * side[:2]
-        return positives**2 / (negatives + positives)
-
-    allowed = np.flatnonzero((counts[2] > 0) & (left[2] >= min_leaf) & (right[2] >= min_leaf))
-    ranked = allowed[np.lexsort((-purity(left[:, allowed]) - purity(right[:, allowed]), place[allowed]))]
-    best = ranked[np.diff(place[ranked], prepend=-1) > 0]
-    limits = best - starts.take(segment[best])
-    return _Splits(totals, place[best], features.take(segment[best]), limits, np.dstack([left[:, best], right[:, best]]))
+class _NextLevel(NamedTuple):
+    """The question of how to split a grove's open nodes. The grove's roots are its first nodes."""
+
+    routes: Routes
+    tree_keys: np.ndarray
+    depth: int
+    open_nodes: np.ndarray
+    node_keys: np.ndarray
+    bin_counts: np.ndarray
+    class_weights: np.ndarray
+    min_leaf: int
+
+    def _layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs that each open node tries, with the first cell and the number of cells of each."""
+        features = pick_features(self.node_keys, len(self.bin_counts), math.isqrt(len(self.bin_counts)))
+        sizes = self.bin_counts[features]
+        return features, sizes.cumsum().reshape(sizes.shape) - sizes, sizes
+
+    def summary_bytes(self) -> int:
+        return int(3 * 8 * len(self.open_nodes) * math.isqrt(len(self.bin_counts)) * self.bin_counts.mean())
+
+    def summarize(self, blocks: list[Block]) -> np.ndarray:
+        """Negatives, positives and distinct rows for each open node, input tried and bin."""
+        features, starts, sizes = self._layout()
+        size = sizes.sum()
+        place_of = np.full(len(self.routes.step), -1)
+        place_of[self.open_nodes] = np.arange(len(self.open_nodes))
+        counts = np.zeros((3, size))
+        for block in blocks:
+            copies = _COPIES[row_tickets(self.tree_keys, block.draws)].ravel()
+            drawn = np.flatnonzero(copies > 0)
+            trees, rows = np.divmod(drawn, len(block.labels))
+            places = place_of[self.routes.descend(block.inputs, rows * len(self.bin_counts), trees, self.depth)]
+            still_open = np.flatnonzero(places >= 0)
+            drawn, rows, places = drawn[still_open], rows[still_open], places[still_open]
+            tried = features.T.take(places, axis=1) + rows * len(self.bin_counts)
+            cells = starts.T.take(places, axis=1) + block.inputs.ravel()[tried]
+            by_class = cells + size * block.labels[rows].astype(int)
+            weights = np.tile(copies[drawn].astype(float), len(cells))
+            counts[:2] += np.bincount(by_class.ravel(), weights, 2 * size).reshape(2, size)
+            counts[2] += np.bincount(cells.ravel(), minlength=size)
+        return counts
+
+    def conclude(self, total: np.ndarray) -> _Splits:
+        features, starts, sizes = self._layout()
+        segment = np.arange(sizes.size).repeat(sizes.ravel())
+        place = segment // sizes.shape[1]
+        running = total.cumsum(axis=1)
+        left = running - (running - total)[:, starts.ravel()].take(segment, axis=1)
+        node_counts = left[:, starts[:, 0] + sizes[:, 0] - 1]
+        right = node_counts.take(place, axis=1) - left
+
+        def purity(side: np.ndarray) -> np.ndarray:
+            negatives, positives = self.class_weights[:, None] * side[:2]
+            return positives**2 / (negatives + positives)
+
+        allowed = np.flatnonzero((total[2] > 0) & (left[2] >= self.min_leaf) & (right[2] >= self.min_leaf))
+        ranked = allowed[np.lexsort((-purity(left[:, allowed]) - purity(right[:, allowed]), place[allowed]))]
+        best = ranked[np.diff(place[ranked], prepend=-1) > 0]
+        limits, children = best - starts.take(segment[best]), np.dstack([left[:, best], right[:, best]])
+        return _Splits(node_counts, place[best], features.take(segment[best]), limits, children)
 
 
 class _Grove:
@@ -111,8 +115,17 @@ class _Grove:
         self.tree_keys = self.node_keys = keys
         self.open_nodes = self.table.add_leaves(len(keys))
 
-    def frontier(self, depth: int) -> _Frontier:
-        return _Frontier(Routes.of(self.table.nodes), self.tree_keys, depth, self.open_nodes, self.node_keys)
+    def question(self, depth: int, bin_counts: np.ndarray) -> _NextLevel:
+        return _NextLevel(
+            Routes.of(self.table.nodes),
+            self.tree_keys,
+            depth,
+            self.open_nodes,
+            self.node_keys,
+            bin_counts,
+            self.class_weights,
+            self.settings.min_samples_leaf,
+        )
 
     def grow(self, splits: _Splits) -> None:
         self._describe(self.open_nodes, splits.open_counts)
@@ -136,26 +149,6 @@ def _smallest_split(settings: Forest) -> int:
     return max(settings.min_samples_split, 2 * settings.min_samples_leaf)
 
 
-def _split_level(
-    blocks: RDD, frontiers: list[_Frontier], bin_counts: np.ndarray, class_weights: np.ndarray, min_leaf: int
-) -> list[tuple[int, _Splits]]:
-    """One pass. The broadcast holds at most ``2 * max_width`` nodes per tree and level."""
-    shared = blocks.context.broadcast(frontiers)
-
-    def count(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        own = list(partition)
-        return enumerate(_histogram(own, frontier, bin_counts) for frontier in shared.value)
-
-    def choose(summed: tuple[int, np.ndarray]) -> tuple[int, _Splits]:
-        grove, counts = summed
-        return grove, _best_splits(counts, shared.value[grove], bin_counts, class_weights, min_leaf)
-
-    try:
-        return sum_by_key(blocks.mapPartitions(count), len(frontiers)).map(choose).collect()
-    finally:
-        shared.destroy()
-
-
 def _grow_forest(blocks: RDD, edges: list[np.ndarray], settings: Forest, class_weights: np.ndarray) -> TreeEnsemble:
     bin_counts = np.array([len(cuts) + 1 for cuts in edges])
     keys = tree_keys(settings.seed, settings.n_estimators)
@@ -164,9 +157,8 @@ def _grow_forest(blocks: RDD, edges: list[np.ndarray], settings: Forest, class_w
         growing = [grove for grove in groves if len(grove.open_nodes)]
         if not growing:
             break
-        frontiers = [grove.frontier(depth) for grove in growing]
-        for grove, splits in _split_level(blocks, frontiers, bin_counts, class_weights, settings.min_samples_leaf):
-            growing[grove].grow(splits)
+        for grove, splits in zip(growing, run_pass(blocks, [g.question(depth, bin_counts) for g in growing])):
+            grove.grow(splits)
     firsts = np.cumsum([0, *(len(grove.table.nodes) for grove in groves)]).tolist()
     roots = [first + tree for first, grove in zip(firsts, groves) for tree in range(len(grove.tree_keys))]
     return TreeEnsemble(np.concatenate([grove.table.nodes for grove in groves]), edges, roots, settings.max_depth)

@@ -6,11 +6,11 @@ the rows, where the quasi-Newton solver of MLlib takes over a hundred. All candi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from ebbline.learning.blocks import Block, TrainingRows, sum_all
+from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.settings import Logistic
 
 # A fit ends with the step that promises less than this share of the objective.
@@ -35,18 +35,36 @@ class LinearModel:
         return np.abs(self.coefficients)
 
 
-def _derivatives(points: list[tuple[np.ndarray, np.ndarray]], block: Block) -> list[np.ndarray]:
-    """A block's weighted log loss, gradient and Hessian at each point, stacked over the points."""
-    design = np.column_stack([np.ones(len(block.labels)), block.inputs])
-    losses, gradients, hessians = [], [], []
-    for point, class_weights in points:
-        margins, weights = design @ point, class_weights[block.labels]
-        probabilities = sigmoid(margins)
-        curved = design * np.sqrt(weights * probabilities * (1 - probabilities))[:, None]
-        losses.append(weights @ np.logaddexp(0, np.where(block.labels, -margins, margins)))
-        gradients.append((weights * (probabilities - block.labels)) @ design)
-        hessians.append(curved.T @ curved)
-    return [np.array(losses), np.array(gradients), np.array(hessians)]
+class _NewtonStep(NamedTuple):
+    """The question of what the objective is at a point, and which step leads on from there."""
+
+    point: np.ndarray
+    class_weights: np.ndarray
+    penalty: np.ndarray
+
+    def summary_bytes(self) -> int:
+        return (len(self.point) + 2) * self.point.nbytes
+
+    def summarize(self, blocks: list[Block]) -> np.ndarray:
+        """The weighted log loss, then a row with its gradient, then its Hessian."""
+        sums = np.zeros((len(self.point) + 2, len(self.point)))
+        for block in blocks:
+            design = np.column_stack([np.ones(len(block.labels)), block.inputs])
+            margins, weights = design @ self.point, self.class_weights[block.labels]
+            probabilities = sigmoid(margins)
+            curved = design * np.sqrt(weights * probabilities * (1 - probabilities))[:, None]
+            sums[0] += weights @ np.logaddexp(0, np.where(block.labels, -margins, margins))
+            sums[1] += (weights * (probabilities - block.labels)) @ design
+            sums[2:] += curved.T @ curved
+        return sums
+
+    def conclude(self, total: np.ndarray) -> tuple[float, np.ndarray, float]:
+        """The objective over ``C``, the step, and twice the decrease that the step promises."""
+        objective = total[0, 0] + self.penalty @ self.point**2 / 2
+        gradient, hessian = total[1] + self.penalty * self.point, total[2:] + np.diag(self.penalty)
+        scale = np.sqrt(np.diag(hessian)) + np.finfo(float).eps
+        step = -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        return objective, step, -gradient @ step
 
 
 class _Descent:
@@ -60,17 +78,13 @@ class _Descent:
         self.passes_left = settings.max_iter
         self.c = settings.C
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, objective: float, step: np.ndarray, promise: float) -> None:
         self.passes_left -= 1
-        objective = loss + self.penalty @ self.point**2 / 2
         if objective > self.objective:
             self.point = (self.accepted + self.point) / 2
             return
-        gradient, hessian = gradient + self.penalty * self.point, hessian + np.diag(self.penalty)
-        scale = np.sqrt(np.diag(hessian))
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
-        self.accepted, self.objective, self.point = self.point, objective, self.point - step
-        if gradient @ step <= TOLERANCE * objective:
+        self.accepted, self.objective, self.point = self.point, objective, self.point + step
+        if promise <= TOLERANCE * objective:
             self.accepted, self.passes_left = self.point, 0
 
     def model(self) -> LinearModel:
@@ -81,7 +95,7 @@ def fit_logistic(rows: TrainingRows, candidates: Sequence[Logistic]) -> list[Lin
     """One model per candidate."""
     descents = [_Descent(settings, rows) for settings in candidates]
     while moving := [descent for descent in descents if descent.passes_left]:
-        points = [(descent.point, descent.class_weights) for descent in moving]
-        for descent, *sums in zip(moving, *sum_all(rows.blocks.map(partial(_derivatives, points)))):
-            descent.advance(*sums)
+        questions = [_NewtonStep(descent.point, descent.class_weights, descent.penalty) for descent in moving]
+        for descent, answer in zip(moving, run_pass(rows.blocks, questions)):
+            descent.advance(*answer)
     return [descent.model() for descent in descents]

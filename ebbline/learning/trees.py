@@ -73,25 +73,34 @@ def binned(rows: TrainingRows) -> Iterator[tuple[RDD, list[np.ndarray]]]:
 
 
 class Routes(NamedTuple):
-    """The part of a node table that tasks need to send rows down trees."""
+    """The part of a node table that sends rows down trees.
+
+    ``step`` is the left child times 256, plus what makes a bin above the limit carry over to the right one.
+    """
 
     feature: np.ndarray
-    limit: np.ndarray
-    jump: np.ndarray
+    step: np.ndarray
 
     @classmethod
-    def of(cls, nodes: np.ndarray) -> "Routes":
-        return cls(*(nodes[name].copy() for name in cls._fields))
-
-    def descend(self, bins: np.ndarray, rows: np.ndarray, start: np.ndarray | int, levels: int) -> np.ndarray:
-        """The node that each of the rows reaches from ``start``."""
-        flat, offsets, nodes = bins.ravel(), rows * bins.shape[1], np.zeros_like(rows) + start
+    def of(cls, nodes: np.ndarray, min_rows: int = 0) -> "Routes":
+        own = np.arange(len(nodes))
+        onward = ((own + nodes["jump"]) << 8) + (LEAF - nodes["limit"])
+        return cls(nodes["feature"].copy(), np.where(nodes["rows"] >= min_rows, onward, own << 8))
+
+    def descend(self, bins: np.ndarray, offsets: np.ndarray, start: np.ndarray | int, levels: int) -> np.ndarray:
+        """The node that each row reaches from ``start``. ``offsets`` are the rows' starts in the flat bins."""
+        nodes = np.full(len(offsets), start)
         for _ in range(levels):
-            above = flat.take(offsets + self.feature.take(nodes)) > self.limit.take(nodes)
-            nodes += self.jump.take(nodes) + above
+            # No index ever wraps; that mode is merely the fastest.
+            own_bins = bins.take(offsets + self.feature.take(nodes, mode="wrap"), mode="wrap")
+            nodes = (self.step.take(nodes, mode="wrap") + own_bins) >> 8
         return nodes
 
 
+def row_offsets(bins: np.ndarray) -> np.ndarray:
+    return np.arange(0, bins.size, bins.shape[1])
+
+
 class NodeTable:
     """The nodes of trees that are still growing. Children come after their parent, side by side."""
 
@@ -132,15 +141,11 @@ class TreeEnsemble:
     min_rows: int = 0
     base_margin: float | None = None
 
-    def _routes(self) -> Routes:
-        routes, is_small = Routes.of(self.nodes), self.nodes["rows"] < self.min_rows
-        routes.limit[is_small], routes.jump[is_small] = LEAF, 0
-        return routes
-
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        routes, values = self._routes(), self.nodes["value"].astype(float)
-        bins, rows = to_bins(inputs, self.edges), np.arange(len(inputs))
-        total = sum(values.take(routes.descend(bins, rows, root, self.depth)) for root in self.roots)
+        routes, values = Routes.of(self.nodes, self.min_rows), self.nodes["value"].astype(float)
+        bins = to_bins(inputs, self.edges)
+        offsets = row_offsets(bins)
+        total = sum(values[routes.descend(bins, offsets, root, self.depth)] for root in self.roots)
         return total / len(self.roots) if self.base_margin is None else sigmoid(self.base_margin + total)
 
     def importances(self) -> np.ndarray:
@@ -148,7 +153,8 @@ class TreeEnsemble:
 
         In both families a split's gain is proportional to the weighted variance between its two sides.
         """
-        jump, reached, levels = self._routes().jump, np.array(self.roots), []
+        jump = self.nodes["jump"] * (self.nodes["rows"] >= self.min_rows)
+        reached, levels = np.array(self.roots), []
         for _ in range(self.depth):
             levels.append(splits := reached[jump[reached] > 0])
             reached = np.concatenate([splits + jump[splits], splits + jump[splits] + 1])

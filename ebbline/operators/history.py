@@ -141,13 +141,14 @@ def best_runs(history: History, keys: Sequence[str]) -> DataFrame:
         latest_metrics(history.metrics, keys), ["run_uuid", "metric_key"], "left"
     )
     rank = F.expr(f"struct(metric_value IS NULL, -metric_value, {', '.join(_NEWEST_FIRST)})")
-    run = F.struct("metric_value", *(name for name in history.runs.columns if name != "experiment_id"))
-    winners = (
-        _with_experiment_name(candidates, history)
-        .groupBy("experiment_name", "metric_key")
-        .agg(F.min_by(run, rank).alias("run"))
-    )
-    return winners.select("experiment_name", "metric_key", "run.*")
+    run = F.struct("metric_value", *history.runs.drop("experiment_id").columns)
+
+    def best_per(runs: DataFrame, experiment: str) -> DataFrame:
+        winners = runs.groupBy(experiment, "metric_key").agg(F.min_by(run, rank).alias("run"))
+        return winners.select(experiment, "metric_key", "run.*")
+
+    # Histories that were joined may know one experiment under two ids.
+    return best_per(_with_experiment_name(best_per(candidates, "experiment_id"), history), "experiment_name")
 
 
 def best_trials(history: History) -> DataFrame:

@@ -61,7 +61,10 @@ def append_table(df: DataFrame, folder: str, name: str) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor, and read it from there."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor, and read it from there.
+
+    Unlike ``checkpoint()`` this runs the plan a single time, and later scans read only the columns they need.
+    """
     path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
