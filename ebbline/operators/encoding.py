@@ -111,6 +111,10 @@ class Encoding:
                 values.setdefault(entry.column, []).append(entry.equals)
         return values
 
+    def reading(self, columns: Mapping[str, str]) -> "Encoding":
+        """This layout, taking its values from other columns."""
+        return Encoding(tuple(replace(e, column=columns.get(e.column, e.column)) for e in self.inputs))
+
     def filling(self, column: str, fill: str | None) -> "Encoding":
         """This layout, with a SQL expression standing in where a numeric column is null."""
         return Encoding(tuple(replace(e, fill=fill) if e.column == column else e for e in self.inputs))

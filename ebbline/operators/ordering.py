@@ -98,8 +98,11 @@ class GroupOrder:
         return Window.partitionBy(RANGE, *self.by).orderBy(*self.order_by)
 
     def _across(self) -> WindowSpec:
-        """Over a group's range summaries, of which there are at most ``MAX_RANGES``."""
-        return Window.partitionBy(*self.by).orderBy(RANGE)
+        """Over a group's range summaries, which meet in one task: there are at most ``MAX_RANGES``.
+
+        A table without groups is one group. Its nominal key spares the logs a warning meant for whole tables.
+        """
+        return Window.partitionBy(*self.by or [F.col(RANGE) >= 0]).orderBy(RANGE)
 
     def _with_carried(self, ranged: DataFrame, summary: list[Column], carried: dict[str, Column]) -> DataFrame:
         """Give the rows of boundary-crossing groups values computed from their group's range summaries."""

@@ -1,6 +1,6 @@
 """Scoring records with stored linear models, and turning probabilities into decisions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ebbline.functions.numbers import finite_sql
-from ebbline.functions.sql_text import array, literal
+from ebbline.functions.sql_text import array, literal, quote
 from ebbline.operators.encoding import Encoding
 from ebbline.sources.tables import materialize
 
@@ -40,11 +40,22 @@ def align_models(stored: DataFrame, input_names: Sequence[str]) -> DataFrame:
     )
 
 
-def linear_probability(encoding: Encoding) -> Column:
-    """The probability that a row's model gives the row; its class, 0 or 1, if it gives no probabilities."""
-    terms = " + ".join(f"coefficients[{i}] * {entry.sql()}" for i, entry in enumerate(encoding.inputs))
-    margin = f"(intercept + {terms})"
-    return F.expr(f"if(gives_probability, 1 / (1 + exp(-{margin})), double({margin} > 0))")
+def _margin_terms(encoding: Encoding, prefix: str) -> tuple[dict[str, Column], str]:
+    """Columns to compute once per record, and the SQL over them of each model's margin.
+
+    A column's indicators shrink to the place of the one that is set, so a model costs a lookup per column.
+    """
+    columns, terms, places = {}, ["intercept"], {}
+    for place, entry in enumerate(encoding.inputs):
+        if entry.equals is not None and entry.scale is None:
+            places.setdefault(entry.column, []).append(f"WHEN {literal(entry.equals)} THEN {place}")
+        else:
+            columns[f"{prefix}_value_{place}"] = F.expr(entry.sql())
+            terms.append(f"get(coefficients, {place}) * {prefix}_value_{place}")
+    for number, (column, cases) in enumerate(places.items()):
+        columns[f"{prefix}_place_{number}"] = F.expr(f"CASE {quote(column)} {' '.join(cases)} ELSE -1 END")
+        terms.append(f"coalesce(get(coefficients, {prefix}_place_{number}), 0)")
+    return columns, " + ".join(terms)
 
 
 @dataclass(frozen=True)
@@ -69,7 +80,7 @@ class ModelPanel:
     def is_empty(self) -> bool:
         return self.inlined == []
 
-    def attach(self, records: DataFrame, key: str) -> DataFrame:
+    def _attach(self, records: DataFrame, key: str) -> DataFrame:
         """Repeat each record, of a table or a stream, once per model and with that model's columns."""
         if self.inlined is not None:
             models = F.from_json(F.lit(f"[{','.join(self.inlined)}]"), ArrayType(self.models.schema))
@@ -79,9 +90,22 @@ class ModelPanel:
         return records.withColumn("_lane", F.pmod(F.xxhash64(key), lanes)).join(copies, "_lane").drop("_lane")
 
     def score(self, records: DataFrame, key: str, encoding: Encoding) -> DataFrame:
-        """One row per record and model with its ``probability``; null from a model that has a problem."""
-        scored = self.attach(records, key).withColumn("probability", linear_probability(encoding))
-        return scored.drop("gives_probability", "intercept", "coefficients", "problem")
+        """One row per record and model with its ``probability``.
+
+        A model that gives no probabilities supplies its class, 0 or 1. One with a problem gives null.
+        """
+        return self.score_each(records, key, {"probability": encoding})
+
+    def score_each(self, records: DataFrame, key: str, encodings: Mapping[str, Encoding]) -> DataFrame:
+        """``score`` for several encodings of the same records, with a probability under each one's name."""
+        inputs, margins, probabilities = {}, {}, {}
+        for name, encoding in encodings.items():
+            columns, margin = _margin_terms(encoding, f"_{name}")
+            inputs |= columns
+            margins[f"_{name}"] = F.expr(f"if(problem IS NULL, {margin}, NULL)")
+            probabilities[name] = F.expr(f"if(gives_probability, 1 / (1 + exp(-_{name})), double(_{name} > 0))")
+        scored = self._attach(records.withColumns(inputs), key).withColumns(margins).withColumns(probabilities)
+        return scored.drop(*inputs, *margins, "gives_probability", "intercept", "coefficients", "problem")
 
 
 def decide(df: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -14,52 +14,69 @@ from ebbline.functions.sql_text import literal, quote
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _once(*columns: Column | str) -> Column:
-    """Compute columns inside a generator. In a projection, every later filter would compute them again."""
-    return F.inline(F.array(F.struct(*columns)))
+def _parse(json_column: str, types: Mapping[str, str]) -> Column:
+    """An array of the record and then a struct with the text's checksum; something else if it is no record.
+
+    Spark ignores whatever follows a JSON value. Here that would disturb the checksum that comes after it.
+    """
+    text = quote(json_column)
+    fields = ", ".join(f"{quote(name)}: {kind}" for name, kind in {**types, "_checksum": "string"}.items())
+    sealed = F.expr(f"""concat('[', {text}, ',{{"_checksum":"', xxhash64({text}), '"}}]')""")
+    return F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
 def scan_records(df: DataFrame, json_column: str, types: Mapping[str, str]) -> DataFrame:
-    """Replace a column of JSON text by its top-level fields and ``is_object``.
+    """Add the top-level fields of a column of JSON text, and ``is_object``.
 
-    ``is_object`` is false, and every field null, unless the text is exactly one well-formed object. Spark
-    ignores whatever follows a JSON value, so the text is parsed inside an array that ends with the text's
-    own checksum, and that checksum must come back as the second and last element.
+    ``is_object`` is false, and every field null, unless the text is exactly one well-formed object.
     """
-    text = quote(json_column)
-    fields = ", ".join(f"{quote(name)}: {kind}" for name, kind in types.items())
-    sealed = F.expr(f"""concat('[', {text}, ',{{"_checksum":"', xxhash64({text}), '"}}]')""")
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _checksum: string>>", _STRICT_JSON)
-    intact = f"size(_json) = 2 AND get(_json, 1)._checksum = string(xxhash64({text}))"
-    record = F.expr(f"if({intact}, _json[0], NULL)")
-    records = df.select("*", _once(parsed.alias("_json"))).withColumn("_record", record)
-    return records.selectExpr("*", "_record IS NOT NULL AS is_object", "_record.*").drop(
-        json_column, "_json", "_record"
+    intact = f"size(_json) = 2 AND get(_json, 1)._checksum = string(xxhash64({quote(json_column)}))"
+    return (
+        df.withColumn("_json", _parse(json_column, types))
+        .withColumn("_record", F.expr(f"if({intact}, _json[0], NULL)"))
+        .selectExpr("*", "_record IS NOT NULL AS is_object", "_record.*")
+        .drop("_json", "_record")
     )
 
 
+def _only_json_strings(records: DataFrame, json_column: str, names: Sequence[str]) -> DataFrame:
+    """Null the text fields that were no strings in the JSON.
+
+    As text, ``1`` and ``"1"`` look the same. Variants tell them apart but are slow, so only records with a
+    text that could be another kind of value are parsed again, into variants.
+    """
+    marked = f"concat_ws('|', '', {', '.join(map(quote, names))})"
+    in_doubt = F.expr(marked).rlike(r'\|([-0-9\[{"]|true|false)')
+    variants = F.when(in_doubt, F.get(_parse(json_column, dict.fromkeys(names, "variant")), 0))
+
+    def if_string(field: str) -> Column:
+        return F.expr(f"if(_variants IS NULL OR schema_of_variant(_variants.{field}) = 'STRING', {field}, NULL)")
+
+    strings = {name: if_string(quote(name)) for name in names}
+    return records.withColumn("_variants", variants).withColumns(strings).drop("_variants")
+
+
 def validate_records(df: DataFrame, json_column: str, types: Mapping[str, str]) -> DataFrame:
-    """Parse JSON records whose fields are all required, adding ``is_valid`` and ``errors``.
+    """Replace JSON records, whose fields are all required, by ``is_valid``, ``errors`` and those fields.
 
     ``types`` maps each field to string, int or double. A string field takes only a JSON string. A number
     may also come as text, and an int must be whole. A failing field is null and is named in ``errors``;
     text that is no JSON object has the JSON column's name as its only error.
     """
     texts = [name for name, kind in types.items() if kind == "string"]
-    fields = scan_records(df, json_column, {name: "variant" if name in texts else "string" for name in types})
-
-    def json_string(name: str) -> str:
-        return f"if(startswith(to_json({quote(name)}), '\"'), CAST({quote(name)} AS string), NULL)"
-
-    typed = fields.withColumns({n: F.expr(json_string(n)) if n in texts else plain_number(n) for n in types})
+    typed = scan_records(df, json_column, dict.fromkeys(types, "string"))
+    if texts:
+        typed = _only_json_strings(typed, json_column, texts)
+    typed = typed.withColumns({name: plain_number(name) for name in types if name not in texts})
     typed = typed.withColumns({name: whole_number(name) for name, kind in types.items() if kind == "int"})
     complete = " AND ".join(f"{quote(name)} IS NOT NULL" for name in types)
     failing = ", ".join(f"if({quote(name)} IS NULL, {literal(name)}, NULL)" for name in types)
     errors = f"""CASE WHEN {complete} THEN array()
                       WHEN is_object THEN array_compact(array({failing}))
                       ELSE array({literal(json_column)}) END"""
-    verdict = F.expr(complete).alias("is_valid"), F.expr(errors).alias("errors")
-    return typed.select(*map(quote, df.drop(json_column).columns), _once(*verdict, *map(quote, types)))
+    result = F.struct(F.expr(complete).alias("is_valid"), F.expr(errors).alias("errors"), *map(quote, types))
+    # Filters cannot pass a generator. They would pass a projection, and parse the text anew for each field.
+    return typed.select(*map(quote, df.drop(json_column).columns), F.inline(F.array(result)))
 
 
 def rule_violations(

@@ -33,13 +33,9 @@ def noise_robustness(spark: SparkSession, data_dir: str, scale: float = 0.1) ->
     """Each stored model's ROC AUC before and after the numbers are disturbed, and its share of changed classes."""
     rows, layout = recipes.prep_scoring(read_table(spark, data_dir, "subscribers"))
     panel = serving.usable_panel(serving.stored_models(spark, data_dir))
-    probability = scoring.linear_probability(layout)
-    scores = materialize(
-        panel.attach(sampling.gaussian_jitter(rows, KEY, CONTINUOUS, scale), KEY)
-        .withColumn("clean", probability)
-        .withColumns({name: F.col(f"noisy_{name}") for name in CONTINUOUS})
-        .select("run_uuid", "label", "clean", probability.alias("noisy"))
-    )
+    encodings = {"clean": layout, "noisy": layout.reading({name: f"noisy_{name}" for name in CONTINUOUS})}
+    scored = panel.score_each(sampling.gaussian_jitter(rows, KEY, CONTINUOUS, scale), KEY, encodings)
+    scores = materialize(scored.select("run_uuid", "label", *encodings))
     stacked = scores.unpivot(["run_uuid", "label"], ["clean", "noisy"], "inputs", "probability")
     aucs = evaluation.roc_auc(stacked, ["run_uuid", "inputs"]).groupBy("run_uuid").agg(
         *(F.expr(f"max(roc_auc) FILTER (WHERE inputs = '{kind}') AS {kind}_auc") for kind in ("clean", "noisy"))

@@ -45,68 +45,117 @@ def _payload(draw: random.Random) -> str | None:
     return draw.choice([text] * 20 + [None, "", "null", text[:-9], f"[{text}]", text + "x", "{}"])
 
 
-def awkward_tables(seed: int = 1) -> dict[str, list]:
-    draw = random.Random(seed)
-    runs = [f"{draw.getrandbits(128):032x}" for _ in range(40)]
-    subscribers = [_subscriber(draw, number) for number in range(450)]
-    customers = [row["customer_id"] for row in subscribers] + [None, "stranger"] * 20
+def _moment(draw: random.Random, days: int) -> datetime:
+    return START + timedelta(days=draw.randrange(days), minutes=20 * draw.randrange(3))
 
-    def moment(days: int) -> datetime:
-        return START + timedelta(days=draw.randrange(days), minutes=20 * draw.randrange(3))
 
-    def metric() -> float | None:
-        return draw.choice([None, nan, inf]) if draw.random() < 0.03 else draw.choice([0.8, draw.uniform(0.6, 1)])
-
-    def weights(count: int) -> list:
+def _stored_models(draw: random.Random, runs: list[str]) -> list[tuple]:
+    def weights(count: int) -> list[dict]:
         return [{"feature": name, "weight": draw.gauss(0, 1)} for name in draw.choices(SCORING_LAYOUT.names, k=count)]
 
-    def probability() -> float | None:
-        return draw.choice([draw.random()] * 12 + [0.5, 0.5, 0.25, 0.0, 1.0, None, nan, 55.0])
+    return [
+        (runs[0], True, -0.5, weights(60)),
+        (runs[1], False, 0.1, weights(9)),
+        (runs[2], True, 0.0, []),
+        (runs[3], True, 0.2, [*weights(3), {"feature": "Tenure", "weight": 1.0}]),
+        (runs[4], True, 0.2, [*weights(3), {"feature": "tenure", "weight": None}, None]),
+        (runs[5], None, nan, None),
+    ]
+
 
-    predictions = [
-        (3 * n, draw.choice(MODELS[:-1]), draw.choice([1, 2, 99, None]), draw.choice(customers), moment(3))
-        + (probability(), draw.choice([0, 0, 0, 0, 1, 1, 1, None, -1]))
-        for n in range(3500)
+def _prediction_log(draw: random.Random, customers: list[str]) -> list[tuple]:
+    rows = [
+        (
+            3 * number,
+            draw.choice(MODELS[:-1]),
+            draw.choice([1, 2, 99, None]),
+            draw.choice([*customers, *[None, "stranger"] * 20]),
+            _moment(draw, 3),
+            draw.choice([draw.random()] * 12 + [0.5, 0.5, 0.25, 0.0, 1.0, None, nan, 55.0]),
+            draw.choice([0, 0, 0, 0, 1, 1, 1, None, -1]),
+        )
+        for number in range(3500)
     ]
     flood = [(2000, "logistic_regression", 1, None, START, 0.7, 1)] * 1500
+    return [*rows, *rows[::50], *flood, (1, "lonely", 1, None, START, 0.5, 0)]
+
+
+def _monitor_log(draw: random.Random) -> list[tuple]:
+    def metric() -> float | None:
+        return draw.choice([None, nan, inf]) if draw.random() < 0.03 else draw.choice([0.8, draw.uniform(0.6, 1)])
+
     times = [*ODD_TIMES, "1969-12-31T23:59:59.9995", "2025-03-09T02:30:00.5", *[START.isoformat()] * 9]
-    points = [
-        (draw.choice(runs[:30] + [runs[0]] * 15 + ["unknown"]), draw.choice(["roc_auc", "ROC_AUC", "mean_cv_auc", "f1"]))
-        + (draw.choice([None, nan, 0.75, 0.7501, 0.9, 0.6]), draw.randrange(2), draw.randrange(2))
-        for _ in range(400)
-    ]
-    winners = [(run, key, 0.99, 5, 5) for run in (runs[0], runs[1], runs[3]) for key in ("roc_auc", "mean_cv_auc")]
-    changes = [
-        (n, moment(2), draw.choice(["register", "transition", "transition", "Register"]), draw.choice([*MODELS, "new"]))
-        + (draw.choice([1, 2, 9, 10, 77, None]), draw.choice([*runs[:9], None, "unknown"]), draw.choice(STAGES))
-        for n in range(150)
+    rows = [
+        (2 * number, draw.choice(MODELS[:-1]), draw.choice(times), 100, metric(), metric(), metric(), metric())
+        for number in range(1200)
     ]
-    versions = [(model, n, draw.choice([*runs, None]), None, draw.choice(STAGES), "READY") for model in MODELS[3:] for n in (1, 2, 9)]
-    served = [(model, 10, run, "uri", "Production", None) for model, run in zip(MODELS[3:], runs)]
+    return rows + [(2 * n + 1, "lonely", None, None, None, 0.0, 0.8, max(0.0, n - 9.0)) for n in range(14)]
+
+
+def _history(draw: random.Random, runs: list[str]) -> dict[str, list]:
+    """Experiment 4 has runs without metrics, 6 is unknown and 9 has no runs."""
     names = ["logistic_regression", "forest", "o'brien", "brand_new", "weak"]
+    statuses = ["RUNNING", "FINISHED", "running", "FINISHED", None]
+    points = [
+        (
+            draw.choice([*runs[:30], *[runs[0]] * 15, "unknown"]),
+            draw.choice(["roc_auc", "ROC_AUC", "mean_cv_auc", "f1"]),
+            draw.choice([None, nan, 0.75, 0.7501, 0.9, 0.6]),
+            draw.randrange(2),
+            draw.randrange(4),
+        )
+        for _ in range(900)
+    ]
+    winners = [(run, key, 0.99, 5, 0) for run in (runs[0], runs[1], runs[3]) for key in ("roc_auc", "mean_cv_auc")]
+    values = ["None", "0.5", "1", "", "1.0", "-2"]
     return {
-        "subscribers": subscribers,
-        "score_requests": [(7 * n, moment(9), _payload(draw)) for n in range(300)],
-        "stored_models": [
-            (runs[0], True, -0.5, weights(60)),
-            (runs[1], False, 0.1, weights(9)),
-            (runs[2], True, 0.0, []),
-            (runs[3], True, 0.2, [*weights(3), {"feature": "Tenure", "weight": 1.0}]),
-            (runs[4], True, 0.2, [*weights(3), {"feature": "tenure", "weight": None}, None]),
-            (runs[5], None, nan, None),
+        "experiments": [
+            *((number, f"{name}_experiment", None, "deleted") for number, name in enumerate(names)),
+            (5, "Forest_Experiment", "here", "active"),
+            (9, "idle_experiment", "there", None),
         ],
-        "prediction_log": predictions + predictions[::50] + flood + [(1, "lonely", 1, None, START, 0.5, 0)],
-        "monitor_log": [(2 * n, draw.choice(MODELS[:-1]), draw.choice(times), 100, *(metric() for _ in range(4))) for n in range(1200)]
-        + [(2 * n + 1, "lonely", None, None, None, 0.0, 0.8, max(0.0, n - 9.0)) for n in range(14)],
-        "experiments": [(n, f"{name}_experiment", None, "deleted") for n, name in enumerate(names)]
-        + [(5, "Forest_Experiment", "here", "active"), (9, "idle_experiment", "there", None)],
         "runs": [
-            (run, n % 7, draw.choice(["FINISHED", "FINISHED", "RUNNING", "running", None]), draw.choice([None, -1, 5, 5]), None, run[:4])
-            for n, run in enumerate(runs)
+            (run, number % 7, statuses[number % 5], draw.choice([None, -1, 5, 5]), None, run[:4])
+            for number, run in enumerate(runs)
         ],
         "run_metrics": [point for point in points + points[::9] if point[0] not in runs[4::7]] + winners,
-        "run_params": [(run, key, draw.choice(["0.5", "1", "1.0", "", "None", "-2"])) for run in [*runs[:30], "unknown"] for key in ("C", "c", "é")],
+        "run_params": [(run, key, values[n % 6]) for n, run in enumerate([*runs[:30], "unknown"]) for key in "Ccé"],
         "run_tags": [(run, "run_name", draw.choice(ODD_TEXTS)) for run in [*runs[5:], "unknown"]],
-        "model_versions": versions + served,
-        "registry_requests": changes + changes[::7],
+    }
+
+
+def _registry(draw: random.Random, runs: list[str]) -> dict[str, list]:
+    older = [
+        (model, version, draw.choice([*runs, None]), None, draw.choice(STAGES), "READY")
+        for model in MODELS[3:]
+        for version in (1, 2, 9)
+    ]
+    served = [(model, 10, run, "uri", "Production", None) for model, run in zip(MODELS[3:], runs)]
+    requests = [
+        (
+            number,
+            _moment(draw, 2),
+            draw.choice(["register", "transition", "transition", "Register"]),
+            draw.choice([*MODELS, "new"]),
+            draw.choice([1, 2, 9, 10, 77, None]),
+            draw.choice([*runs[:9], None, "unknown"]),
+            draw.choice(STAGES),
+        )
+        for number in range(150)
+    ]
+    return {"model_versions": older + served, "registry_requests": requests + requests[::7]}
+
+
+def awkward_tables(seed: int = 1) -> dict[str, list]:
+    draw = random.Random(seed)
+    runs = [f"{draw.getrandbits(128):032x}" for _ in range(40)]
+    subscribers = [_subscriber(draw, number) for number in range(450)]
+    return {
+        "subscribers": subscribers,
+        "score_requests": [(7 * number, _moment(draw, 9), _payload(draw)) for number in range(300)],
+        "stored_models": _stored_models(draw, runs),
+        "prediction_log": _prediction_log(draw, [row["customer_id"] for row in subscribers]),
+        "monitor_log": _monitor_log(draw),
+        **_history(draw, runs),
+        **_registry(draw, runs),
     }

@@ -51,6 +51,29 @@ def empty(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["small", "awkward"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configured(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def configure(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield configure
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

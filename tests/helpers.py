@@ -1,29 +1,24 @@
 """Comparing results, building small tables, and brute-force versions of the metrics."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbline.schema import DECLARED_VALUES, TABLES
+from ebbline.schema import KEY, TABLES
 
-FEATURE_VALUES = {
-    **{column: values[0] for column, values in DECLARED_VALUES.items()},
-    "senior_citizen": 0,
-    "tenure": 12,
-    "monthly_charges": 50.0,
-    "total_charges": "600",
-}
 
-
-def subscriber(customer_id: str, **changes) -> dict:
-    return {"customer_id": customer_id, **FEATURE_VALUES, "churn": "No", **changes}
+def numbered(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """One column of values, with an ``id`` from 0."""
+    return spark.createDataFrame(list(enumerate(values)), f"id int, {column}")
 
 
 def write_tables(folder: Path, **tables: list) -> str:
@@ -44,6 +39,10 @@ def column_of(df: DataFrame, name: str, order: str = "id") -> list:
     return [row[name] for row in df.orderBy(order).collect()]
 
 
+def by_key(table: DataFrame | pa.Table, key: str = KEY) -> pd.DataFrame:
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas().set_index(key).sort_index()
+
+
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return 1, [_sort_key(item) for item in value]
