@@ -64,7 +64,7 @@ def apply_fitted_encoding(spark: SparkSession, input_dir: str, output_dir: str |
     path = f"{output_dir or new_folder(spark, 'encoding')}/encoding"
     learned = learn_vocabulary(read_table(spark, input_dir, "subscribers"), CATEGORIES)
     with snapshots.replacing(spark, path) as folder:
-        Encoding.of_indicators(learned).save(spark, folder)
+        Encoding.of_codes(CATEGORIES, learned).save(spark, folder)
     vocabulary = Encoding.load(spark, snapshots.current(spark, path)).vocabulary
     valid = recipes.validated_requests(read_table(spark, input_dir, "score_requests")).where("is_valid")
     indicators = Encoding.of_indicators(vocabulary, drop_first=True).indicators()

@@ -78,6 +78,8 @@ def retrain_promote_serve_cycle(spark: SparkSession, input_dir: str, output_dir:
     )
     log_batches(batches, log_path(output_dir))
 
-    traffic = answers.groupBy("model_name").agg(F.count("*").alias("n_answers"), F.avg("prediction").alias("churn_share"))
+    traffic = answers.groupBy("model_name").agg(
+        F.count("*").alias("n_answers"), F.avg("prediction").alias("churn_share")
+    )
     quality = monitoring.average_metrics(batches, ["model_name"])
     return served.join(traffic, "model_name", "left").fillna({"n_answers": 0}).join(quality, "model_name")

@@ -77,8 +77,9 @@ def train_weighted_baselines(
 
 def train_default_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the families' default settings on fully scaled indicators, each under its own experiment."""
+    output_dir = output_dir or new_folder(spark, "defaults")
     prepared = recipes.prep_scaled(read_table(spark, input_dir, "subscribers"))
-    return compare_models(prepared, presets.DEFAULTS, FAMILY_EXPERIMENTS, output_dir or new_folder(spark, "defaults"))[0]
+    return compare_models(prepared, presets.DEFAULTS, FAMILY_EXPERIMENTS, output_dir)[0]
 
 
 def train_and_register_fixed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -152,7 +152,8 @@ class _NextLevel(NamedTuple):
         whole, running = total[:, :1], total.cumsum(axis=1)
         right = running.take(self.cuts.last + 1, axis=1) - running[:, :-1]
         left = whole - right
-        picked = pick_features(self.keys, self.cuts.width, max(1, int(self.settings.colsample_bytree * self.cuts.width)))
+        inputs_per_tree = max(1, int(self.settings.colsample_bytree * self.cuts.width))
+        picked = pick_features(self.keys, self.cuts.width, inputs_per_tree)
         is_picked = (picked[:, :, None] == self.cuts.feature).any(axis=1)
         allowed = is_picked[self.owners] & (np.minimum(left.imag, right.imag) >= self.settings.min_child_weight)
         gains = (_merit(left) + _merit(right) - _merit(whole)) * allowed

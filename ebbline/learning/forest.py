@@ -152,7 +152,8 @@ def _smallest_split(settings: Forest) -> int:
 def _grow_forest(blocks: RDD, edges: list[np.ndarray], settings: Forest, class_weights: np.ndarray) -> TreeEnsemble:
     bin_counts = np.array([len(cuts) + 1 for cuts in edges])
     keys = tree_keys(settings.seed, settings.n_estimators)
-    groves = [_Grove(keys[i : i + TREES_PER_GROVE], settings, class_weights) for i in range(0, len(keys), TREES_PER_GROVE)]
+    grove_keys = np.split(keys, range(TREES_PER_GROVE, len(keys), TREES_PER_GROVE))
+    groves = [_Grove(own, settings, class_weights) for own in grove_keys]
     for depth in range(settings.max_depth):
         growing = [grove for grove in groves if len(grove.open_nodes)]
         if not growing:

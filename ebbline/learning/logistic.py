@@ -28,7 +28,7 @@ class LinearModel:
     objective: float
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        # Summed row by row, because a matrix product can round equal rows differently and so break ties.
+        # Summed row by row, because a matrix product can give equal rows different last digits and so break ties.
         return sigmoid(self.intercept + (inputs * self.coefficients).sum(axis=1))
 
     def importances(self) -> np.ndarray:

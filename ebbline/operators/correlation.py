@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.sql_text import quote
@@ -56,16 +56,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = coerce_numeric(df.select(*map(quote, columns)), columns).mapInArrow(_partition_moments, _MOMENTS)
     pair = Window.partitionBy("column_a", "column_b")
 
-    def gap_to_overall(mean: str):
+    def gap_to_overall(mean: str) -> Column:
         return F.col(mean) - F.try_divide(F.sum(F.col("n") * F.col(mean)).over(pair), F.sum("n").over(pair))
 
-    varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
     spreads = "sqrt(sum(squares_a + n * gap_a * gap_a)) * sqrt(sum(squares_b + n * gap_b * gap_b))"
+    varies = f"min(low_a) < max(high_a) AND min(low_b) < max(high_b) AND {spreads} > 0"
+    correlation = f"least(1, greatest(-1, try_divide(sum(comoment + n * gap_a * gap_b), {spreads})))"
     return (
         moments.withColumns({"gap_a": gap_to_overall("mean_a"), "gap_b": gap_to_overall("mean_b")})
         .groupBy("column_a", "column_b")
-        .agg(
-            F.expr("bigint(sum(n)) AS n_rows"),
-            F.expr(f"if({varies}, try_divide(sum(comoment + n * gap_a * gap_b), {spreads}), NULL) AS correlation"),
-        )
+        .agg(F.expr("bigint(sum(n)) AS n_rows"), F.expr(f"if({varies}, {correlation}, NULL) AS correlation"))
     )

@@ -104,12 +104,8 @@ class Encoding:
 
     @property
     def vocabulary(self) -> Vocabulary:
-        """The values that have an indicator, by column."""
-        values = {}
-        for entry in self.inputs:
-            if entry.equals is not None:
-                values.setdefault(entry.column, []).append(entry.equals)
-        return values
+        """The values of the columns that are coded."""
+        return {entry.column: entry.codes for entry in self.inputs if entry.codes is not None}
 
     def reading(self, columns: Mapping[str, str]) -> "Encoding":
         """This layout, taking its values from other columns."""

@@ -73,10 +73,11 @@ def assign_versions(versions: DataFrame, candidates: DataFrame, order_by: Keys)
 
     Each gets its model's next version: a running sum that starts at the highest registered one.
     """
-    highest = versions.groupBy("model_name").agg(F.expr("max(model_version) AS _rise"), F.expr("false AS _is_new"))
-    steps = candidates.selectExpr("*", "1L AS _rise", "true AS _is_new").unionByName(highest, allowMissingColumns=True)
-    numbered = running_sums(materialize(steps), ["model_name"], ["_is_new", *order_by], {"model_version": F.col("_rise")})
-    return _as_new_versions(numbered.where("_is_new").drop("_rise", "_is_new"))
+    highest = versions.groupBy("model_name").agg(F.max("model_version").alias("_highest"))
+    steps = materialize(candidates.unionByName(highest, allowMissingColumns=True))
+    is_candidate, rise = F.isnull("_highest"), F.coalesce("_highest", F.lit(1))
+    numbered = running_sums(steps, ["model_name"], [is_candidate, *order_by], {"model_version": rise})
+    return _as_new_versions(numbered.where(is_candidate).drop("_highest"))
 
 
 def check_registrations(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def check_registrations(requests: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _transitions(requests: DataFrame) -> DataFrame:
-    return requests.where("request_kind = 'transition'").select("change_id", "requested_at", *VERSION_KEY, "target_stage")
+    asked = requests.where("request_kind = 'transition'")
+    return asked.select("change_id", "requested_at", *VERSION_KEY, "target_stage")
 
 
 def rejected_transitions(requests: DataFrame, versions: DataFrame) -> DataFrame:

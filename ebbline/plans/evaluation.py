@@ -72,6 +72,5 @@ def live_versus_logged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two subscriber columns, the label included, with categories as codes."""
-    parsed = recipes.with_charges(read_table(spark, data_dir, "subscribers"))
-    columns = [*FEATURES, LABEL]
-    return correlation.correlation_matrix(recipes.ordinal_layout(parsed, columns).transform(parsed), columns)
+    coded = recipes.with_codes(read_table(spark, data_dir, "subscribers"))
+    return correlation.correlation_matrix(coded, [*FEATURES, LABEL])

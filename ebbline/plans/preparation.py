@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from ebbline import recipes
 from ebbline.operators import cleaning, encoding, validation
 from ebbline.operators.encoding import Encoding
-from ebbline.schema import CATEGORIES, CONTINUOUS, DECLARED_VALUES, FEATURES, KEY, LABEL
+from ebbline.schema import CATEGORIES, CONTINUOUS, DECLARED_VALUES, KEY, LABEL
 from ebbline.sources.tables import read_table
 
 # The base columns of the selected feature list.
 SELECTED_FEATURES = ("tenure", "online_security", "tech_support", "contract", "monthly_charges", "total_charges")
 
 
+def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first subscribers by id, with the table's row and column counts, to check a load at a glance."""
+    return cleaning.table_preview(read_table(spark, data_dir, "subscribers"), [KEY], n)
+
+
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request as typed features, with the fields that break the request schema."""
     return recipes.validated_requests(read_table(spark, data_dir, "score_requests").drop("received_at"))
@@ -64,8 +69,7 @@ def interaction_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prep_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber with text columns as codes, total charges repaired and three numbers standardised."""
-    parsed = recipes.with_charges(read_table(spark, data_dir, "subscribers"))
-    return recipes.ordinal_layout(parsed, [*FEATURES, LABEL]).scaled(parsed, CONTINUOUS).transform(parsed)
+    return encoding.standard_scale(recipes.with_codes(read_table(spark, data_dir, "subscribers")), CONTINUOUS)
 
 
 def prep_dummy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,13 @@ def prep_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(KEY, "split", "label", width, layout.vector().alias("features"))
 
 
+def prep_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete subscribers with a named column for each input of the stored models, for use in other tools."""
+    complete = recipes.complete_subscribers(read_table(spark, data_dir, "subscribers"))
+    encoded = encoding.one_hot_fixed(encoding.standard_scale(complete, CONTINUOUS), DECLARED_VALUES)
+    return encoding.align_columns(encoded, [KEY, "label", *recipes.SCORING_LAYOUT.names])
+
+
 def encode_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests in the layout of stored models, scaled by the subscribers' statistics."""
     layout = recipes.prep_scoring(read_table(spark, data_dir, "subscribers")).encoding

@@ -3,6 +3,10 @@
 from ebbline.plans import shared_sql as sql
 from ebbline.schema import CATEGORIES, CONTINUOUS, DECLARED_VALUES, FEATURES, LABEL
 
+SUBSCRIBER_PREVIEW = """
+SELECT count(*) OVER () AS n_rows, 21 AS n_columns, * FROM subscribers ORDER BY customer_id LIMIT 5
+"""
+
 VALIDATED_REQUESTS = f"""
 WITH {sql.checked_requests()}
 SELECT request_id, len(errors) = 0 AS is_valid, errors, {", ".join(FEATURES)} FROM checked
@@ -66,6 +70,9 @@ SELECT customer_id, {", ".join(f"{value} AS {name}" for name, value in _CODED.it
 
 ORDINAL_SUBSCRIBERS = f"SELECT * REPLACE ({sql.each(sql.STANDARD_SCORE, CONTINUOUS)}) FROM ({CODED_SUBSCRIBERS})"
 
+_NAMED_INPUTS = ", ".join(f'{value} AS "{name}"' for name, value in sql.INPUTS.items())
+SCORING_INPUTS = f"WITH {sql.COMPLETE} SELECT customer_id, label, {_NAMED_INPUTS} FROM complete"
+
 ENCODED_REQUESTS = f"""
 WITH {sql.COMPLETE}, {sql.checked_requests()}
 SELECT request_id, {sql.each(sql.SCALED + " AS @", CONTINUOUS)}, senior_citizen,

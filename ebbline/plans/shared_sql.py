@@ -47,20 +47,20 @@ DECLARED_INDICATORS = {
     for column, values in DECLARED_VALUES.items()
     for value in values
 }
-_INPUTS = {
+INPUTS = {
     **{name: each(SCALED, [name]) for name in CONTINUOUS},
     "senior_citizen": "senior_citizen",
     **DECLARED_INDICATORS,
 }
-INPUT_LIST = f"[{', '.join(_INPUTS.values())}]::DOUBLE[] AS inputs"
+INPUT_LIST = f"[{', '.join(INPUTS.values())}]::DOUBLE[] AS inputs"
 
 MODELS = f"""models AS (
     SELECT *, coalesce(gives_probability IS NOT NULL AND isfinite(intercept) AND len(weights) = len(
-        [w FOR w IN weights IF isfinite(w.weight) AND list_contains({list(_INPUTS)}, w.feature)]), false) AS usable
+        [w FOR w IN weights IF isfinite(w.weight) AND list_contains({list(INPUTS)}, w.feature)]), false) AS usable
     FROM stored_models)"""
 
 _MARGIN = f"""(intercept + coalesce(
-    list_sum([w.weight * inputs[list_position({list(_INPUTS)}, w.feature)] FOR w IN weights]), 0))"""
+    list_sum([w.weight * inputs[list_position({list(INPUTS)}, w.feature)] FOR w IN weights]), 0))"""
 PROBABILITY = f"if(gives_probability, 1 / (1 + exp(-{_MARGIN})), ({_MARGIN} > 0)::DOUBLE) AS probability"
 
 PRODUCTION = """production AS (

@@ -4,21 +4,24 @@ Each recipe returns the cleaned rows, still in their own columns, and the encodi
 saved with its encoding, so whatever it scores later is encoded as its training rows were.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbline.functions.sql_text import literal
 from ebbline.operators.cleaning import (
     coerce_numeric,
     column_means,
+    drop_columns,
     drop_missing,
+    impute_expression,
     label_equals,
     label_map,
     select_by_type,
 )
-from ebbline.operators.encoding import Encoding, learn_vocabulary
+from ebbline.operators.encoding import Encoding, label_encode, learn_vocabulary
 from ebbline.operators.sampling import train_test_split
 from ebbline.operators.validation import validate_records
 from ebbline.schema import (
@@ -78,19 +81,20 @@ def validated_requests(requests: DataFrame, types: Mapping[str, str] = FEATURE_T
     return validate_records(requests, "payload", types)
 
 
-def ordinal_layout(parsed: DataFrame, columns: Sequence[str]) -> Encoding:
-    """The columns of ``with_charges`` rows, text as codes and total charges repaired from the row."""
-    texts = select_by_type(parsed.select(*columns), "string").columns
-    return Encoding.of_codes(columns, learn_vocabulary(parsed, texts)).filling("total_charges", ESTIMATED_TOTAL)
+def with_codes(subscribers: DataFrame) -> DataFrame:
+    """Every subscriber with text columns, the label too, as codes, and total charges repaired from the row."""
+    repaired = impute_expression(with_charges(subscribers), "total_charges", F.expr(ESTIMATED_TOTAL))
+    return label_encode(repaired, select_by_type(drop_columns(repaired, [KEY]), "string").columns)
 
 
 def prep_ordinal(subscribers: DataFrame) -> Prepared:
-    """The 19 features in the ordinal layout, with three numbers standardised by the whole table.
+    """The 19 features of ``with_codes``, with three numbers standardised by the whole table.
 
     The rows are those with a known outcome and all inputs, split.
     """
     parsed = with_charges(subscribers)
-    encoding = ordinal_layout(parsed, FEATURES).scaled(parsed, CONTINUOUS)
+    codes = Encoding.of_codes(FEATURES, learn_vocabulary(parsed, CATEGORIES))
+    encoding = codes.filling("total_charges", ESTIMATED_TOTAL).scaled(parsed, CONTINUOUS)
     usable = with_known_outcome(parsed).where(encoding.has_values())
     return Prepared(train_test_split(usable, KEY), encoding)
 

@@ -98,7 +98,8 @@ def stream_drift(
         sizes = arrived.selectExpr(*by, "1L AS n_batches")
         if batch_id:
             earlier = _carried(folder).read(spark, batch_id - 1)
-            entries = entries.union(earlier.where(f"NOT is_recent OR n_batches - place >= {window}").select(entries.columns))
+            each_once = earlier.where(f"NOT is_recent OR n_batches - place >= {window}")
+            entries = entries.union(each_once.select(entries.columns))
             sizes = sizes.union(earlier.where("is_recent AND place = 1").select(sizes.columns))
         totals = sizes.groupBy(*by).agg(F.sum("n_batches").alias("n_batches"))
         _carried(folder).append(monitoring.both_ends(entries, by, "arrival", window).join(totals, list(by)), batch_id)

@@ -39,8 +39,9 @@ def test_listings_split_a_hot_run_and_a_hot_experiment(spark, configured):
         return f"if(id % 3 = 0, 0, {key})"
 
     rows, text = spark.range(0, 60_000, 1, 8), "sha2(string(id), 256)"
+    blanks = [f"'' AS {name}" for name in ("artifact_location", "lifecycle_stage")]
     tables = [
-        spark.range(900).selectExpr("id AS experiment_id", f"{text} AS experiment_name", "'' AS artifact_location", "'' AS lifecycle_stage"),
+        spark.range(900).selectExpr("id AS experiment_id", f"{text} AS experiment_name", *blanks),
         rows.selectExpr("string(id) AS run_uuid", f"{hot_or('id % 900')} AS experiment_id", f"{text} AS artifact_uri"),
         rows.selectExpr(f"string({hot_or('id')}) AS run_uuid", "string(id) AS param_key", f"{text} AS param_value"),
     ]

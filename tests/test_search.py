@@ -37,8 +37,9 @@ def test_a_search_runs_as_many_trials_as_asked(max_evals):
 
 
 def test_dimensions_reach_both_ends():
-    dimensions = [search.choice([5, 7, 10]), search.uniform(0.6, 1), search.log_uniform(0.001, 10)]
-    assert [(d(0), d(1)) for d in [*dimensions, search.whole_numbers(2, 20)]] == [(5, 10), (0.6, 1), (0.001, 10), (2, 20)]
+    for dimension in (search.choice([2, 7, 20]), search.uniform(2, 20), search.log_uniform(2, 20)):
+        assert (dimension(0), dimension(1)) == (2, 20)
+    assert [search.whole_numbers(1, 3)(position) for position in (0, 0.5, 1)] == [1, 2, 3]
 
 
 def test_the_earliest_trial_wins_a_tie():
@@ -51,7 +52,8 @@ def test_grid_sizes():
 
 
 def test_held_out_rows_are_never_learned_from(spark):
-    noise = spark.range(1500).selectExpr("id", "pmod(hash(id), 2) AS label", *(f"hash(id, {n}) AS x{n}" for n in range(4)))
+    inputs = [f"hash(id, {n}) AS x{n}" for n in range(4)]
+    noise = spark.range(1500).selectExpr("id", "pmod(hash(id), 2) AS label", *inputs)
     folds = cross_validate(noise, "id", Encoding.of_numbers(noise.columns[2:]), [Forest(20, 14)]).toPandas()
     assert folds.mean_cv_auc[0] == pytest.approx(0.5, abs=0.06)
 
@@ -60,4 +62,5 @@ def test_folds_with_one_class_are_left_out_of_the_mean(spark):
     rare = spark.range(23).selectExpr("id", "int(id >= 20) AS label")
     folds = cross_validate(rare, "id", Encoding.of_numbers(["id"]), [Logistic()]).toPandas()
     np.testing.assert_array_equal(folds.roc_auc, [1, 1, 1, np.nan, np.nan])
-    assert (list(folds.n_rows), list(folds.n_positive), set(folds.mean_cv_auc)) == ([5, 5, 5, 4, 4], [1, 1, 1, 0, 0], {1})
+    assert (list(folds.n_rows), list(folds.n_positive)) == ([5, 5, 5, 4, 4], [1, 1, 1, 0, 0])
+    assert set(folds.mean_cv_auc) == {1}

@@ -82,7 +82,8 @@ def test_logged_runs_can_be_queried(spark, output):
                JOIN {run_metrics} USING (run_uuid) JOIN {run_tags} USING (run_uuid)
                WHERE experiment_name = :name AND tag_key = 'run_name'"""
     history = History.read(spark, output)
-    assert rows_of(scan_sql(history, query, {"name": "it's new"})) == sorted((r.run_uuid, "0.1", 0.8, r.name) for r in runs)
+    expected = sorted((run.run_uuid, "0.1", 0.8, run.name) for run in runs)
+    assert rows_of(scan_sql(history, query, {"name": "it's new"})) == expected
     assert scan_sql(history, query, {"name": "' OR ''='"}).isEmpty()
 
 

@@ -1,6 +1,5 @@
 """Streams end in the same state however they are cut, stopped or repeated."""
 
-import random
 from functools import partial
 from pathlib import Path
 
@@ -49,8 +48,8 @@ def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward, out
 @pytest.mark.parametrize("batch_size", [1, 4])
 def test_batches_fill_across_micro_batches(spark, output, batch_size):
     predictions = spark.range(10).selectExpr("id", "'m' AS model_name", "1 AS label", "double(id >= 4) AS probability")
-    job = partial(monitoring.stream_batch_metrics, folder=output, by=["model_name"], order_by=["id"], batch_size=batch_size)
-    replay(predictions, "id", output, job, deliveries=5)
+    job = partial(monitoring.stream_batch_metrics, folder=output, by=["model_name"], order_by=["id"])
+    replay(predictions, "id", output, partial(job, batch_size=batch_size), deliveries=5)
     recalls = column_of(scan_metrics_log(spark, log_path(output)), "recall", "entry_id")
     assert recalls == ([0] * 4 + [1] * 6 if batch_size == 1 else [0, 1])
 
@@ -58,8 +57,7 @@ def test_batches_fill_across_micro_batches(spark, output, batch_size):
 def test_a_keyed_table_ignores_late_and_repeated_rows(spark, output, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
     table = sinks.KeyedTable(output, "t", ["key"], ["version"])
-    versions = [None, 1, 2, 3, 3, 2]
-    random.Random(0).shuffle(versions)
-    for batch_id, version in enumerate(versions):
-        table.upsert(spark.createDataFrame([(version, "a", str(version))], "version int, key string, x string"), batch_id)
+    for batch_id, version in enumerate([1, 3, 2, 3, None, 2]):
+        change = spark.createDataFrame([(version, "a", str(version))], "version int, key string, x string")
+        table.upsert(change, batch_id)
     assert rows_of(read_table(spark, output, "t")) == [(3, "a", "3")]

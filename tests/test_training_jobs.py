@@ -34,7 +34,8 @@ def small_trees(monkeypatch):
 
 def complete_inputs(folder: str) -> pd.DataFrame:
     fold = "ntile(5) OVER (PARTITION BY label ORDER BY customer_id) AS fold"
-    return by_key(run_sql(f"WITH {sql.COMPLETE} SELECT customer_id, label, {sql.INPUT_LIST}, {fold} FROM complete", folder))
+    query = f"WITH {sql.COMPLETE} SELECT customer_id, label, {sql.INPUT_LIST}, {fold} FROM complete"
+    return by_key(run_sql(query, folder))
 
 
 def fit_locally(rows: pd.DataFrame, c: float, balanced: bool = True):
@@ -53,13 +54,15 @@ def fit_locally(rows: pd.DataFrame, c: float, balanced: bool = True):
 
 
 def local_fold_aucs(rows: pd.DataFrame, c: float, balanced: bool = True) -> list[float]:
-    return [pairwise_auc(own.label, fit_locally(rows[rows.fold != k], c, balanced)(own)) for k, own in rows.groupby("fold")]
+    folds = rows.groupby("fold")
+    return [pairwise_auc(own.label, fit_locally(rows[rows.fold != k], c, balanced)(own)) for k, own in folds]
 
 
 def logged_runs(spark, output: str) -> pd.DataFrame:
     """One row per run name, with its experiment, latest metrics and tags."""
     tracked = history.History.read(spark, output)
-    metrics = history.search_runs(tracked).groupBy("run_uuid", "experiment_name").pivot("metric_key").max("metric_value")
+    per_run = history.search_runs(tracked).groupBy("run_uuid", "experiment_name")
+    metrics = per_run.pivot("metric_key").max("metric_value")
     tags = tracked.tags.toPandas().pivot(index="run_uuid", columns="tag_key", values="tag_value")
     return metrics.toPandas().join(tags, "run_uuid").set_index("run_name").sort_index()
 
