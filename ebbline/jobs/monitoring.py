@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from ebbline import recipes, serving
 from ebbline.functions.times import epoch_millis
 from ebbline.operators import evaluation, history, monitoring
+from ebbline.operators.joins import lookup_small
 from ebbline.operators.registry import production_versions
 from ebbline.operators.scoring import ModelPanel
 from ebbline.schema import KEY, MONITORED_METRICS
 from ebbline.session import new_folder
 from ebbline.sources import snapshots
 from ebbline.sources.quality_log import append_metrics_log, log_batches, log_path, scan_metrics_log, typed_entries
-from ebbline.sources.tables import append_table, broadcast_if_small, materialize, read_table, replace_tables
+from ebbline.sources.tables import append_table, materialize, read_table, replace_tables
 from ebbline.sources.tracking import now_millis
 
 MODEL = ["model_name"]
@@ -91,7 +92,7 @@ def log_monitoring_to_runs(spark: SparkSession, input_dir: str, output_dir: str
     """Append the logged quality to ``run_metrics``, as points on the runs behind the Production models."""
     runs = production_versions(read_table(spark, input_dir, "model_versions")).where("run_uuid IS NOT NULL")
     entries = typed_entries(read_table(spark, input_dir, "monitor_log")).where("logged_at IS NOT NULL")
-    on_runs = entries.join(broadcast_if_small(runs.select(*MODEL, "run_uuid")), MODEL)
+    on_runs = lookup_small(entries, runs.select(*MODEL, "run_uuid"), MODEL)
     points = history.results_to_long(on_runs, MONITORED_METRICS, epoch_millis("logged_at"), METRIC_PREFIX, ["entry_id"])
     append_table(points.drop("entry_id"), output_dir or new_folder(spark, "monitoring"), "run_metrics")
     return points

@@ -17,15 +17,13 @@ from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators.encoding import Encoding
 from ebbline.operators.weights import weights_per_class
-from ebbline.session import shared_folder, ship_package
-
-STORAGE = StorageLevel.MEMORY_AND_DISK
+from ebbline.session import cached, shared_folder, ship_package
 
 # Below the first size a task is mostly overhead; above the second its rows may not fit in memory.
 MIN_ROWS_PER_TASK = 10_000
@@ -49,6 +47,28 @@ class Block(NamedTuple):
     folds: np.ndarray
     draws: np.ndarray
 
+    def where(self, keep: np.ndarray) -> "Block":
+        return Block(*(column[keep] for column in self))
+
+
+class _PackedBlock(NamedTuple):
+    """A block as it is cached. Indicators and codes take a byte each, which makes it several times smaller."""
+
+    is_byte: np.ndarray
+    byte_inputs: np.ndarray
+    rest: Block
+
+    @classmethod
+    def of(cls, block: Block) -> "_PackedBlock":
+        as_bytes = block.inputs.clip(0, 255).astype("u1")
+        is_byte = (as_bytes == block.inputs).all(axis=0)
+        return cls(is_byte, as_bytes[:, is_byte], block._replace(inputs=block.inputs[:, ~is_byte]))
+
+    def unpack(self) -> Block:
+        inputs = np.empty((len(self.byte_inputs), len(self.is_byte)), order="F")
+        inputs[:, self.is_byte], inputs[:, ~self.is_byte] = self.byte_inputs, self.rest.inputs
+        return self.rest._replace(inputs=inputs)
+
 
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -74,19 +94,11 @@ class TrainingRows:
         return np.array(weights_per_class(scheme, *self.class_sizes()))
 
     def without_fold(self, fold: int) -> "TrainingRows":
-        blocks = self.blocks.map(lambda block: Block(*(column[block.folds != fold] for column in block)))
+        blocks = self.blocks.map(lambda block: block.where(block.folds != fold))
         counts = {group: rows for group, rows in self.counts.items() if group[0] != fold}
         return replace(self, blocks=blocks, counts=counts)
 
 
-@contextmanager
-def cached(blocks: RDD) -> Iterator[RDD]:
-    try:
-        yield blocks.persist(STORAGE)
-    finally:
-        blocks.unpersist()
-
-
 @contextmanager
 def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[TrainingRows]:
     """Cache the rows of ``df``, which has a ``label`` and perhaps a ``fold``, until the context ends."""
@@ -96,9 +108,9 @@ def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[Train
     folded = df if "fold" in df.columns else df.withColumn("fold", F.lit(0))
     counts = {(fold, label): rows for fold, label, rows in folded.groupBy("fold", "label").count().collect()}
     total, folds = sum(counts.values()), {fold for fold, _ in counts}
-    # Folds are trained side by side, so each needs only its share of the cores.
-    cores = spark.sparkContext.defaultParallelism / max(len(folds), 1)
-    tasks = math.ceil(max(min(cores, total / MIN_ROWS_PER_TASK), total / MAX_ROWS_PER_TASK, 1))
+    # Folds are trained side by side, so they fill the cores with fewer tasks each.
+    worthwhile = min(spark.sparkContext.defaultParallelism, total / (MIN_ROWS_PER_TASK * max(len(folds), 1)))
+    tasks = math.ceil(max(worthwhile, total / MAX_ROWS_PER_TASK, 1))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,12 +119,12 @@ def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[Train
                 raise ValueError("A training row has a missing input; fill or drop such rows first.")
             labels, folds, draws = (batch[name].to_numpy() for name in ("label", "fold", "draw"))
             block = Block(inputs, labels.astype("u1"), folds.astype("u2"), draws.view("u8"))
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            yield pa.record_batch({"block": [pickle.dumps(_PackedBlock.of(block))]})
 
     columns = [encoding.vector().alias("inputs"), "label", "fold", F.xxhash64(key).alias("draw")]
     packed = folded.repartition(tasks, key).select(*columns).mapInArrow(pack, "block binary")
     with cached(packed.rdd.map(lambda row: pickle.loads(row.block))) as blocks:
-        yield TrainingRows(blocks, width, counts)
+        yield TrainingRows(blocks.map(_PackedBlock.unpack), width, counts)
 
 
 class Question(Protocol):

@@ -13,9 +13,9 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 
-from ebbline.learning.blocks import STORAGE, Block, TrainingRows, run_pass
+from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.logistic import sigmoid
 from ebbline.learning.settings import Boosted
 from ebbline.learning.trees import (
@@ -216,17 +216,18 @@ class _Booster:
 
 
 def _train(boosters: list[_Booster], blocks: RDD) -> None:
-    generations, passes = [blocks.persist(STORAGE)], 0
+    generations, passes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
     try:
         while active := [booster for booster in boosters if len(booster.leaves)]:
             passes += 1
             if passes % PASSES_PER_REFRESH == 0:
                 updates = [booster.question().update for booster in active]
-                generations.append(generations[-1].map(partial(_refreshed, updates)).persist(STORAGE))
+                refreshed = generations[-1].map(partial(_refreshed, updates))
+                generations.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK))
                 for booster in active:
                     booster.cached_trees = booster.finished_trees
                 if passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
-                    generations[-1].checkpoint()
+                    refreshed.checkpoint()
             for booster, splits in zip(active, run_pass(generations[-1], [b.question() for b in active])):
                 booster.grow(splits)
             if len(generations) > 1:

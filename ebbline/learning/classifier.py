@@ -39,21 +39,6 @@ def fit_models(rows: TrainingRows, candidates: Sequence[Settings]) -> list[Model
     return [fitted[settings] for settings in candidates]
 
 
-def probabilities(spark: SparkSession, models: Sequence[Model], encoding: Encoding) -> Column:
-    """An array with each model's probability for the row; nulls if one of its inputs is missing."""
-    ship_package(spark)
-    width = len(encoding.inputs)
-
-    @F.arrow_udf("array<double>")
-    def predict(vectors: pa.Array) -> pa.Array:
-        inputs = as_matrix(vectors, width)
-        answers = np.column_stack([model.predict(inputs) for model in models])
-        values = pa.array(answers.ravel(), mask=np.isnan(inputs).any(axis=1).repeat(len(models)))
-        return pa.ListArray.from_arrays(np.arange(0, answers.size + 1, len(models), dtype="i4"), values)
-
-    return predict(encoding.vector())
-
-
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model with the encoding it was trained on, so it scores rows in their own columns."""
@@ -63,10 +48,19 @@ class Classifier:
     model: Model
 
     def probability(self, spark: SparkSession) -> Column:
-        if isinstance(self.model, TreeEnsemble):
-            return probabilities(spark, [self.model], self.encoding)[0]
-        terms = (f"{literal(c)} * {entry.sql()}" for c, entry in zip(self.model.coefficients, self.encoding.inputs))
-        return F.expr(f"1 / (1 + exp(-({literal(self.model.intercept)} + {' + '.join(terms)})))")
+        """The row's probability of label 1; null if an input is missing. A linear model stays in the JVM."""
+        model, inputs = self.model, self.encoding.inputs
+        if isinstance(model, LinearModel):
+            terms = " + ".join(f"{literal(c)} * {entry.sql()}" for c, entry in zip(model.coefficients, inputs))
+            return F.expr(f"1 / (1 + exp(-({literal(model.intercept)} + {terms})))")
+
+        @F.arrow_udf("double")
+        def predict(vectors: pa.Array) -> pa.Array:
+            matrix = as_matrix(vectors, len(model.edges))
+            return pa.array(model.predict(matrix), mask=np.isnan(matrix).any(axis=1))
+
+        ship_package(spark)
+        return predict(self.encoding.vector())
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a table or a stream. Exactly 0.5 predicts 0."""

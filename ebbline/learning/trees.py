@@ -8,8 +8,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from ebbline.learning.blocks import TrainingRows, cached
+from ebbline.learning.blocks import TrainingRows
 from ebbline.learning.logistic import sigmoid
+from ebbline.session import cached
 
 MAX_BINS = 32
 

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.sql_text import array, literal
+from ebbline.operators.joins import lookup_small
 from ebbline.operators.ordering import RANGE, GroupOrder, KeyRanges
 from ebbline.schema import EVALUATION_METRICS, MONITORED_METRICS
-from ebbline.sources.tables import broadcast_if_small, materialize
+from ebbline.sources.tables import materialize
 
 THRESHOLD = 0.5
 CELLS = ("tp", "fp", "fn", "tn")
@@ -47,16 +49,17 @@ def labelled_predictions(log: DataFrame) -> DataFrame:
     return log.where("actual IN (0, 1) AND probability BETWEEN 0 AND 1").withColumnRenamed("actual", "label")
 
 
+def _score_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = F.expr("sum(label) AS positives"), F.expr("sum(1 - label) AS negatives")
+    return df.groupBy(*by, "probability").agg(*counts)
+
+
+def _tallies(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("*", f"positives * {_PREDICTED} AS tp", f"negatives * {_PREDICTED} AS fp", "0D AS lead")
+
+
 def _row_tallies(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return df.selectExpr(
-        *by,
-        "probability",
-        "label AS positives",
-        "1 - label AS negatives",
-        f"label * {_PREDICTED} AS tp",
-        f"(1 - label) * {_PREDICTED} AS fp",
-        "0D AS lead",
-    )
+    return _tallies(df.selectExpr(*by, "probability", "label AS positives", "1 - label AS negatives"))
 
 
 def _add_up(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -82,7 +85,7 @@ def evaluate(df: DataFrame, by: Sequence[str] = (), ranges: KeyRanges | None = N
     If ``df`` is costly to compute, pass ``ranges`` taken from a cheaper table with the same probabilities.
     """
     ranges = ranges or KeyRanges.of(df, [*by, "probability"])
-    per_score = ranges.assign(_add_up(_row_tallies(df, by), [*by, "probability"]))
+    per_score = _tallies(ranges.assign(_score_counts(df, by)))
     per_group = _merge(_merge(per_score, [*by, RANGE], "probability"), by, RANGE)
     return _report(per_group, by, ("n_rows", *CELLS, *EVALUATION_METRICS))
 
@@ -125,8 +128,7 @@ def roc_curve(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     order = GroupOrder(by, [-F.col("probability")])
     ranges = KeyRanges.of(df, [*by, *order.order_by])
-    per_score = _add_up(_row_tallies(df, by), [*by, "probability"]).drop("tp", "fp", "lead")
-    steps = materialize(ranges.assign(per_score))
+    steps = materialize(ranges.assign(_score_counts(df, by)))
     step = F.struct("positives", "negatives")
     points = order.running_sums(steps, {"tp": F.col("positives"), "fp": F.col("negatives")}, totals=True)
     is_end = F.expr("tp + fp IN (positives + negatives, tp_total + fp_total)")
@@ -135,7 +137,8 @@ def roc_curve(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                             'fpr', try_divide(fp, fp_total), 'tpr', try_divide(tp, tp_total))"""
     origin = """named_struct('point_no', 0L, 'threshold', double(NULL),
                              'fpr', try_divide(0, fp_total), 'tpr', try_divide(0, tp_total))"""
-    return order.running_sums(materialize(corners), {"point_no": F.lit(1)}).selectExpr(
+    kept = materialize(corners.drop("positives", "negatives", "next_step"))
+    return order.running_sums(kept, {"point_no": F.lit(1)}).selectExpr(
         *by, f"inline(if(point_no = 1, array({origin}, {point}), array({point})))"
     )
 
@@ -168,8 +171,7 @@ def roc_auc_approx(df: DataFrame, by: Sequence[str], max_error: float = 0.002) -
     results = estimates.where("is_close").drop("is_close")
     doubtful = estimates.where("NOT is_close").select("_group")
     if not doubtful.isEmpty():
-        rows = grouped.join(broadcast_if_small(doubtful), "_group", "semi")
-        exact = evaluate(materialize(rows), ["_group"])
+        exact = evaluate(materialize(lookup_small(grouped, doubtful, ["_group"], "semi")), ["_group"])
         results = results.union(exact.selectExpr("_group", "tp + fn", "fp + tn", "roc_auc"))
     return results.select("_group.*", "n_positive", "n_negative", "roc_auc")
 
@@ -181,15 +183,14 @@ def roc_curve_approx(df: DataFrame, by: Sequence[str], steps: int = 100, accurac
     The positives above each threshold are counted exactly.
     """
     grouped = df.select(F.struct(*by).alias("_group"), "label", (-F.col("probability")).alias("rank"))
-    just_past_rates = [step / steps + 1e-9 for step in range(steps)]
+    just_past_rates = array((literal(step / steps + 1e-9) for step in range(steps)), "double")
     barriers = (
         grouped.where("label = 0")
         .groupBy("_group")
-        .agg(F.expr(f"percentile_approx(rank, array{tuple(just_past_rates)}, {accuracy}) AS barriers"))
+        .agg(F.expr(f"percentile_approx(rank, {just_past_rates}, {accuracy}) AS barriers"))
     )
     gains = (
-        grouped.where("label = 1")
-        .join(broadcast_if_small(barriers, MAX_BROADCAST_THRESHOLDS // steps), "_group")
+        lookup_small(grouped.where("label = 1"), barriers, ["_group"], max_rows=MAX_BROADCAST_THRESHOLDS // steps)
         .groupBy("_group", F.expr("size(filter(barriers, barrier -> barrier <= rank)) AS first_point"))
         .count()
         .groupBy("_group")

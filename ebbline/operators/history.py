@@ -1,8 +1,8 @@
 """Queries over run history: experiments, their runs, and the runs' metrics, parameters and tags.
 
 One experiment can own a large share of the runs, and one run a large share of the metric points. So points
-are reduced per run, and runs per experiment, before they are joined. Listings that keep every row use
-plain joins, whose hot keys adaptive execution splits. All five tables grow, so none is broadcast by force.
+are reduced per run, and runs per experiment, before they are joined, and listings that keep every row spread
+their hot keys. All five tables grow, so none is broadcast by force.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import present
+from ebbline.operators.joins import lookup, lookup_small
 from ebbline.operators.ordering import number_rows
 from ebbline.schema import EVALUATION_METRICS
-from ebbline.sources.tables import read_tables
+from ebbline.sources.tables import materialize, read_tables
 
 HISTORY_TABLES = ("experiments", "runs", "run_metrics", "run_params", "run_tags")
 
@@ -52,15 +53,21 @@ def list_experiments(experiments: DataFrame, name: str | None = None) -> DataFra
     return _only(listed, "experiment_name", name)
 
 
-def _with_experiment_name(runs: DataFrame, history: History, name: str | None = None) -> DataFrame:
-    names = list_experiments(history.experiments, name).select("experiment_id", "experiment_name")
-    return runs.join(names, "experiment_id")
+def _names(history: History, name: str | None = None) -> DataFrame:
+    return list_experiments(history.experiments, name).select("experiment_id", "experiment_name")
+
+
+def _named_runs(history: History, columns: Sequence[str], name: str | None = None) -> DataFrame:
+    """``experiment_name``, ``run_uuid`` and further columns of the runs of all known experiments, or of one."""
+    runs = history.runs.select("experiment_id", "run_uuid", *columns)
+    return lookup(runs, _names(history, name), ["experiment_id"]).select("experiment_name", "run_uuid", *columns)
 
 
 def experiment_run_metrics(history: History, name: str) -> DataFrame:
     """Every metric point of one experiment's runs, with the run's status and times."""
-    points = _with_experiment_name(history.runs, history, name).join(history.metrics, "run_uuid")
-    return points.select("run_uuid", "status", "start_time", "end_time", "metric_key", "metric_value")
+    of_run, of_point = ["status", "start_time", "end_time"], ["metric_key", "metric_value"]
+    points = lookup(history.metrics.select("run_uuid", *of_point), _named_runs(history, of_run, name), ["run_uuid"])
+    return points.select("run_uuid", *of_run, *of_point)
 
 
 def run_metric_history(metrics: DataFrame, run_uuid: str | None = None) -> DataFrame:
@@ -81,17 +88,17 @@ def run_params(params: DataFrame, run_uuid: str) -> DataFrame:
 
 def run_tags(history: History) -> DataFrame:
     """The tags of all known runs."""
-    return history.tags.join(history.runs, "run_uuid", "semi")
+    return lookup(history.tags, history.runs, ["run_uuid"], "semi")
 
 
 def run_artifacts(history: History) -> DataFrame:
     """Each run's experiment and the location of its artifacts."""
-    return _with_experiment_name(history.runs, history).select("experiment_name", "run_uuid", "artifact_uri")
+    return _named_runs(history, ["artifact_uri"])
 
 
 def compare_run_params(history: History, name: str | None = None) -> DataFrame:
     """The parameters of all runs, or of one experiment's, with the experiment's name."""
-    params = _with_experiment_name(history.runs, history, name).join(history.params, "run_uuid")
+    params = lookup(history.params, _named_runs(history, [], name), ["run_uuid"])
     return params.select("experiment_name", "run_uuid", "param_key", "param_value")
 
 
@@ -104,7 +111,7 @@ def run_metrics_pivot(history: History, keys: Sequence[str] = EVALUATION_METRICS
     """One row per run with any metric point, holding the greatest value, not the latest, of each key."""
     greatest = [F.max(F.when(F.col("metric_key") == key, F.col("metric_value"))).alias(key) for key in keys]
     per_run = _without_nan(history.metrics).groupBy("run_uuid").agg(*greatest)
-    return run_artifacts(history).join(per_run, "run_uuid").select("experiment_name", "run_uuid", *keys)
+    return _named_runs(history, []).join(per_run, "run_uuid").select("experiment_name", "run_uuid", *keys)
 
 
 def latest_metrics(metrics: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -121,15 +128,10 @@ def latest_value(metrics: DataFrame, key: str, name: str = "metric_value") -> Da
 
 def search_runs(history: History, name: str | None = None, status: str | None = None) -> DataFrame:
     """Runs with the latest value of each of their metrics, numbered newest first within the experiment."""
-    runs = _only(history.runs, "status", status).select("experiment_id", "run_uuid", "start_time")
-    if name is not None:
-        runs = runs.join(list_experiments(history.experiments, name), "experiment_id", "semi")
-    numbered = number_rows(runs, ["experiment_id"], [F.expr(key) for key in _NEWEST_FIRST], "run_no")
-    return (
-        _with_experiment_name(numbered, history, name)
-        .join(latest_metrics(history.metrics), "run_uuid", "left")
-        .select("experiment_name", "run_no", "run_uuid", "start_time", "metric_key", "metric_value")
-    )
+    runs = _named_runs(history._replace(runs=_only(history.runs, "status", status)), ["start_time"], name)
+    numbered = number_rows(materialize(runs), ["experiment_name"], [F.expr(key) for key in _NEWEST_FIRST], "run_no")
+    with_metrics = numbered.join(latest_metrics(history.metrics), "run_uuid", "left")
+    return with_metrics.select("experiment_name", "run_no", "run_uuid", "start_time", "metric_key", "metric_value")
 
 
 def best_runs(history: History, keys: Sequence[str]) -> DataFrame:
@@ -148,7 +150,7 @@ def best_runs(history: History, keys: Sequence[str]) -> DataFrame:
         return winners.select(experiment, "metric_key", "run.*")
 
     # Histories that were joined may know one experiment under two ids.
-    return best_per(_with_experiment_name(best_per(candidates, "experiment_id"), history), "experiment_name")
+    return best_per(best_per(candidates, "experiment_id").join(_names(history), "experiment_id"), "experiment_name")
 
 
 def best_trials(history: History) -> DataFrame:
@@ -161,7 +163,7 @@ def close_running_runs(history: History, name: str, closed_at: int) -> DataFrame
     """All runs, with those that the experiment left RUNNING finished at ``closed_at`` and marked ``closed``."""
     stopped = list_experiments(history.experiments, name).selectExpr("experiment_id", "true AS is_stopped")
     return (
-        history.runs.join(stopped, "experiment_id", "left")
+        lookup_small(history.runs, stopped, ["experiment_id"], "left")
         .withColumn("closed", F.expr("(is_stopped AND status = 'RUNNING') IS TRUE"))
         .withColumn("status", F.expr("if(closed, 'FINISHED', status)"))
         .withColumn("end_time", F.when(F.col("closed"), closed_at).otherwise(F.col("end_time")))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ebbline.session import shuffle_partitions
+
 RANGE = "_range"
 
 MAX_RANGES = 32_768
@@ -43,8 +45,7 @@ class KeyRanges:
         """Boundaries that give each range a similar share of ``df``."""
         key = F.named_struct(*(part for i, k in enumerate(keys) for part in (F.lit(f"k{i}"), k)))
         rows = max(df.count(), 1)
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(2, min(RANGES_PER_PARTITION * partitions, MAX_RANGES, rows // 4))
+        count = max(2, min(RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_RANGES, rows // 4))
         sample = df.select(key.alias("key")).sample(min(1.0, SAMPLE_PER_RANGE * count / rows), seed=0)
         evenly_spaced = f"transform(sequence(1L, {count - 1}), i -> get(keys, int(i * size(keys) / {count})))"
         boundaries = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(

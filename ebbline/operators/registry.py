@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.history import History, best_runs, latest_value
+from ebbline.operators.joins import lookup
 from ebbline.operators.ordering import Keys, running_sums
 from ebbline.schema import ARCHIVED, EXPERIMENT_SUFFIX, PRODUCTION, STAGES, UNSTAGED
 from ebbline.sources.tables import materialize
@@ -84,8 +85,8 @@ def check_registrations(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The distinct register requests, each with its ``problem``; null if it can be carried out."""
     asked = requests.where("request_kind = 'register'").select("change_id", "requested_at", "model_name", "run_uuid")
     problem = "CASE WHEN run_uuid IS NULL THEN 'no run' WHEN is_known IS NULL THEN 'unknown run' END"
-    checked = asked.distinct().join(runs.selectExpr("run_uuid", "true AS is_known"), "run_uuid", "left")
-    return checked.selectExpr(*asked.columns, f"{problem} AS problem")
+    checked = lookup(asked, runs.selectExpr("run_uuid", "true AS is_known"), ["run_uuid"], "left")
+    return checked.selectExpr(*asked.columns, f"{problem} AS problem").distinct()
 
 
 def _transitions(requests: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def rejected_transitions(requests: DataFrame, versions: DataFrame) -> DataFrame:
     asked = _transitions(requests)
     problem = f"""CASE WHEN is_known IS NULL THEN 'unknown version'
                        WHEN (target_stage IN {STAGES}) IS NOT TRUE THEN 'unknown stage' END"""
-    checked = asked.distinct().join(versions.selectExpr(*VERSION_KEY, "true AS is_known"), VERSION_KEY, "left")
-    return checked.selectExpr(*asked.columns, f"{problem} AS problem").where("problem IS NOT NULL")
+    checked = lookup(asked, versions.selectExpr(*VERSION_KEY, "true AS is_known"), VERSION_KEY, "left")
+    return checked.selectExpr(*asked.columns, f"{problem} AS problem").where("problem IS NOT NULL").distinct()
 
 
 def last_transitions(requests: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def apply_promotions(versions: DataFrame, plan: DataFrame) -> DataFrame:
     """The registry after a ``promotion_plan``, with ``is_new`` on the versions that it adds."""
     succeeded = F.col("outcome") == SUCCESS
     replaced = succeeded & (F.col("current_stage") == PRODUCTION)
-    old = versions.join(plan.select("model_name", "outcome"), "model_name", "left").withColumns(
+    old = lookup(versions, plan.select("model_name", "outcome"), ["model_name"], "left").withColumns(
         {"current_stage": F.when(replaced, ARCHIVED).otherwise(F.col("current_stage")), "is_new": F.lit(False)}
     )
     new = _as_new_versions(plan.where("new_version IS NOT NULL")).withColumns(

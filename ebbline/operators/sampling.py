@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbline.functions.randomness import random_bits, standard_normal, uniform
@@ -15,6 +15,7 @@ from ebbline.functions.sql_text import quote
 from ebbline.operators.cleaning import coerce_numeric
 from ebbline.operators.ordering import number_rows
 from ebbline.schema import SEED
+from ebbline.session import cached
 
 TEST_SIZE = 0.2
 FOLDS = 5
@@ -36,30 +37,39 @@ def _check_share(test_size: float) -> None:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}.")
 
 
-def train_test_split(df: DataFrame, key: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: 'test' for exactly ``ceil(test_size * n)`` random rows, else 'train'.
+def _last_of_lowest(draws: DataFrame, share: float) -> Row | None:
+    """Of the given share of rows with the lowest ``draw``, rounded up, the last one; none if there are no rows.
 
-    The test rows are those with the lowest random draws. Histograms over the draws' leading bits find the
-    last of them, so the table is neither sorted nor shuffled.
+    Histograms over ever more leading bits narrow it down, so nothing but a few rows is ever sorted.
     """
-    _check_share(test_size)
-    draw = random_bits(key, seed, "split")
-    in_question, place = df.select(draw.alias("draw"), F.col(key).alias("key")), None
+    place = None
     for shift in range(64 - BITS_PER_SCAN, 0, -BITS_PER_SCAN):
         leading = F.shiftright("draw", shift)
-        histogram = sorted(in_question.groupBy(leading).count().collect())
+        histogram = sorted(draws.groupBy(leading).count().collect())
         if not histogram:
-            return _with_split(df, F.lit(False))
+            return None
         if place is None:
-            place = math.ceil(Fraction(str(test_size)) * sum(rows for _, rows in histogram))
+            place = math.ceil(Fraction(str(share)) * sum(rows for _, rows in histogram))
         for bits, rows in histogram:
             if place <= rows:
+                draws = draws.where(leading == bits)
                 break
             place -= rows
-        in_question = in_question.where(leading == bits)
         if rows <= MAX_ROWS_IN_QUESTION:
             break
-    last = in_question.orderBy("draw", "key").take(place)[-1]
+    return draws.orderBy("draw", "key").take(place)[-1]
+
+
+def train_test_split(df: DataFrame, key: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """Add ``split``: 'test' for exactly ``ceil(test_size * n)`` random rows, else 'train'.
+
+    The test rows are those with the lowest random draws. The table is neither sorted nor shuffled.
+    """
+    _check_share(test_size)
+    draw = random_bits(key, seed, "split")
+    last = _last_of_lowest(df.select(draw.alias("draw"), F.col(key).alias("key")), test_size)
+    if last is None:
+        return _with_split(df, F.lit(False))
     return _with_split(df, (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key)))
 
 
@@ -77,7 +87,8 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = FOLDS) -> Dat
     classes = df.select(F.col(label).alias("label"), F.col(key).alias("key")).where("label IN (0, 1)")
     size, larger = f"row_no_total div {k}", f"row_no_total % {k}"
     starts = ", ".join(f"{block} * ({size}) + least({block}, {larger}) + 1" for block in range(k))
-    first_keys = number_rows(classes, ["label"], ["key"], totals=True).where(f"row_no IN ({starts})").collect()
+    with cached(classes):
+        first_keys = number_rows(classes, ["label"], ["key"], totals=True).where(f"row_no IN ({starts})").collect()
     begun = [((F.col(label) == row.label) & (F.col(key) >= row.key)).cast("int") for row in first_keys]
     return df.withColumn("fold", sum(begun, F.lit(0)))
 

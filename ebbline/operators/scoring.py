@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from ebbline.functions.numbers import finite_sql
 from ebbline.functions.sql_text import array, literal, quote
 from ebbline.operators.encoding import Encoding
+from ebbline.session import shuffle_partitions
 from ebbline.sources.tables import materialize
 
 # The verdicts that users see.
@@ -85,7 +86,7 @@ class ModelPanel:
         if self.inlined is not None:
             models = F.from_json(F.lit(f"[{','.join(self.inlined)}]"), ArrayType(self.models.schema))
             return records.select("*", F.inline(models))
-        lanes = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lanes = shuffle_partitions(records.sparkSession)
         copies = self.models.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
         return records.withColumn("_lane", F.pmod(F.xxhash64(key), lanes)).join(copies, "_lane").drop("_lane")
 

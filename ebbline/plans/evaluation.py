@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline import recipes
 from ebbline.operators import correlation, evaluation, history, registry
+from ebbline.operators.joins import lookup
 from ebbline.operators.ordering import KeyRanges
 from ebbline.schema import EVALUATION_METRICS, FEATURES, KEY, LABEL
 from ebbline.sources.tables import read_table
@@ -50,9 +51,9 @@ def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_by_contract(spark: SparkSession, data_dir: str, segment: str = "contract") -> DataFrame:
     """Every model's quality per contract type, or another category, to find the groups it serves badly."""
-    predictions = _predictions(spark, data_dir)
+    predictions = _predictions(spark, data_dir).select(*MODEL, KEY, "label", "probability")
     segments = read_table(spark, data_dir, "subscribers").select(KEY, segment)
-    joined = predictions.join(segments, KEY, "left").fillna({segment: UNKNOWN_SEGMENT})
+    joined = lookup(predictions, segments, [KEY], "left").fillna({segment: UNKNOWN_SEGMENT})
     ranges = KeyRanges.of(predictions, [*MODEL, "probability"])
     return evaluation.evaluate(joined, [*MODEL, segment], ranges).select(*MODEL, segment, "n_rows", *EVALUATION_METRICS)
 
@@ -62,9 +63,9 @@ def live_versus_logged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = _predictions(spark, data_dir).where("model_version IS NOT NULL")
     live = evaluation.evaluate(predictions, registry.VERSION_KEY).withColumnRenamed("roc_auc", "live_auc")
     logged = history.latest_value(read_table(spark, data_dir, "run_metrics"), "roc_auc", "logged_auc")
+    versions = read_table(spark, data_dir, "model_versions").drop("source_uri", "status")
     return (
-        live.join(read_table(spark, data_dir, "model_versions"), registry.VERSION_KEY)
-        .join(logged, "run_uuid", "left")
+        live.join(lookup(versions, logged, ["run_uuid"], "left"), registry.VERSION_KEY)
         .select(*registry.VERSION_KEY, "current_stage", "n_rows", "live_auc", "logged_auc")
         .withColumn("passes_live", registry.passes_gate("live_auc"))
     )

@@ -5,17 +5,19 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import RDD, StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.sources import files
 
 T = TypeVar("T")
+Rows = TypeVar("Rows", DataFrame, RDD)
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -40,6 +42,10 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -79,6 +85,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+@contextmanager
+def cached(rows: Rows) -> Iterator[Rows]:
+    """Cache a DataFrame or an RDD until the context ends. A lost partition is computed again."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once, so that their Spark jobs share the cluster. Results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

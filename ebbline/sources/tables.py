@@ -13,8 +13,6 @@ from ebbline.schema import TABLES
 from ebbline.session import concurrently, new_folder
 from ebbline.sources import files, snapshots
 
-MAX_BROADCAST_ROWS = 200_000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -70,15 +68,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize one side of a join, and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    A larger side is shuffled, and adaptive execution splits the other side's hot keys.
-    """
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that a job holds already, such as trials or importances, as a one-partition table."""
     struct = StructType.fromDDL(schema)

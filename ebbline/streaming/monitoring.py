@@ -7,7 +7,6 @@ by micro-batch, and within one by the given order.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from ebbline.operators import monitoring
 from ebbline.operators.evaluation import evaluate_batches
 from ebbline.operators.ordering import first_rows, running_sums
 from ebbline.schema import MONITORED_METRICS
-from ebbline.session import concurrently
+from ebbline.session import cached
 from ebbline.sources.quality_log import as_entries, log_path
-from ebbline.sources.tables import materialize, replace_table
-from ebbline.streaming.sinks import BatchFolder, for_each_batch
+from ebbline.sources.tables import replace_table
+from ebbline.streaming.sinks import BatchFolder, append_all, for_each_batch
 
 
 def _carried(folder: str) -> BatchFolder:
@@ -49,7 +48,7 @@ def stream_batch_metrics(
         if batch_id:
             rows = rows.unionByName(_carried(folder).read(spark, batch_id - 1))
         order = [F.isnull("old_place"), "old_place", *order_by]
-        placed = materialize(running_sums(rows, by, order, {"place": F.col("stands_for")}, totals=True))
+        placed = running_sums(rows, by, order, {"place": F.col("stands_for")}, totals=True)
         filled = f"(place_total - place_total % {batch_size})"
         full = placed.where(f"place <= {filled} AND NOT is_logged")
         batched = full.withColumn("batch_no", monitoring.batch_number("place", batch_size))
@@ -60,8 +59,8 @@ def stream_batch_metrics(
             f"if(place = {filled}, place, 1) AS stands_for",
             f"place = {filled} AS is_logged",
         )
-        log = BatchFolder(log_path(folder), "json")
-        concurrently(spark, [partial(log.append, entries, batch_id), partial(_carried(folder).append, rest, batch_id)])
+        with cached(placed):
+            append_all({BatchFolder(log_path(folder), "json"): entries, _carried(folder): rest}, batch_id)
 
     return for_each_batch(predictions.select(*by, *order_by, "label", "probability"), folder, process)
 
@@ -82,8 +81,7 @@ def stream_rolling_metrics(
         means = monitoring.rolling_metrics(entries, by, "arrival", window).where(f"arrival.batch_id = {batch_id}")
         flagged = means.drop("arrival").withColumn("breached", monitoring.breached_metrics())
         latest = first_rows(entries, by, [F.desc("arrival")], window, "place").drop("place")
-        writes = ((rolling_folder(folder), flagged), (_carried(folder), latest))
-        concurrently(spark, [partial(sink.append, rows, batch_id) for sink, rows in writes])
+        append_all({rolling_folder(folder): flagged, _carried(folder): latest}, batch_id)
 
     return for_each_batch(log.select(order, *by, *MONITORED_METRICS), folder, process)
 

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from ebbline.operators.encoding import Encoding
 from ebbline.operators.scoring import ModelPanel, NoUsableModel, decide
 from ebbline.recipes import validated_requests
-from ebbline.streaming.sinks import BatchFolder, for_each_batch
+from ebbline.session import cached
+from ebbline.streaming.sinks import BatchFolder, append_all, for_each_batch
 
 
 def answers_folder(folder: str) -> BatchFolder:
@@ -23,14 +24,10 @@ def stream_score(requests: DataFrame, folder: str, panel: ModelPanel, encoding:
         raise NoUsableModel("No model can be used, so the scoring stream is not started.")
 
     def process(checked: DataFrame, batch_id: int) -> None:
-        checked.persist()
-        try:
-            scored = decide(panel.score(checked.where("is_valid"), "request_id", encoding))
-            answers = scored.select("request_id", "model_name", "received_at", "probability", "prediction", "verdict")
-            answers_folder(folder).append(answers, batch_id)
-            rejected = checked.where("NOT is_valid").select("request_id", "received_at", "errors")
-            rejections_folder(folder).append(rejected, batch_id)
-        finally:
-            checked.unpersist()
+        scored = decide(panel.score(checked.where("is_valid"), "request_id", encoding))
+        answers = scored.select("request_id", "model_name", "received_at", "probability", "prediction", "verdict")
+        rejected = checked.where("NOT is_valid").select("request_id", "received_at", "errors")
+        with cached(checked):
+            append_all({answers_folder(folder): answers, rejections_folder(folder): rejected}, batch_id)
 
     return for_each_batch(validated_requests(requests), folder, process)

@@ -1,13 +1,15 @@
 """Writes for ``foreachBatch`` that are safe to repeat, since a micro-batch runs again after a failure."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ebbline.session import concurrently
 from ebbline.sources import files
 from ebbline.sources.tables import append_table, read_table, replace_table
 
@@ -43,6 +45,12 @@ class BatchFolder:
         return spark.read.load(path, self.file_format, recursiveFileLookup=True)
 
 
+def append_all(writes: Mapping[BatchFolder, DataFrame], batch_id: int) -> None:
+    """Append a micro-batch's results to their folders side by side."""
+    spark = next(iter(writes.values())).sparkSession
+    concurrently(spark, [partial(folder.append, rows, batch_id) for folder, rows in writes.items()])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key: the one that is highest in ``order``.

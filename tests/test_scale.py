@@ -5,15 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from ebbline.operators import history
+from ebbline.operators.joins import lookup, lookup_small
 from ebbline.plans import evaluation, monitoring, tracking
 from ebbline.session import shared_folder
 from ebbline.sources.tables import materialize
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 from tests.test_plans_against_sql import CASES
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
-
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
 def test_no_plan_has_a_single_partition_a_product_or_row_wise_python(spark, tiny, query):
@@ -34,30 +32,27 @@ def test_filters_and_columns_reach_the_scan(spark, tiny, configured, query, push
     assert pushed in plan and unread not in plan
 
 
-def test_listings_split_a_hot_run_and_a_hot_experiment(spark, configured):
-    def hot_or(key: str) -> str:
-        return f"if(id % 3 = 0, 0, {key})"
-
-    rows, text = spark.range(0, 60_000, 1, 8), "sha2(string(id), 256)"
-    blanks = [f"'' AS {name}" for name in ("artifact_location", "lifecycle_stage")]
-    tables = [
-        spark.range(900).selectExpr("id AS experiment_id", f"{text} AS experiment_name", *blanks),
-        rows.selectExpr("string(id) AS run_uuid", f"{hot_or('id % 900')} AS experiment_id", f"{text} AS artifact_uri"),
-        rows.selectExpr(f"string({hot_or('id')}) AS run_uuid", "string(id) AS param_key", f"{text} AS param_value"),
-    ]
-    experiments, runs, params = map(materialize, tables)
-    tracked = history.History(experiments, runs, None, params, None)
-    configured(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.shuffle.partitions": 32,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        }
-    )
-    for listing in (history.run_artifacts(tracked), history.compare_run_params(tracked)):
-        assert len(listing.collect()) == 60_000 and "skew=true" in plan_of(listing)
+@pytest.fixture
+def hot_join(spark, configured):
+    """A third of the rows have key 0 and a sixth have none. The table lacks some of the other keys."""
+    configured({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(6000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 > 1 THEN id END AS key", "id")
+    return rows, spark.range(4000).selectExpr("id AS key", "-id AS value")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(hot_join, how):
+    rows, table = hot_join
+    joined = lookup(rows, table, ["key"], how)
+    sizes = joined.rdd.glom().map(len).collect()
+    assert max(sizes) < sum(sizes) / 4
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+def test_only_a_table_within_the_limit_is_broadcast(hot_join):
+    within, beyond = (lookup_small(*hot_join, ["key"], max_rows=limit) for limit in (4000, 3999))
+    assert "Broadcast" in plan_of(within) and "Broadcast" not in plan_of(beyond)
+    assert rows_of(within) == rows_of(beyond)
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
