@@ -34,6 +34,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

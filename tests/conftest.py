@@ -14,7 +14,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms2g -Dderby.system.home={scratch}",
+        # Thousands of tiny jobs: skip checksum files, and let streams reuse compiled code.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone with daylight saving shows up any time that is shifted by mistake.

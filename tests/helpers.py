@@ -1,7 +1,8 @@
 """Comparing results, building small tables, and brute-force versions of the metrics."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbline.schema import KEY, TABLES
+from ebbline.session import concurrently
 
 
 def numbered(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
@@ -90,6 +92,15 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> int:
     return ours.num_rows
 
 
+def assert_matches_sql_on(spark: SparkSession, query: Callable, sql: str, folders: list[str]) -> list[int]:
+    """``assert_matches_sql`` on several folders, side by side because small jobs mostly wait."""
+
+    def check(folder: str) -> int:
+        return assert_matches_sql(query(spark, folder), sql, folder)
+
+    return concurrently(spark, [partial(check, folder) for folder in folders])
+
+
 def pairwise_auc(labels, scores) -> float | None:
     """ROC AUC by looking at every positive-negative pair."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)

@@ -18,7 +18,7 @@ from ebbline.jobs import (
 )
 from ebbline.operators.scoring import NoUsableModel
 from ebbline.plans.monitoring_sql import LOG_DRIFT, LOG_SUMMARY
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql_on
 
 CASES = {
     datasets.ingest_subscriber_csv: datasets_sql.LOADED_SUBSCRIBERS,
@@ -44,19 +44,17 @@ CASES = {
     backfills.stream_drift: LOG_DRIFT,
     backfills.stream_monitoring_summary: LOG_SUMMARY,
 }
+NEED_A_MODEL = [serving.serve_production_models, backfills.stream_score_requests]
 
 
-@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-class TestAgainstSql:
-    def test_sample_tables(self, spark, small, query):
-        assert assert_matches_sql(query(spark, small), CASES[query], small) > 0
+@pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
+def test_on_sample_awkward_and_empty_tables(spark, small, awkward, empty, job):
+    folders = [small, awkward] if job in NEED_A_MODEL else [small, awkward, empty]
+    sample_rows, awkward_rows, *_ = assert_matches_sql_on(spark, job, CASES[job], folders)
+    assert sample_rows > 0 and awkward_rows > 0
 
-    def test_awkward_tables(self, spark, awkward, query):
-        assert assert_matches_sql(query(spark, awkward), CASES[query], awkward) > 0
 
-    def test_empty_tables(self, spark, empty, query):
-        if query in (serving.serve_production_models, backfills.stream_score_requests):
-            with pytest.raises(NoUsableModel):
-                query(spark, empty)
-        else:
-            assert_matches_sql(query(spark, empty), CASES[query], empty)
+@pytest.mark.parametrize("job", NEED_A_MODEL, ids=lambda job: job.__name__)
+def test_serving_without_a_usable_model_fails(spark, empty, job):
+    with pytest.raises(NoUsableModel):
+        job(spark, empty)

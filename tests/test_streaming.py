@@ -1,13 +1,13 @@
 """Streams end in the same state however they are cut, stopped or repeated."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.jobs import backfills, backfills_sql
 from ebbline.plans import monitoring_sql
+from ebbline.session import concurrently
 from ebbline.sources.quality_log import log_path, scan_metrics_log
 from ebbline.sources.tables import read_table
 from ebbline.streaming import monitoring, scoring, sinks, tracking
@@ -34,15 +34,30 @@ def crashing_after_its_writes(stream, folder, process):
     return sinks.for_each_batch(stream, folder, process_and_crash)
 
 
+@pytest.fixture(scope="module")
+def resumed(spark, awkward, tmp_path_factory):
+    """Each stream's folder and result, after it crashed in the second of four micro-batches and ran again."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in STREAMS}
+    runs = [partial(job, spark, awkward, str(folder)) for job, folder in folders.items()]
+
+    def until_the_crash(run):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(backfills, "replay", partial(replay, deliveries=4))
+        with patch.context() as crash:
+            for module in (monitoring, scoring, tracking):
+                crash.setattr(module, "for_each_batch", crashing_after_its_writes)
+            concurrently(spark, [partial(until_the_crash, run) for run in runs])
+        return dict(zip(STREAMS, zip(folders.values(), concurrently(spark, runs))))
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward, output, monkeypatch, job):
-    monkeypatch.setattr(backfills, "replay", partial(replay, deliveries=4))
-    with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="power cut"):
-        for module in (monitoring, scoring, tracking):
-            crash.setattr(module, "for_each_batch", crashing_after_its_writes)
-        job(spark, awkward, output)
-    assert assert_matches_sql(job(spark, awkward, output), STREAMS[job], awkward)
-    assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]*"))) == 4
+def test_a_crash_before_the_commit_loses_and_doubles_nothing(resumed, awkward, job):
+    folder, result = resumed[job]
+    assert assert_matches_sql(result, STREAMS[job], awkward)
+    assert len(list((folder / "checkpoint" / "commits").glob("[0-9]*"))) == 4
 
 
 @pytest.mark.parametrize("batch_size", [1, 4])
