@@ -13,12 +13,14 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 
 from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.logistic import sigmoid
 from ebbline.learning.settings import Boosted
 from ebbline.learning.trees import (
+    MAX_BINS,
+    TICKETS,
     NodeTable,
     Routes,
     TreeEnsemble,
@@ -42,39 +44,43 @@ _GRAIN = 2.0**-20
 
 
 class _Cuts(NamedTuple):
-    """Every possible split of the ``width`` inputs. ``last`` is the last cut of the same input."""
+    """Every possible split, and a packing of the inputs' bins that makes histograms cheap.
+
+    Neighbouring inputs with few bins, such as indicators, form a bundle: they are the digits of one code,
+    which is counted once for them all. ``strides`` turns bins into codes, and each bundle's matrix in
+    ``above`` tells which codes lie above which of its cuts.
+    """
 
     feature: np.ndarray
     limit: np.ndarray
-    last: np.ndarray
-    width: int
+    strides: np.ndarray
+    above: list[np.ndarray]
 
     @classmethod
     def of(cls, edges: list[np.ndarray]) -> "_Cuts":
-        sizes = np.array([len(cuts) for cuts in edges])
-        feature, ends = np.arange(len(edges)).repeat(sizes), sizes.cumsum()
-        return cls(feature, np.arange(len(feature)) - (ends - sizes)[feature], ends[feature] - 1, len(edges))
+        strides, bundles, stride = np.zeros((len(edges), len(edges)), "u1"), [[]], 1
+        for feature, cuts in enumerate(edges):
+            if stride * (len(cuts) + 1) > MAX_BINS:
+                bundles, stride = [*bundles, []], 1
+            strides[len(bundles) - 1, feature] = stride
+            digits = np.arange(MAX_BINS) // stride % (len(cuts) + 1)
+            bundles[-1].append(digits[:, None] > np.arange(len(cuts)))
+            stride *= len(cuts) + 1
+        features = np.arange(len(edges)).repeat([len(cuts) for cuts in edges])
+        limits = np.concatenate([np.arange(len(cuts)) for cuts in edges])
+        return cls(features, limits, strides[: len(bundles)], [np.hstack(parts) for parts in bundles])
 
 
 class _ScoredBlock(NamedTuple):
-    """A block with each model's margins, and each row's histogram cells.
-
-    Cell 0 takes every row, and cell ``c + 1`` the rows in the bin just above cut ``c``. Lowest bins need no
-    cell, which saves most of the work on indicators.
-    """
+    """A block with its rows' codes, per bundle, and each model's margins."""
 
     block: Block
-    cells: np.ndarray
-    cells_per_row: np.ndarray
+    codes: np.ndarray
     margins: dict[int, np.ndarray]
 
     @classmethod
     def of(cls, cuts: _Cuts, block: Block) -> "_ScoredBlock":
-        bins = np.column_stack([np.ones(len(block.labels), "u1"), block.inputs])
-        rows, columns = np.nonzero(bins)
-        before = np.r_[-1, cuts.feature.searchsorted(np.arange(block.inputs.shape[1]))]
-        cells = (before[columns] + bins[rows, columns]).astype(np.min_scalar_type(len(cuts.feature)))
-        return cls(block, cells, np.count_nonzero(bins, axis=1).astype("u2"), {})
+        return cls(block, cuts.strides @ block.inputs.T, {})
 
 
 class _Update(NamedTuple):
@@ -95,8 +101,8 @@ class _Update(NamedTuple):
         return margins
 
 
-def _refreshed(updates: list[_Update], scored: _ScoredBlock) -> _ScoredBlock:
-    return scored._replace(margins={update.model: update.margins(scored) for update in updates})
+def _refreshed(updates: Broadcast, scored: _ScoredBlock) -> _ScoredBlock:
+    return scored._replace(margins={update.model: update.margins(scored) for update in updates.value})
 
 
 class _Splits(NamedTuple):
@@ -131,29 +137,32 @@ class _NextLevel(NamedTuple):
         return 16 * len(self.leaves) * (len(self.cuts.feature) + 1)
 
     def summarize(self, blocks: list[_ScoredBlock]) -> np.ndarray:
-        """Per leaf and cell, the loss's first and second derivative as one complex number."""
-        sums = np.zeros((len(self.leaves) + 1, len(self.cuts.feature) + 1), complex)
-        *first_cells, discarded = range(0, sums.size, sums.shape[1])
+        """Per leaf, the derivatives summed over all its rows and then over those above each cut.
+
+        The loss's first and second derivative are one complex number, so that they add up in one step.
+        """
+        # The extra first leaf takes the rows that are outside a tree's sample.
+        sums = np.zeros((len(self.cuts.above), (len(self.leaves) + 1) * MAX_BINS), complex)
         first_cell_of = np.zeros(len(self.update.values), int)
-        first_cell_of[self.leaves] = first_cells
+        first_cell_of[self.leaves] = np.arange(MAX_BINS, sums.shape[1], MAX_BINS)
         for scored in blocks:
-            (bins, labels, _, draws), repeats = scored.block, scored.cells_per_row.astype(int)
+            bins, labels, _, draws = scored.block
+            offsets, codes = row_offsets(bins), scored.codes.astype(int)
             p = sigmoid(self.update.margins(scored).astype(float))
             derivatives = self.class_weights[labels] * (p - labels + 1j * p * (1 - p))
-            per_cell = (np.rint(derivatives.view(float) / _GRAIN) * _GRAIN).view(complex).repeat(repeats)
-            samples, offsets = row_tickets(self.keys, draws) < int(self.settings.subsample * 65_536), row_offsets(bins)
-            for root, depth, in_sample in zip(self.roots, self.depths, samples):
-                reached = first_cell_of[self.update.routes.descend(bins, offsets, root, depth)]
-                cells = np.where(in_sample, reached, discarded).repeat(repeats)
-                np.add.at(sums.ravel(), np.add(cells, scored.cells, out=cells), per_cell)
-        return sums[:-1]
+            derivatives = (np.rint(derivatives.view(float) / _GRAIN) * _GRAIN).view(complex)
+            for root, depth, key in zip(self.roots, self.depths, self.keys):
+                in_sample = row_tickets(key, draws) < int(self.settings.subsample * TICKETS)
+                first_cells = first_cell_of[self.update.routes.descend(bins, offsets, root, depth)] * in_sample
+                for bundle_sums, bundle_codes in zip(sums, codes):
+                    np.add.at(bundle_sums, first_cells + bundle_codes, derivatives)
+        per_code = sums.reshape(len(sums), -1, MAX_BINS)[:, 1:]
+        return np.column_stack([per_code[0].sum(axis=1), *map(np.matmul, per_code, self.cuts.above)])
 
     def conclude(self, total: np.ndarray) -> _Splits:
-        whole, running = total[:, :1], total.cumsum(axis=1)
-        right = running.take(self.cuts.last + 1, axis=1) - running[:, :-1]
-        left = whole - right
-        inputs_per_tree = max(1, int(self.settings.colsample_bytree * self.cuts.width))
-        picked = pick_features(self.keys, self.cuts.width, inputs_per_tree)
+        whole, right = total[:, :1], total[:, 1:]
+        left, width = whole - right, self.cuts.strides.shape[1]
+        picked = pick_features(self.keys, width, max(1, int(self.settings.colsample_bytree * width)))
         is_picked = (picked[:, :, None] == self.cuts.feature).any(axis=1)
         allowed = is_picked[self.owners] & (np.minimum(left.imag, right.imag) >= self.settings.min_child_weight)
         gains = (_merit(left) + _merit(right) - _merit(whole)) * allowed
@@ -216,13 +225,13 @@ class _Booster:
 
 
 def _train(boosters: list[_Booster], blocks: RDD) -> None:
-    generations, passes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+    generations, updates, passes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
     try:
         while active := [booster for booster in boosters if len(booster.leaves)]:
             passes += 1
             if passes % PASSES_PER_REFRESH == 0:
-                updates = [booster.question().update for booster in active]
-                refreshed = generations[-1].map(partial(_refreshed, updates))
+                updates.append(blocks.context.broadcast([booster.question().update for booster in active]))
+                refreshed = generations[-1].map(partial(_refreshed, updates[-1]))
                 generations.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK))
                 for booster in active:
                     booster.cached_trees = booster.finished_trees
@@ -235,6 +244,8 @@ def _train(boosters: list[_Booster], blocks: RDD) -> None:
     finally:
         for generation in generations:
             generation.unpersist()
+        for update in updates:
+            update.destroy()
 
 
 def fit_boosted(rows: TrainingRows, candidates: Sequence[Boosted]) -> list[TreeEnsemble]:

@@ -7,8 +7,10 @@ the tree that those settings would have grown, and one forest serves many candid
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark import RDD
 from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.settings import Forest
 from ebbline.learning.trees import (
+    TICKETS,
     NodeTable,
     Routes,
     TreeEnsemble,
@@ -31,7 +34,7 @@ TREES_PER_GROVE = 20
 
 # How often a row is in a bootstrap sample, by its ticket: the quantiles of a Poisson distribution with mean 1.
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(12)])
-_COPIES = _POISSON_CDF.searchsorted((np.arange(65_536) + 0.5) / 65_536).astype("u1")
+_COPIES = _POISSON_CDF.searchsorted((np.arange(TICKETS) + 0.5) / TICKETS).astype("u1")
 
 
 class _Splits(NamedTuple):
@@ -68,24 +71,22 @@ class _NextLevel(NamedTuple):
     def summarize(self, blocks: list[Block]) -> np.ndarray:
         """Negatives, positives and distinct rows for each open node, input tried and bin."""
         features, starts, sizes = self._layout()
-        size = sizes.sum()
+        size, width = sizes.sum(), len(self.bin_counts)
         place_of = np.full(len(self.routes.step), -1)
         place_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        counts = np.zeros((3, size))
-        for block in blocks:
-            copies = _COPIES[row_tickets(self.tree_keys, block.draws)].ravel()
-            drawn = np.flatnonzero(copies > 0)
-            trees, rows = np.divmod(drawn, len(block.labels))
-            places = place_of[self.routes.descend(block.inputs, rows * len(self.bin_counts), trees, self.depth)]
+        drawn, distinct = np.zeros(2 * size), np.zeros(2 * size)
+        for block, (tree, key) in product(blocks, enumerate(self.tree_keys)):
+            copies = _COPIES[row_tickets(key, block.draws)]
+            rows = np.flatnonzero(copies > 0)
+            places = place_of[self.routes.descend(block.inputs, rows * width, tree, self.depth)]
             still_open = np.flatnonzero(places >= 0)
-            drawn, rows, places = drawn[still_open], rows[still_open], places[still_open]
-            tried = features.T.take(places, axis=1) + rows * len(self.bin_counts)
-            cells = starts.T.take(places, axis=1) + block.inputs.ravel()[tried]
-            by_class = cells + size * block.labels[rows].astype(int)
-            weights = np.tile(copies[drawn].astype(float), len(cells))
-            counts[:2] += np.bincount(by_class.ravel(), weights, 2 * size).reshape(2, size)
-            counts[2] += np.bincount(cells.ravel(), minlength=size)
-        return counts
+            rows, places = rows[still_open], places[still_open]
+            offsets, class_start, weights = rows * width, size * block.labels[rows], copies[rows].astype(float)
+            for tried, first_cell in zip(features.T, starts.T):
+                cells = class_start + first_cell[places] + block.inputs.ravel()[offsets + tried[places]]
+                np.add.at(drawn, cells, weights)
+                np.add.at(distinct, cells, 1.0)
+        return np.array([drawn[:size], drawn[size:], distinct[:size] + distinct[size:]])
 
     def conclude(self, total: np.ndarray) -> _Splits:
         features, starts, sizes = self._layout()
@@ -149,40 +150,42 @@ def _smallest_split(settings: Forest) -> int:
     return max(settings.min_samples_split, 2 * settings.min_samples_leaf)
 
 
-def _grow_forest(blocks: RDD, edges: list[np.ndarray], settings: Forest, class_weights: np.ndarray) -> TreeEnsemble:
-    bin_counts = np.array([len(cuts) + 1 for cuts in edges])
-    keys = tree_keys(settings.seed, settings.n_estimators)
-    grove_keys = np.split(keys, range(TREES_PER_GROVE, len(keys), TREES_PER_GROVE))
-    groves = [_Grove(own, settings, class_weights) for own in grove_keys]
-    for depth in range(settings.max_depth):
-        growing = [grove for grove in groves if len(grove.open_nodes)]
-        if not growing:
-            break
+def _covering(candidates: Sequence[Forest]) -> Forest:
+    """The smallest settings from whose trees those of all the candidates can be cut."""
+    return replace(
+        candidates[0],
+        n_estimators=max(settings.n_estimators for settings in candidates),
+        max_depth=max(settings.max_depth for settings in candidates),
+        min_samples_split=min(settings.min_samples_split for settings in candidates),
+    )
+
+
+def _grow_forest(
+    blocks: RDD, edges: list[np.ndarray], candidates: Sequence[Forest], class_weights: np.ndarray
+) -> list[TreeEnsemble]:
+    """Grow one forest for candidates that differ only in size, and cut each one's model from it."""
+    bin_counts, cover = np.array([len(cuts) + 1 for cuts in edges]), _covering(candidates)
+    keys, groves = tree_keys(cover.seed, cover.n_estimators), []
+    for first in range(0, len(keys), TREES_PER_GROVE):
+        users = [settings for settings in candidates if settings.n_estimators > first]
+        groves.append(_Grove(keys[first : first + TREES_PER_GROVE], _covering(users), class_weights))
+    depth = 0
+    while growing := [grove for grove in groves if len(grove.open_nodes) and depth < grove.settings.max_depth]:
         for grove, splits in zip(growing, run_pass(blocks, [g.question(depth, bin_counts) for g in growing])):
             grove.grow(splits)
-    firsts = np.cumsum([0, *(len(grove.table.nodes) for grove in groves)]).tolist()
+        depth += 1
+    nodes = np.concatenate([grove.table.nodes for grove in groves])
+    firsts = accumulate((len(grove.table.nodes) for grove in groves), initial=0)
     roots = [first + tree for first, grove in zip(firsts, groves) for tree in range(len(grove.tree_keys))]
-    return TreeEnsemble(np.concatenate([grove.table.nodes for grove in groves]), edges, roots, settings.max_depth)
-
-
-def _covering(settings: Forest, candidates: Sequence[Forest]) -> Forest:
-    """The smallest forest from which all candidates that are like this one can be cut."""
-    size = {name: getattr(settings, name) for name in ("n_estimators", "max_depth", "min_samples_split")}
-    alike = [other for other in candidates if replace(other, **size) == settings]
-    return replace(
-        settings,
-        n_estimators=max(other.n_estimators for other in alike),
-        max_depth=max(other.max_depth for other in alike),
-        min_samples_split=min(other.min_samples_split for other in alike),
-    )
+    return [TreeEnsemble(nodes, edges, roots[: s.n_estimators], s.max_depth, s.min_samples_split) for s in candidates]
 
 
 def fit_forests(rows: TrainingRows, candidates: Sequence[Forest]) -> list[TreeEnsemble]:
     """One model per candidate."""
-    covers = [_covering(settings, candidates) for settings in candidates]
+    kinds, models = defaultdict(list), {}
+    for settings in candidates:
+        kinds[replace(settings, n_estimators=1, max_depth=1, min_samples_split=2)].append(settings)
     with binned(rows) as (blocks, edges):
-        grown = {c: _grow_forest(blocks, edges, c, rows.class_weights(c.class_weight)) for c in set(covers)}
-    return [
-        replace(grown[c], roots=grown[c].roots[: s.n_estimators], depth=s.max_depth, min_rows=s.min_samples_split)
-        for s, c in zip(candidates, covers)
-    ]
+        for kind, alike in kinds.items():
+            models.update(zip(alike, _grow_forest(blocks, edges, alike, rows.class_weights(kind.class_weight))))
+    return [models[settings] for settings in candidates]

@@ -21,6 +21,8 @@ ROWS_FOR_EDGES = 200_000
 NODE = np.dtype([("feature", "i2"), ("limit", "u1"), ("jump", "i4"), ("value", "f4"), ("weight", "f4"), ("rows", "f4")])
 LEAF = 255
 
+TICKETS = 1 << 16
+
 
 def scramble(bits: np.ndarray) -> np.ndarray:
     """Independent-looking bits from any 64-bit values: the SplitMix64 finaliser."""
@@ -35,9 +37,9 @@ def tree_keys(seed: int, trees: int) -> np.ndarray:
     return scramble(scramble(np.array([seed], "u8")) + np.arange(trees, dtype="u8"))
 
 
-def row_tickets(keys: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """A number below 65,536 for each tree and row, by multiply-shift hashing, to sample rows with."""
-    return (((keys[:, None] | 1) * draws) >> 48).view("i8")
+def row_tickets(key: np.uint64, draws: np.ndarray) -> np.ndarray:
+    """For the tree with this key, a number below ``TICKETS`` per row to sample by: multiply-shift hashing."""
+    return (((key | np.uint64(1)) * draws) >> 48).view("i8")
 
 
 def pick_features(keys: np.ndarray, width: int, count: int) -> np.ndarray:
