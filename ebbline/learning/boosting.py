@@ -1,6 +1,6 @@
 """Gradient-boosted trees with second-order splits (Chen and Guestrin, 2016), many models per pass.
 
-MLlib's boosting is first-order, and takes one pass over the rows per model, tree and level: some 144,000 for
+MLlib's boosting is first-order, and takes one pass over the rows per model, tree and level: over 200,000 for
 a cross-validated grid of 48 candidates. Here all candidates share each pass, and trees overlap: every pass
 starts a new tree and deepens each unfinished one by a level. A model of T trees and depth D thus takes
 T + D - 1 passes. A tree's upper splits are chosen before its last few predecessors are done, but its lowest

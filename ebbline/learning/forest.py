@@ -37,6 +37,10 @@ _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in ra
 _COPIES = _POISSON_CDF.searchsorted((np.arange(TICKETS) + 0.5) / TICKETS).astype("u1")
 
 
+def bootstrap_copies(tree_key: np.uint64, draws: np.ndarray) -> np.ndarray:
+    return _COPIES[row_tickets(tree_key, draws)]
+
+
 class _Splits(NamedTuple):
     """The best split of each open node that has one. Counts are of negatives, positives and distinct rows."""
 
@@ -76,7 +80,7 @@ class _NextLevel(NamedTuple):
         place_of[self.open_nodes] = np.arange(len(self.open_nodes))
         drawn, distinct = np.zeros(2 * size), np.zeros(2 * size)
         for block, (tree, key) in product(blocks, enumerate(self.tree_keys)):
-            copies = _COPIES[row_tickets(key, block.draws)]
+            copies = bootstrap_copies(key, block.draws)
             rows = np.flatnonzero(copies > 0)
             places = place_of[self.routes.descend(block.inputs, rows * width, tree, self.depth)]
             still_open = np.flatnonzero(places >= 0)

@@ -60,8 +60,9 @@ class Input:
             value = f"coalesce({value}, if({finite_sql(self.fill)}, {self.fill}, NULL))"
         if self.scale is None:
             return value
-        mean, deviation = map(literal, self.scale)
-        return f"(({value} - {mean}) / {deviation})"
+        # A product compiles to far less code than a checked division, which keeps wide rows fast.
+        mean, deviation = self.scale
+        return f"(({value} - {literal(mean)}) * {literal(1 / (deviation or 1))})"
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from ebbline.sources.tables import materialize
 # A key is hot from this share of the rows on, so at most a hundred keys are.
 HOT_SHARE = 0.01
 LANES_PER_PARTITION = 4
+MAX_LANES = 4096
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -19,11 +20,11 @@ MAX_BROADCAST_ROWS = 200_000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or semi join of ``rows`` to a ``table`` with few rows per key, of the same types.
 
-    A sketch of the key columns finds the hot keys. Their rows are dealt out over all tasks, and their few
+    A sketch of the key columns finds the hot keys. Their rows are dealt out over many lanes, and their few
     rows of the table are copied to each. Unlike adaptive skew handling, which still sees to milder cases,
     this does not depend on the shape of the plan around the join. Pass only the columns that are needed.
     """
-    lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
     key = f"xxhash64({', '.join(map(quote, on))})"
     hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = f"{key} IN ({', '.join(map(str, hot_keys)) or 'NULL'})"

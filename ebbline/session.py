@@ -21,6 +21,8 @@ Rows = TypeVar("Rows", DataFrame, RDD)
 
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -40,11 +42,18 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ebbline-")
     if context.getCheckpointDir() is None:

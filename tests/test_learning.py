@@ -3,15 +3,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
-from ebbline.learning import blocks, boosting
+from ebbline.learning import blocks, boosting, forest
 from ebbline.learning.blocks import training_rows
 from ebbline.learning.classifier import Classifier, fit_models, train_classifier, train_classifiers
-from ebbline.learning.mllib import train_mllib_model
+from ebbline.learning.cross_validation import cross_validate
+from ebbline.learning.mllib import cross_validate_estimator, train_mllib_model
 from ebbline.learning.panel import score_all_models
 from ebbline.learning.settings import Boosted, Forest, Logistic, settings_for
+from ebbline.learning.trees import tree_keys
 from ebbline.operators.encoding import Encoding
 from ebbline.operators.scoring import NoUsableModel
 from ebbline.sources.tables import materialize
@@ -110,13 +113,18 @@ def test_boosting_agrees_with_brute_force(rows, settings):
     np.testing.assert_allclose(model.predict(X), sigmoid(margins), atol=1e-5)
 
 
+def walk(model, row, node, levels) -> int:
+    feature, limit, jump, *_ = model.nodes[node].item()
+    if not (jump and levels):
+        return node
+    return walk(model, row, node + jump + int(row[feature] > model.edges[feature][limit]), levels - 1)
+
+
 def test_overlapping_trees_take_exact_newton_steps_after_their_predecessors(rows):
     (model,) = fit_models(rows, [Boosted(n_estimators=14, max_depth=4)])
     margins = np.full(len(Y), model.base_margin)
     for root in model.roots:
-        routes = boosting.Routes.of(model.nodes)
-        bins = np.column_stack([cuts.searchsorted(column) for cuts, column in zip(model.edges, X.T)])
-        leaves = routes.descend(bins, boosting.row_offsets(bins), root, 4)
+        leaves = np.array([walk(model, row, root, 4) for row in X])
         g, h = (np.bincount(leaves, d)[leaves] for d in (sigmoid(margins) - Y, sigmoid(margins) * sigmoid(-margins)))
         np.testing.assert_allclose(model.nodes["value"][leaves], -0.3 * g / (h + 1), atol=1e-5)
         assert not model.nodes["jump"][leaves].any()
@@ -124,13 +132,35 @@ def test_overlapping_trees_take_exact_newton_steps_after_their_predecessors(rows
 
 
 def test_candidates_trained_together_equal_those_trained_alone(rows):
-    forest, boosted = replace(SMALL["forest"], min_samples_split=40), SMALL["boosted"]
+    pruned, boosted = replace(SMALL["forest"], min_samples_split=40), SMALL["boosted"]
     larger = [Forest(n_estimators=45, max_depth=8), replace(boosted, n_estimators=20), replace(boosted, max_depth=5)]
-    for together, alone in zip(fit_models(rows, [forest, boosted, *larger]), fit_models(rows, [forest, boosted])):
+    for together, alone in zip(fit_models(rows, [pruned, boosted, *larger]), fit_models(rows, [pruned, boosted])):
         np.testing.assert_array_equal(together.predict(X_TEST), alone.predict(X_TEST))
         np.testing.assert_allclose(together.importances(), alone.importances())
 
 
+def test_a_forest_tree_agrees_with_brute_force(train):
+    with training_rows(train, "id", Encoding.of_numbers(["x"])) as cached:
+        (model,) = fit_models(cached, [Forest(1, 3, min_samples_leaf=150, class_weight="positive")])
+        (block,) = cached.blocks.collect()
+    x, y = block.inputs[:, 0], block.labels
+    copies = forest.bootstrap_copies(tree_keys(42, 1)[0], block.draws)
+    weights = copies * np.where(y, (y == 0).sum() / y.sum(), 1)
+
+    def impurity(side):
+        share = np.average(y[side], weights=weights[side])
+        return weights[side].sum() * share * (1 - share)
+
+    def leaf_shares(members, levels):
+        sides = [(members & (x <= cut), members & (x > cut)) for cut in model.edges[0]]
+        allowed = [pair for pair in sides if levels and min(map(np.sum, pair)) >= 150]
+        if not allowed:
+            return members * np.average(y[members], weights=weights[members])
+        return sum(leaf_shares(side, levels - 1) for side in min(allowed, key=lambda pair: sum(map(impurity, pair))))
+
+    np.testing.assert_allclose(model.predict(block.inputs) * (copies > 0), leaf_shares(copies > 0, 3), atol=1e-6)
+
+
 def test_forests_keep_to_their_limits(rows):
     limited, narrow = fit_models(rows, [Forest(5, 12, 30, 7), Forest(5, 8, max_width=2)])
     nodes = limited.nodes
@@ -203,6 +233,13 @@ def test_mllib_models_agree_after_a_reload(train, classifiers, output, family, t
     assert (side_by_side.ours - side_by_side.mllib).abs().mean() < tolerance
 
 
+def test_an_mllib_estimator_is_judged_on_the_same_folds(train):
+    stages = [VectorAssembler(inputCols=INPUTS, outputCol="features"), LogisticRegression(maxIter=15)]
+    theirs = column_of(cross_validate_estimator(train, "id", Pipeline(stages=stages), k=2), "roc_auc", "fold")
+    ours = column_of(cross_validate(train, "id", LAYOUT, [Logistic(C=1e6)], k=2), "roc_auc", "fold")
+    assert ours == pytest.approx(theirs, abs=1e-4)
+
+
 def test_unfit_models_are_skipped_and_classes_stand_in_for_probabilities(train, classifiers):
     rule = SQLTransformer(statement="SELECT *, int(x > 0) AS prediction FROM __THIS__")
     scored = score_all_models(train.drop("y"), {"needs y": classifiers["forest"], "rule": rule})
