@@ -184,11 +184,16 @@ def _grow_forest(
     return [TreeEnsemble(nodes, edges, roots[: s.n_estimators], s.max_depth, s.min_samples_split) for s in candidates]
 
 
+def forest_kind(settings: Forest) -> Forest:
+    """What the candidates that can be cut from one forest have in common."""
+    return replace(settings, n_estimators=1, max_depth=1, min_samples_split=2)
+
+
 def fit_forests(rows: TrainingRows, candidates: Sequence[Forest]) -> list[TreeEnsemble]:
     """One model per candidate."""
     kinds, models = defaultdict(list), {}
     for settings in candidates:
-        kinds[replace(settings, n_estimators=1, max_depth=1, min_samples_split=2)].append(settings)
+        kinds[forest_kind(settings)].append(settings)
     with binned(rows) as (blocks, edges):
         for kind, alike in kinds.items():
             models.update(zip(alike, _grow_forest(blocks, edges, alike, rows.class_weights(kind.class_weight))))

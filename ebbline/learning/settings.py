@@ -35,7 +35,7 @@ class Forest:
     """Random forest: Gini impurity, bootstrap samples, the square root of the inputs tried per split.
 
     A deep tree would grow with the data, so ``max_width`` bounds the model's size: on each level, that many
-    nodes per tree are split, the largest first. It has no effect up to depth 11, or on some 50,000 rows.
+    nodes per tree are split, the largest first. It has no effect up to depth 12, or up to some 100,000 rows.
     """
 
     family: ClassVar[str] = "forest"
@@ -44,7 +44,7 @@ class Forest:
     max_depth: int = 30
     min_samples_split: int = 2
     min_samples_leaf: int = 1
-    max_width: int = 1024
+    max_width: int = 2048
     class_weight: str | None = None
     seed: int = SEED
 
