@@ -10,6 +10,7 @@ end the order with something that tells them apart. The input is read several ti
 one first.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -45,22 +46,22 @@ class KeyRanges:
         """Boundaries that give each range a similar share of ``df``."""
         key = F.named_struct(*(part for i, k in enumerate(keys) for part in (F.lit(f"k{i}"), k)))
         rows = max(df.count(), 1)
-        count = max(2, min(RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_RANGES, rows // 4))
+        count = max(2, min(RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_RANGES, math.isqrt(rows)))
         sample = df.select(key.alias("key")).sample(min(1.0, SAMPLE_PER_RANGE * count / rows), seed=0)
         evenly_spaced = f"transform(sequence(1L, {count - 1}), i -> get(keys, int(i * size(keys) / {count})))"
-        boundaries = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
-            f"to_json({evenly_spaced})"
-        )
-        as_json = F.lit(boundaries.first()[0])
-        return cls(key, F.from_json(as_json, ArrayType(sample.schema["key"].dataType)), count)
+        sorted_keys = sample.selectExpr("sort_array(collect_list(key)) AS keys")
+        found = sorted_keys.selectExpr(f"to_json({evenly_spaced}) AS boundaries").toArrow()
+        # As a literal they would be spelled out, many times over, in every description of the plan.
+        parsed = F.from_json("boundaries", ArrayType(sample.schema["key"].dataType))
+        return cls(key, df.sparkSession.createDataFrame(found).select(parsed).scalar(), count)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's range, by a binary search that is unrolled so that it compiles."""
-        searching = df.withColumns({"_key": self.key, "_boundaries": self.boundaries, RANGE: F.lit(0)})
+        searching, so_far = df.withColumns({"_key": self.key, RANGE: F.lit(0)}), F.col(RANGE)
         for power in reversed(range((self.count - 1).bit_length())):
-            step = f"{RANGE} + if(get(_boundaries, {RANGE} + {2**power - 1}) <= _key, {2**power}, 0)"
-            searching = searching.withColumn(RANGE, F.expr(step))
-        return searching.drop("_key", "_boundaries")
+            is_beyond = F.get(self.boundaries, so_far + (2**power - 1)) <= F.col("_key")
+            searching = searching.withColumn(RANGE, so_far + F.when(is_beyond, 2**power).otherwise(0))
+        return searching.drop("_key")
 
 
 @dataclass(frozen=True)
