@@ -18,22 +18,30 @@ from ebbline.operators.sampling import train_test_split
 from ebbline.operators.scoring import ModelPanel, NoUsableModel, decide
 from ebbline.schema import EXPERIMENT_SUFFIX, KEY
 from ebbline.session import new_folder
+from ebbline.sources import files
 from ebbline.sources.quality_log import log_batches, log_path
 from ebbline.sources.tables import materialize, read_table, replace_tables
 from ebbline.sources.tracking import Run, log_runs, model_path, now_millis
 
+RETRAINED = {f"{family}_retrained": settings for family, settings in FIXED.items()}
 
-def _retrain(prepared: recipes.Prepared, output_dir: str) -> list[Run]:
-    """Train, save and log each family, under the experiment that feeds the model ``<family>_retrained``."""
+
+def _retrain(prepared: recipes.Prepared, output_dir: str) -> None:
+    """Train, save and log each family, under the experiment that feeds its retrained model."""
     spark, started = prepared.rows.sparkSession, now_millis()
-    settings = {f"{family}_retrained": fixed for family, fixed in FIXED.items()}
-    classifiers = train_classifiers(prepared.train, KEY, prepared.encoding, settings)
+    classifiers = train_classifiers(prepared.train, KEY, prepared.encoding, RETRAINED)
     runs = []
     for name, result in steps.evaluations(steps.held_out_scores(prepared.test, classifiers)).items():
         run = Run(name + EXPERIMENT_SUFFIX, name, started, metrics=steps.five_metrics(result))
         runs.append(steps.saved_run(spark, output_dir, classifiers[name], run))
     log_runs(spark, output_dir, runs)
-    return runs
+
+
+def _load_saved(versions: DataFrame, output_dir: str) -> dict[str, Classifier]:
+    """The classifiers of a few versions, as far as this cycle or an earlier one saved them in the folder."""
+    spark = versions.sparkSession
+    paths = {version.model_name: model_path(output_dir, str(version.run_uuid)) for version in versions.collect()}
+    return {name: Classifier.load(spark, path) for name, path in paths.items() if files.exists(spark, path)}
 
 
 def _score(
@@ -53,15 +61,12 @@ def retrain_promote_serve_cycle(spark: SparkSession, input_dir: str, output_dir:
     output_dir = output_dir or new_folder(spark, "cycle")
     rows, layout = recipes.prep_scoring(read_table(spark, input_dir, "subscribers"))
     prepared = recipes.Prepared(train_test_split(rows, KEY), layout)
-    new_runs = [run.run_uuid for run in _retrain(prepared, output_dir)]
+    _retrain(prepared, output_dir)
 
     history = History(*map(DataFrame.unionByName, History.read(spark, input_dir), History.read(spark, output_dir)))
     _, versions = promote(history, read_table(spark, input_dir, "model_versions"), output_dir, registry.GATE_THRESHOLD)
-    served = registry.production_versions(versions).withColumn("is_retrained", F.col("run_uuid").isin(new_runs))
-    saved = {
-        version.model_name: Classifier.load(spark, model_path(output_dir, version.run_uuid))
-        for version in served.where("is_retrained").collect()
-    }
+    served = registry.production_versions(versions).withColumn("is_retrained", F.col("model_name").isin(*RETRAINED))
+    saved = _load_saved(served.where("is_retrained"), output_dir)
     others = versions.where(~F.col("model_name").isin(list(saved)))
     stored = serving.production_panel(others, serving.stored_models(spark, input_dir), output_dir)
     if stored.is_empty and not saved:

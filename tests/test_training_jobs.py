@@ -12,7 +12,7 @@ import pytest
 from ebbline.jobs import life_cycle, training, tuning
 from ebbline.learning import presets, search
 from ebbline.learning.classifier import Classifier
-from ebbline.learning.settings import Boosted, Forest
+from ebbline.learning.settings import Boosted, Forest, Logistic
 from ebbline.operators import history
 from ebbline.plans import shared_sql as sql
 from ebbline.plans import training as plans
@@ -27,6 +27,7 @@ def small_trees(monkeypatch):
     for settings in (Forest(n_estimators=10, max_depth=4), Boosted(n_estimators=6, max_depth=2)):
         for preset in (presets.DEFAULTS, presets.FIXED, presets.BASELINES, presets.WEIGHTED_BASELINES):
             monkeypatch.setitem(preset, settings.family, settings)
+        monkeypatch.setitem(life_cycle.RETRAINED, f"{settings.family}_retrained", settings)
         monkeypatch.setitem(presets.SPACES, settings.family, {"max_depth": search.whole_numbers(1, 3)})
         monkeypatch.setitem(presets.GRIDS[settings.family], "n_estimators", [2, 6])
         monkeypatch.setitem(presets.GRIDS[settings.family], "max_depth", [1, 2, 3])
@@ -221,3 +222,11 @@ def test_the_cycle_serves_and_monitors_what_it_trained(spark, small, output, sma
     assert len(served) > 3 and served.n_answers.nunique() == 1
     assert (served.roc_auc[served.is_retrained] > 0.78).all()
     assert scan_metrics_log(spark, log_path(output)).count() == served.n_batches.sum()
+
+
+def test_a_worse_retraining_leaves_the_earlier_model_serving(spark, small, output, monkeypatch):
+    served = []
+    for c in (1.0, 1e-9):
+        monkeypatch.setattr(life_cycle, "RETRAINED", {"logistic_retrained": Logistic(C=c)})
+        served.append(life_cycle.retrain_promote_serve_cycle(spark, small, output).where("is_retrained").first())
+    assert served[0].run_uuid == served[1].run_uuid and served[1].n_answers > 0
