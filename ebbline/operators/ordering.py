@@ -11,7 +11,7 @@ one first.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -96,6 +96,29 @@ class GroupOrder:
         following = F.coalesce(F.lead(value).over(self._within()), "_next_first")
         return self._with_carried(ranged, summary, carried).withColumn(name, following).drop(*carried)
 
+    def rows_at(self, df: DataFrame, places: Callable[[Column], Column]) -> DataFrame:
+        """The rows at a few places in each of a few groups, with the place, from 1, as ``row_no``.
+
+        ``places`` maps a group's size to an array. Only the ranges that hold one of them are shuffled and sorted.
+        """
+        ranged, piece = self.ranged(df), F.struct(RANGE, *self.by)
+        up_to_here, size = (F.sum("count").over(window) for window in (self._across(), _whole(self._across())))
+        own_places = F.filter(places(F.col("_size")), lambda place: place.between(F.col("_first"), F.col("_last")))
+        holding = (
+            ranged.groupBy(RANGE, *self.by)
+            .count()
+            .withColumns({"_first": up_to_here - F.col("count") + 1, "_last": up_to_here, "_size": size})
+            .select(piece.alias("_piece"), "_first", own_places.alias("_places"))
+            .where("size(_places) > 0")
+        )
+        return (
+            ranged.withColumn("_piece", piece)
+            .join(F.broadcast(holding), "_piece")
+            .withColumn("row_no", F.col("_first") + F.row_number().over(self._within()) - 1)
+            .where("array_contains(_places, row_no)")
+            .drop(RANGE, *holding.columns)
+        )
+
     def _within(self) -> WindowSpec:
         return Window.partitionBy(RANGE, *self.by).orderBy(*self.order_by)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.randomness import random_bits, standard_normal, uniform
 from ebbline.functions.sql_text import quote
 from ebbline.operators.cleaning import coerce_numeric
-from ebbline.operators.ordering import number_rows
+from ebbline.operators.ordering import GroupOrder, number_rows
 from ebbline.schema import SEED
 from ebbline.session import cached
 
@@ -25,7 +25,7 @@ FOLDS = 5
 BITS_PER_SCAN = 10
 MAX_ROWS_IN_QUESTION = 10_000
 
-MAX_BROADCAST_DRAWS = 1_000_000
+MAX_BROADCAST_DRAWS = 1_000
 
 
 def _with_split(df: DataFrame, is_test: Column) -> DataFrame:
@@ -82,13 +82,16 @@ def stable_split(df: DataFrame, key: str, test_size: float = TEST_SIZE, seed: in
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = FOLDS) -> DataFrame:
     """Add ``fold``, 1 to ``k``: each class, in key order, is cut into near-equal blocks, larger ones first.
 
-    Only labels and keys are sorted, to find the first key of each block. The label must be 0 or 1.
+    The first key of each block is looked up, so the table itself is not shuffled. The label must be 0 or 1.
     """
     classes = df.select(F.col(label).alias("label"), F.col(key).alias("key")).where("label IN (0, 1)")
-    size, larger = f"row_no_total div {k}", f"row_no_total % {k}"
-    starts = ", ".join(f"{block} * ({size}) + least({block}, {larger}) + 1" for block in range(k))
+
+    def block_starts(size: Column) -> Column:
+        larger = size % k
+        return F.array(*(block * F.floor(size / k) + F.least(F.lit(block), larger) + 1 for block in range(k)))
+
     with cached(classes):
-        first_keys = number_rows(classes, ["label"], ["key"], totals=True).where(f"row_no IN ({starts})").collect()
+        first_keys = GroupOrder(["label"], ["key"]).rows_at(classes, block_starts).collect()
     begun = [((F.col(label) == row.label) & (F.col(key) >= row.key)).cast("int") for row in first_keys]
     return df.withColumn("fold", sum(begun, F.lit(0)))
 
@@ -96,16 +99,20 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = FOLDS) -> Dat
 def bootstrap_sample(df: DataFrame, key: str, n: int = 100, seed: int = SEED) -> DataFrame:
     """Draw exactly ``n`` rows with replacement, numbered by ``draw``; none from an empty table.
 
-    Each draw picks a place in key order. Only the keys are sorted to resolve the places.
+    Each draw picks a place in key order. Few places are looked up; for many, all keys are numbered.
     """
-    place = F.pmod(random_bits("id", seed, "bootstrap"), F.lit(max(df.count(), 1))) + 1
-    draws = df.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("draw"), place.alias("row_no"))
-
-    def sized(drawn: DataFrame) -> DataFrame:
-        return F.broadcast(drawn) if n <= MAX_BROADCAST_DRAWS else drawn
-
-    drawn_keys = number_rows(df.select(key), [], [key]).join(sized(draws), "row_no").drop("row_no")
-    return df.join(sized(drawn_keys), key).select("draw", *map(quote, df.columns))
+    size = max(df.count(), 1)
+
+    def place(draw: Column) -> Column:
+        return F.pmod(random_bits(draw, seed, "bootstrap"), F.lit(size)) + 1
+
+    draws = df.sparkSession.range(1, n + 1).selectExpr("int(id) AS draw").withColumn("row_no", place(F.col("draw")))
+    if n <= MAX_BROADCAST_DRAWS:
+        places = F.transform(F.sequence(F.lit(1), F.lit(n)), place)
+        drawn = F.broadcast(GroupOrder([], [key]).rows_at(df.select(key), lambda _: places).join(draws, "row_no"))
+    else:
+        drawn = number_rows(df.select(key), [], [key]).join(draws, "row_no")
+    return df.join(drawn.drop("row_no"), key).select("draw", *map(quote, df.columns))
 
 
 def gaussian_jitter(

@@ -47,6 +47,13 @@ def test_a_whole_table_is_numbered_by_many_tasks(skewed, configured):
     assert rows_of(numbered.select("id", "row_no")) == [(n, n + 1) for n in range(3000)]
 
 
+def test_rows_at_given_places_equal_a_plain_window(skewed):
+    picked = ordering.GroupOrder(["group"], ORDER).rows_at(skewed, lambda size: F.array(F.lit(1), F.lit(700), size))
+    numbered = skewed.withColumn("row_no", F.row_number().over(plain_window()))
+    expected = numbered.withColumn("size", F.count("*").over(Window.partitionBy("group")))
+    assert_rows(picked, rows_of(expected.where("row_no IN (1, 700, size)").drop("size")))
+
+
 def test_lead_crosses_ranges(skewed):
     order = ordering.GroupOrder(["group"], ORDER)
     following = order.lead(order.ranged(skewed), F.col("id"), "next").select("id", "next")
