@@ -1,6 +1,8 @@
 """Parquet tables, kept in a folder as ``<name>.parquet``. One job's output folder can be another's input."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -10,9 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbline.schema import TABLES
-from ebbline.session import concurrently, new_folder
+from ebbline.session import concurrently, shared_folder
 from ebbline.sources import files, snapshots
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -58,16 +62,23 @@ def append_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("append").parquet(snapshots.current(df.sparkSession, table_path(folder, name)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor, and read it from there.
 
     Unlike ``checkpoint()`` this runs the plan a single time, and later scans read only the columns they need.
     """
-    path = new_folder(df.sparkSession, "table")
+    path = f"{folder or shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A ``materialize`` for intermediate tables, which are removed when the context ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield partial(materialize, folder=folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that a job holds already, such as trials or importances, as a one-partition table."""
     struct = StructType.fromDDL(schema)
