@@ -61,7 +61,7 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
     def fetch(text: Column, one: Column) -> Column:
         labels = (one[name].alias(name) for name in ("bucket", "digest", "copies"))
-        content = F.substring(text, one.at.start, one.at.size)
+        content = F.substring(text, one.at.start + 1, one.at.size)
         return F.struct(*labels, one.at.anchor.alias("anchor"), content.alias("text"))
 
     fetched = let(F.col("text"), lambda text: F.transform("wanted", lambda one: fetch(text, one)))
