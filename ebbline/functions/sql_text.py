@@ -3,8 +3,13 @@
 Wide expressions are built as text, because one parse is far cheaper than a JVM call per operator.
 """
 
+import json
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Sequence
+
+# Up to this many values are spelled out one by one.
+FEW_VALUES = 16
 
 _HARMLESS_TEXT = re.compile(r"[\w .,()-]*")
 
@@ -25,3 +30,23 @@ def array(elements: Iterable[str], element_type: str) -> str:
     """An array of SQL expressions, typed even when it is empty."""
     listed = ", ".join(elements)
     return f"CAST(array({listed}) AS array<{element_type}>)"
+
+
+def constant(value: list, data_type: str) -> str:
+    """A list of any size as one expression, which the optimizer evaluates once."""
+    return f"from_json({literal(json.dumps(value))}, '{data_type}')"
+
+
+def position(text: str, values: Sequence[str]) -> str:
+    """The place, from 1, of a string expression among distinct values, or else 0.
+
+    Spark searches arrays and maps from end to end, so many values are dealt into small maps by their checksums.
+    """
+    if len(values) <= FEW_VALUES:
+        cases = " ".join(f"WHEN {literal(value)} THEN {place}" for place, value in enumerate(values, start=1))
+        return f"CASE {text} {cases} ELSE 0 END" if values else "0"
+    maps = [{} for _ in range(len(values) // 4)]
+    for place, value in enumerate(values, start=1):
+        maps[zlib.crc32(value.encode()) % len(maps)][value] = place
+    own_map = f"get({constant(maps, 'array<map<string, int>>')}, int(crc32(binary({text})) % {len(maps)}))"
+    return f"coalesce(try_element_at({own_map}, {text}), 0)"

@@ -13,7 +13,7 @@ from ebbline.jobs import steps
 from ebbline.learning import presets
 from ebbline.learning.classifier import Classifier, feature_importance, train_classifier, train_classifiers
 from ebbline.learning.mllib import train_mllib_model
-from ebbline.learning.panel import score_all_models
+from ebbline.learning.panel import score_all_models, with_probability
 from ebbline.learning.settings import FAMILIES, Logistic, Settings, check_families
 from ebbline.operators import evaluation, history
 from ebbline.operators.scoring import decide
@@ -110,14 +110,13 @@ def score_with_reloaded_models(spark: SparkSession, input_dir: str, output_dir:
     """
     folder = f"{output_dir or new_folder(spark, 'handover')}/models"
     rows, layout = recipes.prep_scoring(read_table(spark, input_dir, "subscribers"))
-    answers = []
+    scored, answers = recipes.validated_requests(read_table(spark, input_dir, "score_requests")).where("is_valid"), []
     for family, classifier in train_classifiers(rows, KEY, layout, presets.FIXED).items():
         classifier.save(spark, f"{folder}/{family}")
-        reloaded = Classifier.load(spark, f"{folder}/{family}").probability(spark)
-        fresh = classifier.probability(spark)
-        answers.append(F.struct(F.lit(family).alias("family"), fresh.alias("fresh"), reloaded.alias("probability")))
-    valid = recipes.validated_requests(read_table(spark, input_dir, "score_requests")).where("is_valid")
-    return decide(valid.select("request_id", F.inline(F.array(*answers)))).selectExpr(
+        scored = with_probability(scored, classifier, f"fresh_{family}")
+        scored = with_probability(scored, Classifier.load(spark, f"{folder}/{family}"), f"loaded_{family}")
+        answers.append(F.expr(f"struct('{family}' AS family, fresh_{family} AS fresh, loaded_{family} AS probability)"))
+    return decide(scored.select("request_id", F.inline(F.array(*answers)))).selectExpr(
         "request_id", "family", "fresh AS probability", "probability AS reloaded_probability", "prediction"
     )
 

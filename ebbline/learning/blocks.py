@@ -1,15 +1,15 @@
 """Training rows as cached NumPy blocks spread over the cluster, and passes over them.
 
-Every trainer repeats one step: each task reduces its own blocks to sums whose size depends on the models
-alone, Spark adds those up, and the models move on. Rows never leave their partition. Boosting takes hundreds
-of such passes, and an RDD pass has half the fixed cost of a DataFrame one, which is why training is the only
-part of the package that leaves the DataFrame API.
+Every trainer repeats one step: each task streams its own blocks into sums whose size depends on the models
+alone, Spark adds those up, and the models move on. Boosting takes hundreds of such passes, and an RDD pass has
+half the fixed cost of a DataFrame one, which is why training is the only part of the package that leaves the
+DataFrame API. A row holds one number per field of its encoding, however many indicators there are.
 """
 
 import math
 import pickle
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from types import SimpleNamespace
@@ -25,9 +25,9 @@ from ebbline.operators.encoding import Encoding
 from ebbline.operators.weights import weights_per_class
 from ebbline.session import cached, shared_folder, ship_package
 
-# Below the first size a task is mostly overhead; above the second its rows may not fit in memory.
+# Below the first size a task is mostly overhead; above the second its cached rows are unwieldy.
 MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_BYTES_PER_TASK = 128 << 20
 
 # The most partial sums that one task adds up without an intermediate step.
 FAN_IN = 64
@@ -39,8 +39,25 @@ MAX_FETCHED_BYTES = 4 << 20
 MAX_INLINED_BYTES = 512 << 10
 
 
+class InputMap(NamedTuple):
+    """For each input, its ``field`` and the ``code`` there that sets it, which is 0 for a number."""
+
+    field: np.ndarray
+    code: np.ndarray
+
+    @classmethod
+    def of(cls, encoding: Encoding) -> "InputMap":
+        codes = [np.arange(len(field.inputs)) + bool(field.values) for field in encoding.fields]
+        return cls(np.arange(len(codes)).repeat([len(own) for own in codes]), np.concatenate(codes))
+
+    @property
+    def indicators(self) -> np.ndarray:
+        """How many indicators each field has; none if it is a number."""
+        return np.bincount(self.field, self.code > 0).astype(int)
+
+
 class Block(NamedTuple):
-    """Some thousand rows. ``draws`` are random bits from each row's key, for sampling."""
+    """Some thousand rows, with a column of ``inputs`` per field. ``draws`` are random bits from each row's key."""
 
     inputs: np.ndarray
     labels: np.ndarray
@@ -50,6 +67,10 @@ class Block(NamedTuple):
     def where(self, keep: np.ndarray) -> "Block":
         return Block(*(column[keep] for column in self))
 
+    @classmethod
+    def joined(cls, blocks: Iterable["Block"]) -> "Block":
+        return cls(*map(np.concatenate, zip(*blocks)))
+
 
 class _PackedBlock(NamedTuple):
     """A block as it is cached. Indicators and codes take a byte each, which makes it several times smaller."""
@@ -79,7 +100,7 @@ class TrainingRows:
     """Encoded, labelled rows. ``counts`` holds their number per fold and label."""
 
     blocks: RDD
-    width: int
+    encoding: Encoding
     counts: dict[tuple[int, int], int]
 
     def class_sizes(self) -> tuple[int, int]:
@@ -102,7 +123,7 @@ class TrainingRows:
 @contextmanager
 def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[TrainingRows]:
     """Cache the rows of ``df``, which has a ``label`` and perhaps a ``fold``, until the context ends."""
-    spark, width = df.sparkSession, len(encoding.inputs)
+    spark, width = df.sparkSession, len(encoding.fields)
     shared_folder(spark)
     ship_package(spark)
     folded = df if "fold" in df.columns else df.withColumn("fold", F.lit(0))
@@ -110,7 +131,7 @@ def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[Train
     total, folds = sum(counts.values()), {fold for fold, _ in counts}
     # Folds are trained side by side, so they fill the cores with fewer tasks each.
     worthwhile = min(spark.sparkContext.defaultParallelism, total / (MIN_ROWS_PER_TASK * max(len(folds), 1)))
-    tasks = math.ceil(max(worthwhile, total / MAX_ROWS_PER_TASK, 1))
+    tasks = math.ceil(max(worthwhile, 8 * width * total / MAX_BYTES_PER_TASK, 1))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +142,10 @@ def training_rows(df: DataFrame, key: str, encoding: Encoding) -> Iterator[Train
             block = Block(inputs, labels.astype("u1"), folds.astype("u2"), draws.view("u8"))
             yield pa.record_batch({"block": [pickle.dumps(_PackedBlock.of(block))]})
 
-    columns = [encoding.vector().alias("inputs"), "label", "fold", F.xxhash64(key).alias("draw")]
+    columns = [encoding.compact().alias("inputs"), "label", "fold", F.xxhash64(key).alias("draw")]
     packed = folded.repartition(tasks, key).select(*columns).mapInArrow(pack, "block binary")
     with cached(packed.rdd.map(lambda row: pickle.loads(row.block))) as blocks:
-        yield TrainingRows(blocks.map(_PackedBlock.unpack), width, counts)
+        yield TrainingRows(blocks.map(_PackedBlock.unpack), encoding, counts)
 
 
 class Question(Protocol):
@@ -132,7 +153,7 @@ class Question(Protocol):
 
     def summary_bytes(self) -> int: ...
 
-    def summarize(self, blocks: list) -> np.ndarray: ...
+    def summarize(self, block: Any) -> np.ndarray: ...
 
     def conclude(self, total: np.ndarray) -> Any: ...
 
@@ -147,8 +168,11 @@ def run_pass(blocks: RDD, questions: Sequence[Question]) -> list:
     asked = blocks.context.broadcast(questions) if is_large else SimpleNamespace(value=questions)
 
     def summarize(partition: Iterator) -> Iterator[tuple[int, np.ndarray]]:
-        own = list(partition)
-        return enumerate(question.summarize(own) for question in asked.value)
+        totals = {}
+        for block in partition:
+            for number, question in enumerate(asked.value):
+                totals[number] = totals.get(number, 0) + question.summarize(block)
+        return iter(totals.items())
 
     def conclude(numbered: tuple[int, np.ndarray]) -> tuple[int, Any]:
         number, total = numbered

@@ -1,30 +1,32 @@
-"""Gradient-boosted trees with second-order splits (Chen and Guestrin, 2016), many models per pass.
+"""Gradient-boosted trees with second-order splits (Chen and Guestrin, 2016).
 
-MLlib's boosting is first-order, and takes one pass over the rows per model, tree and level: over 200,000 for
-a cross-validated grid of 48 candidates. Here all candidates share each pass, and trees overlap: every pass
-starts a new tree and deepens each unfinished one by a level. A model of T trees and depth D thus takes
-T + D - 1 passes. A tree's upper splits are chosen before its last few predecessors are done, but its lowest
-splits and all its leaf values are computed from the margins of all trees before it.
+Each tree is finished before the next starts, and every level of it needs the derivatives summed per leaf and bin.
+Only the smaller child of a split is counted, and the other is its parent less that. There are two plans, which
+give identical models:
+
+- Rows stay where they are, and each level is one pass over them, which all the candidates of a search share.
+- Rows that fit in one task would spend nearly all that time on starting passes. They are copied to one task per
+  candidate instead, and the candidates are trained side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 
+from ebbline.learning.binning import Binning, binned
 from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.logistic import sigmoid
 from ebbline.learning.settings import Boosted
 from ebbline.learning.trees import (
-    MAX_BINS,
     TICKETS,
     NodeTable,
     Routes,
     TreeEnsemble,
-    binned,
     pick_features,
     row_offsets,
     row_tickets,
@@ -34,229 +36,208 @@ from ebbline.learning.trees import (
 L2_PENALTY = 1.0
 MIN_GAIN = 1e-6
 
-# Finished trees are folded into the cached margins every few passes, and less often the margins are
-# checkpointed, so that a lost executor costs a bounded amount of work.
-PASSES_PER_REFRESH = 10
+# Rows with at most this many fields in all are copied to one task per candidate.
+MAX_COPIED_FIELDS = 4_000_000
+
+# Where the rows stand is cached every few passes, and less often it is checkpointed, so that a lost executor
+# costs a bounded amount of work.
+PASSES_PER_REFRESH = 12
 REFRESHES_PER_CHECKPOINT = 11
 
 # Derivatives are whole multiples of this, so their sums are exact and do not depend on the order of rows.
 _GRAIN = 2.0**-20
 
 
-class _Cuts(NamedTuple):
-    """Every possible split, and a packing of the inputs' bins that makes histograms cheap.
+class _Step(NamedTuple):
+    """Rows go one level down ``routes``, and those in the ``counted`` nodes are summed up.
 
-    Neighbouring inputs with few bins, such as indicators, form a bundle: they are the digits of one code,
-    which is counted once for them all. ``strides`` turns bins into codes, and each bundle's matrix in
-    ``above`` tells which codes lie above which of its cuts.
+    With ``leaf_values`` that level ends a tree: rows add their leaf's value, and start the tree with ``key``.
     """
 
-    feature: np.ndarray
-    limit: np.ndarray
-    strides: np.ndarray
-    above: list[np.ndarray]
-
-    @classmethod
-    def of(cls, edges: list[np.ndarray]) -> "_Cuts":
-        strides, bundles, stride = np.zeros((len(edges), len(edges)), "u1"), [[]], 1
-        for feature, cuts in enumerate(edges):
-            if stride * (len(cuts) + 1) > MAX_BINS:
-                bundles, stride = [*bundles, []], 1
-            strides[len(bundles) - 1, feature] = stride
-            digits = np.arange(MAX_BINS) // stride % (len(cuts) + 1)
-            bundles[-1].append(digits[:, None] > np.arange(len(cuts)))
-            stride *= len(cuts) + 1
-        features = np.arange(len(edges)).repeat([len(cuts) for cuts in edges])
-        limits = np.concatenate([np.arange(len(cuts)) for cuts in edges])
-        return cls(features, limits, strides[: len(bundles)], [np.hstack(parts) for parts in bundles])
-
-
-class _ScoredBlock(NamedTuple):
-    """A block with its rows' codes, per bundle, and each model's margins."""
-
-    block: Block
-    codes: np.ndarray
-    margins: dict[int, np.ndarray]
-
-    @classmethod
-    def of(cls, cuts: _Cuts, block: Block) -> "_ScoredBlock":
-        return cls(block, cuts.strides @ block.inputs.T, {})
-
-
-class _Update(NamedTuple):
-    """The finished trees that a model's cached margins lack."""
-
-    model: int
-    base_margin: float
     routes: Routes
-    values: np.ndarray
-    roots: list[int]
-    depth: int
-
-    def margins(self, scored: _ScoredBlock) -> np.ndarray:
-        bins, offsets = scored.block.inputs, row_offsets(scored.block.inputs)
-        margins = np.full(len(bins), scored.margins.get(self.model, self.base_margin), "f4")
-        for root in self.roots:
-            margins += self.values[self.routes.descend(bins, offsets, root, self.depth)]
-        return margins
+    counted: np.ndarray
+    leaf_values: np.ndarray | None = None
+    key: np.uint64 | None = None
 
 
-def _refreshed(updates: Broadcast, scored: _ScoredBlock) -> _ScoredBlock:
-    return scored._replace(margins={update.model: update.margins(scored) for update in updates.value})
+class _Standing(NamedTuple):
+    """Where the rows of a block stand in one model: their margins, their nodes, and the tree's key."""
 
+    margins: np.ndarray | np.float32 = np.float32(0)
+    nodes: np.ndarray | int = 0
+    key: np.uint64 | None = None
 
-class _Splits(NamedTuple):
-    """Which open leaves to split and where, and the sums of the unsplit, the left and the right leaves."""
-
-    is_split: np.ndarray
-    cuts: np.ndarray
-    sums: np.ndarray
+    def after(self, step: _Step, block: Block) -> "_Standing":
+        nodes = step.routes.descend(block.inputs, row_offsets(block.inputs), self.nodes, 1)
+        if step.leaf_values is None:
+            return self._replace(nodes=nodes)
+        return _Standing(self.margins + step.leaf_values.take(nodes), np.zeros_like(nodes), step.key)
 
 
 def _merit(sums: np.ndarray) -> np.ndarray:
     return sums.real**2 / (sums.imag + L2_PENALTY)
 
 
-class _NextLevel(NamedTuple):
-    """The question of how to split the ``leaves`` of a model's unfinished trees.
+class _Booster:
+    """How one model learns. A loss's first and second derivative are one complex number, to add up in one step."""
 
-    ``roots``, ``depths`` and ``keys`` describe those trees, and ``owners`` tells which one has each leaf.
-    """
+    def __init__(self, settings: Boosted, rows: TrainingRows, binning: Binning) -> None:
+        self.settings, self.binning = settings, binning
+        self.class_weights = rows.class_weights(settings.class_weight)
+        negatives, positives = self.class_weights * rows.class_sizes()
+        self.base_margin = float(np.log(positives / negatives))
+        self.first_cells = binning.bins_per_field.cumsum() - binning.bins_per_field
+        # Every possible split: its input, its limit, and the range of cells that go left.
+        self.features = np.arange(len(binning.bins_per_input)).repeat(binning.bins_per_input - 1)
+        self.limits = np.arange(len(self.features)) - self.features.searchsorted(self.features)
+        self.left_from = (self.first_cells[binning.inputs.field] + binning.inputs.code)[self.features]
+        self.left_to = self.left_from + self.limits + 1
+
+    def derivatives(self, block: Block, standing: _Standing) -> np.ndarray:
+        """Those of the rows outside the tree's sample are 0."""
+        p = sigmoid(standing.margins.astype(float))
+        in_sample = row_tickets(standing.key, block.draws) < int(self.settings.subsample * TICKETS)
+        grains = self.class_weights.take(block.labels) * in_sample / _GRAIN
+        both = np.column_stack([grains * (p - block.labels), grains * p * (1 - p)])
+        return (np.rint(both) * _GRAIN).view(complex).ravel()
+
+    def histograms(self, block: Block, nodes: np.ndarray, derivatives: np.ndarray, step: _Step) -> np.ndarray:
+        """The derivatives summed for each counted node and each bin of each field."""
+        sums = np.zeros((len(step.counted), self.binning.bins_per_field.sum()), complex)
+        first_cell_of = np.full(len(step.routes.left), -1)
+        first_cell_of[step.counted] = np.arange(0, sums.size, sums.shape[1])
+        rows = np.flatnonzero(first_cell_of.take(nodes) >= 0)
+        firsts, values, flat = first_cell_of.take(nodes.take(rows)), derivatives.take(rows), sums.ravel()
+        for first_cell, bins in zip(self.first_cells, block.inputs.take(rows, axis=0).T):
+            np.add.at(flat[first_cell:], firsts + bins, values)
+        return sums
+
+    def steps(self) -> Generator[_Step | TreeEnsemble, np.ndarray, None]:
+        """Yields each step, to be sent its histograms over all rows, and last the model."""
+        trees, previous = [], NodeTable(1)
+        previous.update(0, value=self.base_margin)
+        keys, width = tree_keys(self.settings.seed, self.settings.n_estimators), len(self.binning.bins_per_input)
+        for key, picked in zip(keys, pick_features(keys, width, max(1, int(self.settings.colsample_bytree * width)))):
+            finished = previous.nodes
+            sums = yield _Step(Routes.of(finished, self.binning), np.array([0]), finished["value"].copy(), key)
+            previous = yield from self._tree(sums, np.flatnonzero(np.isin(self.features, picked)))
+            trees.append(previous.nodes)
+        roots = list(accumulate(map(len, trees[:-1]), initial=0))
+        yield TreeEnsemble(np.concatenate(trees), self.binning, roots, self.settings.max_depth, 0, self.base_margin)
+
+    def _tree(self, sums: np.ndarray, cuts: np.ndarray) -> Generator[_Step, np.ndarray, NodeTable]:
+        table, leaves = NodeTable(1), np.array([0])
+        whole = sums[:, : self.binning.bins_per_field[0]].sum(axis=1)
+        table.update(leaves, value=self._leaf_values(whole))
+        for depth in range(1, self.settings.max_depth + 1 if len(cuts) else 0):
+            chosen, best, gains, sides = self._best_splits(sums, whole, cuts)
+            children = table.split(leaves[chosen], feature=self.features[best], limit=self.limits[best], gain=gains)
+            table.update(children, value=self._leaf_values(sides))
+            if depth == self.settings.max_depth or not len(chosen):
+                break
+            smaller = 2 * np.arange(len(chosen)) + sides.imag.argmin(axis=1)
+            counted = yield _Step(Routes.of(table.nodes, self.binning), children.take(smaller))
+            both = np.concatenate([smaller, smaller ^ 1])
+            leaves, whole, sums = children.take(both), sides.take(both), np.vstack([counted, sums[chosen] - counted])
+        return table
+
+    def _best_splits(self, sums: np.ndarray, whole: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places of the leaves that gain from a split, and for each its cut, gain and sums on both sides."""
+        running = np.zeros((len(sums), sums.shape[1] + 1), complex)
+        np.cumsum(sums, axis=1, out=running[:, 1:])
+        left = running.take(self.left_to[cuts], axis=1) - running.take(self.left_from[cuts], axis=1)
+        right = whole[:, None] - left
+        merits = (_merit(left) + _merit(right)) * (np.minimum(left.imag, right.imag) >= self.settings.min_child_weight)
+        gains = merits.max(axis=1) - _merit(whole)
+        chosen = np.flatnonzero(gains > MIN_GAIN)
+        best = merits.argmax(axis=1)[chosen]
+        return chosen, cuts[best], gains[chosen], np.column_stack([left[chosen, best], right[chosen, best]])
+
+    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        return -self.settings.learning_rate * sums.real / (sums.imag + L2_PENALTY)
+
+
+def _train_on_copies(boosters: list[_Booster], blocks: RDD) -> list[TreeEnsemble]:
+    def train(number: int, copied: Iterator[tuple[int, Block]]) -> list[TreeEnsemble]:
+        booster, block = boosters[number], Block.joined(block for _, block in copied)
+        steps, standing, sums = booster.steps(), _Standing(), None
+        while isinstance(step := steps.send(sums), _Step):
+            standing = standing.after(step, block)
+            if step.leaf_values is not None:
+                derivatives = booster.derivatives(block, standing)
+            sums = booster.histograms(block, standing.nodes, derivatives, step)
+        return [step]
+
+    count = len(boosters)
+    copies = blocks.flatMap(lambda block: ((number, block) for number in range(count))).partitionBy(count, int)
+    return copies.mapPartitionsWithIndex(train).collect()
+
+
+class _Pass(NamedTuple):
+    """The question of a model's next histograms. ``steps`` are all that its cached standings lack."""
 
-    update: _Update
-    settings: Boosted
-    class_weights: np.ndarray
-    cuts: _Cuts
-    roots: list[int]
-    depths: list[int]
-    keys: np.ndarray
-    leaves: np.ndarray
-    owners: np.ndarray
+    model: int
+    booster: _Booster
+    steps: tuple[_Step, ...]
+
+    def standing(self, block: Block, cached: dict[int, _Standing]) -> _Standing:
+        standing = cached.get(self.model, _Standing())
+        for step in self.steps:
+            standing = standing.after(step, block)
+        return standing
 
     def summary_bytes(self) -> int:
-        return 16 * len(self.leaves) * (len(self.cuts.feature) + 1)
-
-    def summarize(self, blocks: list[_ScoredBlock]) -> np.ndarray:
-        """Per leaf, the derivatives summed over all its rows and then over those above each cut.
-
-        The loss's first and second derivative are one complex number, so that they add up in one step.
-        """
-        # The extra first leaf takes the rows that are outside a tree's sample.
-        sums = np.zeros((len(self.cuts.above), (len(self.leaves) + 1) * MAX_BINS), complex)
-        first_cell_of = np.zeros(len(self.update.values), int)
-        first_cell_of[self.leaves] = np.arange(MAX_BINS, sums.shape[1], MAX_BINS)
-        for scored in blocks:
-            bins, labels, _, draws = scored.block
-            offsets, codes = row_offsets(bins), scored.codes.astype(int)
-            p = sigmoid(self.update.margins(scored).astype(float))
-            derivatives = self.class_weights[labels] * (p - labels + 1j * p * (1 - p))
-            derivatives = (np.rint(derivatives.view(float) / _GRAIN) * _GRAIN).view(complex)
-            for root, depth, key in zip(self.roots, self.depths, self.keys):
-                in_sample = row_tickets(key, draws) < int(self.settings.subsample * TICKETS)
-                first_cells = first_cell_of[self.update.routes.descend(bins, offsets, root, depth)] * in_sample
-                for bundle_sums, bundle_codes in zip(sums, codes):
-                    np.add.at(bundle_sums, first_cells + bundle_codes, derivatives)
-        per_code = sums.reshape(len(sums), -1, MAX_BINS)[:, 1:]
-        return np.column_stack([per_code[0].sum(axis=1), *map(np.matmul, per_code, self.cuts.above)])
-
-    def conclude(self, total: np.ndarray) -> _Splits:
-        whole, right = total[:, :1], total[:, 1:]
-        left, width = whole - right, self.cuts.strides.shape[1]
-        picked = pick_features(self.keys, width, max(1, int(self.settings.colsample_bytree * width)))
-        is_picked = (picked[:, :, None] == self.cuts.feature).any(axis=1)
-        allowed = is_picked[self.owners] & (np.minimum(left.imag, right.imag) >= self.settings.min_child_weight)
-        gains = (_merit(left) + _merit(right) - _merit(whole)) * allowed
-        is_split = gains.max(axis=1, initial=0) > MIN_GAIN
-        best = gains[is_split].argmax(axis=1) if is_split.any() else np.zeros(0, int)
-        return _Splits(is_split, best, np.r_[whole[~is_split, 0], left[is_split, best], right[is_split, best]])
+        return 16 * len(self.steps[-1].counted) * self.booster.binning.bins_per_field.sum()
 
+    def summarize(self, rows: tuple[Block, dict[int, _Standing]]) -> np.ndarray:
+        block, standing = rows[0], self.standing(*rows)
+        return self.booster.histograms(block, standing.nodes, self.booster.derivatives(block, standing), self.steps[-1])
 
-class _Booster:
-    """One model in training. ``leaves`` are those of its unfinished trees, and ``owners`` their trees."""
+    def conclude(self, total: np.ndarray) -> np.ndarray:
+        return total
 
-    def __init__(self, number: int, settings: Boosted, rows: TrainingRows, cuts: _Cuts) -> None:
-        self.number, self.settings, self.cuts = number, settings, cuts
-        self.class_weights = rows.class_weights(settings.class_weight)
-        negatives, positives = self.class_weights * rows.class_sizes()
-        self.base_margin = float(np.log(positives / negatives))
-        self.keys = tree_keys(settings.seed, settings.n_estimators)
-        self.table, self.roots = NodeTable(), []
-        self.leaves = self.owners = np.zeros(0, int)
-        self.passes = self.finished_trees = self.cached_trees = 0
-        self._plant()
-
-    def _plant(self) -> None:
-        if len(self.roots) < self.settings.n_estimators:
-            self.owners = np.append(self.owners, len(self.roots))
-            self.leaves = np.append(self.leaves, self.table.add_leaves(1))
-            self.roots.append(int(self.leaves[-1]))
-
-    def question(self) -> _NextLevel:
-        """It holds only the nodes from the first uncached tree on, numbered from there."""
-        first = self.roots[self.cached_trees]
-        nodes, roots = self.table.nodes[first:], [root - first for root in self.roots[self.cached_trees :]]
-        done = self.finished_trees - self.cached_trees
-        routes, values = Routes.of(nodes), nodes["value"].copy()
-        return _NextLevel(
-            _Update(self.number, self.base_margin, routes, values, roots[:done], self.settings.max_depth),
-            self.settings,
-            self.class_weights,
-            self.cuts,
-            roots=roots[done:],
-            depths=[self.passes - tree for tree in range(self.finished_trees, len(self.roots))],
-            keys=self.keys[self.finished_trees : len(self.roots)],
-            leaves=self.leaves - first,
-            owners=self.owners - self.finished_trees,
-        )
-
-    def grow(self, splits: _Splits) -> None:
-        """Deepen the unfinished trees, close the oldest if it is at full depth, and start the next."""
-        chosen, cuts = splits.is_split, splits.cuts
-        children = self.table.split(self.leaves[chosen], self.cuts.feature[cuts], self.cuts.limit[cuts])
-        leaves = np.concatenate([self.leaves[~chosen], *children.T])
-        owners = np.concatenate([self.owners[~chosen], self.owners[chosen], self.owners[chosen]])
-        weights = splits.sums.imag + L2_PENALTY
-        self.table.update(leaves, value=-self.settings.learning_rate * splits.sums.real / weights, weight=weights)
-        self.passes += 1
-        self.finished_trees = max(0, self.passes + 1 - self.settings.max_depth)
-        is_open = owners >= self.finished_trees
-        self.leaves, self.owners = leaves[is_open], owners[is_open]
-        self._plant()
-
-
-def _train(boosters: list[_Booster], blocks: RDD) -> None:
-    generations, updates, passes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
+
+def _refreshed(passes: list[_Pass], rows: tuple[Block, dict[int, _Standing]]) -> tuple[Block, dict[int, _Standing]]:
+    standings = {question.model: question.standing(*rows) for question in passes}
+    return rows[0], {model: own._replace(nodes=own.nodes.astype("i4")) for model, own in standings.items()}
+
+
+def _train_by_passes(boosters: list[_Booster], blocks: RDD) -> list[TreeEnsemble]:
+    trainings, models, done = [booster.steps() for booster in boosters], {}, 0
+    passes = [_Pass(model, booster, (next(trainings[model]),)) for model, booster in enumerate(boosters)]
+    generations = [blocks.map(lambda block: (block, {}))]
     try:
-        while active := [booster for booster in boosters if len(booster.leaves)]:
-            passes += 1
-            if passes % PASSES_PER_REFRESH == 0:
-                updates.append(blocks.context.broadcast([booster.question().update for booster in active]))
-                refreshed = generations[-1].map(partial(_refreshed, updates[-1]))
-                generations.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK))
-                for booster in active:
-                    booster.cached_trees = booster.finished_trees
-                if passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
-                    refreshed.checkpoint()
-            for booster, splits in zip(active, run_pass(generations[-1], [b.question() for b in active])):
-                booster.grow(splits)
+        while passes:
+            answers, done = run_pass(generations[-1], passes), done + 1
             if len(generations) > 1:
                 generations.pop(0).unpersist()
+            if done % PASSES_PER_REFRESH == 0:
+                refreshed = generations[-1].map(partial(_refreshed, passes)).persist(StorageLevel.MEMORY_AND_DISK)
+                if done % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
+                    refreshed.checkpoint()
+                generations.append(refreshed)
+                passes = [question._replace(steps=()) for question in passes]
+            answered, passes = passes, []
+            for question, sums in zip(answered, answers):
+                if isinstance(step := trainings[question.model].send(sums), _Step):
+                    passes.append(question._replace(steps=(*question.steps, step)))
+                else:
+                    models[question.model] = step
     finally:
         for generation in generations:
             generation.unpersist()
-        for update in updates:
-            update.destroy()
+    return [models[model] for model in range(len(boosters))]
 
 
 def fit_boosted(rows: TrainingRows, candidates: Sequence[Boosted]) -> list[TreeEnsemble]:
     """One model per candidate. Those that differ only in their number of trees share the longest one's."""
     longest = {replace(s, n_estimators=1): s for s in sorted(candidates, key=lambda s: s.n_estimators)}
-    with binned(rows) as (blocks, edges):
-        cuts = _Cuts.of(edges)
-        boosters = {kind: _Booster(i, settings, rows, cuts) for i, (kind, settings) in enumerate(longest.items())}
-        _train(list(boosters.values()), blocks.map(partial(_ScoredBlock.of, cuts)))
-    chosen = [boosters[replace(settings, n_estimators=1)] for settings in candidates]
-    return [
-        TreeEnsemble(b.table.nodes, edges, b.roots[: s.n_estimators], s.max_depth, base_margin=b.base_margin)
-        for s, b in zip(candidates, chosen)
-    ]
+    is_small = sum(rows.class_sizes()) * len(rows.encoding.fields) <= MAX_COPIED_FIELDS
+    train, grown = _train_on_copies if is_small else _train_by_passes, {}
+    for max_bins in {settings.max_bins for settings in candidates}:
+        alike = [settings for settings in longest.values() if settings.max_bins == max_bins]
+        alike.sort(key=lambda settings: -settings.n_estimators * settings.max_depth)
+        with binned(rows, max_bins) as (blocks, binning):
+            grown.update(zip(alike, train([_Booster(settings, rows, binning) for settings in alike], blocks)))
+    wholes = [grown[longest[replace(settings, n_estimators=1)]] for settings in candidates]
+    return [replace(whole, roots=whole.roots[: settings.n_estimators]) for settings, whole in zip(candidates, wholes)]

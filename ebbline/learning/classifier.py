@@ -2,32 +2,39 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.sql_text import literal
-from ebbline.learning.blocks import TrainingRows, as_matrix, training_rows
+from ebbline.functions.sql_text import constant, literal
+from ebbline.learning.binning import Binning
+from ebbline.learning.blocks import InputMap, TrainingRows, as_matrix, training_rows
 from ebbline.learning.boosting import fit_boosted
 from ebbline.learning.forest import fit_forests
 from ebbline.learning.logistic import LinearModel, fit_logistic
 from ebbline.learning.settings import Boosted, Forest, Logistic, Settings, settings_for
+from ebbline.learning.stored_forest import StoredForest
 from ebbline.learning.trees import NODE, TreeEnsemble
 from ebbline.operators.encoding import Encoding
 from ebbline.operators.evaluation import predicted_class
 from ebbline.session import concurrently, ship_package
 from ebbline.sources import files, snapshots
-from ebbline.sources.tables import small_table
+from ebbline.sources.tables import materialize, read_table, scratch_tables, small_table, table_exists, table_path
 
 Model = LinearModel | TreeEnsemble
 
 _TRAINERS = {Logistic: fit_logistic, Forest: fit_forests, Boosted: fit_boosted}
 
+# The parts of a model that are saved as tables, or follow from its encoding.
+_KEPT_APART = ("inputs", "binning", "nodes", "parts")
+
 
 def fit_models(rows: TrainingRows, candidates: Sequence[Settings]) -> list[Model]:
     """One model per candidate. Candidates of one family share their passes over the rows."""
@@ -39,6 +46,28 @@ def fit_models(rows: TrainingRows, candidates: Sequence[Settings]) -> list[Model
     return [fitted[settings] for settings in candidates]
 
 
+def _tree_probability(spark: SparkSession, compact: Column, model: Broadcast) -> Column:
+    @F.arrow_udf("double")
+    def predict(vectors: pa.Array) -> pa.Array:
+        matrix = as_matrix(vectors, len(model.value.binning.edges))
+        return pa.array(model.value.predict(matrix), mask=np.isnan(matrix).any(axis=1))
+
+    ship_package(spark)
+    return predict(compact)
+
+
+def score_in_pieces(df: DataFrame, compact: Column, forest: StoredForest) -> DataFrame:
+    """Add the ``probability`` that a forest gives the encoded rows, holding one piece of the forest at a time."""
+    spark, scored = df.sparkSession, df.withColumn("probability", F.lit(0.0))
+    with scratch_tables(spark) as keep:
+        for weight, piece in forest.pieces():
+            model = spark.sparkContext.broadcast(piece)
+            so_far = F.col("probability") + weight * _tree_probability(spark, compact, model)
+            scored = keep(scored.withColumn("probability", so_far))
+            model.destroy()
+        return materialize(scored.withColumn("probability", F.expr("if(probability > 1, 1, probability)")))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model with the encoding it was trained on, so it scores rows in their own columns."""
@@ -47,26 +76,29 @@ class Classifier:
     encoding: Encoding
     model: Model
 
-    def probability(self, spark: SparkSession) -> Column:
-        """The row's probability of label 1; null if an input is missing. A linear model stays in the JVM."""
-        model, inputs = self.model, self.encoding.inputs
-        if isinstance(model, LinearModel):
-            terms = " + ".join(f"{literal(c)} * {entry.sql()}" for c, entry in zip(model.coefficients, inputs))
-            return F.expr(f"1 / (1 + exp(-({literal(model.intercept)} + {terms})))")
-
-        @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            matrix = as_matrix(vectors, len(model.edges))
-            return pa.array(model.predict(matrix), mask=np.isnan(matrix).any(axis=1))
-
-        ship_package(spark)
-        return predict(self.encoding.vector())
-
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to a table or a stream. Exactly 0.5 predicts 0."""
-        scored = df.withColumn("probability", self.probability(df.sparkSession))
+        """Add ``probability``, null if an input is missing, and ``prediction``. Exactly 0.5 predicts 0.
+
+        This is a projection of a table or a stream, and for a linear model it stays in the JVM. Only a stored
+        forest needs a table, which it scans once for each group of subtrees.
+        """
+        if isinstance(self.model, LinearModel):
+            scored = df.withColumn("probability", F.expr(f"1 / (1 + exp(-({self._margin_sql()})))"))
+        elif isinstance(self.model, StoredForest):
+            scored = score_in_pieces(df, self.encoding.compact(), self.model)
+        else:
+            model = df.sparkSession.sparkContext.broadcast(self.model)
+            scored = df.withColumn("probability", _tree_probability(df.sparkSession, self.encoding.compact(), model))
         return scored.withColumn("prediction", predicted_class())
 
+    def _margin_sql(self) -> str:
+        terms, weights = [literal(self.model.offset)], iter(self.model.weights)
+        for field in self.encoding.fields:
+            own = list(islice(weights, len(field.inputs)))
+            by_code = constant([0.0, *own], "array<double>")
+            terms.append(f"get({by_code}, {field.sql()})" if field.values else f"{literal(own[0])} * {field.sql()}")
+        return " + ".join(terms)
+
     def importances(self) -> list[tuple[str, float]]:
         """The inputs by falling importance, ties by name: absolute coefficients, or shares of split gain."""
         named = zip(self.encoding.names, self.model.importances().tolist())
@@ -76,29 +108,35 @@ class Classifier:
         return [name for name, _ in self.importances()[:k]]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the classifier as JSON, with a Parquet table of tree nodes, replacing an earlier one."""
-        fields = dict(vars(self.model))
+        """Write the classifier as JSON, with Parquet tables of tree nodes, replacing an earlier one."""
+        model = self.model
+        values = {field.name: getattr(model, field.name) for field in fields(model) if field.name not in _KEPT_APART}
         with snapshots.replacing(spark, path) as folder:
-            if isinstance(self.model, TreeEnsemble):
-                nodes, buffer = fields.pop("nodes"), pa.BufferOutputStream()
-                pq.write_table(pa.table({name: nodes[name] for name in NODE.names}), buffer, compression="zstd")
+            if isinstance(model, TreeEnsemble):
+                buffer = pa.BufferOutputStream()
+                pq.write_table(pa.table({name: model.nodes[name] for name in NODE.names}), buffer, compression="zstd")
                 files.write_bytes(spark, f"{folder}/nodes.parquet", buffer.getvalue().to_pybytes())
-                fields["edges"] = [cuts.tolist() for cuts in fields["edges"]]
+                values["edges"] = [cuts.tolist() for cuts in model.binning.edges]
+            if isinstance(model, StoredForest):
+                model.parts.write.parquet(table_path(folder, "subtrees"))
             self.encoding.save(spark, folder)
-            description = {"family": self.settings.family, "settings": asdict(self.settings), "model": fields}
+            description = {"family": self.settings.family, "settings": asdict(self.settings), "model": values}
             files.write_bytes(spark, f"{folder}/model.json", json.dumps(description).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         folder = snapshots.current(spark, path)
         description = json.loads(files.read_bytes(spark, f"{folder}/model.json"))
-        settings, fields = settings_for(description["family"], **description["settings"]), description["model"]
+        encoding = Encoding.load(spark, folder)
+        settings, values = settings_for(description["family"], **description["settings"]), description["model"]
         if isinstance(settings, Logistic):
-            return cls(settings, Encoding.load(spark, folder), LinearModel(**fields))
+            return cls(settings, encoding, LinearModel(InputMap.of(encoding), **values))
         table = pq.read_table(pa.BufferReader(files.read_bytes(spark, f"{folder}/nodes.parquet")))
-        fields["nodes"] = np.asarray(np.rec.fromarrays([table[name].to_numpy() for name in NODE.names], NODE))
-        fields["edges"] = [np.array(cuts) for cuts in fields["edges"]]
-        return cls(settings, Encoding.load(spark, folder), TreeEnsemble(**fields))
+        values["nodes"] = np.asarray(np.rec.fromarrays([table[name].to_numpy() for name in NODE.names], NODE))
+        values["binning"] = Binning(InputMap.of(encoding), [np.array(cuts) for cuts in values.pop("edges")])
+        if table_exists(spark, folder, "subtrees"):
+            return cls(settings, encoding, StoredForest(**values, parts=read_table(spark, folder, "subtrees")))
+        return cls(settings, encoding, TreeEnsemble(**values))
 
 
 def fit_classifier(rows: TrainingRows, encoding: Encoding, settings: Settings) -> Classifier:

@@ -1,46 +1,103 @@
-"""Random forests, grown one level per pass over the rows.
+"""Random forests of any depth and width.
 
-Tasks count their rows into a histogram per open node, a shuffle adds the histograms of each grove of trees,
-and the receiving task picks the splits. Unlike MLlib's forest this has a minimum size for splitting a node,
-and its draws depend only on row keys and node paths. So a tree cut back to fewer levels or larger nodes is
-the tree that those settings would have grown, and one forest serves many candidates of a search.
+The top of a tree, its crown, grows one level per pass: tasks count their rows into a histogram per open node,
+and Spark adds the histograms up. Further down, nodes are many and small. Their rows are shuffled to tasks that
+take a bounded number each and finish the subtrees there. Both ways choose the same splits.
+
+Unlike MLlib's forest this has a minimum size for splitting a node, and its draws depend only on row keys and
+node paths. So a tree cut back to fewer levels or larger nodes is the tree that those settings would have grown,
+and one forest serves many candidates of a search.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import replace
-from itertools import accumulate, product
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
+from pyspark.sql import SparkSession
 
+from ebbline.learning import stored_forest
+from ebbline.learning.binning import Binning, binned
 from ebbline.learning.blocks import Block, TrainingRows, run_pass
 from ebbline.learning.settings import Forest
+from ebbline.learning.stored_forest import PARTS_SCHEMA, Part, StoredForest, graft
 from ebbline.learning.trees import (
     TICKETS,
     NodeTable,
     Routes,
     TreeEnsemble,
-    binned,
     pick_features,
     row_tickets,
     scramble,
     tree_keys,
 )
+from ebbline.session import cached
+from ebbline.sources.tables import materialize
+
+TREES_PER_GROVE = 25
+
+# A node with at most this many rows is finished in one task, if it is a root or at least this deep.
+MAX_SUBTREE_ROWS = 200_000
+CROWN_DEPTH = 12
 
-TREES_PER_GROVE = 20
+# About the most rows in the subtrees of one task, counting a row once for each tree.
+ROWS_PER_PART = 2_000_000
+
+# A node that is yet to be split.
+_OPEN = np.dtype([("node", "i8"), ("tree", "i4"), ("key", "u8"), ("depth", "i4"), ("rows", "f8")])
 
 # How often a row is in a bootstrap sample, by its ticket: the quantiles of a Poisson distribution with mean 1.
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(12)])
 _COPIES = _POISSON_CDF.searchsorted((np.arange(TICKETS) + 0.5) / TICKETS).astype("u1")
 
+# A row counts as its copies times this, plus one, so that one sum holds both copies and distinct rows.
+_COPY = float(1 << 26)
+
+# Few enough for the arrays to stay in the processor's cache.
+_MEMBERS_AT_ONCE = 1 << 14
+
 
 def bootstrap_copies(tree_key: np.uint64, draws: np.ndarray) -> np.ndarray:
     return _COPIES[row_tickets(tree_key, draws)]
 
 
+class _Members(NamedTuple):
+    """The rows of a block that are in open nodes: each one's number, its node's place, and its copies there."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    copies: np.ndarray
+
+
+class _Crown(NamedTuple):
+    """What it takes to find the rows of a grove's open nodes. The grove's roots are its first nodes."""
+
+    routes: Routes
+    tree_keys: np.ndarray
+
+    def members(self, block: Block, opened: np.ndarray) -> _Members:
+        place_of, found = _places(opened, len(self.routes.left)), []
+        for tree in np.unique(opened["tree"]):
+            copies = bootstrap_copies(self.tree_keys[tree], block.draws)
+            rows = np.flatnonzero(copies > 0)
+            reached = self.routes.descend(block.inputs, rows * block.inputs.shape[1], tree, opened["depth"].max())
+            inside = np.flatnonzero(place_of[reached] >= 0)
+            found.append((rows[inside], place_of[reached[inside]], copies[rows[inside]]))
+        return _Members(*map(np.concatenate, zip(*found)))
+
+
+def _places(opened: np.ndarray, nodes: int) -> np.ndarray:
+    """Each node's place among the open ones, or -1."""
+    place_of = np.full(nodes, -1)
+    place_of[opened["node"]] = np.arange(len(opened))
+    return place_of
+
+
 class _Splits(NamedTuple):
     """The best split of each open node that has one. Counts are of negatives, positives and distinct rows."""
 
@@ -51,107 +108,181 @@ class _Splits(NamedTuple):
     child_counts: np.ndarray
 
 
-class _NextLevel(NamedTuple):
-    """The question of how to split a grove's open nodes. The grove's roots are its first nodes."""
+class _Rules(NamedTuple):
+    """How a grove's trees grow."""
 
-    routes: Routes
-    tree_keys: np.ndarray
-    depth: int
-    open_nodes: np.ndarray
-    node_keys: np.ndarray
-    bin_counts: np.ndarray
+    settings: Forest
+    binning: Binning
     class_weights: np.ndarray
-    min_leaf: int
 
+    def weigh(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of the counted rows, and the positives' share of it."""
+        negatives, positives = self.class_weights[:, None] * counts[:2]
+        weight = negatives + positives
+        return weight, np.divide(positives, weight, out=np.full(len(weight), 0.5), where=weight > 0)
+
+    def gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Half the fall in weighted Gini impurity, which is the weighted variance between the two sides."""
+        (left_weight, left_share), (right_weight, right_share) = self.weigh(left), self.weigh(right)
+        return left_weight * right_weight / (left_weight + right_weight) * (left_share - right_share) ** 2
+
+    def grow(self, table: NodeTable, opened: np.ndarray, splits: _Splits) -> np.ndarray:
+        """Make the splits, and return the children that can be split in turn."""
+        table.update(opened["node"], value=self.weigh(splits.open_counts)[1], rows=splits.open_counts[2])
+        parents, gains = opened[splits.places], self.gains(*np.moveaxis(splits.child_counts, 2, 0))
+        negatives, positives, rows = counts = splits.child_counts.reshape(3, -1)
+        children = parents.repeat(2)
+        children["node"] = table.split(parents["node"], feature=splits.features, limit=splits.limits, gain=gains).flat
+        children["key"] = scramble(parents["key"][:, None] + np.array([1, 2], "u8")).flat
+        children["depth"], children["rows"] = children["depth"] + 1, rows
+        table.update(children["node"], value=self.weigh(counts)[1], rows=rows)
+        is_large = rows >= max(self.settings.min_samples_split, 2 * self.settings.min_samples_leaf)
+        return children[is_large & (negatives > 0) & (positives > 0) & (children["depth"] < self.settings.max_depth)]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The question of how to split some open nodes."""
+
+    rules: _Rules
+    opened: np.ndarray
+    crown: _Crown | None = None
+
+    @cached_property
     def _layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs that each open node tries, with the first cell and the number of cells of each."""
-        features = pick_features(self.node_keys, len(self.bin_counts), math.isqrt(len(self.bin_counts)))
-        sizes = self.bin_counts[features]
+        bins = self.rules.binning.bins_per_input
+        features = pick_features(self.opened["key"], len(bins), math.isqrt(len(bins)))
+        sizes = bins[features]
         return features, sizes.cumsum().reshape(sizes.shape) - sizes, sizes
 
     def summary_bytes(self) -> int:
-        return int(3 * 8 * len(self.open_nodes) * math.isqrt(len(self.bin_counts)) * self.bin_counts.mean())
+        bins = self.rules.binning.bins_per_input
+        return int(3 * 8 * len(self.opened) * math.isqrt(len(bins)) * bins.mean())
 
-    def summarize(self, blocks: list[Block]) -> np.ndarray:
+    def summarize(self, block: Block) -> np.ndarray:
+        return self.count(block, self.crown.members(block, self.opened))
+
+    def count(self, block: Block, members: _Members) -> np.ndarray:
         """Negatives, positives and distinct rows for each open node, input tried and bin."""
-        features, starts, sizes = self._layout()
-        size, width = sizes.sum(), len(self.bin_counts)
-        place_of = np.full(len(self.routes.step), -1)
-        place_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        drawn, distinct = np.zeros(2 * size), np.zeros(2 * size)
-        for block, (tree, key) in product(blocks, enumerate(self.tree_keys)):
-            copies = bootstrap_copies(key, block.draws)
-            rows = np.flatnonzero(copies > 0)
-            places = place_of[self.routes.descend(block.inputs, rows * width, tree, self.depth)]
-            still_open = np.flatnonzero(places >= 0)
-            rows, places = rows[still_open], places[still_open]
-            offsets, class_start, weights = rows * width, size * block.labels[rows], copies[rows].astype(float)
-            for tried, first_cell in zip(features.T, starts.T):
-                cells = class_start + first_cell[places] + block.inputs.ravel()[offsets + tried[places]]
-                np.add.at(drawn, cells, weights)
-                np.add.at(distinct, cells, 1.0)
-        return np.array([drawn[:size], drawn[size:], distinct[:size] + distinct[size:]])
+        (features, starts, sizes), inputs, kind = self._layout, self.rules.binning.inputs, block.inputs.dtype
+        per_try = inputs.field[features], inputs.code[features].astype(kind), (sizes - 1).astype(kind), starts
+        tries, sums = list(zip(*(np.ascontiguousarray(column.T) for column in per_try))), np.zeros((2, sizes.sum()))
+        for first in range(0, len(members.rows), _MEMBERS_AT_ONCE):
+            rows, places, copies = (column[first : first + _MEMBERS_AT_ONCE] for column in members)
+            offsets, weights = rows * block.inputs.shape[1], copies * _COPY + 1
+            class_start = block.labels.take(rows) * np.intp(sums.shape[1])
+            for field, code, last_bin, first_cell in tries:
+                bins = block.inputs.take(offsets + field.take(places)) - code.take(places)
+                cells = class_start + first_cell.take(places) + np.minimum(bins, last_bin.take(places))
+                np.add.at(sums.ravel(), cells, weights)
+        drawn = np.floor(sums / _COPY)
+        return np.vstack([drawn, (sums - drawn * _COPY).sum(axis=0)])
 
     def conclude(self, total: np.ndarray) -> _Splits:
-        features, starts, sizes = self._layout()
-        segment = np.arange(sizes.size).repeat(sizes.ravel())
-        place = segment // sizes.shape[1]
+        features, starts, sizes = self._layout
         running = total.cumsum(axis=1)
-        left = running - (running - total)[:, starts.ravel()].take(segment, axis=1)
-        node_counts = left[:, starts[:, 0] + sizes[:, 0] - 1]
+        before = running[:, starts.ravel()] - total[:, starts.ravel()]
+        node_counts = running[:, starts[:, 0] + sizes[:, 0] - 1] - before[:, :: sizes.shape[1]]
+        cells = np.flatnonzero(total[2] > 0)
+        segment = np.arange(sizes.size).repeat(sizes.ravel())[cells]
+        place = segment // sizes.shape[1]
+        left = running.take(cells, axis=1) - before.take(segment, axis=1)
         right = node_counts.take(place, axis=1) - left
+        allowed = np.flatnonzero(np.minimum(left[2], right[2]) >= self.rules.settings.min_samples_leaf)
+        gains, highest = self.rules.gains(left[:, allowed], right[:, allowed]), np.zeros(len(self.opened))
+        np.maximum.at(highest, place[allowed], gains)
+        tied = allowed[gains == highest[place[allowed]]]
+        best = tied[np.diff(place[tied], prepend=-1) > 0]
+        limits, children = cells[best] - starts.take(segment[best]), np.dstack([left[:, best], right[:, best]])
+        return _Splits(node_counts, place[best], features.take(segment[best]), limits, children)
 
-        def purity(side: np.ndarray) -> np.ndarray:
-            negatives, positives = self.class_weights[:, None] * side[:2]
-            return positives**2 / (negatives + positives)
 
-        allowed = np.flatnonzero((total[2] > 0) & (left[2] >= self.min_leaf) & (right[2] >= self.min_leaf))
-        ranked = allowed[np.lexsort((-purity(left[:, allowed]) - purity(right[:, allowed]), place[allowed]))]
-        best = ranked[np.diff(place[ranked], prepend=-1) > 0]
-        limits, children = best - starts.take(segment[best]), np.dstack([left[:, best], right[:, best]])
-        return _Splits(node_counts, place[best], features.take(segment[best]), limits, children)
+def _subtrees(rules: _Rules, crown: _Crown, opened: np.ndarray, block: Block) -> np.ndarray:
+    """The finished subtrees of some open nodes, from a block with all their rows. Their roots come first."""
+    members, table, opened = crown.members(block, opened), NodeTable(len(opened)), opened.copy()
+    opened["node"] = np.arange(len(opened))
+    while len(opened):
+        level, parents = _Level(rules, opened), opened["node"]
+        opened = rules.grow(table, opened, level.conclude(level.count(block, members)))
+        onward = Routes.of(table.nodes[parents], rules.binning)._replace(left=parents + table.nodes["jump"][parents])
+        reached = onward.descend(block.inputs, members.rows * block.inputs.shape[1], members.places, 1)
+        places = _places(opened, len(table.nodes)).take(reached)
+        inside = np.flatnonzero(places >= 0)
+        members = _Members(members.rows.take(inside), places.take(inside), members.copies.take(inside))
+    return table.nodes
 
 
 class _Grove:
-    """A few trees that are growing together."""
-
-    def __init__(self, keys: np.ndarray, settings: Forest, class_weights: np.ndarray) -> None:
-        self.settings, self.class_weights, self.table = settings, class_weights, NodeTable()
-        self.tree_keys = self.node_keys = keys
-        self.open_nodes = self.table.add_leaves(len(keys))
-
-    def question(self, depth: int, bin_counts: np.ndarray) -> _NextLevel:
-        return _NextLevel(
-            Routes.of(self.table.nodes),
-            self.tree_keys,
-            depth,
-            self.open_nodes,
-            self.node_keys,
-            bin_counts,
-            self.class_weights,
-            self.settings.min_samples_leaf,
-        )
-
-    def grow(self, splits: _Splits) -> None:
-        self._describe(self.open_nodes, splits.open_counts)
-        children = self.table.split(self.open_nodes[splits.places], splits.features, splits.limits).ravel()
-        keys = scramble(self.node_keys[splits.places, None] + np.array([1, 2], "u8")).ravel()
-        negatives, positives, rows = counts = splits.child_counts.reshape(3, -1)
-        self._describe(children, counts)
-        divisible = np.flatnonzero((negatives > 0) & (positives > 0) & (rows >= _smallest_split(self.settings)))
-        largest = divisible[np.argsort(-rows[divisible], stable=True)]
-        chosen = largest[: self.settings.max_width * len(self.tree_keys)]
-        self.open_nodes, self.node_keys = children[chosen], keys[chosen]
+    """The crowns of a few trees. ``opened`` nodes grow by passes, and those ``set_aside`` will in single tasks."""
 
-    def _describe(self, nodes: np.ndarray, counts: np.ndarray) -> None:
-        negatives, positives = self.class_weights[:, None] * counts[:2]
-        weight = negatives + positives
-        share = np.divide(positives, weight, out=np.full(len(nodes), 0.5), where=weight > 0)
-        self.table.update(nodes, value=share, weight=weight, rows=counts[2])
+    def __init__(self, rules: _Rules, keys: np.ndarray, rows: int) -> None:
+        self.rules, self.keys, self.table = rules, keys, NodeTable(len(keys))
+        roots = np.array([(tree, tree, key, 0, rows) for tree, key in enumerate(keys)], _OPEN)
+        self.opened, self.set_aside = (roots[:0], roots) if rows <= MAX_SUBTREE_ROWS else (roots, roots[:0])
 
+    def crown(self) -> _Crown:
+        return _Crown(Routes.of(self.table.nodes, self.rules.binning), self.keys)
 
-def _smallest_split(settings: Forest) -> int:
-    return max(settings.min_samples_split, 2 * settings.min_samples_leaf)
+    def grow(self, splits: _Splits) -> None:
+        children = self.rules.grow(self.table, self.opened, splits)
+        is_small = (children["rows"] <= MAX_SUBTREE_ROWS) & (children["depth"] >= CROWN_DEPTH)
+        self.table.update(children["node"][is_small], value=0)
+        self.opened, self.set_aside = children[~is_small], np.concatenate([self.set_aside, children[is_small]])
+
+
+class _Handover(NamedTuple):
+    """A grove's nodes that were set aside, the number of the part that each goes to, and the grove's place."""
+
+    rules: _Rules
+    crown: _Crown
+    opened: np.ndarray
+    parts: np.ndarray
+    first_tree: int
+    first_node: int
+
+    def deal(self, block: Block) -> Iterator[tuple[int, Block]]:
+        rows, places, _ = self.crown.members(block, self.opened)
+        parts, rows = np.divmod(np.unique(self.parts[places] * len(block.labels) + rows), len(block.labels))
+        numbers, firsts = np.unique(parts, return_index=True)
+        return zip(numbers.tolist(), map(block.where, np.split(rows, firsts[1:])))
+
+    def finish(self, part: int, blocks: Iterable[Block]) -> Part:
+        own = self.opened[self.parts == part]
+        nodes = _subtrees(self.rules, self.crown, own, Block.joined(blocks))
+        trees, leaves = self.first_tree + np.unique(own["tree"]), self.first_node + own["node"]
+        return Part(part, nodes.nbytes, trees.tolist(), leaves.tolist(), nodes.tobytes())
+
+
+def _handovers(groves: list[_Grove], first_nodes: Sequence[int]) -> Iterator[_Handover]:
+    next_part = 0
+    for number, (grove, first_node) in enumerate(zip(groves, first_nodes)):
+        if len(opened := np.sort(grove.set_aside, order=["tree", "node"])):
+            parts = next_part + np.unique_inverse(opened["rows"].cumsum() // (ROWS_PER_PART + 1)).inverse_indices
+            yield _Handover(grove.rules, grove.crown(), opened, parts, number * TREES_PER_GROVE, first_node)
+            next_part = parts[-1] + 1
+
+
+def _with_subtrees(crowns: TreeEnsemble, handovers: list[_Handover], blocks: RDD) -> TreeEnsemble:
+    """The whole forest: in memory if its size allows, else with its subtrees in a table."""
+    shared = blocks.context.broadcast(handovers)
+
+    def finish(part: int, dealt: Iterator[tuple[int, Block]]) -> list[Part]:
+        handover = next(handover for handover in shared.value if part <= handover.parts[-1])
+        own = [block for _, block in dealt]
+        return [handover.finish(part, own)] if own else []
+
+    dealt = blocks.flatMap(lambda block: (pair for handover in shared.value for pair in handover.deal(block)))
+    gathered = dealt.partitionBy(int(handovers[-1].parts[-1]) + 1, int)
+    with cached(gathered.mapPartitionsWithIndex(finish)) as parts:
+        try:
+            if parts.map(lambda part: part.size).sum() <= stored_forest.MAX_HELD_BYTES:
+                return replace(crowns, nodes=graft(crowns.nodes, parts.collect()))
+            table = SparkSession.active().createDataFrame(parts, PARTS_SCHEMA, verifySchema=False)
+            return StoredForest(**vars(crowns), parts=materialize(table))
+        finally:
+            parts.cleanShuffleDependencies()
+            shared.destroy()
 
 
 def _covering(candidates: Sequence[Forest]) -> Forest:
@@ -164,24 +295,23 @@ def _covering(candidates: Sequence[Forest]) -> Forest:
     )
 
 
-def _grow_forest(
-    blocks: RDD, edges: list[np.ndarray], candidates: Sequence[Forest], class_weights: np.ndarray
-) -> list[TreeEnsemble]:
-    """Grow one forest for candidates that differ only in size, and cut each one's model from it."""
-    bin_counts, cover = np.array([len(cuts) + 1 for cuts in edges]), _covering(candidates)
-    keys, groves = tree_keys(cover.seed, cover.n_estimators), []
-    for first in range(0, len(keys), TREES_PER_GROVE):
-        users = [settings for settings in candidates if settings.n_estimators > first]
-        groves.append(_Grove(keys[first : first + TREES_PER_GROVE], _covering(users), class_weights))
-    depth = 0
-    while growing := [grove for grove in groves if len(grove.open_nodes) and depth < grove.settings.max_depth]:
-        for grove, splits in zip(growing, run_pass(blocks, [g.question(depth, bin_counts) for g in growing])):
-            grove.grow(splits)
-        depth += 1
-    nodes = np.concatenate([grove.table.nodes for grove in groves])
-    firsts = accumulate((len(grove.table.nodes) for grove in groves), initial=0)
-    roots = [first + tree for first, grove in zip(firsts, groves) for tree in range(len(grove.tree_keys))]
-    return [TreeEnsemble(nodes, edges, roots[: s.n_estimators], s.max_depth, s.min_samples_split) for s in candidates]
+def _grow_forest(rows: TrainingRows, candidates: Sequence[Forest]) -> TreeEnsemble:
+    """One forest for candidates that differ only in size."""
+    cover, groves = _covering(candidates), []
+    keys, class_weights = tree_keys(cover.seed, cover.n_estimators), rows.class_weights(cover.class_weight)
+    with binned(rows, cover.max_bins) as (blocks, binning):
+        for first in range(0, len(keys), TREES_PER_GROVE):
+            rules = _Rules(_covering([s for s in candidates if s.n_estimators > first]), binning, class_weights)
+            groves.append(_Grove(rules, keys[first : first + TREES_PER_GROVE], sum(rows.class_sizes())))
+        while growing := [grove for grove in groves if len(grove.opened)]:
+            levels = [_Level(grove.rules, grove.opened, grove.crown()) for grove in growing]
+            for grove, splits in zip(growing, run_pass(blocks, levels)):
+                grove.grow(splits)
+        firsts = list(accumulate((len(grove.table.nodes) for grove in groves), initial=0))
+        roots = [first + tree for first, grove in zip(firsts, groves) for tree in range(len(grove.keys))]
+        crowns = TreeEnsemble(np.concatenate([grove.table.nodes for grove in groves]), binning, roots, cover.max_depth)
+        handovers = list(_handovers(groves, firsts))
+        return _with_subtrees(crowns, handovers, blocks) if handovers else crowns
 
 
 def forest_kind(settings: Forest) -> Forest:
@@ -191,10 +321,11 @@ def forest_kind(settings: Forest) -> Forest:
 
 def fit_forests(rows: TrainingRows, candidates: Sequence[Forest]) -> list[TreeEnsemble]:
     """One model per candidate."""
-    kinds, models = defaultdict(list), {}
+    kinds = defaultdict(list)
     for settings in candidates:
         kinds[forest_kind(settings)].append(settings)
-    with binned(rows) as (blocks, edges):
-        for kind, alike in kinds.items():
-            models.update(zip(alike, _grow_forest(blocks, edges, alike, rows.class_weights(kind.class_weight))))
-    return [models[settings] for settings in candidates]
+    grown = {kind: _grow_forest(rows, alike) for kind, alike in kinds.items()}
+    return [
+        replace(whole, roots=whole.roots[: s.n_estimators], depth=s.max_depth, min_rows=s.min_samples_split)
+        for s, whole in ((settings, grown[forest_kind(settings)]) for settings in candidates)
+    ]

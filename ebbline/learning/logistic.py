@@ -1,21 +1,28 @@
-"""Logistic regression by Newton's method.
+"""Logistic regression by Newton's method, or by L-BFGS where the inputs are too many for a Hessian.
 
 With some dozens of inputs the Hessian is cheap to sum, and the exact optimum takes under ten passes over
-the rows, where the quasi-Newton solver of MLlib takes over a hundred. All candidates share those passes.
+the rows, where the quasi-Newton solver of MLlib takes over a hundred. All candidates and folds share those passes.
 """
 
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from ebbline.learning.blocks import Block, TrainingRows, run_pass
+from ebbline.learning.blocks import Block, InputMap, TrainingRows, run_pass
 from ebbline.learning.settings import Logistic
 
 # A fit ends with the step that promises less than this share of the objective.
 TOLERANCE = 1e-11
 
+MAX_NEWTON_INPUTS = 256
+REMEMBERED_STEPS = 50
+
+_NO_FOLD = -1
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margins, 700)))
@@ -23,79 +30,148 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A margin of ``offset`` plus ``weights`` times the inputs, with indicators as 0 and 1 even if they are scaled.
+
+    ``coefficients`` and ``intercept`` give the same margin from the inputs as they are encoded.
+    """
+
+    inputs: InputMap
+    offset: float
+    weights: Sequence[float]
     intercept: float
     coefficients: Sequence[float]
     objective: float
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        # Summed row by row, because a matrix product can give equal rows different last digits and so break ties.
-        return sigmoid(self.intercept + (inputs * self.coefficients).sum(axis=1))
+    def predict(self, fields: np.ndarray) -> np.ndarray:
+        return sigmoid(_Design.of(self.inputs, fields).times(np.r_[self.offset, self.weights]))
 
     def importances(self) -> np.ndarray:
         return np.abs(self.coefficients)
 
 
-class _NewtonStep(NamedTuple):
-    """The question of what the objective is at a point, and which step leads on from there."""
+@dataclass(frozen=True)
+class _Design:
+    """A sparse matrix of a 1 and each row's inputs, as one column number and one value per row and field."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, inputs: InputMap, fields: np.ndarray) -> "_Design":
+        is_category, ones = inputs.indicators > 0, np.ones((len(fields), 1), int)
+        places = np.where(is_category, np.maximum(fields, 1), 1).astype(int)
+        columns = inputs.field.searchsorted(np.arange(fields.shape[1])) + places
+        values = np.where(is_category, fields > 0, fields)
+        return cls(np.hstack([ones - 1, columns]), np.hstack([ones, values]), len(inputs.field) + 1)
+
+    def times(self, point: np.ndarray) -> np.ndarray:
+        # Summed row by row, because a matrix product can give equal rows different last digits and so break ties.
+        return (point[self.columns] * self.values).sum(axis=1)
+
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.columns.ravel(), (row_weights[:, None] * self.values**power).ravel(), self.width)
+
+    @cached_property
+    def dense(self) -> np.ndarray:
+        matrix = np.zeros((len(self.values), self.width))
+        np.put_along_axis(matrix, self.columns, self.values, axis=1)
+        return matrix
+
+
+class _Slopes(NamedTuple):
+    """The question of the objective and its derivatives at a point, over the rows outside a fold."""
 
     point: np.ndarray
     class_weights: np.ndarray
     penalty: np.ndarray
+    held_out: int
+    with_hessian: bool
 
     def summary_bytes(self) -> int:
-        return (len(self.point) + 2) * self.point.nbytes
-
-    def summarize(self, blocks: list[Block]) -> np.ndarray:
-        """The weighted log loss, then a row with its gradient, then its Hessian."""
-        sums = np.zeros((len(self.point) + 2, len(self.point)))
-        for block in blocks:
-            design = np.column_stack([np.ones(len(block.labels)), block.inputs])
-            margins, weights = design @ self.point, self.class_weights[block.labels]
-            probabilities = sigmoid(margins)
-            curved = design * np.sqrt(weights * probabilities * (1 - probabilities))[:, None]
-            sums[0] += weights @ np.logaddexp(0, np.where(block.labels, -margins, margins))
-            sums[1] += (weights * (probabilities - block.labels)) @ design
-            sums[2:] += curved.T @ curved
-        return sums
-
-    def conclude(self, total: np.ndarray) -> tuple[float, np.ndarray, float]:
-        """The objective over ``C``, the step, and twice the decrease that the step promises."""
-        objective = total[0, 0] + self.penalty @ self.point**2 / 2
-        gradient, hessian = total[1] + self.penalty * self.point, total[2:] + np.diag(self.penalty)
-        scale = np.sqrt(np.diag(hessian)) + np.finfo(float).eps
-        step = -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
-        return objective, step, -gradient @ step
+        return (len(self.point) + 2 if self.with_hessian else 3) * self.point.nbytes
+
+    def summarize(self, rows: tuple[Block, _Design]) -> np.ndarray:
+        """The weighted log loss, then a row with its gradient, then its Hessian or just the diagonal of that."""
+        block, design = rows
+        margins = design.dense @ self.point if self.with_hessian else design.times(self.point)
+        weights, probabilities = self.class_weights[block.labels] * (block.folds != self.held_out), sigmoid(margins)
+        loss = np.full(design.width, weights @ np.logaddexp(0, np.where(block.labels, -margins, margins)))
+        errors, bends = weights * (probabilities - block.labels), weights * probabilities * (1 - probabilities)
+        if not self.with_hessian:
+            return np.vstack([loss, design.column_sums(errors), design.column_sums(bends, power=2)])
+        curved = design.dense * np.sqrt(bends)[:, None]
+        return np.vstack([loss, errors @ design.dense, curved.T @ curved])
+
+    def conclude(self, total: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The objective over ``C``, its gradient, and its Hessian or the diagonal of that."""
+        curvature = total[2:] + np.diag(self.penalty) if self.with_hessian else total[2] + self.penalty
+        return total[0, 0] + self.penalty @ self.point**2 / 2, total[1] + self.penalty * self.point, curvature
 
 
 class _Descent:
-    """One candidate's way to its optimum. A step that raises the objective is halved and tried again."""
+    """One candidate's way to its optimum. A step that raises the objective is halved and tried again.
+
+    Indicators are fitted as 0 and 1, which keeps rows sparse. Scaling them only changes their penalty.
+    """
 
-    def __init__(self, settings: Logistic, rows: TrainingRows) -> None:
-        self.class_weights = rows.class_weights(settings.class_weight)
-        self.penalty = np.r_[0.0, np.full(rows.width, 1 / settings.C)]
-        self.accepted = self.point = np.zeros(rows.width + 1)
-        self.objective = np.inf
-        self.passes_left = settings.max_iter
-        self.c = settings.C
+    def __init__(self, settings: Logistic, rows: TrainingRows, held_out: int) -> None:
+        self.inputs, self.held_out, self.c = InputMap.of(rows.encoding), held_out, settings.C
+        self.class_weights = rows.without_fold(held_out).class_weights(settings.class_weight)
+        scales = [(0, 1) if entry.equals is None else (entry.mean, entry.slope) for entry in rows.encoding.inputs]
+        self.means, self.slopes = np.array(scales, float).T
+        self.penalty = np.r_[0.0, 1 / (settings.C * self.slopes**2)]
+        self.accepted = self.point = self.gradient = np.zeros(len(self.penalty))
+        self.objective, self.passes_left, self.history = np.inf, settings.max_iter, deque(maxlen=REMEMBERED_STEPS)
 
-    def advance(self, objective: float, step: np.ndarray, promise: float) -> None:
+    def question(self) -> _Slopes:
+        with_hessian = len(self.slopes) <= MAX_NEWTON_INPUTS
+        return _Slopes(self.point, self.class_weights, self.penalty, self.held_out, with_hessian)
+
+    def advance(self, objective: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         self.passes_left -= 1
         if objective > self.objective:
             self.point = (self.accepted + self.point) / 2
             return
-        self.accepted, self.objective, self.point = self.point, objective, self.point + step
-        if promise <= TOLERANCE * objective:
+        step = _newton_step(gradient, curvature) if curvature.ndim == 2 else self._secant_step(gradient, curvature)
+        self.accepted, self.objective, self.gradient, self.point = self.point, objective, gradient, self.point + step
+        if -gradient @ step <= TOLERANCE * objective:
             self.accepted, self.passes_left = self.point, 0
 
+    def _secant_step(self, gradient: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """The two loops of L-BFGS, starting from the Hessian's diagonal."""
+        moved, turned = self.point - self.accepted, gradient - self.gradient
+        step, shares, reach = -gradient, [], 1 / (diagonal + np.finfo(float).eps)
+        if moved @ turned > 0:
+            self.history.append((moved, turned))
+            reach *= (moved @ turned) / (turned**2 @ reach)
+        for moved, turned in reversed(self.history):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        step = step * reach
+        for (moved, turned), share in zip(self.history, reversed(shares)):
+            step = step + (share - turned @ step / (moved @ turned)) * moved
+        return step
+
     def model(self) -> LinearModel:
-        return LinearModel(float(self.accepted[0]), self.accepted[1:].tolist(), float(self.c * self.objective))
+        offset, weights = float(self.accepted[0]), self.accepted[1:]
+        as_encoded = float(offset + weights @ self.means), (weights / self.slopes).tolist()
+        return LinearModel(self.inputs, offset, weights.tolist(), *as_encoded, float(self.c * self.objective))
+
+
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    scale = np.sqrt(np.diag(hessian)) + np.finfo(float).eps
+    return -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
 
 
-def fit_logistic(rows: TrainingRows, candidates: Sequence[Logistic]) -> list[LinearModel]:
-    """One model per candidate."""
-    descents = [_Descent(settings, rows) for settings in candidates]
+def fit_logistic(
+    rows: TrainingRows, candidates: Sequence[Logistic], held_out: Sequence[int] = (_NO_FOLD,)
+) -> list[LinearModel]:
+    """One model per candidate, or with ``held_out`` folds one for each of those and, within it, each candidate."""
+    descents = [_Descent(settings, rows, fold) for fold in held_out for settings in candidates]
+    inputs = InputMap.of(rows.encoding)
+    designs = rows.blocks.map(lambda block: (block, _Design.of(inputs, block.inputs)))
     while moving := [descent for descent in descents if descent.passes_left]:
-        questions = [_NewtonStep(descent.point, descent.class_weights, descent.penalty) for descent in moving]
-        for descent, answer in zip(moving, run_pass(rows.blocks, questions)):
+        for descent, answer in zip(moving, run_pass(designs, [descent.question() for descent in moving])):
             descent.advance(*answer)
     return [descent.model() for descent in descents]

@@ -1,6 +1,7 @@
 """The three classifier families and what can be set on them.
 
-``class_weight`` is a scheme of ``operators.weights``, computed from the rows that are trained on.
+``class_weight`` is a scheme of ``operators.weights``, computed from the rows that are trained on. Trees can
+split between any two values of a number that has at most ``max_bins``, and else at that many quantiles.
 """
 
 from collections.abc import Iterable
@@ -9,6 +10,10 @@ from typing import ClassVar
 
 from ebbline.schema import SEED
 
+MAX_BINS = 32
+
+_BIN_COUNTS = range(2, 1 << 16)
+
 
 def _require(settings: object, **rules: bool) -> None:
     broken = [name for name, holds in rules.items() if not holds]
@@ -32,11 +37,7 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """Random forest: Gini impurity, bootstrap samples, the square root of the inputs tried per split.
-
-    A deep tree would grow with the data, so ``max_width`` bounds the model's size: on each level, that many
-    nodes per tree are split, the largest first. It has no effect up to depth 12, or up to some 100,000 rows.
-    """
+    """Random forest: Gini impurity, bootstrap samples, the square root of the inputs tried per split."""
 
     family: ClassVar[str] = "forest"
 
@@ -44,9 +45,9 @@ class Forest:
     max_depth: int = 30
     min_samples_split: int = 2
     min_samples_leaf: int = 1
-    max_width: int = 2048
     class_weight: str | None = None
     seed: int = SEED
+    max_bins: int = MAX_BINS
 
     def __post_init__(self) -> None:
         _require(
@@ -54,7 +55,7 @@ class Forest:
             n_estimators=self.n_estimators >= 1,
             max_depth=self.max_depth >= 1,
             min_samples_leaf=self.min_samples_leaf >= 1,
-            max_width=self.max_width >= 1,
+            max_bins=self.max_bins in _BIN_COUNTS,
         )
 
 
@@ -76,12 +77,14 @@ class Boosted:
     min_child_weight: float = 1
     class_weight: str | None = None
     seed: int = SEED
+    max_bins: int = MAX_BINS
 
     def __post_init__(self) -> None:
         _require(
             self,
             n_estimators=self.n_estimators >= 1,
-            max_depth=1 <= self.max_depth <= 12,
+            max_depth=self.max_depth >= 1,
+            max_bins=self.max_bins in _BIN_COUNTS,
             learning_rate=self.learning_rate > 0,
             subsample=0 < self.subsample <= 1,
             colsample_bytree=0 < self.colsample_bytree <= 1,

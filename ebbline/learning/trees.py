@@ -1,25 +1,18 @@
-"""What forests and boosted trees share: binned inputs, the node table and the fitted ensemble."""
+"""What forests and boosted trees share: repeatable draws, the node table and the fitted ensemble."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
 
-from ebbline.learning.blocks import TrainingRows
+from ebbline.learning.binning import Binning
 from ebbline.learning.logistic import sigmoid
-from ebbline.session import cached
 
-MAX_BINS = 32
-
-# Bin edges are quantiles of about this many rows. The trees themselves learn from all rows.
-ROWS_FOR_EDGES = 200_000
-
-# A row goes ``jump`` nodes on, and one more if its bin of ``feature`` is above ``limit``. A leaf keeps it.
-NODE = np.dtype([("feature", "i2"), ("limit", "u1"), ("jump", "i4"), ("value", "f4"), ("weight", "f4"), ("rows", "f4")])
-LEAF = 255
+# A row goes ``jump`` nodes on, or stays in a leaf, where that is 0. It goes one node further if the input
+# ``feature`` is a number in a bin above ``limit``, or an indicator that is not set.
+NODE = np.dtype([("feature", "i4"), ("limit", "u2"), ("jump", "i4"), ("value", "f4"), ("gain", "f4"), ("rows", "f4")])
 
 TICKETS = 1 << 16
 
@@ -43,60 +36,40 @@ def row_tickets(key: np.uint64, draws: np.ndarray) -> np.ndarray:
 
 
 def pick_features(keys: np.ndarray, width: int, count: int) -> np.ndarray:
-    """``count`` of the ``width`` inputs for each key, in random order."""
-    return scramble(keys[:, None] - np.arange(1, width + 1, dtype="u8")).argsort(axis=1)[:, :count]
-
-
-def _edges(values: np.ndarray) -> np.ndarray:
-    distinct = np.unique(values)
-    below = np.arange(len(distinct))
-    if len(distinct) > MAX_BINS:
-        quantiles = np.quantile(values, np.arange(1, MAX_BINS) / MAX_BINS, method="lower")
-        below = np.unique(distinct.searchsorted(quantiles))
-    below = below[below < len(distinct) - 1]
-    return distinct[below] / 2 + distinct[below + 1] / 2
-
-
-def to_bins(inputs: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    return np.column_stack([cuts.searchsorted(column).astype("u1") for cuts, column in zip(edges, inputs.T)])
-
-
-@contextmanager
-def binned(rows: TrainingRows) -> Iterator[tuple[RDD, list[np.ndarray]]]:
-    """The blocks, cached with each input replaced by its bin, and the edges between each input's bins."""
-    share = ROWS_FOR_EDGES / sum(rows.class_sizes())
-    samples = rows.blocks.map(lambda block: block.inputs[scramble(block.draws) <= share * 2.0**64]).filter(len)
-    per_input = samples.flatMap(lambda sample: enumerate(sample.T)).groupByKey(
-        min(rows.width, rows.blocks.getNumPartitions())
-    )
-    found = per_input.mapValues(lambda parts: _edges(np.concatenate(list(parts)))).collectAsMap()
-    edges = [found[feature] for feature in range(rows.width)]
-    with cached(rows.blocks.map(lambda block: block._replace(inputs=to_bins(block.inputs, edges)))) as blocks:
-        yield blocks, edges
+    """``count`` of the ``width`` inputs for each key, by Floyd's sampling, whose cost ignores the width."""
+    picked = np.empty((count, len(keys)), "i4")
+    for step, highest in enumerate(range(width - count, width)):
+        drawn = (scramble(keys - np.uint64(step + 1)) % np.uint64(highest + 1)).astype("i4")
+        picked[step] = np.where((picked[:step] == drawn).any(axis=0), highest, drawn)
+    return picked.T
 
 
 class Routes(NamedTuple):
     """The part of a node table that sends rows down trees.
 
-    ``step`` is the left child times 256, plus what makes a bin above the limit carry over to the right one.
+    A row goes on from ``left`` if its bin of ``field``, less ``code``, is above ``limit``. Bins have no sign, so
+    for an indicator that holds for every bin but its code.
     """
 
-    feature: np.ndarray
-    step: np.ndarray
+    field: np.ndarray
+    code: np.ndarray
+    limit: np.ndarray
+    left: np.ndarray
 
     @classmethod
-    def of(cls, nodes: np.ndarray, min_rows: int = 0) -> "Routes":
-        own = np.arange(len(nodes))
-        onward = ((own + nodes["jump"]) << 8) + (LEAF - nodes["limit"])
-        return cls(nodes["feature"].copy(), np.where(nodes["rows"] >= min_rows, onward, own << 8))
+    def of(cls, nodes: np.ndarray, binning: Binning, min_rows: int = 0) -> "Routes":
+        jump, feature, kind = nodes["jump"] * (nodes["rows"] >= min_rows), nodes["feature"], binning.bin_type
+        limit = np.where(jump > 0, nodes["limit"].astype(kind), np.iinfo(kind).max)
+        field, code = (column[feature] for column in binning.inputs)
+        return cls(field, code.astype(kind), limit, np.arange(len(nodes)) + jump)
 
     def descend(self, bins: np.ndarray, offsets: np.ndarray, start: np.ndarray | int, levels: int) -> np.ndarray:
         """The node that each row reaches from ``start``. ``offsets`` are the rows' starts in the flat bins."""
-        nodes = np.full(len(offsets), start)
+        nodes = np.full(len(offsets), start, np.intp)
         for _ in range(levels):
             # No index ever wraps; that mode is merely the fastest.
-            own_bins = bins.take(offsets + self.feature.take(nodes, mode="wrap"), mode="wrap")
-            nodes = (self.step.take(nodes, mode="wrap") + own_bins) >> 8
+            field, code, limit, left = (column.take(nodes, mode="wrap") for column in self)
+            nodes = left + (bins.take(offsets + field, mode="wrap") - code > limit)
         return nodes
 
 
@@ -107,21 +80,17 @@ def row_offsets(bins: np.ndarray) -> np.ndarray:
 class NodeTable:
     """The nodes of trees that are still growing. Children come after their parent, side by side."""
 
-    def __init__(self) -> None:
-        self._storage = self.nodes = np.zeros(0, NODE)
+    def __init__(self, roots: int) -> None:
+        self._storage = self.nodes = np.zeros(roots, NODE)
 
-    def add_leaves(self, count: int) -> np.ndarray:
-        first, end = len(self.nodes), len(self.nodes) + count
+    def split(self, parents: np.ndarray, **fields: np.ndarray) -> np.ndarray:
+        """Turn leaves into splits with the given fields, and return the two children of each."""
+        first, end = len(self.nodes), len(self.nodes) + 2 * len(parents)
         if end > len(self._storage):
-            self._storage = np.concatenate([self.nodes, np.zeros(end, NODE)])
-        self.nodes = self._storage[:end]
-        self.nodes["limit"][first:] = LEAF
-        return np.arange(first, end)
-
-    def split(self, parents: np.ndarray, features: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Turn leaves into splits, and return the two children of each."""
-        children = self.add_leaves(2 * len(parents)).reshape(-1, 2)
-        self.update(parents, feature=features, limit=limits, jump=children[:, 0] - parents)
+            self._storage = np.zeros(2 * end + 64, NODE)
+            self._storage[:first] = self.nodes
+        self.nodes, children = self._storage[:end], np.arange(first, end).reshape(-1, 2)
+        self.update(parents, jump=children[:, 0] - parents, **fields)
         return children
 
     def update(self, nodes: np.ndarray, **fields: np.ndarray) -> None:
@@ -138,35 +107,34 @@ class TreeEnsemble:
     """
 
     nodes: np.ndarray
-    edges: list[np.ndarray]
+    binning: Binning
     roots: list[int]
     depth: int
     min_rows: int = 0
     base_margin: float | None = None
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        routes, values = Routes.of(self.nodes, self.min_rows), self.nodes["value"].astype(float)
-        bins = to_bins(inputs, self.edges)
+    @cached_property
+    def _routes_and_values(self) -> tuple[Routes, np.ndarray]:
+        return Routes.of(self.nodes, self.binning, self.min_rows), self.nodes["value"].astype(float)
+
+    def predict(self, fields: np.ndarray) -> np.ndarray:
+        (routes, values), bins = self._routes_and_values, self.binning.apply(fields)
         offsets = row_offsets(bins)
         total = sum(values[routes.descend(bins, offsets, root, self.depth)] for root in self.roots)
         return total / len(self.roots) if self.base_margin is None else sigmoid(self.base_margin + total)
 
+    def pieces(self) -> Iterator[tuple[float, "TreeEnsemble"]]:
+        """Ensembles of bounded size, and the weights with which their predictions add up to this one's."""
+        yield 1.0, self
+
     def importances(self) -> np.ndarray:
-        """Each input's share of the gain from splits.
-
-        In both families a split's gain is proportional to the weighted variance between its two sides.
-        """
-        jump = self.nodes["jump"] * (self.nodes["rows"] >= self.min_rows)
-        reached, levels = np.array(self.roots), []
-        for _ in range(self.depth):
-            levels.append(splits := reached[jump[reached] > 0])
-            reached = np.concatenate([splits + jump[splits], splits + jump[splits] + 1])
-        value, weight = self.nodes["value"].astype(float), self.nodes["weight"].astype(float)
-        gains = np.zeros(len(self.edges))
-        for splits in reversed(levels):
-            left, right = splits + jump[splits], splits + jump[splits] + 1
-            weight[splits] = weight[left] + weight[right]
-            value[splits] = (weight[left] * value[left] + weight[right] * value[right]) / weight[splits]
-            between = weight[left] * weight[right] / weight[splits] * (value[left] - value[right]) ** 2
-            np.add.at(gains, self.nodes["feature"][splits], between)
+        """Each input's share of the gain from splits."""
+        gains = np.zeros(len(self.binning.inputs.field))
+        for _, piece in self.pieces():
+            nodes, reached = piece.nodes, np.array(piece.roots)
+            jump = nodes["jump"] * (nodes["rows"] >= self.min_rows)
+            for _ in range(self.depth):
+                splits = reached[jump[reached] > 0]
+                gains += np.bincount(nodes["feature"][splits], nodes["gain"][splits], len(gains))
+                reached = np.concatenate([splits + jump[splits], splits + jump[splits] + 1])
         return gains / (gains.sum() or 1)

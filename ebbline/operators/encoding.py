@@ -1,36 +1,36 @@
 """Turning columns into model inputs: category codes, indicators, standard scores and products.
 
 What is learned from data goes into an ``Encoding``. Applying one is a projection over constants, so the
-same columns come out for training rows, scoring requests and streams.
+same columns come out for training rows, scoring requests and streams. A category column takes one lookup, so
+neither the plan nor a training row grows with the number of its values.
 """
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import combinations_with_replacement
+from functools import cached_property
+from itertools import combinations_with_replacement, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import finite_sql
-from ebbline.functions.sql_text import array, literal, quote
+from ebbline.functions.sql_text import FEW_VALUES, array, constant, literal, position, quote
 from ebbline.operators.cleaning import coerce_numeric
+from ebbline.operators.joins import lookup
 from ebbline.operators.ordering import number_rows
 from ebbline.sources import files
 from ebbline.sources.tables import materialize
 
-# The most category values, over all columns, that an encoding holds.
-MAX_VOCABULARY = 5_000
+# A column with more values than this gets its codes by a join, not from a constant of the plan.
+MAX_INLINED_CODES = 20_000
 
 _ENCODING_FILE = "_encoding.json"
 
 Vocabulary = Mapping[str, Sequence[str]]
 
 
-class VocabularyTooLarge(ValueError):
-    """The columns have too many distinct values to be categories; one may hold ids or amounts as text."""
-
-
 @dataclass(frozen=True)
 class Input:
     """One model input, made from one column.
@@ -54,15 +54,52 @@ class Input:
         if self.equals is not None:
             value = f"int({value} <=> {literal(self.equals)})"
         elif self.codes is not None:
-            known = array(map(literal, self.codes), "string")
-            value = f"int(nullif(array_position({known}, {value}), 0) - 1)"
+            value = f"(nullif({position(value, self.codes)}, 0) - 1)"
         elif self.fill is not None:
             value = f"coalesce({value}, if({finite_sql(self.fill)}, {self.fill}, NULL))"
         if self.scale is None:
             return value
         # A product compiles to far less code than a checked division, which keeps wide rows fast.
-        mean, deviation = self.scale
-        return f"(({value} - {literal(mean)}) * {literal(1 / (deviation or 1))})"
+        return f"(({value} - {literal(self.mean)}) * {literal(self.slope)})"
+
+    @property
+    def mean(self) -> float:
+        return self.scale[0] if self.scale else 0
+
+    @property
+    def slope(self) -> float:
+        return 1 / (self.scale[1] or 1) if self.scale else 1
+
+
+@dataclass(frozen=True)
+class Field:
+    """The inputs that one number per row stands for: a number itself, or all the indicators of a column."""
+
+    inputs: tuple[Input, ...]
+
+    @property
+    def column(self) -> str:
+        return self.inputs[0].column
+
+    @property
+    def values(self) -> list[str]:
+        """The values that have an indicator; none for a number."""
+        return [entry.equals for entry in self.inputs if entry.equals is not None]
+
+    def sql(self) -> str:
+        """The number, or the place from 1 of the indicator that is set, 0 if none is."""
+        return position(quote(self.column), self.values) if self.values else self.inputs[0].sql()
+
+    def vector_sql(self, element_type: str) -> str:
+        """All the inputs as an array."""
+        if len(self.inputs) <= FEW_VALUES:
+            return array((entry.sql() for entry in self.inputs), element_type)
+        # The extra first element is the one that is set when no indicator is.
+        levels = ([0, *((bit - entry.mean) * entry.slope for entry in self.inputs)] for bit in (0, 1))
+        off, on = (constant(level, f"array<{element_type}>") for level in levels)
+        size = len(self.inputs)
+        spliced = f"concat(slice({off}, 1, place), slice({on}, place + 1, 1), slice({off}, place + 2, {size}))"
+        return f"transform(array({self.sql()}), place -> slice({spliced}, 2, {size}))[0]"
 
 
 @dataclass(frozen=True)
@@ -103,6 +140,11 @@ class Encoding:
     def names(self) -> list[str]:
         return [entry.name for entry in self.inputs]
 
+    @cached_property
+    def fields(self) -> list[Field]:
+        runs = groupby(enumerate(self.inputs), lambda pair: pair[0] if pair[1].equals is None else pair[1].column)
+        return [Field(tuple(entry for _, entry in run)) for _, run in runs]
+
     @property
     def vocabulary(self) -> Vocabulary:
         """The values of the columns that are coded."""
@@ -121,21 +163,46 @@ class Encoding:
 
         The deviation is the population's, where MLlib's scaler takes the sample's, and 1 for a constant.
         """
-        places = [i for i, entry in enumerate(self.inputs) if names is None or entry.name in names]
-        chosen = Encoding(tuple(replace(self.inputs[i], scale=None) for i in places))
-        statistics = (
-            fit_on.select(F.posexplode(chosen.vector()))
+
+        def is_named(entry: Input) -> bool:
+            return names is None or entry.name in names
+
+        plain = Encoding(tuple(replace(entry, scale=None) for entry in self.inputs if is_named(entry)))
+        categories = [number for number, field in enumerate(plain.fields) if field.values]
+        summaries = (
+            fit_on.select(F.posexplode(plain.compact()))
             .where("col IS NOT NULL")
-            .groupBy("pos")
-            .agg(F.expr("if(min(col) = max(col), array(min(col), 1), array(avg(col), stddev_pop(col)))"))
+            .groupBy("pos", F.when(F.col("pos").isin(categories), F.col("col").cast("int")))
+            .agg(F.count("*"), F.expr("if(min(col) = max(col), array(min(col), 1), array(avg(col), stddev_pop(col)))"))
+            .collect()
         )
-        found = dict(statistics.collect())
-        scales = {place: found.get(position, [0.0, 1.0]) for position, place in enumerate(places)}
-        return Encoding(tuple(replace(e, scale=scales.get(i, e.scale)) for i, e in enumerate(self.inputs)))
+        rows, found = sum(count for number, _, count, _ in summaries if [number] == categories[:1]), {}
+        for number, place, count, scale in summaries:
+            if place is None:
+                found[number, 1] = scale
+            else:
+                found[number, place] = [count / rows, math.sqrt(count * (rows - count)) / rows or 1.0]
+        keys = ((number, place + 1) for number, field in enumerate(plain.fields) for place in range(len(field.inputs)))
+        scales = (found.get(key, [0.0, 1.0]) for key in keys)
+        return Encoding(tuple(replace(e, scale=next(scales)) if is_named(e) else e for e in self.inputs))
 
     def vector(self, element_type: str = "double") -> Column:
         """All inputs as one array."""
-        return F.expr(array((entry.sql() for entry in self.inputs), element_type))
+        parts = [array([], element_type), *(field.vector_sql(element_type) for field in self.fields)]
+        return F.expr(f"concat({', '.join(parts)})")
+
+    def compact(self) -> Column:
+        """One number per field, as an array. This is what trainers and trees read."""
+        return F.expr(array((field.sql() for field in self.fields), "double"))
+
+    def categories(self, indicators: str = "indicators") -> dict[str, Column]:
+        """The category columns back from an array of unscaled ``indicators``; null where none of a column's is set."""
+        columns, first = {}, 1
+        for field in (field for field in self.fields if field.values):
+            place = f"int(array_position(slice({quote(indicators)}, {first}, {len(field.inputs)}), 1))"
+            columns[field.column] = F.expr(f"get({constant(field.values, 'array<string>')}, {place} - 1)")
+            first += len(field.inputs)
+        return columns
 
     def has_values(self) -> Column:
         """Whether a row has a value, or a fill, in every column that the inputs are made from."""
@@ -172,34 +239,38 @@ def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.selectExpr("column_name", "category", "int(row_no - 1) AS code")
 
 
-def learn_vocabulary(df: DataFrame, columns: Sequence[str], limit: int = MAX_VOCABULARY) -> Vocabulary:
-    """Each column's distinct non-null values in code point order."""
-    found = distinct_values(df, columns).limit(limit + 1).collect()
-    if len(found) > limit:
-        raise VocabularyTooLarge(f"The columns {list(columns)} have more than {limit} distinct values.")
-    return {column: sorted(value for name, value in found if name == column) for column in columns}
+def _as_vocabulary(values: DataFrame, columns: Sequence[str]) -> Vocabulary:
+    vocabulary = {column: [] for column in columns}
+    for column, value in sorted(values.select("column_name", "category").collect()):
+        vocabulary[column].append(value)
+    return vocabulary
+
+
+def learn_vocabulary(df: DataFrame, columns: Sequence[str]) -> Vocabulary:
+    """Each column's distinct non-null values in code point order: as many as one encoded row has indicators."""
+    return _as_vocabulary(distinct_values(df, columns), columns)
 
 
 def unseen_columns(vocabulary: Vocabulary) -> Column:
     """The names of the columns whose value the vocabulary lacks."""
     flags = (
-        f"if(NOT array_contains({array(map(literal, values), 'string')}, {quote(c)}), {literal(c)}, NULL)"
+        f"if({quote(c)} IS NOT NULL AND {position(quote(c), values)} = 0, {literal(c)}, NULL)"
         for c, values in vocabulary.items()
     )
     return F.array_compact(F.expr(array(flags, "string")))
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], limit: int = MAX_VOCABULARY) -> DataFrame:
-    """Replace each value by its rank in its column. Beyond ``limit`` values the codes are joined in."""
-    try:
-        return Encoding.of_codes(columns, learn_vocabulary(df, columns, limit)).transform(df)
-    except VocabularyTooLarge:
-        codes = materialize(category_codes(df, columns))
-    for column in columns:
-        own = codes.where(F.col("column_name") == column).selectExpr("category AS _value", "code AS _code")
-        joined = df.withColumn("_value", F.col(quote(column))).join(own, "_value", "left")
-        df = joined.withColumn(column, F.col("_code")).drop("_value", "_code")
-    return df
+def label_encode(df: DataFrame, columns: Sequence[str], limit: int = MAX_INLINED_CODES) -> DataFrame:
+    """Replace each value by its rank in its column. A column with over ``limit`` values has its codes joined in."""
+    values = materialize(distinct_values(df, columns))
+    large = [name for name, count in values.groupBy("column_name").count().collect() if count > limit]
+    small = [column for column in columns if column not in large]
+    for column in large:
+        own = values.where(F.col("column_name") == column).selectExpr("category AS _value")
+        codes = number_rows(own, [], ["_value"]).selectExpr("_value", "int(row_no - 1) AS _code")
+        joined = lookup(df.withColumn("_value", F.col(quote(column))), codes, ["_value"], "left")
+        df = materialize(joined.withColumn(column, F.col("_code")).drop("_value", "_code"))
+    return Encoding.of_codes(small, _as_vocabulary(values.where(F.col("column_name").isin(small)), small)).transform(df)
 
 
 def standard_scale(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:

@@ -17,14 +17,18 @@ def letters(spark):
     return numbered(spark, "g string", ["b", "a", None, "C"])
 
 
-@pytest.mark.parametrize("limit", [encoding.MAX_VOCABULARY, 2], ids=["inlined", "joined"])
+@pytest.mark.parametrize("limit", [encoding.MAX_INLINED_CODES, 2], ids=["inlined", "joined"])
 def test_codes_follow_code_point_order(letters, limit):
     assert rows_of(encoding.label_encode(letters, ["g"], limit)) == [(0, 2), (1, 1), (2, None), (3, 0)]
 
 
-def test_indicators_refuse_a_column_of_ids(letters):
-    with pytest.raises(encoding.VocabularyTooLarge):
-        encoding.learn_vocabulary(letters, ["g"], limit=2)
+@pytest.mark.parametrize("size", [3, 40])
+def test_indicators_give_their_categories_back(spark, size):
+    values = ["", "it's \\ \"é😀\"\n", *map(str, range(size - 2))]
+    layout = Encoding.of_indicators({"g": values})
+    encoded = numbered(spark, "g string", [*values, None, "unknown"]).select("id", layout.indicators())
+    assert column_of(encoded, "indicators") == np.eye(size + 2, size, dtype=int).tolist()
+    assert column_of(encoded.withColumns(layout.categories()), "g") == [*values, None, None]
 
 
 @pytest.mark.parametrize("operator, drop_first", [(encoding.one_hot, False), (encoding.one_hot_drop_first, True)])

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -6,8 +7,10 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import functions as F
 
-from ebbline.learning import blocks, boosting, forest
+from ebbline.learning import blocks, boosting, forest, logistic, stored_forest
+from ebbline.learning.binning import ValueSketch
 from ebbline.learning.blocks import training_rows
 from ebbline.learning.classifier import Classifier, fit_models, train_classifier, train_classifiers
 from ebbline.learning.cross_validation import cross_validate
@@ -15,10 +18,10 @@ from ebbline.learning.mllib import cross_validate_estimator, train_mllib_model
 from ebbline.learning.panel import score_all_models
 from ebbline.learning.settings import Boosted, Forest, Logistic, settings_for
 from ebbline.learning.trees import tree_keys
-from ebbline.operators.encoding import Encoding
+from ebbline.operators.encoding import Encoding, learn_vocabulary
 from ebbline.operators.scoring import NoUsableModel
 from ebbline.sources.tables import materialize
-from tests.helpers import column_of, pairwise_auc
+from tests.helpers import column_of, pairwise_auc, rows_of
 
 INPUTS = ["x", "y", "flag", "noise", "constant"]
 LAYOUT = Encoding.of_numbers(INPUTS)
@@ -100,8 +103,8 @@ def brute_force_tree(g, h, members, edges, depth, settings) -> np.ndarray:
 
 @pytest.mark.parametrize(
     "settings",
-    [Boosted(n_estimators=1, max_depth=4, min_child_weight=7), Boosted(23, max_depth=1, class_weight="positive")],
-    ids=["one deep tree", "many stumps"],
+    [Boosted(n_estimators=8, max_depth=4, min_child_weight=7), Boosted(23, max_depth=1, class_weight="positive")],
+    ids=["deep trees", "many stumps"],
 )
 def test_boosting_agrees_with_brute_force(rows, settings):
     (model,) = fit_models(rows, [settings])
@@ -109,7 +112,7 @@ def test_boosting_agrees_with_brute_force(rows, settings):
     margins = np.full(len(Y), np.log((weights @ Y) / (weights @ (1 - Y))))
     for _ in range(settings.n_estimators):
         g, h = weights * (sigmoid(margins) - Y), weights * sigmoid(margins) * sigmoid(-margins)
-        margins += brute_force_tree(g, h, Y >= 0, model.edges, settings.max_depth, settings)
+        margins += brute_force_tree(g, h, Y >= 0, model.binning.edges, settings.max_depth, settings)
     np.testing.assert_allclose(model.predict(X), sigmoid(margins), atol=1e-5)
 
 
@@ -117,14 +120,14 @@ def walk(model, row, node, levels) -> int:
     feature, limit, jump, *_ = model.nodes[node].item()
     if not (jump and levels):
         return node
-    return walk(model, row, node + jump + int(row[feature] > model.edges[feature][limit]), levels - 1)
+    return walk(model, row, node + jump + int(row[feature] > model.binning.edges[feature][limit]), levels - 1)
 
 
-def test_overlapping_trees_take_exact_newton_steps_after_their_predecessors(rows):
-    (model,) = fit_models(rows, [Boosted(n_estimators=14, max_depth=4)])
+def test_very_deep_trees_take_exact_newton_steps_after_their_predecessors(rows):
+    (model,) = fit_models(rows, [Boosted(n_estimators=6, max_depth=15, max_bins=300)])
     margins = np.full(len(Y), model.base_margin)
     for root in model.roots:
-        leaves = np.array([walk(model, row, root, 4) for row in X])
+        leaves = np.array([walk(model, row, root, 15) for row in X])
         g, h = (np.bincount(leaves, d)[leaves] for d in (sigmoid(margins) - Y, sigmoid(margins) * sigmoid(-margins)))
         np.testing.assert_allclose(model.nodes["value"][leaves], -0.3 * g / (h + 1), atol=1e-5)
         assert not model.nodes["jump"][leaves].any()
@@ -152,7 +155,7 @@ def test_a_forest_tree_agrees_with_brute_force(train):
         return weights[side].sum() * share * (1 - share)
 
     def leaf_shares(members, levels):
-        sides = [(members & (x <= cut), members & (x > cut)) for cut in model.edges[0]]
+        sides = [(members & (x <= cut), members & (x > cut)) for cut in model.binning.edges[0]]
         allowed = [pair for pair in sides if levels and min(map(np.sum, pair)) >= 150]
         if not allowed:
             return members * np.average(y[members], weights=weights[members])
@@ -162,12 +165,73 @@ def test_a_forest_tree_agrees_with_brute_force(train):
 
 
 def test_forests_keep_to_their_limits(rows):
-    limited, narrow = fit_models(rows, [Forest(5, 12, 30, 7), Forest(5, 8, max_width=2)])
+    (limited,) = fit_models(rows, [Forest(5, 12, 30, 7)])
     nodes = limited.nodes
     assert nodes["rows"][nodes["jump"] > 0].min() == 30 and nodes["rows"].min() == 7
     np.testing.assert_allclose(nodes["rows"][limited.roots] / len(Y), 1 - 1 / np.e, atol=0.04)
-    np.testing.assert_allclose(nodes["weight"][limited.roots] / len(Y), 1, atol=0.08)
-    assert len(narrow.nodes) <= 5 * (1 + 2 * 2 * 8)
+    draws = np.concatenate(rows.blocks.map(lambda block: block.draws).collect())
+    np.testing.assert_allclose([forest.bootstrap_copies(key, draws).mean() for key in tree_keys(42, 5)], 1, atol=0.08)
+
+
+def test_every_impure_node_of_a_very_wide_tree_is_split(spark):
+    coins = {f"coin{n}": F.expr(f"shiftright(xxhash64(id, 1), {n}) & 1") for n in range(64)}
+    rows = spark.range(250_000).selectExpr("id", "int(id % 2) AS label").withColumns(coins)
+    model = train_classifier(rows, "id", Encoding.of_numbers(coins), Forest(1, 13)).model
+    level, jump = np.array(model.roots), model.nodes["jump"]
+    for _ in range(12):
+        splits = level[jump[level] > 0]
+        level = np.concatenate([splits + jump[splits], splits + jump[splits] + 1])
+    impure = level[model.nodes["value"][level] % 1 > 0]
+    assert len(impure) > 4000 and jump[impure].all()
+
+
+def test_a_sketch_is_the_same_for_any_split_and_has_even_bins():
+    values = np.random.default_rng(0).lognormal(size=100_000) - 1
+    parts = [ValueSketch.of(part, 4096) for part in np.array_split(np.sort(values), 7)]
+    edges = ValueSketch.of(values, 4096).edges(32)
+    np.testing.assert_array_equal(reduce(ValueSketch.merge, reversed(parts)).edges(32), edges)
+    np.testing.assert_allclose(np.bincount(edges.searchsorted(values)), len(values) / 32, rtol=0.1)
+
+
+def test_ten_rows_among_two_million_get_their_own_split(spark):
+    rows = spark.range(2_000_000).selectExpr("id", "int(id < 10) AS rare", "int(id < 10 OR id % 4 = 0) AS label")
+    model = train_classifier(rows, "id", Encoding.of_numbers(["rare"]), Boosted(1, 1)).model
+    common, rare = model.predict(np.array([[0.0], [1.0]]))
+    assert list(model.binning.edges[0]) == [0.5] and common == pytest.approx(0.25, abs=1e-4) and rare > 0.4
+
+
+@pytest.mark.parametrize("family", SMALL)
+@pytest.mark.parametrize("newton_inputs", [1000, 0], ids=["newton", "l-bfgs"])
+def test_category_fields_give_the_model_of_their_indicators(train, monkeypatch, family, newton_inputs):
+    if family != "logistic" and not newton_inputs:
+        monkeypatch.setattr(boosting, "MAX_COPIED_FIELDS", 0)
+        monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 0)
+    rows = train.selectExpr("id", "label", "y", "if(id % 50 = 0, NULL, string(floor(x * 4))) AS band")
+    layout = Encoding.of_numbers(["y"]) + Encoding.of_indicators(learn_vocabulary(rows, ["band"])).scaled(rows)
+    # Trees send the rows that have an indicator to the left, like low numbers.
+    spelled_out = rows.withColumns({f"i{n}": -F.expr(entry.sql()) for n, entry in enumerate(layout.inputs[1:])})
+    as_numbers = Encoding.of_numbers(["y", *spelled_out.columns[4:]])
+    expected = train_classifier(spelled_out, "id", as_numbers, SMALL[family])
+    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", newton_inputs)
+    compact = train_classifier(rows, "id", layout, SMALL[family])
+    probabilities = (column_of(model.transform(spelled_out), "probability") for model in (compact, expected))
+    np.testing.assert_allclose(*probabilities, atol=1e-4)
+    np.testing.assert_allclose(compact.model.importances(), expected.model.importances(), atol=1e-4)
+
+
+def test_a_stored_forest_scores_saves_and_validates_like_one_in_memory(spark, train, classifiers, monkeypatch, output):
+    held, pruned = classifiers["forest"], replace(SMALL["forest"], n_estimators=4, max_depth=4, min_samples_split=400)
+    expected_aucs = rows_of(cross_validate(train, "id", LAYOUT, [held.settings, pruned], k=2))
+    for name, value in {"MAX_SUBTREE_ROWS": 500, "CROWN_DEPTH": 2, "ROWS_PER_PART": 7000}.items():
+        monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(stored_forest, "MAX_HELD_BYTES", held.model.nodes.nbytes // 2)
+    train_classifier(train, "id", LAYOUT, held.settings).save(spark, output)
+    stored = Classifier.load(spark, output)
+    assert isinstance(stored.model, stored_forest.StoredForest) and len(list(stored.model.pieces())) > 2
+    np.testing.assert_allclose(column_of(stored.transform(train), "probability"), held.model.predict(X), atol=1e-12)
+    np.testing.assert_allclose(stored.model.importances(), held.model.importances())
+    aucs = rows_of(cross_validate(train, "id", LAYOUT, [held.settings, pruned], k=2))
+    assert [row[4] for row in aucs] == pytest.approx([row[4] for row in expected_aucs], abs=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -176,8 +240,11 @@ def test_forests_keep_to_their_limits(rows):
     ids=["fetched", "broadcast and shuffled twice"],
 )
 def test_models_do_not_depend_on_the_partitioning(spark, train, classifiers, monkeypatch, limits):
-    for name, value in {"MAX_ROWS_PER_TASK": 450, **limits}.items():
+    for name, value in {"MAX_BYTES_PER_TASK": 18_000, **limits}.items():
         monkeypatch.setattr(blocks, name, value)
+    for name, value in {"MAX_SUBTREE_ROWS": 300, "CROWN_DEPTH": 2, "ROWS_PER_PART": 5000}.items():
+        monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(boosting, "MAX_COPIED_FIELDS", 0)
     monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 1)
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     for family, spread in train_classifiers(train, "id", LAYOUT, SMALL).items():
@@ -191,6 +258,7 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, classifie
             lost.unpersist(True)
         return blocks.run_pass(*arguments)
 
+    monkeypatch.setattr(boosting, "MAX_COPIED_FIELDS", 0)
     monkeypatch.setattr(boosting, "run_pass", lose_cache_and_run)
     model = train_classifier(train, "id", LAYOUT, SMALL["boosted"]).model
     np.testing.assert_array_equal(model.predict(X_TEST), classifiers["boosted"].model.predict(X_TEST))
