@@ -1,4 +1,7 @@
-"""The streaming jobs run over whole tables. Each returns the state that its stream ends in."""
+"""The streaming jobs run over whole tables. Each returns the state that its stream ends in.
+
+Run again with the same output folder, a job takes on the rows that its table has gained since.
+"""
 
 from functools import partial
 
@@ -12,7 +15,7 @@ from ebbline.session import new_folder
 from ebbline.sources.quality_log import log_path, scan_metrics_log, typed_entries
 from ebbline.sources.tables import read_table, read_tables, with_copy_id
 from ebbline.streaming import monitoring, scoring, tracking
-from ebbline.streaming.replay import replay
+from ebbline.streaming.replay import follow, replay
 
 MODEL = ["model_name"]
 
@@ -20,10 +23,10 @@ MODEL = ["model_name"]
 def stream_score_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate, encode and score arriving requests with the models that are in Production at the start."""
     folder = output_dir or new_folder(spark, "stream")
-    requests, versions, subscribers = read_tables(spark, input_dir, "score_requests", "model_versions", "subscribers")
+    versions, subscribers = read_tables(spark, input_dir, "model_versions", "subscribers")
     panel = serving.production_panel(versions, serving.stored_models(spark, input_dir), folder)
-    encoding = recipes.prep_scoring(subscribers).encoding
-    replay(requests, "request_id", folder, partial(scoring.stream_score, folder=folder, panel=panel, encoding=encoding))
+    job = partial(scoring.stream_score, folder=folder, panel=panel, encoding=recipes.prep_scoring(subscribers).encoding)
+    follow(spark, input_dir, "score_requests", "request_id", folder, job)
     return scoring.answers_folder(folder).read(spark)
 
 
@@ -61,21 +64,27 @@ def stream_drift(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def stream_monitoring_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live summary per model: batches seen, last update, and current and average quality."""
-    return read_table(spark, _replay_log(spark, input_dir, output_dir, monitoring.stream_summary), "summary")
+    folder = output_dir or new_folder(spark, "stream")
+
+    def job(log: DataFrame) -> DataStreamWriter:
+        return monitoring.stream_summary(typed_entries(log), folder, MODEL, "entry_id")
+
+    follow(spark, input_dir, "monitor_log", "entry_id", folder, job)
+    return read_table(spark, folder, "summary")
 
 
 def stream_stage_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the registry current from stage transitions that may come late or twice."""
     folder = output_dir or new_folder(spark, "stream")
-    requests, versions = read_tables(spark, input_dir, "registry_requests", "model_versions")
-    replay(requests, "change_id", folder, partial(tracking.stream_stage_changes, folder=folder, versions=versions))
-    registry = tracking.live_registry_table(folder).compact(spark)
+    job = partial(tracking.stream_stage_changes, folder=folder, versions=read_table(spark, input_dir, "model_versions"))
+    follow(spark, input_dir, "registry_requests", "change_id", folder, job)
+    registry = tracking.live_registry_table(folder).read(spark)
     return registry.select("model_name", "model_version", "run_uuid", "current_stage", "change_id", "changed_at")
 
 
 def stream_latest_run_metrics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest value of every run's metrics current as points are logged."""
     folder = output_dir or new_folder(spark, "stream")
-    points = read_table(spark, input_dir, "run_metrics")
-    replay(points, "logged_time", folder, partial(tracking.stream_latest_metrics, folder=folder))
-    return tracking.latest_metrics_table(folder).compact(spark)
+    job = partial(tracking.stream_latest_metrics, folder=folder)
+    follow(spark, input_dir, "run_metrics", "logged_time", folder, job)
+    return tracking.latest_metrics_table(folder).read(spark)

@@ -17,13 +17,17 @@ from ebbline.sources.tables import read_table, replace_table, table_path
 log = logging.getLogger(__name__)
 
 
-def load_subscriber_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def load_subscriber_csv(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Load customer CSV files as the table ``subscribers``, replacing an earlier load.
 
-    ``load_report`` holds the row count, the column count and the first five rows.
+    ``load_report`` holds the row count, the column count and the first five rows. Without ``multi_line``
+    large files are split among tasks, but no value may hold a line break.
     """
     output_dir = output_dir or new_folder(spark, "load")
-    subscribers = replace_table(scan_csv(spark, csv_path, SUBSCRIBER_TYPES, verbatim=[KEY]), output_dir, "subscribers")
+    loaded = scan_csv(spark, csv_path, SUBSCRIBER_TYPES, verbatim=[KEY], multi_line=multi_line)
+    subscribers = replace_table(loaded, output_dir, "subscribers")
     replace_table(table_preview(subscribers, [KEY]), output_dir, "load_report")
     return subscribers
 
@@ -31,8 +35,8 @@ def load_subscriber_csv(spark: SparkSession, csv_path: str, output_dir: str | No
 def ingest_subscriber_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export subscribers as CSV files to ``subscribers_csv``, and load those into a checked table."""
     output_dir = output_dir or new_folder(spark, "ingest")
-    with snapshots.replacing(spark, f"{output_dir}/subscribers_csv") as export:
-        export_csv(read_table(spark, input_dir, "subscribers"), export)
+    with snapshots.replacing(spark, export := f"{output_dir}/subscribers_csv") as draft:
+        export_csv(read_table(spark, input_dir, "subscribers"), draft)
     return load_subscriber_csv(spark, export, output_dir)
 
 
@@ -48,7 +52,7 @@ def save_holdout_snapshot(spark: SparkSession, input_dir: str, output_dir: str |
         prepared.test.select(*columns).write.parquet(snapshot)
         prepared.encoding.save(spark, snapshot)
     holdout = read_table(spark, output_dir, "holdout")
-    log.info("Saved %d holdout rows to %s.", holdout.count(), snapshot)
+    log.info("Saved %d holdout rows to %s.", holdout.count(), table_path(output_dir, "holdout"))
 
     def marked(rows: DataFrame, in_snapshot: bool) -> DataFrame:
         return rows.select(KEY, F.lit(in_snapshot).alias("in_snapshot"), *rows.columns[1:])

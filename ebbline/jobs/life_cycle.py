@@ -26,7 +26,7 @@ from ebbline.sources.tracking import Run, log_runs, model_path, now_millis
 RETRAINED = {f"{family}_retrained": settings for family, settings in FIXED.items()}
 
 
-def _retrain(prepared: recipes.Prepared, output_dir: str) -> None:
+def _retrain(prepared: recipes.Prepared, input_dir: str, output_dir: str) -> None:
     """Train, save and log each family, under the experiment that feeds its retrained model."""
     spark, started = prepared.rows.sparkSession, now_millis()
     classifiers = train_classifiers(prepared.train, KEY, prepared.encoding, RETRAINED)
@@ -34,7 +34,7 @@ def _retrain(prepared: recipes.Prepared, output_dir: str) -> None:
     for name, result in steps.evaluations(steps.held_out_scores(prepared.test, classifiers)).items():
         run = Run(name + EXPERIMENT_SUFFIX, name, started, metrics=steps.five_metrics(result))
         runs.append(steps.saved_run(spark, output_dir, classifiers[name], run))
-    log_runs(spark, output_dir, runs)
+    log_runs(spark, output_dir, runs, input_dir)
 
 
 def _load_saved(versions: DataFrame, output_dir: str) -> dict[str, Classifier]:
@@ -61,9 +61,9 @@ def retrain_promote_serve_cycle(spark: SparkSession, input_dir: str, output_dir:
     output_dir = output_dir or new_folder(spark, "cycle")
     rows, layout = recipes.prep_scoring(read_table(spark, input_dir, "subscribers"))
     prepared = recipes.Prepared(train_test_split(rows, KEY), layout)
-    _retrain(prepared, output_dir)
+    _retrain(prepared, input_dir, output_dir)
 
-    history = History(*map(DataFrame.unionByName, History.read(spark, input_dir), History.read(spark, output_dir)))
+    history = History.read(spark, input_dir).joined(History.read(spark, output_dir))
     _, versions = promote(history, read_table(spark, input_dir, "model_versions"), output_dir, registry.GATE_THRESHOLD)
     served = registry.production_versions(versions).withColumn("is_retrained", F.col("model_name").isin(*RETRAINED))
     saved = _load_saved(served.where("is_retrained"), output_dir)

@@ -17,6 +17,7 @@ from ebbline.sources.tables import append_table, materialize, read_table, replac
 from ebbline.sources.tracking import now_millis
 
 MODEL = ["model_name"]
+TRIAL = ["experiment_name", "run_uuid"]
 METRIC_PREFIX = "monitoring_"
 
 
@@ -37,21 +38,24 @@ def monitor_production_models(spark: SparkSession, input_dir: str, output_dir: s
     return batches
 
 
+def log_trial_batches(scored: DataFrame, output_dir: str) -> DataFrame:
+    """Measure the predicted classes per trial and ``batch_no``, and append that to the log and to ``run_metrics``."""
+    batches = materialize(evaluation.hard_label_metrics(scored, [*TRIAL, "batch_no"]))
+    log_batches(batches.withColumnRenamed("experiment_name", "model_name"), log_path(output_dir))
+    points = history.results_to_long(batches, MONITORED_METRICS, F.lit(now_millis()), METRIC_PREFIX, ["batch_no"])
+    append_table(points.withColumn("step", F.col("batch_no")).drop("batch_no"), output_dir, "run_metrics")
+    return batches
+
+
 def monitor_best_trials(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure the classes that each experiment's best trial predicts, batch by batch; return the averages.
 
     The batches are appended to the log, under the experiment's name, and to the trial's ``run_metrics``.
     """
     output_dir = output_dir or new_folder(spark, "monitoring")
-    trial = ["experiment_name", "run_uuid"]
-    best = history.best_trials(history.History.read(spark, input_dir)).select(*trial)
+    best = history.best_trials(history.History.read(spark, input_dir)).select(*TRIAL)
     panel = serving.usable_panel(best.join(serving.stored_models(spark, input_dir), "run_uuid"))
-    scored = _scored_batches(spark, input_dir, panel)
-    batches = materialize(evaluation.hard_label_metrics(scored, [*trial, "batch_no"]))
-    log_batches(batches.withColumnRenamed("experiment_name", "model_name"), log_path(output_dir))
-    points = history.results_to_long(batches, MONITORED_METRICS, F.lit(now_millis()), METRIC_PREFIX, ["batch_no"])
-    append_table(points.withColumn("step", F.col("batch_no")).drop("batch_no"), output_dir, "run_metrics")
-    return monitoring.average_metrics(batches, trial)
+    return monitoring.average_metrics(log_trial_batches(_scored_batches(spark, input_dir, panel), output_dir), TRIAL)
 
 
 def append_and_read_monitor_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,8 +87,8 @@ def report_on_log(spark: SparkSession, path: str, output_dir: str | None = None)
 def monitoring_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dashboard job: export the table ``monitor_log`` as JSON Lines, and report on that log."""
     output_dir = output_dir or new_folder(spark, "dashboard")
-    with snapshots.replacing(spark, f"{output_dir}/exported_log") as export:
-        append_metrics_log(read_table(spark, input_dir, "monitor_log"), export)
+    with snapshots.replacing(spark, export := f"{output_dir}/exported_log") as draft:
+        append_metrics_log(read_table(spark, input_dir, "monitor_log"), draft)
     return report_on_log(spark, export, output_dir)
 
 

@@ -31,7 +31,11 @@ _COMPARISON = """family string, n_train bigint, n_test bigint, tp bigint, fp big
 
 
 def compare_models(
-    prepared: recipes.Prepared, settings: Mapping[str, Settings], experiments: Mapping[str, str], output_dir: str
+    prepared: recipes.Prepared,
+    settings: Mapping[str, Settings],
+    experiments: Mapping[str, str],
+    input_dir: str,
+    output_dir: str,
 ) -> tuple[DataFrame, dict[str, Classifier], DataFrame]:
     """Train, evaluate, save and log each family on one split.
 
@@ -47,7 +51,7 @@ def compare_models(
         runs.append(steps.saved_run(spark, output_dir, classifier, run))
         figures = [results[family][name] for name in ("n_rows", *evaluation.CELLS, *EVALUATION_METRICS)]
         rows.append((family, n_train, *figures, classifier.top_features()))
-    log_runs(spark, output_dir, runs)
+    log_runs(spark, output_dir, runs, input_dir)
     return small_table(spark, rows, _COMPARISON), classifiers, scores
 
 
@@ -64,7 +68,7 @@ def train_weighted_baselines(
     prepared = recipes.prep_ordinal(read_table(spark, input_dir, "subscribers"))
     settings = {family: presets.WEIGHTED_BASELINES[family] for family in families}
     experiments = dict.fromkeys(families, steps.SHARED_EXPERIMENT)
-    comparison, classifiers, scores = compare_models(prepared, settings, experiments, output_dir)
+    comparison, classifiers, scores = compare_models(prepared, settings, experiments, input_dir, output_dir)
     replace_tables(
         output_dir,
         correlations=correlation_matrix(spark, input_dir),
@@ -79,13 +83,19 @@ def train_default_models(spark: SparkSession, input_dir: str, output_dir: str |
     """Compare the families' default settings on fully scaled indicators, each under its own experiment."""
     output_dir = output_dir or new_folder(spark, "defaults")
     prepared = recipes.prep_scaled(read_table(spark, input_dir, "subscribers"))
-    return compare_models(prepared, presets.DEFAULTS, FAMILY_EXPERIMENTS, output_dir)[0]
+    return compare_models(prepared, presets.DEFAULTS, FAMILY_EXPERIMENTS, input_dir, output_dir)[0]
 
 
 def train_and_register_fixed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quick release: train each family with fixed settings, and put it into Production without a gate."""
-    output_dir, started = output_dir or new_folder(spark, "release"), now_millis()
-    prepared = recipes.prep_dummy(read_table(spark, input_dir, "subscribers"), trainable_only=True)
+    subscribers = read_table(spark, input_dir, "subscribers")
+    return release_fixed_models(subscribers, input_dir, output_dir or new_folder(spark, "release"))
+
+
+def release_fixed_models(subscribers: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
+    """Train, save and log each family on some subscribers, and add it to the input's registry in Production."""
+    spark, started = subscribers.sparkSession, now_millis()
+    prepared = recipes.prep_dummy(subscribers, trainable_only=True)
     settings = {f"{family}_tuned": fixed for family, fixed in presets.FIXED.items()}
     classifiers = train_classifiers(prepared.train, KEY, prepared.encoding, settings)
     per_split = evaluation.class_metrics(score_all_models(prepared.rows, classifiers), ["model_name", "split"])
@@ -97,7 +107,7 @@ def train_and_register_fixed(spark: SparkSession, input_dir: str, output_dir: st
         run = Run(steps.SHARED_EXPERIMENT, name, started, metrics=metrics)
         runs.append(steps.saved_run(spark, output_dir, classifier, run))
         rows.append((name, train.n_rows, test.n_rows, train.accuracy, test.accuracy))
-    log_runs(spark, output_dir, runs)
+    log_runs(spark, output_dir, runs, input_dir)
     versions = steps.register_runs(spark, input_dir, output_dir, [(run, PRODUCTION) for run in runs])
     schema = "model_name string, n_train bigint, n_test bigint, train_accuracy double, test_accuracy double"
     return versions.join(small_table(spark, rows, schema), "model_name")
@@ -127,9 +137,9 @@ def train_mllib_models(spark: SparkSession, input_dir: str, output_dir: str | No
     prepared = recipes.prep_dummy(read_table(spark, input_dir, "subscribers"), trainable_only=True)
 
     def train_and_reload(family: str) -> PipelineModel:
-        with snapshots.replacing(spark, f"{folder}/{family}") as path:
-            train_mllib_model(prepared.train, prepared.encoding, presets.FIXED[family]).save(path)
-        return PipelineModel.load(path)
+        with snapshots.replacing(spark, f"{folder}/{family}") as draft:
+            train_mllib_model(prepared.train, prepared.encoding, presets.FIXED[family]).save(draft)
+        return PipelineModel.load(f"{folder}/{family}")
 
     models = concurrently(spark, [partial(train_and_reload, family) for family in FAMILIES])
     scores = steps.held_out_scores(prepared.test, dict(zip(FAMILIES, models)))

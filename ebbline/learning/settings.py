@@ -11,6 +11,7 @@ from typing import ClassVar
 from ebbline.schema import SEED
 
 MAX_BINS = 32
+UNLIMITED_DEPTH = 30
 
 _BIN_COUNTS = range(2, 1 << 16)
 
@@ -42,7 +43,7 @@ class Forest:
     family: ClassVar[str] = "forest"
 
     n_estimators: int = 100
-    max_depth: int = 30
+    max_depth: int = UNLIMITED_DEPTH
     min_samples_split: int = 2
     min_samples_leaf: int = 1
     class_weight: str | None = None

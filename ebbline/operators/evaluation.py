@@ -90,9 +90,10 @@ def evaluate(df: DataFrame, by: Sequence[str] = (), ranges: KeyRanges | None = N
     return _report(per_group, by, ("n_rows", *CELLS, *EVALUATION_METRICS))
 
 
-def evaluate_batches(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Row count and the monitored metrics for groups of bounded size, in one shuffle."""
-    return _report(_merge(_row_tallies(df, by), by, "probability"), by, ("n_rows", *MONITORED_METRICS))
+def evaluate_batches(df: DataFrame, by: Sequence[str], with_cells: bool = False) -> DataFrame:
+    """Row count, perhaps the confusion cells, and the monitored metrics for groups of bounded size, in one shuffle."""
+    figures = "n_rows", *(CELLS if with_cells else ()), *MONITORED_METRICS
+    return _report(_merge(_row_tallies(df, by), by, "probability"), by, figures)
 
 
 def hard_label_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -39,6 +39,11 @@ class History(NamedTuple):
     def read(cls, spark: SparkSession, folder: str) -> "History":
         return cls(*read_tables(spark, folder, *HISTORY_TABLES))
 
+    def joined(self, other: "History") -> "History":
+        """Both histories as one, in which an experiment that both know is listed once."""
+        both = History(*map(DataFrame.unionByName, self, other))
+        return both._replace(experiments=both.experiments.distinct())
+
     def tables(self) -> dict[str, DataFrame]:
         return dict(zip(HISTORY_TABLES, self))
 
@@ -144,13 +149,8 @@ def best_runs(history: History, keys: Sequence[str]) -> DataFrame:
     )
     rank = F.expr(f"struct(metric_value IS NULL, -metric_value, {', '.join(_NEWEST_FIRST)})")
     run = F.struct("metric_value", *history.runs.drop("experiment_id").columns)
-
-    def best_per(runs: DataFrame, experiment: str) -> DataFrame:
-        winners = runs.groupBy(experiment, "metric_key").agg(F.min_by(run, rank).alias("run"))
-        return winners.select(experiment, "metric_key", "run.*")
-
-    # Histories that were joined may know one experiment under two ids.
-    return best_per(best_per(candidates, "experiment_id").join(_names(history), "experiment_id"), "experiment_name")
+    winners = candidates.groupBy("experiment_id", "metric_key").agg(F.min_by(run, rank).alias("run"))
+    return winners.join(_names(history), "experiment_id").select("experiment_name", "metric_key", "run.*")
 
 
 def best_trials(history: History) -> DataFrame:

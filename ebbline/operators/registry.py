@@ -53,6 +53,14 @@ def production_versions(versions: DataFrame) -> DataFrame:
     return latest_versions(versions, PRODUCTION).select(*VERSION_KEY, "run_uuid")
 
 
+def model_details(versions: DataFrame, name: str) -> DataFrame:
+    """A model's highest version with its run and status, and its ``production_version``. No row without that."""
+    newest = F.max(F.struct("model_version", "run_uuid", "status")).alias("newest")
+    served = F.max(F.when(F.col("current_stage") == PRODUCTION, F.col("model_version"))).alias("production_version")
+    details = versions.where(F.col("model_name") == name).groupBy("model_name").agg(newest, served)
+    return details.where("production_version IS NOT NULL").select("model_name", "newest.*", "production_version")
+
+
 def best_run_per_model(history: History, metric: str = GATE_METRIC) -> DataFrame:
     """For each model that an experiment with runs feeds, that experiment's best run and its ``metric_value``."""
     return _fed_models(best_runs(history, [metric])).select("model_name", "run_uuid", "metric_value")

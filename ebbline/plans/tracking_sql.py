@@ -57,3 +57,17 @@ SELECT model_name, current_stage, model_version, run_uuid, status,
 FROM (SELECT * REPLACE (coalesce(current_stage, 'None') AS current_stage) FROM model_versions)
 QUALIFY model_version = max(model_version) OVER (PARTITION BY model_name, current_stage)
 """
+
+ONE_RUNS_PARAMS = "SELECT param_key, param_value FROM run_params WHERE run_uuid = '1fdd7128f310c3893329f979f9a0baa4'"
+
+MODEL_DETAILS = """
+SELECT model_name, model_version, run_uuid, status,
+       max(model_version) FILTER (current_stage = 'Production') OVER () AS production_version
+FROM model_versions WHERE model_name = 'logistic_regression'
+QUALIFY production_version IS NOT NULL ORDER BY model_version DESC LIMIT 1
+"""
+
+RUN_COUNTS = """
+SELECT experiment_name, status, count(*) AS n_runs
+FROM experiments e, runs r WHERE e.experiment_id = r.experiment_id GROUP BY ALL
+"""

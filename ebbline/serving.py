@@ -1,14 +1,21 @@
-"""Which stored models answer scoring requests."""
+"""Which models answer scoring requests: linear ones from ``stored_models``, or those that training jobs saved."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.learning.classifier import Classifier
+from ebbline.learning.panel import score_all_models
 from ebbline.operators.registry import VERSION_KEY, production_versions
-from ebbline.operators.scoring import ModelPanel, align_models
+from ebbline.operators.scoring import ModelPanel, NoUsableModel, align_models
 from ebbline.recipes import SCORING_LAYOUT
-from ebbline.sources.tables import read_table, replace_table
+from ebbline.sources.tables import read_table, replace_table, small_table
+from ebbline.sources.tracking import model_path, saved_runs
 
 log = logging.getLogger(__name__)
 
@@ -33,3 +40,39 @@ def production_panel(versions: DataFrame, models: DataFrame, output_dir: str) ->
     replace_table(skipped, output_dir, "skipped_models")
     log.info("Production models that cannot be used are listed in skipped_models under %s.", output_dir)
     return usable_panel(served)
+
+
+@dataclass(frozen=True)
+class Release:
+    """The saved classifiers that a registry has in Production, and their versions, by model name."""
+
+    classifiers: Mapping[str, Classifier]
+    versions: Mapping[str, int]
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, output_dir: str) -> "Release":
+        """Load each model's highest Production version from the folder's artifacts. There is no fallback.
+
+        The others are written to the table ``skipped_models`` with their problem. It is an error if all are.
+        """
+        served = production_versions(read_table(spark, folder, "model_versions"))
+        saved = small_table(spark, zip(saved_runs(spark, folder)), "run_uuid string")
+        classifiers, versions, broken = {}, {}, []
+        for name, version, run_uuid in served.join(saved, "run_uuid", "semi").select(served.columns).collect():
+            try:
+                classifiers[name], versions[name] = Classifier.load(spark, model_path(folder, run_uuid)), version
+            except (Py4JJavaError, PySparkException, ValueError, KeyError, TypeError) as error:
+                log.warning("Skipping version %s of model %s, which cannot be loaded: %s", version, name, error)
+                broken.append(name)
+        problem = F.when(F.col("model_name").isin(broken), "cannot be loaded").otherwise("no saved model")
+        is_loaded = F.col("model_name").isin(list(classifiers)).eqNullSafe(True)
+        replace_table(served.where(~is_loaded).withColumn("problem", problem), output_dir, "skipped_models")
+        if not classifiers:
+            raise NoUsableModel(f"No Production model can be loaded; see skipped_models under {output_dir}.")
+        return cls(classifiers, versions)
+
+    def score(self, records: DataFrame) -> DataFrame:
+        """One row per record and model, with ``model_name``, ``model_version`` and ``probability``."""
+        version_of = F.create_map(*(F.lit(part) for pair in self.versions.items() for part in pair))
+        scored = score_all_models(records, self.classifiers)
+        return scored.withColumn("model_version", version_of[F.col("model_name")].cast("bigint"))

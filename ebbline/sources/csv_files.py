@@ -34,13 +34,15 @@ def scan_csv(
     types: Mapping[str, str] | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
     verbatim: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files. A header that differs from ``types``, or a value that does not fit, is an error.
 
     Without ``types`` they are inferred from all rows. Columns in ``verbatim``, such as keys, never read
     as null. Spark's reader knows only one null token, so fields are read as text and typed afterwards.
+    If no value holds a line break, turn ``multi_line`` off, and many tasks can share a large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     if types:
         reader = reader.schema(", ".join(f"{quote(name)} string" for name in types))
     fields = reader.csv(path)

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -23,10 +24,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+def names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The names in a folder that start with ``prefix``; none if it is no folder."""
-    file_system, location = _resolve(spark, f"{folder}/{prefix}*")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.isDirectory(location) else ()
+    return [name for status in entries if (name := status.getPath().getName()).startswith(prefix)]
+
+
+def behind(table: DataFrame) -> list[str]:
+    """The paths of the files that a table reads."""
+    return [unquote(uri) for uri in table.inputFiles()]
+
+
+def stamp(spark: SparkSession, path: str) -> list[int]:
+    """A file's size and the time of its last change."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return [status.getLen(), status.getModificationTime()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -47,8 +61,10 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
+    """Move a file or folder to an unused path, making that path's parent if need be."""
+    (file_system, location), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
         raise OSError(f"Could not rename {source} to {target}.")
 
 

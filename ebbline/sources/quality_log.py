@@ -2,17 +2,21 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import present
 from ebbline.functions.times import valid_time
+from ebbline.operators.ordering import number_rows
 from ebbline.schema import MONITORED_METRICS, TABLES
 from ebbline.sources import files
 from ebbline.sources.tables import small_table
 
 LOG_SCHEMA = TABLES["monitor_log"]
 
+# A subfolder that readers skip. Its names are the highest id after each append.
+_MARKS = "_last_ids"
+
 
 def log_path(folder: str) -> str:
     return f"{folder}/quality_log"
@@ -34,21 +38,34 @@ def scan_metrics_log(spark: SparkSession, path: str) -> DataFrame:
     return typed_entries(spark.read.schema(LOG_SCHEMA).json(path, recursiveFileLookup=True))
 
 
-def append_metrics_log(entries: DataFrame, path: str) -> None:
-    """Append raw entries, creating the log if need be. JSON has no NaN, so missing metrics are left out."""
+def _last_id(spark: SparkSession, path: str) -> int:
+    """The highest id in use. Only a log without any mark, which another tool wrote, has to be read for it."""
+    if marks := files.names(spark, f"{path}/{_MARKS}"):
+        return max(map(int, marks))
+    if not files.exists(spark, path):
+        return 0
+    return scan_metrics_log(spark, path).agg(F.max("entry_id")).first()[0] or 0
+
+
+def _write(entries: DataFrame, path: str, last_id: int) -> None:
+    """The ids are marked as used first, so a failed write leaves a gap and never a clash."""
+    files.make_folder(entries.sparkSession, f"{path}/{_MARKS}/{last_id}")
     _without_gaps(entries).write.mode("append").json(path)
 
 
-def as_entries(batches: DataFrame, after: int = 0, at: datetime | None = None) -> DataFrame:
-    """Turn batch metrics into raw entries, stamped with ``at`` or the time now in UTC.
+def append_metrics_log(entries: DataFrame, path: str) -> None:
+    """Append raw entries, creating the log if need be. JSON has no NaN, so missing metrics are left out."""
+    _write(entries, path, max(_last_id(entries.sparkSession, path), entries.agg(F.max("entry_id")).first()[0] or 0))
+
 
-    A model's entries get the ids ``after + batch_no``, which is the order that readers go by.
-    """
+def as_entries(batches: DataFrame, entry_id: Column, at: datetime | None = None) -> DataFrame:
+    """Turn batch metrics into raw entries, stamped with ``at`` or the time now in UTC."""
     stamp = (at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%S.%f")
-    return batches.withColumns({"entry_id": F.col("batch_no") + after, "logged_at": F.lit(stamp)})
+    return batches.withColumns({"entry_id": entry_id, "logged_at": F.lit(stamp)})
 
 
 def log_batches(batches: DataFrame, path: str, at: datetime | None = None) -> None:
-    """Append batch metrics to the log, behind everything that it holds."""
-    last_entry = scan_metrics_log(batches.sparkSession, path).agg(F.max("entry_id")).first()[0]
-    append_metrics_log(as_entries(batches, last_entry or 0, at), path)
+    """Append stored batch metrics behind everything that the log holds, under unique ids that follow ``batch_no``."""
+    after = _last_id(batches.sparkSession, path)
+    numbered = number_rows(batches, [], ["batch_no", "model_name"], "entry_id")
+    _write(as_entries(numbered, F.col("entry_id") + after, at), path, after + batches.count())

@@ -1,8 +1,9 @@
-"""Replacing a folder's contents without deleting anything.
+"""Replacing folders without deleting anything, so that any reader finds only the current contents.
 
-Each replacement is a new ``snapshot=<n>`` subfolder, and readers take the newest complete one. So a job may
-replace what it is reading, and a failed write leaves the old contents in force. A folder has one writer at
-a time. Older snapshots are left for the storage's retention rules.
+New contents are written under ``_versions`` beside the folder, where Spark and Arrow do not look. Once they are
+complete, the old folder is moved there and the new one takes its place. So a job may replace what it is reading,
+and a failed write leaves the old contents in force. If a job dies between the two moves, the next one finishes
+them. A folder has one writer at a time. Old versions are left for the storage's retention rules.
 """
 
 from collections.abc import Iterator
@@ -12,23 +13,61 @@ from pyspark.sql import SparkSession
 
 from ebbline.sources import files
 
-_PREFIX = "snapshot="
 _COMPLETE = "_COMPLETE"
 
 
-def _newest_first(spark: SparkSession, path: str) -> list[int]:
-    return sorted((int(name.removeprefix(_PREFIX)) for name in files.names(spark, path, _PREFIX)), reverse=True)
+def _split(path: str) -> tuple[str, str]:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return parent if slash else ".", name
+
+
+def _newest_version(spark: SparkSession, path: str, ahead: int = 0) -> str:
+    history = "{}/_versions/{}".format(*_split(path))
+    return f"{history}/{max(map(int, files.names(spark, history)), default=0) + ahead}"
+
+
+def _move_in(spark: SparkSession, version: str, parent: str, name: str) -> None:
+    """The second move, unless a reader or the writer has just made it."""
+    if files.exists(spark, f"{version}/new/{name}"):
+        files.rename(spark, f"{version}/new/{name}", f"{parent}/{name}")
+
+
+def _publish(spark: SparkSession, version: str, parent: str) -> None:
+    """Move the folders of a complete version into ``parent``, as far as they are not there yet."""
+    if not files.exists(spark, f"{version}/{_COMPLETE}"):
+        return
+    for name in set(files.names(spark, f"{version}/new")) - {"_SUCCESS"}:
+        if files.exists(spark, f"{parent}/{name}"):
+            files.rename(spark, f"{parent}/{name}", f"{version}/replaced/{name}")
+        _move_in(spark, version, parent, name)
+
+
+@contextmanager
+def _new_version(spark: SparkSession, path: str, parent: str) -> Iterator[str]:
+    _publish(spark, _newest_version(spark, path), parent)
+    version = _newest_version(spark, path, ahead=1)
+    yield f"{version}/new"
+    files.write_bytes(spark, f"{version}/{_COMPLETE}", b"")
+    _publish(spark, version, parent)
 
 
 def current(spark: SparkSession, path: str) -> str:
-    """The newest complete snapshot, or the path itself if it was never replaced."""
-    snapshots = (f"{path}/{_PREFIX}{number}" for number in _newest_first(spark, path))
-    return next((snapshot for snapshot in snapshots if files.exists(spark, f"{snapshot}/{_COMPLETE}")), path)
+    """The path, ready to be read: a replacement that is between its two moves is finished first."""
+    if not files.exists(spark, path) and files.exists(spark, f"{_newest_version(spark, path)}/{_COMPLETE}"):
+        _move_in(spark, _newest_version(spark, path), *_split(path))
+    return path
 
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to write to, which becomes the current snapshot if the block succeeds."""
-    snapshot = f"{path}/{_PREFIX}{max(_newest_first(spark, path), default=0) + 1}"
-    yield snapshot
-    files.write_bytes(spark, f"{snapshot}/{_COMPLETE}", b"")
+    """A folder to write to, which is moved to ``path`` if the block succeeds."""
+    parent, name = _split(path)
+    with _new_version(spark, path, parent) as draft:
+        yield f"{draft}/{name}"
+
+
+@contextmanager
+def replacing_partitions(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to, whose subfolders replace their namesakes in ``path`` if the block succeeds."""
+    with _new_version(spark, path, path) as draft:
+        yield draft

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    return files.exists(spark, table_path(folder, name))
+    return files.exists(spark, snapshots.current(spark, table_path(folder, name)))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,16 +45,17 @@ def with_copy_id(table: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make ``df`` the table's contents, and return the rows as written."""
-    with snapshots.replacing(df.sparkSession, table_path(folder, name)) as snapshot:
-        df.write.parquet(snapshot)
-    return df.sparkSession.read.schema(df.schema).parquet(snapshot)
+    """Make ``df`` the table's contents, and return the rows as written. Earlier reads of the table become invalid."""
+    return replace_tables(folder, **{name: df})[0]
 
 
-def replace_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
-    """``replace_table`` for independent tables, written side by side."""
+def replace_tables(folder: str, /, **tables: DataFrame) -> list[DataFrame]:
+    """``replace_table`` for several tables side by side. None is replaced until all are written."""
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, [partial(replace_table, df, folder, name) for name, df in tables.items()])
+    with ExitStack() as stack:
+        drafts = {name: stack.enter_context(snapshots.replacing(spark, table_path(folder, name))) for name in tables}
+        concurrently(spark, [partial(df.write.parquet, drafts[name]) for name, df in tables.items()])
+    return [spark.read.schema(df.schema).parquet(table_path(folder, name)) for name, df in tables.items()]
 
 
 def append_table(df: DataFrame, folder: str, name: str) -> None:

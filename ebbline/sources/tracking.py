@@ -6,13 +6,14 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.schema import TABLES
 from ebbline.session import concurrently
+from ebbline.sources import files
 from ebbline.sources.tables import append_table, read_table, small_table, table_exists
 
 
@@ -42,29 +43,44 @@ def model_path(folder: str, run_uuid: str) -> str:
     return f"{artifact_path(folder, run_uuid)}/model"
 
 
+def saved_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The ids of the runs that keep files in a folder."""
+    return [unquote(name.removeprefix("run-")) for name in files.names(spark, f"{folder}/artifacts", "run-")]
+
+
 def _append(spark: SparkSession, folder: str, name: str, rows: list[tuple]) -> None:
     append_table(small_table(spark, rows, TABLES[name]), folder, name)
 
 
-def ensure_experiments(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, int]:
+def _find_experiments(spark: SparkSession, folder: str | None, names: Iterable[str]) -> dict[str, tuple]:
+    if not folder or not table_exists(spark, folder, "experiments"):
+        return {}
+    found = read_table(spark, folder, "experiments").where(F.col("experiment_name").isin(list(names)))
+    return {row.experiment_name: tuple(row) for row in found.where("experiment_id IS NOT NULL").collect()}
+
+
+def ensure_experiments(
+    spark: SparkSession, folder: str, names: Iterable[str], input_dir: str | None = None
+) -> dict[str, int]:
     """The ids of the named experiments, adding those that the folder's table lacks.
 
-    A new id is a hash of the name, so that histories written apart can be joined later.
+    One that ``input_dir`` knows is copied from there. A new id is a hash of the name, so that histories written
+    apart can be joined later.
     """
-    wanted, ids = sorted(set(names)), {}
-    if table_exists(spark, folder, "experiments"):
-        known = read_table(spark, folder, "experiments").where(F.col("experiment_name").isin(wanted))
-        ids = dict(known.groupBy("experiment_name").agg(F.min("experiment_id")).collect())
-    added = {name: int(hashlib.sha256(name.encode()).hexdigest()[:15], 16) for name in wanted if name not in ids}
-    if added:
-        rows = [(number, name, f"{folder}/artifacts", "active") for name, number in added.items()]
-        _append(spark, folder, "experiments", rows)
-    return ids | added
-
-
-def log_runs(spark: SparkSession, folder: str, runs: Sequence[Run]) -> None:
+    wanted = set(names)
+    known = _find_experiments(spark, folder, wanted)
+    if absent := sorted(wanted - known.keys()):
+        hashed = {name: int(hashlib.sha256(name.encode()).hexdigest()[:15], 16) for name in absent}
+        added = {name: (number, name, f"{folder}/artifacts", "active") for name, number in hashed.items()}
+        added |= _find_experiments(spark, input_dir, absent)
+        _append(spark, folder, "experiments", list(added.values()))
+        known |= added
+    return {name: row[0] for name, row in known.items()}
+
+
+def log_runs(spark: SparkSession, folder: str, runs: Sequence[Run], input_dir: str | None = None) -> None:
     """Append runs to a folder's history. They are listed last, so a listed run has all its details."""
-    ids, end = ensure_experiments(spark, folder, (run.experiment for run in runs)), now_millis()
+    ids, end = ensure_experiments(spark, folder, (run.experiment for run in runs), input_dir), now_millis()
     details = {"run_params": [], "run_metrics": [], "run_tags": []}
     for run in runs:
         details["run_params"] += [(run.run_uuid, key, str(value)) for key, value in run.params.items()]

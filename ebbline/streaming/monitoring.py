@@ -39,7 +39,8 @@ def stream_batch_metrics(
 ) -> DataStreamWriter:
     """Append an entry to the quality log whenever a group has another ``batch_size`` labelled predictions.
 
-    Carried are the unfilled batch, and the last row before it, which stands for all the rows logged so far.
+    An entry's id is its batch's number within the group. Carried are the unfilled batch, and the last row before
+    it, which stands for all the rows logged so far.
     """
 
     def process(arrived: DataFrame, batch_id: int) -> None:
@@ -52,7 +53,7 @@ def stream_batch_metrics(
         filled = f"(place_total - place_total % {batch_size})"
         full = placed.where(f"place <= {filled} AND NOT is_logged")
         batched = full.withColumn("batch_no", monitoring.batch_number("place", batch_size))
-        entries = as_entries(evaluate_batches(batched, [*by, "batch_no"]))
+        entries = as_entries(evaluate_batches(batched, [*by, "batch_no"]), F.col("batch_no"))
         rest = placed.where(f"place >= {filled}").selectExpr(
             *arrived.columns,
             "place AS old_place",

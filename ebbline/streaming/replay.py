@@ -1,46 +1,94 @@
-"""Backfilling: running a streaming job over a table that is already there."""
+"""Running a streaming job over a table, and over whatever has been added to the table since the last run."""
 
+import json
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.sources import files
-from ebbline.streaming.sinks import write_once
+from ebbline.sources.tables import read_table, table_path
+from ebbline.streaming.sinks import appearing
 
-DELIVERIES = 3
+Job = Callable[[DataFrame], DataStreamWriter]
 
+# What one micro-batch takes on, at most or about.
+ROWS_PER_DELIVERY = 500_000_000
+BYTES_PER_TRIGGER = 32 << 30
 
-def replay(
-    table: DataFrame,
-    order: str,
-    folder: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Feed a table to a streaming job as files, in several deliveries along the numeric column ``order``.
+MIN_FILES_PER_DELIVERY = 4
 
-    A file source takes files in no fixed order, so each delivery is processed before the next one is moved
-    into ``inbox``. The job stops in between and resumes from its checkpoint. An interrupted replay goes on
-    where it was, and afterwards the same job can take live files from the same inbox.
+# By default a file source passes over files that are a week older than the newest.
+_ANY_AGE = "36500d"
+
+
+def _catch_up(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    return sorted(files.names(spark, folder, prefix), key=lambda name: int(name.removeprefix(prefix)))
+
+
+def _unseen_rows(table: DataFrame, now: dict[str, list], before: dict[str, list], inbox: str) -> DataFrame:
+    """The rows of the new files. Only if a file was rewritten are rows compared with those delivered."""
+    reader = table.sparkSession.read.schema(table.schema)
+    if all(now.get(path) == stamp for path, stamp in before.items()):
+        return reader.parquet(*now.keys() - before.keys()) if before else table
+    return table.exceptAll(reader.parquet(inbox, recursiveFileLookup=True))
+
+
+def _stage(rows: DataFrame, order: str, path: str, rows_per_delivery: int) -> None:
+    """Write rows as deliveries that follow each other along the numeric column ``order``."""
+    count = rows.count()
+    if count <= rows_per_delivery:
+        writer, path = rows.write, f"{path}/delivery=0"
+    else:
+        deliveries = math.ceil(count / rows_per_delivery)
+        ends = rows.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 0.05 / deliveries)
+        delivery = F.size(F.filter(F.lit(ends), lambda end: F.col(order) > end))
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", math.ceil(min(count, rows_per_delivery) / MIN_FILES_PER_DELIVERY)).parquet(path)
+
+
+def replay(table: DataFrame, order: str, folder: str, job: Job, rows_per_delivery: int = ROWS_PER_DELIVERY) -> None:
+    """Feed the rows of a Parquet table that a job has not had yet to it, in the order of a numeric column.
+
+    A file source takes files in no fixed order. So the rows are staged as deliveries of bounded size, and each is
+    processed before the next one is moved into ``inbox``. An interrupted replay goes on where it was.
     """
-    spark, inbox, pending = table.sparkSession, f"{folder}/inbox", f"{folder}/pending"
-    first, last = (end or 0 for end in table.agg(F.min(order), F.max(order)).first())
-    starts = [first + (last - first) * n // deliveries for n in range(1, deliveries)]
-    delivery = sum(((F.col(order) > start).cast("int") for start in starts), F.lit(0))
-    write_once(spark, table.withColumn("delivery", delivery).write.format("parquet").partitionBy("delivery"), pending)
-    waiting = sorted(files.names(spark, pending, "delivery="), key=lambda name: int(name.partition("=")[2]))
-    if not waiting:
-        write_once(spark, table.limit(0).write.format("parquet"), inbox)
+    spark, inbox, staged = table.sparkSession, f"{folder}/inbox", f"{folder}/staged"
     files.make_folder(spark, inbox)
     writer = job(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
 
-    def catch_up() -> None:
-        writer.trigger(availableNow=True).start().awaitTermination()
+    def deliver(load: str) -> None:
+        for name in _numbered(spark, f"{staged}/{load}", "delivery="):
+            files.rename(spark, f"{staged}/{load}/{name}", f"{inbox}/{load}-{name.removeprefix('delivery=')}")
+            _catch_up(writer)
+
+    loads, before = _numbered(spark, staged, "load-"), {}
+    if loads:
+        _catch_up(writer)
+        deliver(loads[-1])
+        before = json.loads(files.read_bytes(spark, f"{staged}/{loads[-1]}/_sources.json"))
+    now = {path: files.stamp(spark, path) for path in files.behind(table)}
+    if now != before or not loads:
+        with appearing(spark, f"{staged}/load-{len(loads)}") as draft:
+            _stage(_unseen_rows(table, now, before, inbox), order, draft, rows_per_delivery)
+            files.write_bytes(spark, f"{draft}/_sources.json", json.dumps(now).encode())
+        deliver(f"load-{len(loads)}")
 
-    if files.names(spark, inbox, ""):
-        catch_up()
-    for name in waiting:
-        files.rename(spark, f"{pending}/{name}", f"{inbox}/{name}")
-        catch_up()
+
+def follow(spark: SparkSession, input_dir: str, name: str, order: str, folder: str, job: Job) -> None:
+    """``replay`` for a job that takes rows in any order. A folder that only gains files is read where it is.
+
+    A table that is a single file can only grow by being rewritten, which a file source would miss.
+    """
+    table, path = read_table(spark, input_dir, name), table_path(input_dir, name)
+    if files.names(spark, path) and not files.exists(spark, f"{folder}/inbox"):
+        reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+        _catch_up(job(reader.option("maxFileAge", _ANY_AGE).parquet(path)))
+    else:
+        replay(table, order, folder, job)

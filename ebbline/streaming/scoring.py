@@ -1,5 +1,7 @@
 """Answering scoring requests as they arrive."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,16 +20,23 @@ def rejections_folder(folder: str) -> BatchFolder:
     return BatchFolder(f"{folder}/rejected_requests")
 
 
-def stream_score(requests: DataFrame, folder: str, panel: ModelPanel, encoding: Encoding) -> DataStreamWriter:
-    """Append every model's answer to each valid request. Invalid ones are set aside with their errors."""
-    if panel.is_empty:
-        raise NoUsableModel("No model can be used, so the scoring stream is not started.")
+def stream_answers(
+    requests: DataFrame, folder: str, score: Callable[[DataFrame], DataFrame], model_columns: Sequence[str]
+) -> DataStreamWriter:
+    """Append what ``score`` answers to the valid requests. Invalid ones are set aside with their errors."""
 
     def process(checked: DataFrame, batch_id: int) -> None:
-        scored = decide(panel.score(checked.where("is_valid"), "request_id", encoding))
-        answers = scored.select("request_id", "model_name", "received_at", "probability", "prediction", "verdict")
-        rejected = checked.where("NOT is_valid").select("request_id", "received_at", "errors")
         with cached(checked):
+            scored = decide(score(checked.where("is_valid")))
+            answers = scored.select("request_id", *model_columns, "received_at", "probability", "prediction", "verdict")
+            rejected = checked.where("NOT is_valid").select("request_id", "received_at", "errors")
             append_all({answers_folder(folder): answers, rejections_folder(folder): rejected}, batch_id)
 
     return for_each_batch(validated_requests(requests), folder, process)
+
+
+def stream_score(requests: DataFrame, folder: str, panel: ModelPanel, encoding: Encoding) -> DataStreamWriter:
+    """``stream_answers`` with a panel of stored linear models."""
+    if panel.is_empty:
+        raise NoUsableModel("No model can be used, so the scoring stream is not started.")
+    return stream_answers(requests, folder, lambda valid: panel.score(valid, "request_id", encoding), ["model_name"])

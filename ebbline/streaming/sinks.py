@@ -1,19 +1,20 @@
 """Writes for ``foreachBatch`` that are safe to repeat, since a micro-batch runs again after a failure."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ebbline.session import concurrently
-from ebbline.sources import files
-from ebbline.sources.tables import append_table, read_table, replace_table
+from ebbline.session import cached, concurrently, shuffle_partitions
+from ebbline.sources import files, snapshots
+from ebbline.sources.tables import read_table, table_path
 
-BATCHES_PER_COMPACTION = 20
+_BUCKET_COUNT = "_buckets"
 
 
 def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -21,12 +22,12 @@ def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame,
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Write a folder unless it is there already. It appears whole or not at all, as readers skip drafts."""
-    if not files.exists(spark, path):
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        writer.save(draft)
-        files.rename(spark, draft, path)
+@contextmanager
+def appearing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A draft that readers skip, which becomes the new folder ``path`` if the block succeeds."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    files.rename(spark, draft, path)
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,10 @@ class BatchFolder:
     file_format: str = "parquet"
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        write_once(df.sparkSession, df.write.format(self.file_format), f"{self.path}/batch-{batch_id}")
+        """Write a micro-batch's rows, unless an earlier attempt has."""
+        if not files.exists(df.sparkSession, path := f"{self.path}/batch-{batch_id}"):
+            with appearing(df.sparkSession, path) as draft:
+                df.write.save(draft, self.file_format)
 
     def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
         """The rows of all micro-batches, or of one."""
@@ -55,8 +59,8 @@ def append_all(writes: Mapping[BatchFolder, DataFrame], batch_id: int) -> None:
 class KeyedTable:
     """A table with one current row per key: the one that is highest in ``order``.
 
-    An upsert only appends, so it costs as much as the change and not as the table, and neither a repeated
-    nor a late row can do harm. Reading picks the current rows, and now and then they replace the table.
+    Its folder is partitioned by ``bucket``, a hash of the key, and an upsert rewrites only the buckets that it
+    touches. So any Parquet reader finds one row per key, and neither a repeated nor a late row can do harm.
     """
 
     folder: str
@@ -64,16 +68,25 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        append_table(changes, self.folder, self.name)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self.compact(changes.sparkSession)
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge in rows, of which each key should have few."""
+        spark, path = changes.sparkSession, table_path(self.folder, self.name)
+        if not files.exists(spark, path):
+            self._create(changes)
+        bucket = F.pmod(F.hash(*self.keys), F.lit(int(files.read_bytes(spark, f"{path}/{_BUCKET_COUNT}"))))
+        current = F.max_by(F.struct(*changes.columns), F.struct(*self.order)).alias("row")
+        with snapshots.replacing_partitions(spark, path) as draft, cached(changes.withColumn("bucket", bucket)) as new:
+            touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+            rows = new.unionByName(spark.read.schema(new.schema).parquet(path).where(F.col("bucket").isin(touched)))
+            merged = rows.repartition("bucket").groupBy("bucket", *self.keys).agg(current).select("bucket", "row.*")
+            merged.write.partitionBy("bucket").parquet(draft)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = read_table(spark, self.folder, self.name)
-        current = F.max_by(F.struct(*rows.drop(*self.keys).columns), F.struct(*self.order))
-        return rows.groupBy(*self.keys).agg(current.alias("row")).select(*self.keys, "row.*").select(*rows.columns)
-
-    def compact(self, spark: SparkSession) -> DataFrame:
-        """Leave only the current rows in the written table, and return them."""
-        return replace_table(self.read(spark), self.folder, self.name)
+        return read_table(spark, self.folder, self.name).drop("bucket")
+
+    def _create(self, like: DataFrame) -> None:
+        """An empty table, which keeps as many buckets as the session now has shuffle partitions."""
+        spark = like.sparkSession
+        with appearing(spark, table_path(self.folder, self.name)) as draft:
+            like.limit(0).write.parquet(f"{draft}/bucket=0")
+            files.write_bytes(spark, f"{draft}/{_BUCKET_COUNT}", str(shuffle_partitions(spark)).encode())

@@ -22,8 +22,8 @@ def rejections_folder(folder: str) -> BatchFolder:
 def stream_latest_metrics(points: DataFrame, folder: str) -> DataStreamWriter:
     """Upsert each run's latest point of each metric."""
 
-    def process(arrived: DataFrame, batch_id: int) -> None:
-        latest_metrics_table(folder).upsert(history.latest_metrics(arrived), batch_id)
+    def process(arrived: DataFrame, _: int) -> None:
+        latest_metrics_table(folder).upsert(history.latest_metrics(arrived))
 
     return for_each_batch(points, folder, process)
 
@@ -34,7 +34,7 @@ def stream_stage_changes(requests: DataFrame, folder: str, versions: DataFrame)
 
     def process(arrived: DataFrame, batch_id: int) -> None:
         changed = registry.apply_stage_changes(versions, arrived)
-        table.upsert(changed.where("change_id IS NOT NULL") if batch_id else changed, batch_id)
+        table.upsert(changed.where("change_id IS NOT NULL") if batch_id else changed)
         rejections_folder(folder).append(registry.rejected_transitions(arrived, versions), batch_id)
 
     return for_each_batch(requests, folder, process)

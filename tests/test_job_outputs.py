@@ -14,7 +14,6 @@ from ebbline.plans import preparation_sql, tracking_sql
 from ebbline.plans import shared_sql as sql
 from ebbline.plans import tracking as tracking_plans
 from ebbline.schema import CATEGORIES, NUMERIC
-from ebbline.sources import snapshots
 from ebbline.sources.quality_log import log_path, scan_metrics_log
 from ebbline.sources.tables import read_table, table_path
 from tests.awkward_tables import awkward_tables
@@ -28,7 +27,7 @@ def problems(spark, output: str, table: str) -> set[str]:
 def test_a_second_load_replaces_the_first(spark, tiny, awkward, output):
     for folder in (tiny, awkward):
         datasets.ingest_subscriber_csv(spark, folder, output)
-    ids = sorted(row.customer_id for row in read_table(spark, output, "subscribers").collect())
+    ids = sorted(row.customer_id for row in spark.read.parquet(table_path(output, "subscribers")).collect())
     report = read_table(spark, output, "load_report").select("n_rows", "n_columns", "customer_id")
     assert len(ids) == 450 and rows_of(report) == [(450, 21, first) for first in ids[:5]]
 
@@ -39,9 +38,9 @@ def test_the_holdout_is_a_fifth_and_keeps_its_feature_names(spark, tiny, awkward
     complete = by_key(run_sql(f"WITH {sql.COMPLETE} FROM complete", awkward))
     expected = pd.get_dummies(complete[[*NUMERIC, *CATEGORIES]], dtype=float)
     np.testing.assert_array_equal(np.column_stack([ours[list(NUMERIC)], np.stack(ours.indicators)]), expected)
-    holdout = by_key(read_table(spark, output, "holdout"))
+    holdout = by_key(spark.read.parquet(table_path(output, "holdout")))
     assert list(holdout.index) == list(ours.index[ours.in_snapshot]) and len(holdout) == -(-len(ours) // 5)
-    assert Encoding.load(spark, snapshots.current(spark, table_path(output, "holdout"))).names == list(expected)
+    assert Encoding.load(spark, table_path(output, "holdout")).names == list(expected)
 
 
 def test_serving_sets_aside_what_it_cannot_use(spark, awkward, output):
@@ -143,7 +142,21 @@ def test_listings_can_be_limited_to_one_experiment_or_run(spark, awkward, output
     run = numbered.first().run_uuid
     points = tracking_plans.run_metric_history(spark, awkward, run)
     assert assert_matches_sql(points, f"{tracking_sql.NUMBERED_POINTS} WHERE run_uuid = '{run}'", awkward)
-    assert history.run_params(read_table(spark, awkward, "run_params"), run).count() == 3
+    assert tracking_plans.lookup_run_params(spark, awkward, run).count() == 3
+
+
+def test_lookups_match_their_sql_and_take_names_as_plain_text(spark, small):
+    assert assert_matches_sql(tracking_plans.lookup_run_params(spark, small), tracking_sql.ONE_RUNS_PARAMS, small)
+    assert assert_matches_sql(tracking_plans.lookup_model_details(spark, small), tracking_sql.MODEL_DETAILS, small)
+    for lookup in (tracking_plans.lookup_run_params, tracking_plans.lookup_model_details):
+        assert lookup(spark, small, "' OR ''='").isEmpty()
+
+
+def test_a_model_without_a_production_version_has_no_details(spark, tmp_path):
+    stages = [("a", 9, "Production"), ("a", 10, "Staging"), ("a", 2, "Production"), ("b", 1, "production")]
+    folder = write_tables(tmp_path, model_versions=[(name, n, None, None, stage, "READY") for name, n, stage in stages])
+    assert rows_of(tracking_plans.lookup_model_details(spark, folder, "a")) == [("a", 10, None, "READY", 9)]
+    assert tracking_plans.lookup_model_details(spark, folder, "b").isEmpty()
 
 
 def test_the_command_line_saves_a_query_and_passes_options(spark, awkward, output, monkeypatch, capsys):

@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ebbline.operators.history import History
-from ebbline.sources import quality_log, tracking
+from ebbline.plans.tracking import query_database
+from ebbline.sources import files, quality_log, tracking
 from ebbline.sources.csv_files import NULL_TOKENS, export_csv, scan_csv
 from ebbline.sources.database import read_history, scan_sql
-from ebbline.sources.tables import append_table, read_table, replace_table
+from ebbline.sources.tables import append_table, read_table, replace_table, scratch_tables
 from tests.helpers import column_of, numbered, rows_of
 
 HARD_TEXTS = ["a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', " a ", "#a", ",", "\ufeffa", "\0", "x", " NA"]
@@ -50,7 +51,53 @@ def test_a_table_can_replace_itself_and_outlives_a_failed_write(spark, output):
     append_table(spark.range(1), output, "t")
     assert rows_of(read_table(spark, output, "t")) == [(0,), (10,), (11,)]
     replace_table(spark.range(5, 6), output, "t")
-    assert rows_of(read_table(spark, output, "t")) == [(5,)]
+    assert rows_of(spark.read.parquet(f"{output}/t.parquet")) == [(5,)]
+
+
+def test_a_replacement_that_dies_between_its_moves_is_finished_later(spark, output, monkeypatch):
+    def move_only_the_old_table(spark, source, target, rename=files.rename):
+        if "/new/" in source:
+            raise OSError("power cut")
+        rename(spark, source, target)
+
+    replace_table(spark.range(1), output, "t")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "rename", move_only_the_old_table)
+        replace_table(spark.range(1, 2), output, "t")
+    replace_table(read_table(spark, output, "t").selectExpr("id + 10 AS id"), output, "t")
+    assert rows_of(spark.read.parquet(f"{output}/t.parquet")) == [(11,)]
+
+
+def test_scratch_tables_are_released(spark):
+    with scratch_tables(spark) as keep:
+        (path,) = files.behind(keep(spark.range(3).coalesce(1)))
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
+def test_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path, configured):
+    configured({"spark.sql.files.maxPartitionBytes": 4000})
+    (tmp_path / "a.csv").write_text("id,x\n" + "".join(f'{n},"a,""b"""\n' for n in range(1000)))
+    whole, split = (scan_csv(spark, str(tmp_path), {"id": "int", "x": "string"}, multi_line=on) for on in (True, False))
+    assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 1 and rows_of(split) == rows_of(whole)
+
+
+def test_an_append_reads_no_earlier_line_and_gives_unique_ids(spark, output, monkeypatch):
+    metrics = (f"0.5D AS {name}" for name in ("roc_auc", "precision", "recall", "f1"))
+    batches = spark.range(6).selectExpr("string(id % 3) AS model_name", "id div 3 + 1 AS batch_no", *metrics)
+    with monkeypatch.context() as patch:
+        patch.setattr(quality_log, "scan_metrics_log", None)
+        quality_log.append_metrics_log(batches.limit(1).selectExpr("*", "100L AS entry_id"), output)
+        for _ in range(2):
+            quality_log.log_batches(batches, output)
+    assert column_of(quality_log.scan_metrics_log(spark, output), "entry_id", "entry_id") == list(range(100, 113))
+
+
+def test_an_experiment_of_the_input_keeps_its_id(spark, awkward, output):
+    known = read_table(spark, awkward, "experiments").first()
+    tracking.log_runs(spark, output, [tracking.Run(known.experiment_name, "run", 5)], awkward)
+    assert read_table(spark, output, "experiments").collect() == [known]
+    assert read_table(spark, output, "runs").first().experiment_id == known.experiment_id
 
 
 def test_the_log_starts_empty_and_keeps_earlier_entries(spark, output):
@@ -72,8 +119,8 @@ def test_logged_runs_can_be_queried(spark, output):
     for run in runs:
         tracking.log_runs(spark, output, [run])
     query = """SELECT run_uuid, param_value, metric_value, tag_value
-               FROM {experiments} JOIN {runs} USING (experiment_id) JOIN {run_params} USING (run_uuid)
-               JOIN {run_metrics} USING (run_uuid) JOIN {run_tags} USING (run_uuid)
+               FROM experiments JOIN runs USING (experiment_id) JOIN run_params USING (run_uuid)
+               JOIN run_metrics USING (run_uuid) JOIN run_tags USING (run_uuid)
                WHERE experiment_name = :name AND tag_key = 'run_name'"""
     history = History.read(spark, output)
     expected = sorted((run.run_uuid, "0.1", 0.8, run.name) for run in runs)
@@ -100,4 +147,7 @@ def test_a_database_is_read_in_slices_that_miss_no_row(spark):
     assert history.runs.rdd.getNumPartitions() == 8
     assert column_of(history.runs, "run_uuid", "run_uuid") == [None, *sorted(run_ids)]
     assert column_of(history.experiments, "experiment_id", "experiment_id") == [-3, 0, 1, 1000]
-    assert rows_of(scan_sql(history, "SELECT * FROM {runs} WHERE run_uuid = :id", {"id": "zz"})) == [("zz",)]
+    assert rows_of(query_database(spark, url, "SELECT * FROM runs WHERE run_uuid = :id;", {"id": "zz"})) == [("zz",)]
+    hex_ids = "WITH own AS (SELECT * FROM runs) SELECT * FROM own WHERE run_uuid RLIKE '^[0-9a-f]{4}$' ORDER BY 1 DESC"
+    assert [row[0] for row in query_database(spark, url, hex_ids).collect()] == ["ffff", "7fff", "2000", "0000"]
+    assert not spark.catalog.listTables()
