@@ -164,7 +164,8 @@ def test_the_logistic_grid_equals_local_fits_and_saves_its_winner(spark, tiny, o
     np.testing.assert_allclose(trials.mean_cv_auc, [np.mean(local_fold_aucs(rows, c, False)) for c in (0.1, 1, 10)])
     winner = Classifier.load(spark, model_path(output, logged_runs(spark, output).run_uuid.item()))
     expected = fit_locally(rows, trials.c[trials.is_best].item(), False)(rows)
-    np.testing.assert_allclose(winner.model.predict(np.stack(rows.inputs)), expected, atol=1e-8)
+    margins = winner.model.intercept + np.stack(rows.inputs) @ winner.model.coefficients
+    np.testing.assert_allclose(1 / (1 + np.exp(-margins)), expected, atol=1e-8)
 
 
 @pytest.mark.parametrize("job, size", [(tuning.grid_search_forest, 24), (tuning.grid_search_boosted, 48)])
