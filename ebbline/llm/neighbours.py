@@ -2,22 +2,24 @@
 
 A vector's direction from the centre of the data is rotated at random, and only the signs of its components are
 kept. With two scalars, its length and how well the signs align with it, a code gives an unbiased estimate of any
-inner product and a bound on the error. Blocks of queries meet blocks of codes, and only the vectors that may be
-among the nearest by those bounds are fetched and ranked by their true distance.
+inner product and a bound on the error. Blocks of queries meet blocks of the index, and only the vectors that may
+be among the nearest by those bounds are ranked by their true distance. That happens in the same task, so it sends
+on ``k`` rows per query however many vectors are about equally near.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ebbline.llm.arrays import binary_array, bytes_of
-from ebbline.llm.execution import map_batches, workspace
-from ebbline.operators.joins import lookup
+from ebbline.llm.execution import map_batches
 from ebbline.operators.ordering import first_rows
 from ebbline.session import shuffle_partitions
 from ebbline.sources.tables import materialize
@@ -26,13 +28,14 @@ from ebbline.sources.tables import materialize
 MIN_BITS = 256
 
 # The width of the error bounds, in standard errors of the estimate.
-CONFIDENCE = 1.9
+CONFIDENCE = 2.5
 
-CODES_PER_BLOCK = 65_536
-QUERIES_PER_BLOCK = 1024
+# The bits of all codes in a block of the index. A block of queries has a quarter as many rows.
+BITS_PER_BLOCK = 1 << 22
 
-_CODES_AT_ONCE = 1024
-_BOUNDS = "query bigint, row bigint, lower double, upper double"
+_QUERIES_AT_ONCE = 32
+_TILE = "query_block", "index_block"
+_FOUND = "query bigint, query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -62,13 +65,16 @@ def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.packbits(rotated > 0, axis=1), lengths, np.minimum(alignments, 1)
 
 
+def unpack_signs(codes: np.ndarray) -> np.ndarray:
+    return np.unpackbits(codes, axis=1) * 2.0 - 1
+
+
 def distance_bounds(
-    queries: np.ndarray, codes: np.ndarray, lengths: np.ndarray, alignments: np.ndarray, confidence: float
+    queries: np.ndarray, signs: np.ndarray, lengths: np.ndarray, alignments: np.ndarray, confidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Likely lower and upper bounds on the squared distance from each rotated query to each coded vector."""
     bits, query_lengths = queries.shape[1], np.linalg.norm(queries, axis=1, keepdims=True)
-    on_set_bits = queries @ np.unpackbits(codes, axis=1).T.astype(float)
-    products = (2 * on_set_bits - queries.sum(axis=1, keepdims=True)) * (lengths / alignments / math.sqrt(bits))
+    products = queries @ signs.T * (lengths / alignments / math.sqrt(bits))
     errors = query_lengths * (confidence * lengths * np.sqrt((1 - alignments**2) / (bits - 1)) / alignments)
     estimates = query_lengths**2 + lengths**2 - 2 * products
     # The last term covers rounding, where a code is exact.
@@ -92,54 +98,56 @@ def build_index(vectors: DataFrame, min_bits: int = MIN_BITS, seed: int = 0) ->
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimension)))[0].T
 
     def encode_batch(batch: pa.RecordBatch) -> list:
-        matrix = _matrix(batch["embedding"])
-        codes, *scalars = encode((matrix - centre) @ rotation)
+        codes, *scalars = encode((_matrix(batch["embedding"]) - centre) @ rotation)
         packed = binary_array(codes.ravel(), np.arange(len(batch) + 1) * codes.shape[1])
-        return [*batch.columns, [xxhash.xxh3_128_digest(vector) for vector in matrix], packed, *scalars]
+        return [*batch.columns, packed, *scalars]
 
-    schema = f"{usable.schema.toDDL()}, digest binary, code binary, length double, alignment double"
+    schema = f"{usable.schema.toDDL()}, code binary, length double, alignment double"
     coded = map_batches(usable, encode_batch, schema).withColumn("row", F.monotonically_increasing_id())
     return BitIndex(materialize(coded), centre, rotation)
 
 
-def _bounded_candidates(
-    index: BitIndex, queries: DataFrame, codes: DataFrame, k: int, confidence: float, blocks: tuple[int, int]
-) -> DataFrame:
-    """Per tile and query, the rows whose lower bound does not exceed the tile's ``k``-th lowest upper bound."""
-    centre, rotation = index.centre, index.rotation
+def rerank(
+    query: np.ndarray, vectors: np.ndarray, lower: np.ndarray, upper: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and true distances of the vectors that, by their bounds, may be among the ``count`` nearest.
+
+    The vectors with the lowest upper bounds show a distance that ``count`` vectors are within.
+    """
 
-    def search_tile(asking: pa.Table, coded: pa.Table) -> pa.Table:
-        found, own_rows = [[np.zeros(0, int)] * 2 + [np.zeros(0)] * 2], asking["row"].to_numpy()
-        best = np.full((len(asking), k), np.inf)
-        rotated = (_matrix(asking["embedding"].combine_chunks()) - centre) @ rotation if len(asking) else None
-        for part in coded.combine_chunks().to_batches(_CODES_AT_ONCE) if len(asking) and len(coded) else ():
-            rows, packed = part["row"].to_numpy(), bytes_of(part["code"])[0].reshape(len(part), -1)
-            scalars = part["length"].to_numpy(), part["alignment"].to_numpy()
-            lower, upper = distance_bounds(rotated, packed, *scalars, confidence)
-            is_other = own_rows[:, None] != rows
-            best = np.partition(np.hstack([best, np.where(is_other, upper, np.inf)]), k - 1, axis=1)[:, :k]
-            query, code = np.nonzero(is_other & (lower <= best[:, -1:]))
-            found.append([query, rows[code], lower[query, code], upper[query, code]])
-        query, rows, lower, upper = map(np.concatenate, zip(*found))
-        table = pa.table({"query": own_rows[query], "row": rows, "lower": lower, "upper": upper})
-        return table.filter(pa.array(lower <= best[query, -1]))
-
-    def dealt(rows: DataFrame, own: int) -> DataFrame:
-        """Rows in their own block of one side, copied to every block of the other."""
-        tile = {f"block_{own}": F.pmod(F.hash("row"), F.lit(blocks[own]))}
-        tile[f"block_{1 - own}"] = F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1)))
-        return rows.withColumns(tile).repartition(shuffle_partitions(rows.sparkSession), "block_0", "block_1")
-
-    tiles = dealt(queries, 0).groupBy("block_0", "block_1").cogroup(dealt(codes, 1).groupBy("block_0", "block_1"))
-    return tiles.applyInArrow(search_tile, _BOUNDS)
+    def distances(places: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.square(vectors[places] - query).sum(axis=1))
+
+    promising = np.argpartition(upper, min(count, len(upper)) - 1)[:count]
+    may_be_near = ~(lower > distances(promising).max() ** 2)
+    may_be_near[promising] = True
+    chosen = np.flatnonzero(may_be_near)
+    return chosen, distances(chosen)
+
+
+def _search(asking: pa.Table, rotated: np.ndarray, block: pa.Table, k: int, confidence: float) -> Iterator[tuple]:
+    """Each query's ``k`` nearest other rows in one block of the index."""
+    signs = unpack_signs(bytes_of(block["code"].combine_chunks())[0].reshape(len(block), -1))
+    rows, ids, *scalars = (block[name].to_numpy() for name in ("row", "vec_id", "length", "alignment"))
+    originals, vectors = (_matrix(table["embedding"].combine_chunks()) for table in (asking, block))
+    groups = (rotated[first : first + _QUERIES_AT_ONCE] for first in range(0, len(rotated), _QUERIES_AT_ONCE))
+    bounds = (pair for group in groups for pair in zip(*distance_bounds(group, signs, *scalars, confidence)))
+    for row, query_id, query, pair in zip(asking["row"].to_pylist(), asking["vec_id"].to_pylist(), originals, bounds):
+        # One more than asked for, since the query's own row may be in the block.
+        chosen, scores = rerank(query, vectors, *pair, k + 1)
+        order = np.lexsort((ids[chosen], scores))
+        yield from ((row, query_id, ids[chosen[n]], scores[n]) for n in order[rows[chosen[order]] != row][:k])
+
+
+def _tiles(rows: DataFrame, side: int, blocks: list[int]) -> GroupedData:
+    """Deal rows into the blocks of their side, and copy them to every block of the other side."""
+    own, other = F.pmod(F.hash("row"), F.lit(blocks[side])), F.sequence(F.lit(0), F.lit(blocks[1 - side] - 1))
+    dealt = rows.withColumns({_TILE[side]: own, _TILE[1 - side]: F.explode(other)})
+    return dealt.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
 
 def nearest_neighbours(
-    index: BitIndex,
-    is_query: Column,
-    k: int = 10,
-    confidence: float = CONFIDENCE,
-    block_sizes: tuple[int, int] = (QUERIES_PER_BLOCK, CODES_PER_BLOCK),
+    index: BitIndex, is_query: Column, k: int = 10, confidence: float = CONFIDENCE, block_bits: int = BITS_PER_BLOCK
 ) -> DataFrame:
     """For each indexed row that ``is_query``, its ``k`` nearest other rows, or all if there are fewer.
 
@@ -147,19 +155,17 @@ def nearest_neighbours(
     vectors in double precision. Ties go to the lower ``vec_id``. A repeated row is a neighbour of its copies at
     distance 0, and a repeated query is answered as often as it occurs. An empty index gives an empty result.
     """
-    with workspace(index.rows.sparkSession) as keep:
-        queries = keep(index.rows.where(is_query).select("row", "vec_id", "embedding"))
-        # Ties go to the lowest ids, so any further copies of a vector can be nobody's neighbours.
-        eligible = first_rows(index.rows.drop("embedding"), ["digest"], ["vec_id", "row"], k + 1, "copy")
-        codes = keep(eligible.select("row", "code", "length", "alignment"))
-        blocks = tuple(max(1, -(-side.count() // size)) for side, size in zip((queries, codes), block_sizes))
-        bounded = keep(_bounded_candidates(index, queries.drop("vec_id"), codes, k, confidence, blocks))
-        best = first_rows(bounded, ["query"], ["upper"], k, "place").groupBy("query").agg(F.max("upper").alias("reach"))
-        chosen = bounded.join(best, "query").where("lower <= reach").select("query", "row")
-        asked = queries.selectExpr("row AS query", "vec_id AS query_id", "embedding AS asked")
-        pairs = lookup(chosen, index.rows.select("row", "vec_id", "embedding"), ["row"]).join(asked, "query")
-        squares = "zip_with(asked, embedding, (a, b) -> (double(a) - double(b)) * (double(a) - double(b)))"
-        distance = f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square)) AS score"
-        scored = pairs.selectExpr("query", "query_id", "vec_id", distance)
-        ranked = first_rows(scored, ["query"], ["score", "vec_id"], k, "rank")
-        return materialize(ranked.select("query_id", "rank", "vec_id", "score"))
+    queries = materialize(index.rows.where(is_query).select("row", "vec_id", "embedding"))
+    centre, rotation = index.centre, index.rotation
+    blocks = [1 + size * rotation.shape[1] // block_bits for size in (4 * queries.count(), index.rows.count())]
+    layout = to_arrow_schema(StructType.fromDDL(_FOUND))
+
+    def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(asking) and len(block)):
+            return layout.empty_table()
+        rotated = (_matrix(asking["embedding"].combine_chunks()) - centre) @ rotation
+        found = _search(asking, rotated, block, k, confidence)
+        return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in found], layout)
+
+    found = _tiles(queries, 0, blocks).cogroup(_tiles(index.rows, 1, blocks)).applyInArrow(search_tile, _FOUND)
+    return first_rows(found, ["query"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")

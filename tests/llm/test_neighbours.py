@@ -3,8 +3,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm import queries
-from ebbline.llm.neighbours import CONFIDENCE, build_index, distance_bounds, encode, nearest_neighbours
+from ebbline.llm import neighbours, queries
+from ebbline.llm.neighbours import build_index, nearest_neighbours
 from ebbline.sources.tables import small_table
 from tests.helpers import assert_rows
 
@@ -31,11 +31,13 @@ def test_estimates_are_unbiased_and_the_bounds_mostly_hold_and_prune():
     draw = np.random.default_rng(0)
     rotation = np.linalg.qr(draw.standard_normal((256, 64)))[0].T
     vectors, asked = draw.standard_normal((5000, 64)) @ rotation, draw.standard_normal((20, 64)) @ rotation
-    lower, upper = distance_bounds(asked, *encode(vectors), CONFIDENCE)
+    codes, *scalars = neighbours.encode(vectors)
+    lower, upper = neighbours.distance_bounds(asked, neighbours.unpack_signs(codes), *scalars, neighbours.CONFIDENCE)
     true = ((asked[:, None] - vectors) ** 2).sum(axis=2)
     assert ((lower + upper) / 2 - true).mean() == pytest.approx(0, abs=0.1)
-    assert ((lower <= true) & (true <= upper)).mean() > 0.93
-    assert (lower <= np.sort(upper, axis=1)[:, 9:10]).mean() < 0.1
+    assert ((lower <= true) & (true <= upper)).mean() > 0.98
+    chosen = [neighbours.rerank(query, vectors, *bounds, 10)[0] for query, *bounds in zip(asked, lower, upper)]
+    assert np.mean(list(map(len, chosen))) < 0.05 * len(vectors)
 
 
 def test_recall_over_many_blocks_with_a_flood_of_copies(spark):
@@ -43,7 +45,7 @@ def test_recall_over_many_blocks_with_a_flood_of_copies(spark):
     vectors = 50 + draw.standard_normal((12, 40))[draw.integers(12, size=3000)] * 3 + draw.standard_normal((3000, 40))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    found, expected = search(spark, rows, 50, block_sizes=(25, 600)).collect(), brute_force(rows, 50)
+    found, expected = search(spark, rows, 50, block_bits=200 * 256).collect(), brute_force(rows, 50)
     assert len(found) == len(expected) and recall(found, expected) >= 0.99
     assert_rows([tuple(row) for row in found if row[0] % 3 == 0], [row for row in expected if row[0] % 3 == 0])
 
