@@ -80,9 +80,8 @@ def _documents(reader: PlaneReader, start: int, between: tuple[int, int] | None)
     rows = np.arange(len(index))
     if between:
         rows = rows[index["has_id"] & (index["doc_id"] >= between[0]) & (index["doc_id"] <= between[1])]
-    batch_of = offsets[rows] * ID_TYPE.itemsize // BATCH_BYTES
-    for batch in np.unique(batch_of):
-        own = rows[batch_of == batch]
+    _, batch_starts = np.unique(offsets[rows] * ID_TYPE.itemsize // BATCH_BYTES, return_index=True)
+    for own in np.split(rows, batch_starts)[1:]:
         bounds = offsets[own[0] : own[-1] + 2]
         ids = binary_array(reader.ids(bounds[0], bounds[-1]), bounds - bounds[0])
         yield [pa.array(index["doc_id"][own], mask=~index["has_id"][own]), start + bounds[:-1], ids]
