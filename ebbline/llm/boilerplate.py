@@ -50,6 +50,11 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, keep: K
     return confirmed.unionByName(possible.where(is_certain).withColumn("is_exact", F.lit(False)))
 
 
+def _after_first(lines: DataFrame) -> DataFrame:
+    at = F.struct("doc", "place")
+    return lookup(lines, lines.groupBy("line").agg(F.min(at).alias("first")), ["line"]).where(at != F.col("first"))
+
+
 def _without_lines(places: Column) -> Column:
     """The text without the lines at some ascending places."""
 
@@ -65,19 +70,25 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    spare_first: bool = False,
     count_as: str | None = None,
 ) -> DataFrame:
     """Every row with all its columns, and its text without the lines found on at least ``min_sites`` sites.
 
-    Lines end at a line feed and are compared without outer white space. ``count_as`` names a column for the
-    number of lines removed. Blank lines and null or empty texts stay as they are, and a text of nothing but
-    boilerplate becomes empty. A null site is no site, but its rows are cleaned too. Repeated rows add no site and
-    are all cleaned alike, whatever their ids. Texts are read whole, and an empty table gives an empty result.
+    Lines end at a line feed and are compared without outer white space. With ``spare_first`` each such line stays
+    where it first occurs, by ``doc_id``, so an article that many sites have copied is not lost to the corpus.
+    ``count_as`` names a column for the number of lines removed.
+
+    Blank lines and null or empty texts stay as they are, and a text of nothing but boilerplate becomes empty. A
+    null site is no site, but its rows are cleaned too. Repeated rows add no site and are all cleaned alike, and a
+    null id counts as the lowest. Texts are read whole, and an empty table gives an empty result.
     """
     with workspace(docs.sparkSession) as keep:
         lines = keep(_lines(docs, site))
         widespread = keep(widespread_lines(lines, min_sites, sketch_bits, keep).select("line"))
         removed = lookup(lines.drop("site"), widespread, ["line"], "left_semi")
+        if spare_first:
+            removed = _after_first(keep(removed))
         notes = materialize(removed.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
     def clean(rows: DataFrame, note: Column) -> DataFrame:

@@ -32,6 +32,12 @@ def test_spread_over_sites_decides_and_frequency_does_not(spark):
     assert (5, "", "site0") in result and sum("On two" in (text or "") for _, text, _ in result) == 60
 
 
+def test_the_first_occurrence_can_be_spared(spark):
+    rows = [(3, "Story\nMenu", "a"), (2, "Story\nMenu\nStory", "b"), (1, "Menu\nOwn", "c"), (4, "Story", "c")]
+    spared = remove_boilerplate(documents(spark, rows), min_sites=3, spare_first=True, count_as="n")
+    assert_rows(spared.select("doc_id", "text", "n"), [(1, "Menu\nOwn", 0), (2, "Story", 2), (3, "", 2), (4, "", 1)])
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [*range(990, 1010), 5, 700, 1400, 5000]
     lines = spark.createDataFrame([(n,) for n in spreads], "line int")

@@ -16,7 +16,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, output, word_tokenizer):
     placed = corpus_pipeline.run(spark, output).collect()
 
     long_enough = {row for row in odd_rows() if len((row[1] or "").encode().split()) >= 10}
-    kept = [*clean, (23, leaky.replace("9f3a7c1e5b2d8f4a60", MASK)), *long_enough]
+    kept = [rows[0], *clean[1:], (23, leaky.replace("9f3a7c1e5b2d8f4a60", MASK)), *long_enough]
     expected = [
         (doc_id, ids[start : start + 4 * 4096])
         for doc_id, ids in library_ids(kept, word_tokenizer, 1)
