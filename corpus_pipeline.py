@@ -24,8 +24,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Every document stays."""
-    return remove_boilerplate(docs)
+    """Remove the lines that many sources share, except where each first occurs. Every document stays."""
+    return remove_boilerplate(docs, spare_first=True)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
