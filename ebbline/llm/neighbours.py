@@ -34,6 +34,7 @@ CONFIDENCE = 2.5
 BITS_PER_BLOCK = 1 << 22
 
 _QUERIES_AT_ONCE = 32
+_FIRST_LOOKS = 3
 _TILE = "query_block", "index_block"
 _FOUND = "query bigint, query_id bigint, vec_id bigint, score double"
 
@@ -112,14 +113,15 @@ def rerank(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places and true distances of the vectors that, by their bounds, may be among the ``count`` nearest.
 
-    The vectors with the lowest upper bounds show a distance that ``count`` vectors are within.
+    A few vectors with the lowest upper bounds are measured first, to find a distance that ``count`` are within.
     """
 
     def distances(places: np.ndarray) -> np.ndarray:
         return np.sqrt(np.square(vectors[places] - query).sum(axis=1))
 
-    promising = np.argpartition(upper, min(count, len(upper)) - 1)[:count]
-    may_be_near = ~(lower > distances(promising).max() ** 2)
+    first_looks = min(_FIRST_LOOKS * count, len(upper))
+    promising = np.argpartition(upper, first_looks - 1)[:first_looks]
+    may_be_near = ~(lower > np.sort(distances(promising))[:count][-1] ** 2)
     may_be_near[promising] = True
     chosen = np.flatnonzero(may_be_near)
     return chosen, distances(chosen)
