@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ from ebbline.sources import files
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
-REMEMBERED_WORDS = 400_000
-_STRINGS_PER_CALL = 2048
+REMEMBERED_WORDS = 1_000_000
+
+# Few enough results at a time that they are gone before the garbage collector looks at them.
+_STRINGS_PER_CALL = 256
+_BYTES_PER_WORD = 32
 _SPACING_PROBE = " It's  two\tWords,\n\nand 12 more. "
 
 
@@ -44,25 +48,38 @@ def _encode_each(strings: pa.Array, encode: Encode) -> pa.Array:
 
 
 class WordMemo:
-    """Encodes each distinct word once. When it is full, it forgets the half that it has used least."""
+    """Encodes each distinct word once. When it has too many words or bytes, it forgets the half that it has used least."""
 
     def __init__(self, encode: Encode, capacity: int = REMEMBERED_WORDS):
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, int)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
 
     def ids(self, words: pa.Array, offsets: np.ndarray) -> pa.Array:
         """The ids of each run of words."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        places = coded.indices[known:]
-        ids = pa.concat_arrays([self._ids, _encode_each(coded.dictionary[known:], self._encode)])
-        uses = np.bincount(places.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        self._words, self._ids, self._uses = coded.dictionary, ids, uses
-        if len(ids) > self._capacity:
-            kept = np.argsort(-uses, kind="stable")[: self._capacity // 2]
-            self._words, self._ids, self._uses = self._words.take(kept), ids.take(kept), uses[kept]
-        return concatenate_runs(ids.take(places), offsets)
+        coded = words.cast(pa.string()).dictionary_encode()
+        places = self._remember(coded.dictionary)
+        ids = self._ids.take(places).take(coded.indices)
+        self._uses[places] += 1
+        if len(self._words) > self._capacity or self._ids.nbytes > self._capacity * _BYTES_PER_WORD:
+            self._forget()
+        return concatenate_runs(ids, offsets)
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The places of some words, after encoding the new ones. Only these few words are put in a hash table."""
+        asked, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, _encode_each(new, self._encode)])
+        self._words, self._uses = pa.concat_arrays([self._words, new]), np.pad(self._uses, (0, len(new)))
+        return places
+
+    def _forget(self) -> None:
+        most_used = np.argsort(-self._uses, kind="stable")[: self._capacity // 2]
+        sizes = pc.binary_length(self._ids).to_numpy()[most_used]
+        kept = most_used[sizes.cumsum() <= self._capacity * _BYTES_PER_WORD // 2]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
 
 class TextEncoder:
