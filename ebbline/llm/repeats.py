@@ -11,14 +11,16 @@ its own (see ``interval_tree``). Three things keep that small and even, without
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.documents import concatenated, document_key, let, outside, revise, text_or_empty
-from ebbline.llm.execution import map_groups, workspace
-from ebbline.llm.interval_tree import Repeat, maximal_repeats
+from ebbline.llm.execution import map_batches, map_groups, workspace
+from ebbline.llm.interval_tree import Repeat, common_prefix, maximal_repeats
 from ebbline.llm.segments import cut_segments
 from ebbline.operators.joins import lookup
 from ebbline.sources.tables import Keep, materialize
@@ -29,6 +31,8 @@ MAX_BUCKET_SEGMENTS = 2048
 
 # Each new cut leaves this many times fewer bytes of a window outside its anchor.
 _NARROWING = 18
+
+_REACH_GROWTH = 64
 _FOUND = "bucket bigint, digest bigint, offset int, length int, piece binary"
 
 # Turns a bucket's segments and repeats into (segment number, offset in it, length, hash of the string).
@@ -53,19 +57,23 @@ def _covered_part(segments: list, repeats: Iterable[Repeat]) -> Iterator[tuple]:
         yield member, segments[member].anchor - before, before + furthest_on[member], None
 
 
+def _fetch(wanted: DataFrame, texts: DataFrame, make: Callable[[Column, Column], Column]) -> DataFrame:
+    """The fields of ``make(text, row)`` for each wanted row, from one join row per ``doc``."""
+    listed = wanted.groupBy("doc").agg(F.collect_list(F.struct(*wanted.drop("doc").columns)).alias("wanted"))
+    fetched = let(F.col("text"), lambda text: F.transform("wanted", lambda row: make(text, row)))
+    return texts.join(listed, "doc").select(F.inline(fetched))
+
+
 def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct segment once, with its number of copies and the bytes of one of them."""
-    example = F.min(F.struct("doc", "start", "size", "anchor")).alias("at")
+    example = F.min(F.struct("doc", "start", "size", "anchor")).alias("example")
     distinct = segments.groupBy("bucket", "digest").agg(F.sum("copies").alias("copies"), example)
-    wanted = distinct.groupBy("at.doc").agg(F.collect_list(F.struct(*distinct.columns)).alias("wanted"))
 
-    def fetch(text: Column, one: Column) -> Column:
-        labels = (one[name].alias(name) for name in ("bucket", "digest", "copies"))
-        content = F.substring(text, one.at.start + 1, one.at.size)
-        return F.struct(*labels, one.at.anchor.alias("anchor"), content.alias("text"))
+    def with_bytes(text: Column, row: Column) -> Column:
+        labels = (row[name].alias(name) for name in ("bucket", "digest", "copies", "anchor"))
+        return F.struct(*labels, F.substring(text, row.start + 1, row.size).alias("text"))
 
-    fetched = let(F.col("text"), lambda text: F.transform("wanted", lambda one: fetch(text, one)))
-    return texts.join(wanted, "doc").select(F.inline(fetched)).distinct()
+    return _fetch(distinct.select("bucket", "digest", "copies", "example.*"), texts, with_bytes).distinct()
 
 
 @dataclass(frozen=True)
@@ -77,8 +85,7 @@ class _Search:
 
     def in_documents(self, docs: DataFrame) -> DataFrame:
         """``doc``, ``start``, ``length`` and ``piece`` for everything that the report gives."""
-        texts = docs.select(document_key().alias("doc"), F.lit(1).alias("copies"), _utf8().alias("text"))
-        return self._in_texts(texts, min(ANCHOR_BYTES, (self.min_bytes + 3) // 4))
+        return self._in_texts(_texts(docs), min(ANCHOR_BYTES, (self.min_bytes + 3) // 4))
 
     def _in_texts(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         segments = self.keep(cut_segments(texts, self.min_bytes, anchor_bytes))
@@ -114,6 +121,10 @@ def _utf8() -> Column:
     return text_or_empty().cast("binary")
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("doc"), F.lit(1).alias("copies"), _utf8().alias("text"))
+
+
 def _merge_spans(spans: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Join spans with ``start`` and ``length`` that overlap or touch into ones with ``start`` and ``end``."""
     end, ordered = F.col("start") + F.col("length"), Window.partitionBy(*by).orderBy("start")
@@ -122,27 +133,66 @@ def _merge_spans(spans: DataFrame, by: Sequence[str], *aggregates: Column) -> Da
     return runs.groupBy(*by, "run").agg(F.min("start").alias("start"), F.max(end).alias("end"), *aggregates)
 
 
+def _stitched(pieces: DataFrame, keep: Keep) -> DataFrame:
+    """Join the overlapping pieces of a repeat that neighbouring anchors found. Their occurrences lie alike."""
+    firsts = pieces.groupBy("piece").agg(F.min(F.struct("doc", "start")).alias("first"))
+    placed = lookup(pieces, firsts, ["piece"]).withColumn("shift", F.expr("start - first.start"))
+    layout = F.sum(F.xxhash64("doc", "shift").cast("decimal(20)")).alias("layout")
+    layouts = placed.groupBy("piece", "first.doc", "first.start", "length").agg(layout)
+    joined = _merge_spans(layouts, ["doc", "layout"], F.min_by("piece", "start").alias("piece"))
+    return lookup(pieces.drop("length"), joined.selectExpr("piece", "end - start AS length"), ["piece"])
+
+
+def _agreement(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Per ``piece``, for how many bytes ``back`` and ``on``, up to ``reach``, all its occurrences agree.
+
+    That is as far as the lowest and the highest context agree. Contexts are in hex, which Spark can reverse.
+    """
+
+    def contexts(text: Column, row: Column) -> Column:
+        back = F.least(row.start, F.lit(reach))
+        before = F.reverse(F.hex(F.substring(text, row.start - back + 1, back))).alias("before")
+        after = F.hex(F.substring(text, row.start + row.length + 1, reach)).alias("after")
+        return F.struct(row.piece.alias("piece"), before, after)
+
+    def measure(batch: pa.RecordBatch) -> list:
+        pieces, *ends = (column.cast(pa.binary()).to_pylist() for column in batch.columns)
+        return [pieces, *([common_prefix(*pair) // 2 for pair in zip(*side)] for side in (ends[:2], ends[2:]))]
+
+    extremes = (end(side) for side in ("before", "after") for end in (F.min, F.max))
+    per_piece = _fetch(occurrences, texts, contexts).groupBy("piece").agg(*extremes)
+    return map_batches(per_piece, measure, "piece binary, back int, on int")
+
+
+def _extended(occurrences: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+    """Grow the repeats that end where a segment did, until their extensions are diverse on both sides."""
+    finished, reach = [], 1
+    while not (finished and occurrences.isEmpty()):
+        measured = lookup(occurrences, _agreement(occurrences, texts, reach), ["piece"])
+        ends = "start - back AS start", "length + back + `on` AS length", f"{reach} IN (back, `on`) AS may_grow"
+        grown = keep(measured.selectExpr("piece", "doc", *ends))
+        finished.append(grown.where("NOT may_grow"))
+        occurrences, reach = grown.where("may_grow"), reach * _REACH_GROWTH
+    return reduce(DataFrame.union, finished).drop("may_grow")
+
+
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket_segments: int = MAX_BUCKET_SEGMENTS
 ) -> DataFrame:
-    """Repeated strings with all their occurrences: ``group``, ``n_occurrences``, ``doc_id``, ``start``, ``length``.
+    """Maximal repeats with all their occurrences: ``group``, ``n_occurrences``, ``doc_id``, ``start``, ``length``.
 
-    Places count UTF-8 bytes from 0. A string reaches as far as all its occurrences agree, except that a long
-    stretch which has further occurrences is a group of its own and interrupts it. Together the groups cover just
-    the bytes that ``remove_repeats`` removes, and odd input is treated as it is there.
+    Places count UTF-8 bytes from 0. No repeat can grow at either end without losing an occurrence. Every repeated
+    string of ``min_bytes`` lies in a listed repeat that occurs just as often, so the groups cover the bytes that
+    ``remove_repeats`` removes. Odd input is treated as it is there.
     """
     with workspace(docs.sparkSession) as keep:
         pieces = keep(_Search(min_bytes, max_bucket_segments, _every_occurrence, keep).in_documents(docs))
-        firsts = pieces.groupBy("piece").agg(F.min(F.struct("doc", "start")).alias("first"))
-        placed = keep(lookup(pieces, firsts, ["piece"]).withColumn("shift", F.expr("start - first.start")))
-        # Neighbouring anchors find overlapping pieces of one repeat, whose occurrences lie the same way.
-        layout = F.sum(F.xxhash64("doc", "shift").cast("decimal(20)")).alias("layout")
-        layouts = placed.groupBy("piece", "first.doc", "first.start", "length").agg(layout, F.count("*").alias("n"))
-        joined = _merge_spans(layouts, ["doc", "layout", "n"], F.min_by("piece", "start").alias("piece"))
-        groups = joined.selectExpr("piece", "n AS n_occurrences", "end - start AS length")
-        members = lookup(placed.select("piece", "doc", "start"), groups, ["piece"])
+        maximal = _extended(keep(_stitched(pieces, keep)), _texts(docs), keep)
+        first = F.min(F.struct("doc", "start", "length")).alias("first")
+        found = maximal.groupBy("piece").agg(first, F.count("*").alias("n_occurrences"))
+        distinct = found.groupBy("first", "n_occurrences").agg(F.min("piece").alias("piece"))
         columns = "hex(piece) AS group", "n_occurrences", "doc.id AS doc_id", "start", "length"
-        return materialize(members.selectExpr(*columns))
+        return materialize(lookup(maximal, distinct, ["piece"]).selectExpr(*columns))
 
 
 def remove_repeats(

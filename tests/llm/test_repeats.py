@@ -59,15 +59,16 @@ def test_removal_matches_brute_force_however_buckets_are_split(spark, max_bucket
     assert_rows(remove_repeats(documents(spark, rows), 40, max_bucket_segments), trimmed(rows, 40))
 
 
-def test_a_group_lists_every_occurrence_of_a_whole_passage(spark):
-    passage, size = prose(1, 200), len(prose(1, 200).encode())
-    rows = [(1, f"A{passage}B"), (2, f"CD{passage}E{passage}"), (3, passage), (4, prose(4, 200))]
+def test_a_passage_and_the_copies_around_it_are_one_group_each(spark):
+    before, passage, after = (prose(n, 300).encode("ascii", "replace")[:1000].decode() for n in range(3))
+    rows = [(1, before + passage + after), (2, before + passage + after), (3, f"AB{passage}C{passage}"), (4, "other")]
     found = repeat_groups(documents(spark, rows), 40).collect()
-    assert len({row.group for row in found}) == 1
-    assert_rows([row[1:] for row in found], [(4, 1, 1, size), (4, 2, 2, size), (4, 2, size + 3, size), (4, 3, 0, size)])
+    assert len({row.group for row in found}) == 2
+    passages = [(4, 1, 1000, 1000), (4, 2, 1000, 1000), (4, 3, 2, 1000), (4, 3, 1003, 1000)]
+    assert_rows([row[1:] for row in found], [(2, 1, 0, 3000), (2, 2, 0, 3000), *passages])
 
 
-def test_groups_are_complete_and_cover_what_is_removed(spark):
+def test_groups_are_maximal_and_complete_and_cover_what_is_removed(spark):
     rows, groups, covered = tangled_rows(), defaultdict(set), defaultdict(set)
     texts = {doc_id: text.encode() for doc_id, text in rows}
     for group, count, doc_id, start, length in repeat_groups(documents(spark, rows), 40).collect():
@@ -77,6 +78,13 @@ def test_groups_are_complete_and_cover_what_is_removed(spark):
         holding = {doc_id: text for doc_id, text in texts.items() if string in text}
         everywhere = {(n, at) for n, text in holding.items() for at in range(len(text)) if text.startswith(string, at)}
         assert places == everywhere and count == len(places) > 1
+        for offset in (-1, len(string)):
+            extensions = {texts[doc_id][start + offset : start + offset + 1] for doc_id, start in places}
+            assert len(extensions) > 1 or b"" in extensions
+    windows = Counter(text[at : at + 40] for text in texts.values() for at in range(len(text) - 39))
+    listed = {(string[at : at + 40], count) for _, count, string in groups for at in range(len(string) - 39)}
+    assert {entry for entry in windows.items() if entry[1] > 1} <= listed
+    assert len({string for _, _, string in groups}) == len(groups)
     for doc_id, _, spans, _ in trimmed(rows, 40):
         assert covered[doc_id] == {place for span in spans for place in range(*span)}
 
