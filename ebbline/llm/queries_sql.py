@@ -1,17 +1,22 @@
 """What the corpus queries return, in DuckDB SQL, as far as SQL can state it."""
 
 TEXTS_WITHOUT_BOILERPLATE = """
-WITH lines AS (
-    SELECT doc_id, source, line, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
-    FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, place)
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, source, text FROM documents),
+lines AS (
+    SELECT row_no, source, line, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
+    FROM numbered, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, place)
 ),
 widespread AS (
     SELECT trimmed, true AS is_boilerplate FROM lines WHERE trimmed != ''
     GROUP BY trimmed HAVING count(DISTINCT source) >= 10
+),
+cleaned AS (
+    SELECT row_no, count(is_boilerplate) AS n_lines_removed,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_boilerplate IS NULL), '') AS text
+    FROM lines LEFT JOIN widespread USING (trimmed) GROUP BY row_no
 )
-SELECT doc_id, count(is_boilerplate) AS n_lines_removed,
-       coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_boilerplate IS NULL), '') AS text
-FROM lines LEFT JOIN widespread USING (trimmed) GROUP BY doc_id
+SELECT doc_id, coalesce(n_lines_removed, 0) AS n_lines_removed, cleaned.text
+FROM numbered LEFT JOIN cleaned USING (row_no)
 """
 
 # The CRC-32 of the digits of an id, a bit at a time.
