@@ -23,7 +23,7 @@ from ebbline.operators.history import History, best_trials, list_experiments
 from ebbline.operators.monitoring import assign_batches
 from ebbline.schema import FAMILY_EXPERIMENTS, KEY
 from ebbline.session import concurrently, new_folder
-from ebbline.sources.tables import read_table, replace_table, scratch_tables, small_table
+from ebbline.sources.tables import materialize, read_table, releases_scratch, replace_table, small_table
 from ebbline.sources.tracking import model_path
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,7 @@ def _report_skipped(history: History, names: list[str], output_dir: str) -> None
     replace_table(table, output_dir, "skipped_experiments")
 
 
+@releases_scratch
 def deploy_best_trials(
     spark: SparkSession,
     input_dir: str,
@@ -88,11 +89,10 @@ def deploy_best_trials(
 
     run_of = F.create_map(*(F.lit(part) for name, trial in trials.items() for part in (name, trial.run_uuid)))
     scored = score_all_models(assign_batches(prepared.test, [], [KEY]), loaded)
-    with scratch_tables(spark) as keep:
-        scores = keep(scored.select("model_name", "batch_no", "label", "probability"))
-        of_trial = {"experiment_name": F.col("model_name"), "run_uuid": run_of[F.col("model_name")]}
-        log_trial_batches(scores.withColumns(of_trial), output_dir)
-        results, n_train = steps.evaluations(scores), prepared.train.count()
+    scores = materialize(scored.select("model_name", "batch_no", "label", "probability"))
+    of_trial = {"experiment_name": F.col("model_name"), "run_uuid": run_of[F.col("model_name")]}
+    log_trial_batches(scores.withColumns(of_trial), output_dir)
+    results, n_train = steps.evaluations(scores), prepared.train.count()
     rows = [
         (name, experiments[name], trial.run_uuid, trial.mean_cv_auc, json.dumps(params[name]), n_train)
         + tuple(results[name][figure] for figure in ("n_rows", *CELLS, "roc_auc"))

@@ -13,7 +13,7 @@ from ebbline.schema import KEY, MONITORED_METRICS
 from ebbline.session import new_folder
 from ebbline.sources import snapshots
 from ebbline.sources.quality_log import append_metrics_log, log_batches, log_path, scan_metrics_log, typed_entries
-from ebbline.sources.tables import append_table, materialize, read_table, replace_tables
+from ebbline.sources.tables import append_table, materialize, read_table, releases_scratch, replace_tables
 from ebbline.sources.tracking import now_millis
 
 MODEL = ["model_name"]
@@ -68,6 +68,7 @@ def append_and_read_monitor_log(spark: SparkSession, input_dir: str, output_dir:
     return scan_metrics_log(spark, path)
 
 
+@releases_scratch
 def report_on_log(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Report each model's current quality and drift from a JSON Lines log, into ``monitoring_report``.
 

@@ -7,7 +7,7 @@ from ebbline.operators import registry
 from ebbline.operators.history import History
 from ebbline.schema import PRODUCTION
 from ebbline.session import new_folder
-from ebbline.sources.tables import materialize, read_table, read_tables, replace_table, replace_tables
+from ebbline.sources.tables import materialize, read_table, read_tables, releases_scratch, replace_table, replace_tables
 
 
 def promote(history: History, versions: DataFrame, output_dir: str, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -37,6 +37,7 @@ def registry_after_promotion(
     return _promote_folder(spark, input_dir, output_dir, threshold)[1]
 
 
+@releases_scratch
 def register_requested_runs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register requested runs as their models' next versions, in Production, in the order they were asked.
 

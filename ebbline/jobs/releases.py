@@ -21,12 +21,21 @@ from ebbline.serving import Release
 from ebbline.session import new_folder
 from ebbline.sources import snapshots
 from ebbline.sources.quality_log import log_batches, log_path
-from ebbline.sources.tables import materialize, read_table, replace_tables, scratch_tables, table_exists, table_path
+from ebbline.sources.tables import (
+    materialize,
+    read_table,
+    releases_scratch,
+    releasing_scratch,
+    replace_tables,
+    table_exists,
+    table_path,
+)
 from ebbline.sources.tracking import saved_runs
 from ebbline.streaming import scoring
 from ebbline.streaming.replay import follow
 
 
+@releases_scratch
 def serve_release(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, release_dir: str | None = None
 ) -> DataFrame:
@@ -36,14 +45,13 @@ def serve_release(
     """
     output_dir = output_dir or new_folder(spark, "serving")
     release = Release.load(spark, release_dir or input_dir, output_dir)
-    with scratch_tables(spark) as keep:
-        checked = keep(recipes.validated_requests(read_table(spark, input_dir, "score_requests")))
-        scored = decide(release.score(checked.where("is_valid")))
-        answers, _ = replace_tables(
-            output_dir,
-            answers=scored.select("request_id", *VERSION_KEY, "probability", "prediction"),
-            rejected_requests=checked.where("NOT is_valid").select("request_id", "received_at", "errors"),
-        )
+    checked = materialize(recipes.validated_requests(read_table(spark, input_dir, "score_requests")))
+    scored = decide(release.score(checked.where("is_valid")))
+    answers, _ = replace_tables(
+        output_dir,
+        answers=scored.select("request_id", *VERSION_KEY, "probability", "prediction"),
+        rejected_requests=checked.where("NOT is_valid").select("request_id", "received_at", "errors"),
+    )
     return answers
 
 
@@ -93,7 +101,7 @@ def monitor_saved_holdout(spark: SparkSession, input_dir: str, output_dir: str |
     output_dir = output_dir or new_folder(spark, "release")
     save_holdout_snapshot(spark, input_dir, output_dir)
     held_out = read_table(spark, output_dir, "holdout").select(KEY)
-    with scratch_tables(spark) as keep:
-        others = keep(read_table(spark, input_dir, "subscribers").join(held_out, KEY, "left_anti"))
+    with releasing_scratch(spark):
+        others = materialize(read_table(spark, input_dir, "subscribers").join(held_out, KEY, "left_anti"))
         release_fixed_models(others, input_dir, output_dir)
     return monitor_release(spark, output_dir, output_dir)

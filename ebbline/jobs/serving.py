@@ -9,9 +9,10 @@ from ebbline.operators.registry import VERSION_KEY, best_run_per_model
 from ebbline.operators.scoring import ModelPanel, NoUsableModel, decide
 from ebbline.schema import FEATURE_TYPES
 from ebbline.session import concurrently, new_folder
-from ebbline.sources.tables import materialize, read_table, read_tables, replace_table, replace_tables
+from ebbline.sources.tables import materialize, read_table, read_tables, releases_scratch, replace_table, replace_tables
 
 
+@releases_scratch
 def serve_production_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every valid request with every Production model, into the table ``answers``.
 
@@ -52,6 +53,7 @@ def _responses(checked: DataFrame, answers: DataFrame, has_models: bool) -> Data
     return successes.unionByName(failures, allowMissingColumns=True)
 
 
+@releases_scratch
 def serve_best_run_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every valid request with the stored model of each experiment's best run, into ``answers``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.operators import history
 from ebbline.schema import FAMILY_EXPERIMENTS
 from ebbline.session import new_folder
-from ebbline.sources.tables import replace_tables
+from ebbline.sources.tables import releases_scratch, replace_tables
 from ebbline.sources.tracking import ensure_experiments
 
 # 2025-07-01T00:00:00Z. A fixed time, rather than the clock, makes the job repeatable.
@@ -31,6 +31,7 @@ def tracking_report(
     return quality
 
 
+@releases_scratch
 def close_running_runs(
     spark: SparkSession,
     input_dir: str,

@@ -22,7 +22,7 @@ from ebbline.plans.evaluation import correlation_matrix
 from ebbline.schema import EVALUATION_METRICS, FAMILY_EXPERIMENTS, KEY, PRODUCTION
 from ebbline.session import concurrently, new_folder
 from ebbline.sources import snapshots
-from ebbline.sources.tables import materialize, read_table, replace_tables, small_table
+from ebbline.sources.tables import materialize, read_table, releases_scratch, replace_tables, small_table
 from ebbline.sources.tracking import Run, log_runs, model_path, now_millis
 
 _COMPARISON = """family string, n_train bigint, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint,
@@ -55,6 +55,7 @@ def compare_models(
     return small_table(spark, rows, _COMPARISON), classifiers, scores
 
 
+@releases_scratch
 def train_weighted_baselines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, families: Sequence[str] = tuple(FAMILIES)
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def train_weighted_baselines(
     return comparison
 
 
+@releases_scratch
 def train_default_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the families' default settings on fully scaled indicators, each under its own experiment."""
     output_dir = output_dir or new_folder(spark, "defaults")
@@ -147,6 +149,7 @@ def train_mllib_models(spark: SparkSession, input_dir: str, output_dir: str | No
     return results.selectExpr("model_name AS family", "n_rows AS n_test", *EVALUATION_METRICS)
 
 
+@releases_scratch
 def refit_best_trial(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, experiment: str = FAMILY_EXPERIMENTS["logistic"]
 ) -> DataFrame:

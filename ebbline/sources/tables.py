@@ -3,7 +3,8 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import partial
+from contextvars import ContextVar
+from functools import partial, wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from ebbline.sources import files, snapshots
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_job_scratch: ContextVar[str | None] = ContextVar("job_scratch", default=None)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -68,7 +71,7 @@ def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
 
     Unlike ``checkpoint()`` this runs the plan a single time, and later scans read only the columns they need.
     """
-    path = f"{folder or shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = f"{folder or _job_scratch.get() or shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -80,6 +83,28 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield partial(materialize, folder=folder)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Whatever any operator materializes in this context is removed at its end. So write the results within it."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _job_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _job_scratch.reset(outer)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``releasing_scratch`` around a job that returns a table it has written, or a few rows that it holds."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with releasing_scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy_job
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that a job holds already, such as trials or importances, as a one-partition table."""
     struct = StructType.fromDDL(schema)

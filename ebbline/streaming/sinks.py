@@ -12,14 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.session import cached, concurrently, shuffle_partitions
 from ebbline.sources import files, snapshots
-from ebbline.sources.tables import read_table, table_path
+from ebbline.sources.tables import read_table, releasing_scratch, table_path
 
 _BUCKET_COUNT = "_buckets"
 
 
 def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that keeps its progress in ``folder``. The caller chooses the trigger and starts it."""
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
+
+    def process_tidily(arrived: DataFrame, batch_id: int) -> None:
+        with releasing_scratch(stream.sparkSession):
+            process(arrived, batch_id)
+
+    return stream.writeStream.foreachBatch(process_tidily).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 @contextmanager

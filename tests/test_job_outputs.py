@@ -14,6 +14,8 @@ from ebbline.plans import preparation_sql, tracking_sql
 from ebbline.plans import shared_sql as sql
 from ebbline.plans import tracking as tracking_plans
 from ebbline.schema import CATEGORIES, NUMERIC
+from ebbline.session import shared_folder
+from ebbline.sources import files
 from ebbline.sources.quality_log import log_path, scan_metrics_log
 from ebbline.sources.tables import read_table, table_path
 from tests.awkward_tables import awkward_tables
@@ -168,3 +170,10 @@ def test_the_command_line_saves_a_query_and_passes_options(spark, awkward, outpu
     with pytest.raises(SystemExit):
         cli.main(["quality_gate", awkward, "--set", "limit=1"])
     assert "has no option 'limit'" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", [serving.serve_best_run_models, registry.register_requested_runs])
+def test_a_job_that_writes_its_result_leaves_no_scratch_table(spark, awkward, output, job):
+    before = set(files.names(spark, shared_folder(spark)))
+    assert job(spark, awkward, output).count() > 0
+    assert set(files.names(spark, shared_folder(spark))) <= before
