@@ -15,7 +15,8 @@ from ebbline.llm.quality import keep_good_documents
 from ebbline.llm.queries import PACKED_END_ID, WORD_TOKENIZER, tokenizer_file
 from ebbline.llm.secret_scan import redact_secrets
 from ebbline.llm.tokenizing import tokenize
-from ebbline.sources.tables import materialize, read_table
+from ebbline.session import new_folder
+from ebbline.sources.tables import materialize, read_table, releasing_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
+    docs, result_folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "packed")
     with workspace(spark) as keep:
-        for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            with releasing_scratch(spark):
+                result = stage(spark, docs, sf_dir)
+                docs = keep(result) if number < len(STAGES) else materialize(result, result_folder)
+    return docs
