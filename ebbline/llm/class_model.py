@@ -106,8 +106,8 @@ def _unit_bigrams(texts: DataFrame, units: Units) -> DataFrame:
 
 
 def _distinct_in_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    counts = count_values(vocabulary.select("word"), lambda batch: units.look_up(batch["word"])[0], "unit int").toArrow()
-    return np.bincount(counts["unit"], counts["n"], units.count)
+    counts = count_values(vocabulary.select("word"), lambda batch: units.look_up(batch["word"])[0], "unit int")
+    return np.bincount(*counts.toArrow().columns, units.count)
 
 
 def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:

@@ -23,14 +23,16 @@ CANDIDATE = "|".join(
 )
 
 # Words near a candidate, in its path, or inside it, that speak for or against a live secret.
-CREDENTIAL_WORDS = frozenset(
-    "access api apikey auth authorization bearer credential credentials key passwd password private pwd secret token".split()
+CREDENTIAL_WORDS = set(
+    "access api apikey auth authorization bearer credential credentials key passwd password private pwd "
+    "secret token".split()
 )
-HARMLESS_WORDS = frozenset(
-    "build checksum commit digest etag fingerprint hash id integrity isbn md order public revision sha trace uuid".split()
+HARMLESS_WORDS = set(
+    "build checksum commit digest etag fingerprint hash id integrity isbn md order public revision sha "
+    "trace uuid".split()
 )
-SAMPLE_PATH_WORDS = frozenset("doc docs example examples fixture fixtures lock mock readme sample test tests".split())
-CONFIG_PATH_WORDS = frozenset("conf config credentials deploy env ini prod properties secrets settings yaml yml".split())
+SAMPLE_PATH_WORDS = set("doc docs example examples fixture fixtures lock mock readme sample test tests".split())
+CONFIG_PATH_WORDS = set("conf config credentials deploy env ini prod properties secrets settings yaml yml".split())
 PLACEHOLDER = r"(?i)example|changeme|placeholder|redacted|your[_-]|x{5}|\*{3}|^[$<{%\[]"
 
 FEATURES = (

@@ -48,7 +48,7 @@ def _encode_each(strings: pa.Array, encode: Encode) -> pa.Array:
 
 
 class WordMemo:
-    """Encodes each distinct word once. When it has too many words or bytes, it forgets the half that it has used least."""
+    """Encodes each distinct word once. When it has too many words or bytes, it forgets the least used half."""
 
     def __init__(self, encode: Encode, capacity: int = REMEMBERED_WORDS):
         self._encode, self._capacity = encode, capacity

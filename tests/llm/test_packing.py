@@ -15,7 +15,7 @@ from tests.llm.corpora import assert_gapless, documents, library_ids, odd_rows,
 
 def pieces_of(encoded: list[tuple], capacity: int) -> list[tuple]:
     return [
-        (doc_id, start // capacity, start, min(capacity, len(ids) // 4 - start), ids[4 * start : 4 * (start + capacity)])
+        (doc_id, start // capacity, start, min(capacity, len(ids) // 4 - start), ids[4 * start :][: 4 * capacity])
         for doc_id, ids in encoded
         for start in range(0, len(ids) // 4, capacity)
     ]

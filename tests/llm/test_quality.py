@@ -25,7 +25,8 @@ def signals(text: str | None) -> tuple:
 
 def test_signals_match_brute_force_on_odd_rows(spark):
     at_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
-    texts = ["a " * 5, "a " * 6, "a b " * 4, at_the_limit, at_the_limit.replace("e ", "e", 1), "x\nx\r\nx\n\n \n \n#<>|"]
+    texts = ["a " * 5, "a " * 6, "a b " * 4, at_the_limit, at_the_limit.replace("e ", "e", 1)]
+    texts += ["x\nx\r\nx\n\n \n \n#<>|"]
     rows = [*enumerate(texts), (7, "one two three four five six " * 20_000), *odd_rows()]
     judged = judge_documents(documents(spark, rows))
     assert_rows(judged.select("doc_id", *SIGNALS, "base_failed"), [(row[0], *signals(row[1])) for row in rows])

@@ -47,8 +47,9 @@ def test_the_interval_tree_gives_each_maximal_repeat_with_all_occurrences(seed):
         for before, after in itertools.product(range(anchor + 1), range(1, len(string) - anchor + 1)):
             holders[before, after, string[anchor - before : anchor + after]].append(member)
     widest = {tuple(members): key[:2] for key, members in sorted(holders.items())}
-    expected = [(*reach, list(who)) for who, reach in widest.items() if sum(reach) >= 4 <= 2 * sum(copies[m] for m in who)]
-    found = [(before, after, sorted(members)) for before, after, members in maximal_repeats(strings, anchors, copies, 4)]
+    repeated = {members: reach for members, reach in widest.items() if sum(copies[member] for member in members) > 1}
+    expected = [(*reach, list(members)) for members, reach in repeated.items() if sum(reach) >= 4]
+    found = [(*reach, sorted(members)) for *reach, members in maximal_repeats(strings, anchors, copies, 4)]
     assert sorted(found) == sorted(expected)
 
 

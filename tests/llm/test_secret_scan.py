@@ -62,7 +62,8 @@ def test_reviewed_findings_teach_the_forest_what_a_path_means(spark):
 def test_redaction_masks_only_secrets_in_odd_rows(spark, model):
     def rows_with(first: str, second: str) -> list[tuple]:
         leaky = f'é😀 password={first} and\ntoken = "{second}"'
-        return [(1, leaky, "a"), (1, leaky, "a"), (None, leaky, None), (2, f"{prose(2, 30_000)} {leaky}", "a"), *odd_rows()]
+        long = f"{prose(2, 30_000)} {leaky}"
+        return [(1, leaky, "a"), (1, leaky, "a"), (None, leaky, None), (2, long, "a"), *odd_rows()]
 
     docs = documents(spark, rows_with(noise(1, HEX, 18), noise(2, HEX, 40)))
     assert_rows(assert_columns_kept(redact_secrets(docs, model=model), docs), rows_with(MASK, MASK))
