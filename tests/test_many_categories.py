@@ -63,6 +63,7 @@ def test_all_families_learn_from_every_indicator(spark, strays, output):
 
 def test_a_wide_logistic_fit_reaches_the_optimum_that_mllib_finds(spark, strays):
     rows, layout = recipes.prep_dummy(read_table(spark, strays, "subscribers"), trainable_only=True)
-    models = {"ours": train_classifier(rows, KEY, layout, Logistic()), "mllib": train_mllib_model(rows, layout, Logistic())}
+    ours, theirs = train_classifier(rows, KEY, layout, Logistic()), train_mllib_model(rows, layout, Logistic())
+    models = {"ours": ours, "mllib": theirs}
     scored = score_all_models(rows, models).toPandas().pivot(index=KEY, columns="model_name", values="probability")
     np.testing.assert_allclose(scored.ours, scored.mllib, atol=1e-3)
