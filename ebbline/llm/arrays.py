@@ -32,6 +32,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(data)])
 
 
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row as one value."""
+    return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def concatenate_runs(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     """One binary value for each run of values."""
     data, value_offsets = bytes_of(values)

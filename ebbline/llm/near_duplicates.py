@@ -3,10 +3,12 @@
 1. Documents with the same words become one text, so a flood of copies costs no more than one document.
 2. Texts that share a band of their MinHash signatures are candidates. Their signatures are compared a few values
    at a time, and a pair is dropped once it is very unlikely to be similar (Satuluri and Parthasarathy, 2012).
-3. Only texts that still have a partner get their words fetched, and those pairs are verified exactly.
+3. The pairs that are left are verified exactly, on their words.
 
 Pairs exist only inside tasks. A task takes a tile, which is two blocks of bounded size, and sends on one row per
-text. So a large group of near copies spreads over many tasks, though counting its links takes quadratic time.
+text. A flood of near copies is first compared, text by text, with what most of them have in common. Those near
+enough form a clique, whose pairs are proven similar without being looked at. Only a large group of texts that
+lie around the threshold still takes quadratic time, spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -18,14 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import binary_array
+from ebbline.llm.arrays import binary_rows
 from ebbline.llm.components import component_roots
 from ebbline.llm.documents import KEY_TYPE, document_key, revise, text_or_empty
 from ebbline.llm.execution import map_batches, map_groups, workspace
 from ebbline.llm.shingles import SIGNATURE_TYPE, Shingles, Similarity
 from ebbline.operators.joins import lookup
+from ebbline.operators.ordering import first_rows
 from ebbline.sources.tables import Keep, materialize
 
+# What the texts of a flood have in common is taken from this many of them. That affects only the speed.
+JURORS = 7
+
+_NO_CLIQUE = -1
+
 
 @dataclass(frozen=True)
 class BlockSizes:
@@ -39,8 +47,7 @@ class BlockSizes:
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> list:
         digests, signatures = Shingles(batch["text"], similarity.words).sketches(similarity.values)
-        packed = binary_array(signatures.ravel(), np.arange(len(batch) + 1) * similarity.values)
-        return [batch["doc"], batch["size"], digests, packed]
+        return [batch["doc"], batch["size"], digests, binary_rows(signatures)]
 
     sized = docs.withColumn("size", F.octet_length("text"))
     return map_batches(sized, sketch, f"doc {KEY_TYPE}, size int, digest binary, signature binary")
@@ -51,9 +58,10 @@ def _signatures(tile: list) -> np.ndarray:
 
 
 def _tile_pairs(tile: list) -> np.ndarray:
-    """Which pairs are a tile's to compare: those across its two blocks, or within its only one."""
+    """Which pairs are a tile's to compare: those across its two blocks, or within its only one, but in no clique."""
     sides = np.arange(len(tile)) if tile[0].low == tile[0].high else np.array([row.block for row in tile])
-    return sides[:, None] < sides
+    cliques = np.array([row.clique for row in tile])
+    return (sides[:, None] < sides) & ((cliques[:, None] != cliques) | (cliques == _NO_CLIQUE))
 
 
 def _share_a_band(signatures: np.ndarray, bands: int, width: int) -> np.ndarray:
@@ -85,76 +93,132 @@ def _lowest_connected(linked: np.ndarray) -> np.ndarray:
 
 def _verify(similarity: Similarity, tile: list) -> Iterator[tuple]:
     """For each text with a link in a tile: the documents it is linked to, and the tile's first text in its reach."""
-    tile = sorted({row.node: row for row in tile}.values(), key=lambda row: row.node)
+    tile = sorted(tile, key=lambda row: row.node)
     signatures = _signatures(tile)
     is_candidate = _tile_pairs(tile) & _share_a_band(signatures, similarity.bands, similarity.band_values)
     left, right = similarity.prune(signatures, *np.nonzero(is_candidate))
-    shared = Shingles(pa.array([row.text for row in tile]), similarity.words).overlaps()
-    either = shared[left, left] + shared[right, right] - shared[left, right]
-    linked = np.zeros(shared.shape, bool)
-    linked[left, right] = linked[right, left] = shared[left, right] / either >= similarity.threshold
+    overlaps = Shingles(pa.array([row.text for row in tile]), similarity.words).overlaps()
+    linked = np.zeros(is_candidate.shape, bool)
+    linked[left, right] = linked[right, left] = similarity.holds(overlaps, left, right)
     links, lowest = linked @ np.array([row.copies for row in tile]), _lowest_connected(linked)
     yield from ((row.node, int(n), tile[first].node) for row, n, first in zip(tile, links, lowest) if n)
 
 
+def _clique_members(similarity: Similarity, count_links: bool, block: list) -> Iterator[tuple]:
+    """The texts of a block that belong to its jurors' clique.
+
+    If links are not counted, it is enough that members are connected, so all that are similar to one juror join.
+    """
+    block = sorted(block, key=lambda row: (not row.is_juror, row.node))
+    jurors, texts = sum(row.is_juror for row in block), np.arange(len(block))
+    overlaps = Shingles(pa.array([row.text for row in block]), similarity.words).overlaps(jurors)
+    most_typical = (2 * overlaps[-1] - overlaps.diagonal())[:jurors].argmax()
+    joins = similarity.clique(overlaps) if count_links else similarity.holds(overlaps, texts, most_typical)
+    yield from ((row.node, row.lowest) for row, is_member in zip(block, joins) if is_member and not row.is_juror)
+
+
+def _lane(lanes: str) -> Column:
+    return F.pmod(F.xxhash64("node"), lanes)
+
+
 def _tiles(rows: DataFrame, other_blocks: Column) -> DataFrame:
     """Each row once for every tile that its ``block`` forms with one of the other blocks."""
     paired = rows.withColumn("other", F.explode(other_blocks))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
-def _collisions(texts: DataFrame, similarity: Similarity, sizes: BlockSizes, keep: Keep) -> DataFrame:
-    """The texts that share a band with another, with those ``buckets`` and a ``home`` block.
-
-    A home is named after the lowest text in any of a text's buckets. So similar texts mostly have the same one,
-    and few tiles are needed to verify them. A home that would be too large is dealt into several.
-    """
-    width = similarity.band_values * SIGNATURE_TYPE.itemsize
-    keys = (F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(similarity.bands))
-    bands = texts.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
-    entry = F.struct("bucket", "band", F.ceil(F.col("members") / sizes.signatures).alias("blocks"))
-    entries = lookup(bands, shared.where("members > 1"), ["bucket"]).groupBy("node")
-    listed = entries.agg(F.collect_list(entry).alias("buckets"), F.min("lowest").alias("lowest"))
-    colliding = keep(texts.drop("digest").join(listed, "node"))
-    homes = F.ceil(F.greatest(F.count("*") / sizes.texts, F.sum("size") / sizes.text_bytes)).alias("homes")
-    housed = lookup(colliding, colliding.groupBy("lowest").agg(homes), ["lowest"])
-    return housed.withColumn("home", F.expr("xxhash64(lowest, pmod(xxhash64(node), homes))")).drop("lowest", "homes")
-
-
-def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, sizes: BlockSizes, keep: Keep) -> DataFrame:
-    """Per tile and ``node`` with a link in it: ``n_links``, and a node that it is ``connected`` to."""
-    colliding = keep(_collisions(texts, similarity, sizes, keep))
-    members = colliding.select("node", "home", "signature", F.inline("buckets"))
-    in_blocks = members.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-    by_bucket = _tiles(in_blocks, F.expr("sequence(0, blocks - 1)")).drop("blocks")
-    prune = partial(_promising_blocks, similarity)
-    promising = map_groups(by_bucket, ["bucket", "band", "low", "high"], prune, "node bigint, met array<bigint>")
-    met = promising.select("node", F.explode("met").alias("met")).groupBy("node").agg(F.collect_set("met").alias("met"))
-    wanted = keep(colliding.join(met, "node").selectExpr("doc", "node", "copies", "signature", "home AS block", "met"))
-    by_home = _tiles(docs.join(wanted, "doc"), F.col("met")).drop("doc", "met").distinct()
-    verify = partial(_verify, similarity)
-    return map_groups(by_home, ["low", "high"], verify, "node bigint, n_links bigint, connected bigint")
-
-
-def _classes(docs: DataFrame, similarity: Similarity, sizes: BlockSizes, keep: Keep) -> DataFrame:
-    """Per row its key ``doc``, the keys of its class's ``first`` document and of its ``first_copy``, and its links."""
-    keyed = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    sketches = keep(_sketch(keyed, similarity))
-    example = F.min(F.struct("doc", "size", "signature")).alias("example")
-    distinct = sketches.groupBy("digest").agg(F.count("*").alias("copies"), example)
-    texts = keep(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "example.*"))
-    links = keep(_links(keyed, texts, similarity, sizes, keep))
-    roots = component_roots(links.where("node != connected").selectExpr("node AS high", "connected AS low"), keep)
-    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    rooted = keep(
-        texts.join(roots, "node", "left")
-        .join(totals, "node", "left")
-        .selectExpr("digest", "doc", "coalesce(root, node) AS root", "zeroifnull(n_links) + copies - 1 AS n_links")
-    )
-    classed = lookup(rooted, rooted.groupBy("root").agg(F.min("doc").alias("first")), ["root"])
-    by_digest = classed.selectExpr("digest", "first", "doc AS first_copy", "n_links")
-    return lookup(sketches.select("doc", "digest"), by_digest, ["digest"]).drop("digest")
+@dataclass(frozen=True)
+class _Join:
+    """The steps of one join. A ``node`` is the number of a distinct text."""
+
+    similarity: Similarity
+    sizes: BlockSizes
+    keep: Keep
+    count_links: bool
+
+    def classes(self, docs: DataFrame) -> DataFrame:
+        """Per row its key ``doc``, those of its class's ``first`` row and of its ``first_copy``, and ``n_links``."""
+        keyed = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
+        sketches = self.keep(_sketch(keyed, self.similarity))
+        example = F.min(F.struct("doc", "size", "signature")).alias("example")
+        distinct = sketches.groupBy("digest").agg(F.count("*").alias("copies"), example)
+        texts = self.keep(distinct.selectExpr("monotonically_increasing_id() AS node", "digest", "copies", "example.*"))
+        links = self.keep(self._links(keyed, texts))
+        edges = links.where("node != connected").selectExpr("node AS high", "connected AS low")
+        rooted = self.keep(
+            texts.join(component_roots(edges, self.keep), "node", "left")
+            .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            .selectExpr("digest", "doc", "coalesce(root, node) AS root", "zeroifnull(n_links) + copies - 1 AS n_links")
+        )
+        classed = lookup(rooted, rooted.groupBy("root").agg(F.min("doc").alias("first")), ["root"])
+        by_digest = classed.selectExpr("digest", "first", "doc AS first_copy", "n_links")
+        return lookup(sketches.select("doc", "digest"), by_digest, ["digest"]).drop("digest")
+
+    def _links(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
+        """For each ``node`` in each tile or clique: ``n_links`` there, and a lower node that it is ``connected`` to."""
+        colliding = self.keep(self._with_homes(self.keep(self._collisions(texts)), "lowest"))
+        worded = docs.join(colliding.select("doc", "node", "lowest", "homes"), "doc").drop("doc")
+        words = self.keep(worded.distinct())
+        labelled = colliding.drop("doc", "homes").join(self._cliques(words), "node", "left").fillna(_NO_CLIQUE)
+        housed = self._with_homes(self.keep(labelled), "lowest", "clique")
+        members = self.keep(housed.withColumn("home", F.xxhash64("lowest", "clique", _lane("homes"))))
+
+        wanted = members.selectExpr("node", "clique", "copies", "signature", "home AS block").join(words, "node")
+        by_home = _tiles(wanted.join(self._homes_met(members), "node"), F.col("met")).drop("met", "lowest", "homes")
+        verify = partial(_verify, self.similarity)
+        verified = map_groups(by_home, ["low", "high"], verify, "node bigint, n_links bigint, connected bigint")
+
+        settled = members.where(F.col("clique") != _NO_CLIQUE).select("node", "clique", "copies")
+        totals = settled.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("connected"))
+        return verified.union(lookup(settled, totals, ["clique"]).selectExpr("node", "total - copies", "connected"))
+
+    def _collisions(self, texts: DataFrame) -> DataFrame:
+        """The texts that share a band with another, with those ``buckets`` and the ``lowest`` node in any of them."""
+        width, count = self.similarity.band_values * SIGNATURE_TYPE.itemsize, self.similarity.bands
+        keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(count))
+        bands = texts.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+        buckets = bands.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
+        entries = lookup(bands, buckets.where("members > 1"), ["bucket"]).groupBy("node")
+        listed = F.collect_list(F.struct("bucket", "band")).alias("buckets"), F.min("lowest").alias("lowest")
+        return texts.drop("digest").join(entries.agg(*listed), "node")
+
+    def _with_homes(self, texts: DataFrame, *group: str) -> DataFrame:
+        """Add how many blocks, or ``homes``, each text's group needs.
+
+        Similar texts mostly have the same ``lowest`` node, so with homes by that few tiles are needed to verify them.
+        """
+        homes = F.ceil(F.greatest(F.count("*") / self.sizes.texts, F.sum("size") / self.sizes.text_bytes))
+        return lookup(texts, texts.groupBy(*group).agg(homes.alias("homes")), group)
+
+    def _cliques(self, words: DataFrame) -> DataFrame:
+        """``node`` and ``clique`` for the texts near the middle of a group that is too large for one block."""
+        crowded = words.where("homes > 1")
+        jurors = first_rows(crowded, ["lowest"], ["node"], JURORS, "place").drop("place")
+        everywhere = jurors.selectExpr("*", "explode(sequence(0, homes - 1)) AS lane", "true AS is_juror")
+        blocks = crowded.withColumns({"lane": _lane("homes"), "is_juror": F.lit(False)}).union(everywhere)
+        judge = partial(_clique_members, self.similarity, self.count_links)
+        return map_groups(blocks, ["lowest", "lane"], judge, "node bigint, clique bigint")
+
+    def _homes_met(self, members: DataFrame) -> DataFrame:
+        """For each ``node`` that has partners after pruning, their homes.
+
+        A bucket's largest clique gets blocks of its own, which need to meet only the bucket's ``loose`` blocks.
+        """
+        entries = members.select("node", "home", "clique", "signature", F.inline("buckets"))
+        largest = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
+        in_largest = F.zeroifnull(largest["count"])
+        layouts = entries.groupBy("bucket", "clique").count().groupBy("bucket").agg(
+            largest["clique"].alias("largest"),
+            F.ceil(in_largest / self.sizes.signatures).alias("settled"),
+            F.ceil((F.sum("count") - in_largest) / self.sizes.signatures).alias("loose"),
+        )
+        is_settled, loose = F.col("clique") == F.col("largest"), F.col("loose")
+        block = F.when(is_settled, loose + _lane("settled")).otherwise(_lane("loose"))
+        others = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + F.col("settled")) - 1)
+        in_blocks = lookup(entries, layouts.where(loose > 0), ["bucket"]).withColumn("block", block)
+        tiles, prune = _tiles(in_blocks, others).drop(*layouts.columns[1:]), partial(_promising_blocks, self.similarity)
+        promising = map_groups(tiles, ["bucket", "band", "low", "high"], prune, "node bigint, met array<bigint>")
+        return promising.select("node", F.explode("met")).groupBy("node").agg(F.collect_set("col").alias("met"))
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), sizes: BlockSizes = BlockSizes()) -> DataFrame:
@@ -168,7 +232,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), sizes:
     """
     with workspace(docs.sparkSession) as keep:
         columns = "doc.id AS doc_id", "first.id AS class_id", "first_copy.id AS copy_of", "n_links"
-        return materialize(_classes(docs, similarity, sizes, keep).selectExpr(*columns))
+        return materialize(_Join(similarity, sizes, keep, count_links=True).classes(docs).selectExpr(*columns))
 
 
 def drop_near_duplicates(
@@ -179,7 +243,7 @@ def drop_near_duplicates(
     Of rows with the same id and text, any one stays.
     """
     with workspace(docs.sparkSession) as keep:
-        linked = _classes(docs, similarity, sizes, keep).where("n_links > 0")
+        linked = _Join(similarity, sizes, keep, count_links=False).classes(docs).where("n_links > 0")
         notes = materialize(linked.groupBy("doc").agg(F.expr("count_if(doc = first) AS n_first")))
 
     def first_only(rows: DataFrame, note: Column) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ebbline.llm.arrays import binary_array, offsets_of, owners_of, split_words
+from ebbline.llm.arrays import binary_rows, bytes_of, offsets_of, owners_of, split_words
 
 SIGNATURE_TYPE = np.dtype("<u2")
 
@@ -23,16 +23,16 @@ _COLUMNS_AT_ONCE = 2048
 class Similarity:
     """Texts are similar if the Jaccard index of their sets of ``words``-word shingles reaches ``threshold``.
 
-    With the defaults, a pair right at the threshold shares no band about 3 times in a million, and is pruned
-    about as rarely. Both get much rarer above it.
+    With the defaults, a pair right at the threshold shares no band about 5 times in a billion, and is pruned
+    less often still. Both get much rarer above it.
     """
 
     words: int = 5
     threshold: float = 0.8
-    bands: int = 32
+    bands: int = 48
     band_values: int = 5
-    values_per_look: int = 32
-    tolerance: float = 1e-6
+    values_per_look: int = 40
+    tolerance: float = 1e-10
 
     @property
     def values(self) -> int:
@@ -61,6 +61,21 @@ class Similarity:
             left, right, matches = left[stays], right[stays], matches[stays]
         return left, right
 
+    def holds(self, overlaps: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of texts are similar, by their exact overlaps."""
+        shared = overlaps[left, right]
+        return shared / (overlaps[left, left] + overlaps[right, right] - shared) >= self.threshold
+
+    def clique(self, overlaps: np.ndarray) -> np.ndarray:
+        """Which texts are so near the last set of ``overlaps`` that every two of them must be similar.
+
+        Two texts share at least that set less what either lacks, and have at most it and what either adds. So it
+        is enough that each text uses up no more than half of the slack that the threshold leaves.
+        """
+        size, shared = overlaps[-1, -1], overlaps[-1, :-1]
+        lacking, added = size - shared, overlaps.diagonal()[:-1] - shared
+        return lacking + self.threshold * added < (1 - self.threshold) * size / 2 - 1e-6
+
 
 class Shingles:
     """The shingles of lower-cased texts, as rows of word numbers. A text with too few words is one shingle."""
@@ -92,22 +107,22 @@ class Shingles:
                 np.minimum(signature, permuted.min(axis=0), out=signature)
         return digests, (lowest * _MIXER >> np.uint64(48)).astype(SIGNATURE_TYPE)
 
-    def overlaps(self) -> np.ndarray:
+    def overlaps(self, jurors: int = 0) -> np.ndarray:
         """How many distinct shingles every two texts share, with each text's own number on the diagonal.
 
+        A last row and column stand for the set of shingles that most of the first ``jurors`` texts have.
         Shingles are compared word for word. All those found in just the same texts form one weighted column of a
         matrix product, so a group of near copies needs few columns.
         """
-        texts, width = len(self._offsets) - 1, self._rows.shape[1]
-        numbers = binary_array(self._rows.ravel(), np.arange(len(self._rows) + 1) * width).dictionary_encode()
+        texts = len(self._offsets) - 1
+        numbers = binary_rows(self._rows).dictionary_encode()
         found_in = np.zeros((len(numbers.dictionary), -(-texts // 8)), np.uint8)
         own_bits = (128 >> (self._owners & 7)).astype(np.uint8)
         np.bitwise_or.at(found_in, (numbers.indices.to_numpy(), self._owners >> 3), own_bits)
-        alike = pc.value_counts(binary_array(found_in.ravel(), np.arange(len(found_in) + 1) * found_in.shape[1]))
-        shared = np.zeros((texts, texts))
+        alike, shared = pc.value_counts(binary_rows(found_in)), np.zeros((texts + 1, texts + 1))
         for first in range(0, len(alike), _COLUMNS_AT_ONCE):
             packed, weights = alike.slice(first, _COLUMNS_AT_ONCE).flatten()
-            bits = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -1)
-            columns = np.unpackbits(bits, axis=1, count=texts).astype(float)
+            bits = np.unpackbits(bytes_of(packed)[0].reshape(len(packed), -1), axis=1, count=texts)
+            columns = np.column_stack([bits, 2 * bits[:, :jurors].sum(axis=1) > jurors]).astype(float)
             shared += (columns.T * weights.to_numpy()) @ columns
         return shared

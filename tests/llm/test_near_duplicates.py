@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbline.llm import queries
+from ebbline.llm import near_duplicates, queries
 from ebbline.llm.components import component_roots
 from ebbline.llm.near_duplicates import BlockSizes, drop_near_duplicates, jaccard_join
 from ebbline.llm.shingles import Shingles, Similarity
@@ -13,6 +13,8 @@ from ebbline.sources.tables import materialize, small_table
 from tests.helpers import assert_rows
 from tests.llm.corpora import assert_columns_kept, documents, edited, odd_rows, prose, sample_rows
 
+SIZES = [BlockSizes(), BlockSizes(signatures=5, texts=7, text_bytes=4000)]
+
 
 def shingles_of(text: str | None) -> set[tuple]:
     words = (text or "").lower().encode().split()
@@ -41,27 +43,41 @@ def related_rows() -> list[tuple]:
     texts = [edited(base, n, n % 6) for n in range(60)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 8)]
     texts += [" ".join(exact), " ".join(exact[:44]), " ".join(exact[11:]), base.upper().replace(" ", "\n ")]
-    texts += [f"{prose(4, 60)} {prose(100 + n, 25)}" for n in range(20)] + ["a b", "A  b", "a b c", "a b " * 9, "a b " * 7]
+    texts += [f"{prose(4, 60)} {prose(100 + n, 25)}" for n in range(20)]
+    texts += ["a b", "A  b", "a b c", "a b " * 9, "a b " * 7]
     return [(n * 37 % 127, text, "site") for n, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("sizes", [BlockSizes(), BlockSizes(signatures=5, texts=7, text_bytes=4000)])
+@pytest.mark.parametrize("sizes", SIZES)
 def test_classes_and_links_match_brute_force_for_any_blocks(spark, sizes):
     rows = [*related_rows(), *odd_rows(), (500, edited(prose(9004, 30_000), 0, 300))]
     joined = jaccard_join(documents(spark, rows), sizes=sizes)
     assert_rows(joined.select("doc_id", "class_id", "n_links"), classes_and_links(rows))
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def counting(df, by, *arguments, map_groups=near_duplicates.map_groups):
+        rows_dealt.append(df.count())
+        return map_groups(df, by, *arguments)
+
+    base, rows_dealt = prose(1, 120), []
+    rows = [(n, edited(base, n, 1)) for n in range(300)] + [(300, edited(base, 300, 3)), (301, prose(2, 120))]
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    joined = jaccard_join(documents(spark, rows), sizes=BlockSizes(signatures=10, texts=10))
+    assert_rows(joined.select("doc_id", "class_id", "n_links"), classes_and_links(rows))
+    assert max(rows_dealt) < len(rows) * Similarity().bands and rows_dealt[-1] < 2 * len(rows)
+
+
 def test_the_query_on_the_sample(spark, small):
-    joined = queries.similar_documents(spark, small).select("doc_id", "class_id", "n_links")
-    assert_rows(joined, classes_and_links(sample_rows(small)))
+    assert_rows(queries.similar_documents(spark, small), classes_and_links(sample_rows(small)))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("sizes", SIZES)
+def test_one_row_of_each_class_stays(spark, sizes):
     rows = [*related_rows(), *odd_rows()]
     docs = documents(spark, rows)
     firsts = {row for row, (doc_id, class_id, _) in zip(rows, classes_and_links(rows)) if doc_id == class_id}
-    assert_rows(assert_columns_kept(drop_near_duplicates(docs), docs), list(firsts))
+    assert_rows(assert_columns_kept(drop_near_duplicates(docs, sizes=sizes), docs), list(firsts))
 
 
 def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
@@ -80,7 +96,8 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     index = np.linspace(0, 1, 200_001)
     density = index**20 * (1 - index) ** 12
-    assert Similarity().chance_of_similar(20, 32) == pytest.approx(density[index >= 0.8].sum() / density.sum(), rel=1e-3)
+    tail = density[index >= 0.8].sum() / density.sum()
+    assert Similarity().chance_of_similar(20, 32) == pytest.approx(tail, rel=1e-3)
 
 
 def test_components_of_a_chain_and_a_star(spark):
