@@ -6,9 +6,13 @@
 3. The pairs that are left are verified exactly, on their words.
 
 Pairs exist only inside tasks. A task takes a tile, which is two blocks of bounded size, and sends on one row per
-text. A flood of near copies is first compared, text by text, with what most of them have in common. Those near
-enough form a clique, whose pairs are proven similar without being looked at. Only a large group of texts that
-lie around the threshold still takes quadratic time, spread over many tasks.
+text. Two exact shortcuts, each of linear cost, keep crowds out of the tiles:
+
+- A flood of near copies is compared, text by text, with what most of them have in common. Those near enough form
+  a clique, whose pairs are proven similar without being looked at.
+- Texts that crowd a bucket only by a shared passage have too many shingles of their own to be similar, and leave it.
+
+Only a large group of texts that lie around the threshold still takes quadratic time, spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -117,6 +121,19 @@ def _clique_members(similarity: Similarity, count_links: bool, block: list) -> I
     yield from ((row.node, row.lowest) for row, is_member in zip(block, joins) if is_member and not row.is_juror)
 
 
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` of each text with too many shingles of its own to be similar to any other of these texts."""
+
+    def holders(batch: pa.RecordBatch) -> list:
+        hashes, holder, sizes = Shingles(batch["text"], similarity.words).sole_holders()
+        return [hashes.view(np.int64), batch["node"].to_numpy()[holder], (holder >= 0) / sizes[holder]]
+
+    held = map_batches(texts.select("node", "text"), holders, "shingle bigint, node bigint, share double")
+    own = held.groupBy("shingle").agg(F.max("node").alias("node"), F.expr("if(count(*) = 1, max(share), 0) AS share"))
+    shares = own.where("share > 0").groupBy("node").agg(F.sum("share").alias("share"))
+    return shares.where(F.col("share") > 1 - similarity.threshold + 1e-6).select("node")
+
+
 def _lane(lanes: str) -> Column:
     return F.pmod(F.xxhash64("node"), lanes)
 
@@ -164,7 +181,8 @@ class _Join:
         members = self.keep(housed.withColumn("home", F.xxhash64("lowest", "clique", _lane("homes"))))
 
         wanted = members.selectExpr("node", "clique", "copies", "signature", "home AS block").join(words, "node")
-        by_home = _tiles(wanted.join(self._homes_met(members), "node"), F.col("met")).drop("met", "lowest", "homes")
+        met = self._homes_met(members, words)
+        by_home = _tiles(wanted.join(met, "node"), F.col("met")).drop("met", "lowest", "homes")
         verify = partial(_verify, self.similarity)
         verified = map_groups(by_home, ["low", "high"], verify, "node bigint, n_links bigint, connected bigint")
 
@@ -199,12 +217,28 @@ class _Join:
         judge = partial(_clique_members, self.similarity, self.count_links)
         return map_groups(blocks, ["lowest", "lane"], judge, "node bigint, clique bigint")
 
-    def _homes_met(self, members: DataFrame) -> DataFrame:
-        """For each ``node`` that has partners after pruning, their homes.
+    def _homes_met(self, members: DataFrame, words: DataFrame) -> DataFrame:
+        """For each ``node`` that has partners after pruning, their homes."""
+        entries = self.keep(self._with_blocks(members.select("node", "clique", F.inline("buckets"))))
+        crowded = entries.where("loose > 1").select("node", "clique", "bucket", "band")
+        if not crowded.isEmpty():
+            loners = _loners(words.join(crowded, "node", "left_semi"), self.similarity)
+            thinned = self._with_blocks(self.keep(crowded.join(loners, "node", "left_anti")))
+            entries = entries.where("loose = 1").unionByName(thinned)
+        is_settled, loose = F.col("clique") == F.col("largest"), F.col("loose")
+        block = F.when(is_settled, loose + _lane("settled")).otherwise(_lane("loose"))
+        others = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + F.col("settled")) - 1)
+        signed = entries.join(members.select("node", "home", "signature"), "node").withColumn("block", block)
+        tiles = _tiles(signed, others).drop("largest", "settled", "loose")
+        prune = partial(_promising_blocks, self.similarity)
+        promising = map_groups(tiles, ["bucket", "band", "low", "high"], prune, "node bigint, met array<bigint>")
+        return promising.select("node", F.explode("met")).groupBy("node").agg(F.collect_set("col").alias("met"))
 
-        A bucket's largest clique gets blocks of its own, which need to meet only the bucket's ``loose`` blocks.
+    def _with_blocks(self, entries: DataFrame) -> DataFrame:
+        """Add how many blocks a bucket needs: ``settled`` ones for its ``largest`` clique, and ``loose`` ones.
+
+        Settled blocks need to meet only loose ones, so a bucket without those is left out.
         """
-        entries = members.select("node", "home", "clique", "signature", F.inline("buckets"))
         largest = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
         in_largest = F.zeroifnull(largest["count"])
         layouts = entries.groupBy("bucket", "clique").count().groupBy("bucket").agg(
@@ -212,13 +246,7 @@ class _Join:
             F.ceil(in_largest / self.sizes.signatures).alias("settled"),
             F.ceil((F.sum("count") - in_largest) / self.sizes.signatures).alias("loose"),
         )
-        is_settled, loose = F.col("clique") == F.col("largest"), F.col("loose")
-        block = F.when(is_settled, loose + _lane("settled")).otherwise(_lane("loose"))
-        others = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + F.col("settled")) - 1)
-        in_blocks = lookup(entries, layouts.where(loose > 0), ["bucket"]).withColumn("block", block)
-        tiles, prune = _tiles(in_blocks, others).drop(*layouts.columns[1:]), partial(_promising_blocks, self.similarity)
-        promising = map_groups(tiles, ["bucket", "band", "low", "high"], prune, "node bigint, met array<bigint>")
-        return promising.select("node", F.explode("met")).groupBy("node").agg(F.collect_set("col").alias("met"))
+        return lookup(entries, layouts.where("loose > 0"), ["bucket"])
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), sizes: BlockSizes = BlockSizes()) -> DataFrame:

@@ -90,13 +90,27 @@ class Shingles:
         starts = np.arange(len(self._owners)) + self._owners * (width - 1)
         self._rows = np.stack([padded[starts + place] for place in range(width)], axis=1)
 
-    def sketches(self, values: int) -> tuple[list[bytes], np.ndarray]:
-        """For each text, a 128-bit digest of its words, and 16 bits of each of its MinHash values."""
+    def _hashes(self) -> np.ndarray:
         spelled = [*self._words.cast(pa.binary()).to_pylist(), b""]
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
         hashes = np.zeros(len(self._rows), np.uint64)
         for column in self._rows.T:
             hashes = (hashes + word_hashes[column]) * _MIXER
+        return hashes
+
+    def sole_holders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct shingle's hash and the only text that has it, or -1, and each text's number of shingles."""
+        hashes = self._hashes()
+        order = hashes.argsort(stable=True)
+        hashes, owners = hashes[order], self._owners[order]
+        is_first = np.append(True, hashes[1:] != hashes[:-1])
+        first, last = owners[is_first], owners[np.roll(is_first, -1)]
+        sizes = np.bincount(owners[is_first | (owners != np.roll(owners, 1))])
+        return hashes[is_first], np.where(first == last, first, -1), sizes
+
+    def sketches(self, values: int) -> tuple[list[bytes], np.ndarray]:
+        """For each text, a 128-bit digest of its words, and 16 bits of each of its MinHash values."""
+        hashes = self._hashes()
         short = (hashes >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
         factors = np.random.default_rng(0).integers(1 << 32, size=values, dtype=np.uint32) | np.uint32(1)
         lowest, digests = np.full((len(self._offsets) - 1, values), np.iinfo(np.uint32).max, np.uint32), []

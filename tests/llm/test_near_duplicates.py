@@ -55,17 +55,19 @@ def test_classes_and_links_match_brute_force_for_any_blocks(spark, sizes):
     assert_rows(joined.select("doc_id", "class_id", "n_links"), classes_and_links(rows))
 
 
-def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+def test_floods_of_near_copies_and_of_a_passage_need_no_comparing_of_their_pairs(spark, monkeypatch):
     def counting(df, by, *arguments, map_groups=near_duplicates.map_groups):
         rows_dealt.append(df.count())
         return map_groups(df, by, *arguments)
 
-    base, rows_dealt = prose(1, 120), []
-    rows = [(n, edited(base, n, 1)) for n in range(300)] + [(300, edited(base, 300, 3)), (301, prose(2, 120))]
+    base, passage, rows_dealt = prose(1, 120), prose(2, 120), []
+    rows = [(n, edited(base, n, 1 if n else 3)) for n in range(200)]
+    rows += [(n, f"{passage} {prose(n, 32)}") for n in range(200, 400)] + [(400, f"{passage} {prose(200, 31)}")]
     monkeypatch.setattr(near_duplicates, "map_groups", counting)
     joined = jaccard_join(documents(spark, rows), sizes=BlockSizes(signatures=10, texts=10))
     assert_rows(joined.select("doc_id", "class_id", "n_links"), classes_and_links(rows))
-    assert max(rows_dealt) < len(rows) * Similarity().bands and rows_dealt[-1] < 2 * len(rows)
+    _, pruned, verified = rows_dealt
+    assert pruned < len(rows) * Similarity().bands / 2 and verified < 2 * len(rows)
 
 
 def test_the_query_on_the_sample(spark, small):
