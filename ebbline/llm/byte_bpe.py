@@ -26,6 +26,9 @@ _ASCII_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-
 
 IDS_PER_STEP = 512
 
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, text string"
+
 # First bytes in UTF-8 that no white space character has.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
@@ -62,18 +65,31 @@ def _spellings(rank_file: bytes) -> pa.Array:
     return pa.array([tokens.get(rank, "\ufffd".encode()) for rank in range(max(tokens) + 2)], pa.binary())
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def _decoded(ids: pa.Array, spellings: pa.Array, ids_per_step: int) -> list[str]:
+    packed, offsets = bytes_of(ids)
+    data, token_offsets = bytes_of(spellings.take(np.minimum(packed.view(ID_TYPE), len(spellings) - 1)))
+    stream, texts = Utf8Stream(), []
+    for first, end in pairwise((offsets // ID_TYPE.itemsize).tolist()):
+        steps = pairwise([*token_offsets[first:end:ids_per_step], token_offsets[end]])
+        texts.append("".join(stream.feed(data[low:high].tobytes()) for low, high in steps) + stream.finish())
+    return texts
+
+
+def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for every row. No string is a special token.
 
+    With ``round_trip`` the ids are also decoded, as by ``decode``, which saves a second Python worker per task.
     A null or empty text has no ids, and texts of any length are encoded whole. Null ids and repeated rows pass
     through, other columns are ignored, and an empty table gives an empty result.
     """
     rank_file = broadcast_vocabulary(docs.sparkSession, ranks_path)
 
     def encode_batch(batch: pa.RecordBatch) -> list:
-        return [batch["doc_id"], _encoder(rank_file.value).ids(*_spaced_words(batch["text"]))]
+        columns = [batch["doc_id"], _encoder(rank_file.value).ids(*_spaced_words(batch["text"]))]
+        return [*columns, _decoded(columns[1], _spellings(rank_file.value), IDS_PER_STEP)] if round_trip else columns
 
-    return map_batches(docs.select("doc_id", text_or_empty().alias("text")), encode_batch, "doc_id bigint, ids binary")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return map_batches(texts, encode_batch, _DECODED if round_trip else _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids_per_step: int = IDS_PER_STEP) -> DataFrame:
@@ -85,13 +101,6 @@ def decode(encoded: DataFrame, ranks_path: str, ids_per_step: int = IDS_PER_STEP
     rank_file = broadcast_vocabulary(encoded.sparkSession, ranks_path)
 
     def decode_batch(batch: pa.RecordBatch) -> list:
-        spellings, (packed, offsets) = _spellings(rank_file.value), bytes_of(batch["ids"])
-        data, token_offsets = bytes_of(spellings.take(np.minimum(packed.view(ID_TYPE), len(spellings) - 1)))
-        stream, texts = Utf8Stream(), []
-        for first, end in pairwise((offsets // ID_TYPE.itemsize).tolist()):
-            steps = pairwise([*token_offsets[first:end:ids_per_step], token_offsets[end]])
-            texts.append("".join(stream.feed(data[low:high].tobytes()) for low, high in steps) + stream.finish())
-        return [batch["doc_id"], batch["ids"], texts]
-
-    rows = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return map_batches(rows, decode_batch, "doc_id bigint, ids binary, text string")
+        return [*batch.columns, _decoded(batch["ids"], _spellings(rank_file.value), ids_per_step)]
+
+    return map_batches(encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")), decode_batch, _DECODED)

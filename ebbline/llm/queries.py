@@ -67,7 +67,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and the number of documents similar to it."""
-    return near_duplicates.jaccard_join(_documents(spark, data_dir))
+    return near_duplicates.jaccard_join(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level tokens and decoded again."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return byte_bpe.decode(byte_bpe.encode(_documents(spark, data_dir), ranks), ranks).select(
+    return byte_bpe.encode(_documents(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         count_ids("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
