@@ -26,6 +26,7 @@ REMEMBERED_WORDS = 1_000_000
 # Few enough results at a time that they are gone before the garbage collector looks at them.
 _STRINGS_PER_CALL = 256
 _BYTES_PER_WORD = 32
+_MARKER = " ~ "
 _SPACING_PROBE = " It's  two\tWords,\n\nand 12 more. "
 
 
@@ -91,12 +92,20 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._memo = WordMemo(self._encode) if whole == sum(words, []) else None
+        self._marker, whole, *words = self._encode([_MARKER, _SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._memo = WordMemo(self._encode_words) if whole == sum(words, []) else None
 
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """One text with a marker after each word is faster, and will do unless a word itself yields the marker."""
+        (ids,) = self._encode([_MARKER.join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, self._marker)).tolist()
+        if len(ends) != len(words):
+            return self._encode(words)
+        return [ids[before + 1 : end] for before, end in itertools.pairwise([-1, *ends])]
+
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and the offsets of the texts in them."""
         encoded = self._memo.ids(*split_words(texts)) if self._memo else _encode_each(texts, self._encode)

@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, library_ids, odd_rows, prose, sample_ro
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library(spark, name):
-    path, rows = queries.tokenizer_file(name), odd_rows()
+    path, rows = queries.tokenizer_file(name), [*odd_rows(), (1, "a ~ b~ \u00a0 ~~")]
     assert_rows(tokenize(documents(spark, rows), path, 7), library_ids(rows, path, 7))
 
 
