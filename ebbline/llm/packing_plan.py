@@ -20,6 +20,9 @@ PATTERN_PIECES = 8
 _TOLERANCE = 0.01
 _STEPS_PER_CLASS = 4
 
+# What the patterns of one fit leave over is fitted again, a little less strictly.
+_FITS = 3
+
 
 class Layout(NamedTuple):
     """``repeats`` sequences with ``room`` to spare, each with the same runs of (length, number of pieces)."""
@@ -80,19 +83,25 @@ def fit_patterns(demand: np.ndarray, max_pieces: int) -> tuple[np.ndarray, np.nd
     return patterns.astype(int), repeats
 
 
-def _fill(pattern: list[int], repeats: int, stock: list[list[int]], left: Counter, capacity: int) -> Iterator[Layout]:
-    """Repeat a pattern with pieces of exact lengths, which are taken from ``left`` for as long as they last."""
+def _fill(slots: list[int], repeats: int, left: Counter, capacity: int, max_room: int) -> Iterator[Layout]:
+    """Repeat a pattern with pieces that are taken from ``left``: for each slot's size, the longest that fits.
+
+    The last slot gets all the room that remains, which makes up for the others being a little off their classes.
+    The pattern ends early if the pieces at hand would leave more than ``max_room``.
+    """
     while repeats > 0:
-        chosen = Counter()
-        for length_class in pattern:
-            length = next((length for length in stock[length_class] if left[length] > chosen[length]), None)
+        chosen, room = Counter(), capacity
+        for slot in [*slots[:-1], capacity]:
+            length = next((length for length in range(min(slot, room), 0, -1) if left[length] > chosen[length]), None)
             if length is None:
                 return
-            chosen[length] += 1
+            chosen[length], room = chosen[length] + 1, room - length
+        if room > max_room:
+            return
         times = min(repeats, *(left[length] // count for length, count in chosen.items()))
         left.subtract({length: count * times for length, count in chosen.items()})
         repeats -= times
-        yield Layout(capacity - sum(chosen.elements()), times, tuple(chosen.items()))
+        yield Layout(room, times, tuple(chosen.items()))
 
 
 def _best_fit(layouts: list[Layout], left: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -116,16 +125,14 @@ def pattern_layouts(
 ) -> tuple[list[Layout], Counter]:
     """The sequences that the fitted and rounded patterns give, and the histogram of the pieces left over."""
     classes = min(classes, capacity)
-    demand, stock = np.zeros(classes + 1), [[] for _ in range(classes + 1)]
-    for length, count in sorted(histogram.items(), reverse=True):
-        rounded_up = -(-length * classes // capacity)
-        demand[rounded_up] += count
-        stock[rounded_up].append(length)
+    longest_of_class = ((np.arange(classes + 1) + 0.5) * capacity / classes).astype(int)
     layouts, left = [], Counter(histogram)
-    patterns, repeats = fit_patterns(demand, max_pieces)
-    for row in np.argsort(-repeats, kind="stable"):
-        pattern = np.repeat(np.arange(classes + 1), patterns[row])[::-1].tolist()
-        layouts += _fill(pattern, round(repeats[row]), stock, left, capacity)
+    for fit in range(1, _FITS + 1):
+        nearest_classes = np.maximum(longest_of_class.searchsorted(list(left)), 1)
+        patterns, repeats = fit_patterns(np.bincount(nearest_classes, list(left.values()), classes + 1), max_pieces)
+        for row in np.argsort(-repeats, kind="stable"):
+            slots = longest_of_class.repeat(patterns[row])[::-1].tolist()
+            layouts += _fill(slots, round(repeats[row]), left, capacity, max_room=fit * capacity // classes)
     return layouts, +left
 
 

@@ -50,7 +50,7 @@ def test_patterns_place_nearly_all_of_a_large_corpus_with_little_waste():
     lengths = np.random.default_rng(0).lognormal(6.5, 1.1, 300_000).astype(int) % 4096 + 1
     histogram = {length: count * 100_000 for length, count in Counter(lengths.tolist()).items()}
     assert pattern_layouts(histogram, 4096)[1].total() < 0.01 * sum(histogram.values())
-    assert sum(layout.repeats for layout in plan_layouts(histogram, 4096)) < 1.005 * lengths.sum() * 100_000 / 4096
+    assert sum(layout.repeats for layout in plan_layouts(histogram, 4096)) < 1.001 * lengths.sum() * 100_000 / 4096
 
 
 def test_odd_rows_are_packed_whole(spark, word_tokenizer):
