@@ -18,10 +18,9 @@ from ebbline.operators.sampling import train_test_split
 from ebbline.operators.scoring import ModelPanel, NoUsableModel, decide
 from ebbline.schema import EXPERIMENT_SUFFIX, KEY
 from ebbline.session import new_folder
-from ebbline.sources import files
 from ebbline.sources.quality_log import log_batches, log_path
 from ebbline.sources.tables import materialize, read_table, replace_tables
-from ebbline.sources.tracking import Run, log_runs, model_path, now_millis
+from ebbline.sources.tracking import Run, log_runs, now_millis
 
 RETRAINED = {f"{family}_retrained": settings for family, settings in FIXED.items()}
 
@@ -37,13 +36,6 @@ def _retrain(prepared: recipes.Prepared, input_dir: str, output_dir: str) -> Non
     log_runs(spark, output_dir, runs, input_dir)
 
 
-def _load_saved(versions: DataFrame, output_dir: str) -> dict[str, Classifier]:
-    """The classifiers of a few versions, as far as this cycle or an earlier one saved them in the folder."""
-    spark = versions.sparkSession
-    paths = {version.model_name: model_path(output_dir, str(version.run_uuid)) for version in versions.collect()}
-    return {name: Classifier.load(spark, path) for name, path in paths.items() if files.exists(spark, path)}
-
-
 def _score(
     records: DataFrame, key: str, stored: ModelPanel, layout: Encoding, saved: Mapping[str, Classifier]
 ) -> DataFrame:
@@ -66,7 +58,7 @@ def retrain_promote_serve_cycle(spark: SparkSession, input_dir: str, output_dir:
     history = History.read(spark, input_dir).joined(History.read(spark, output_dir))
     _, versions = promote(history, read_table(spark, input_dir, "model_versions"), output_dir, registry.GATE_THRESHOLD)
     served = registry.production_versions(versions).withColumn("is_retrained", F.col("model_name").isin(*RETRAINED))
-    saved = _load_saved(served.where("is_retrained"), output_dir)
+    saved = serving.Release.of(served, output_dir).classifiers
     others = versions.where(~F.col("model_name").isin(list(saved)))
     stored = serving.production_panel(others, serving.stored_models(spark, input_dir), output_dir)
     if stored.is_empty and not saved:

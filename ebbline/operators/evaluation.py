@@ -14,7 +14,7 @@ from ebbline.functions.sql_text import array, literal
 from ebbline.operators.joins import lookup_small
 from ebbline.operators.ordering import RANGE, GroupOrder, KeyRanges
 from ebbline.schema import EVALUATION_METRICS, MONITORED_METRICS
-from ebbline.sources.tables import materialize
+from ebbline.sources.tables import materialize, scratch_tables
 
 THRESHOLD = 0.5
 CELLS = ("tp", "fp", "fn", "tn")
@@ -129,16 +129,17 @@ def roc_curve(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     order = GroupOrder(by, [-F.col("probability")])
     ranges = KeyRanges.of(df, [*by, *order.order_by])
-    steps = materialize(ranges.assign(_score_counts(df, by)))
     step = F.struct("positives", "negatives")
-    points = order.running_sums(steps, {"tp": F.col("positives"), "fp": F.col("negatives")}, totals=True)
     is_end = F.expr("tp + fp IN (positives + negatives, tp_total + fp_total)")
-    corners = order.lead(points, step, "next_step").where(is_end | (step != F.col("next_step")))
+    with scratch_tables(df.sparkSession) as keep:
+        steps = keep(ranges.assign(_score_counts(df, by)))
+        points = order.running_sums(steps, {"tp": F.col("positives"), "fp": F.col("negatives")}, totals=True)
+        corners = order.lead(points, step, "next_step").where(is_end | (step != F.col("next_step")))
+        kept = materialize(corners.drop("positives", "negatives", "next_step"))
     point = """named_struct('point_no', point_no, 'threshold', probability,
                             'fpr', try_divide(fp, fp_total), 'tpr', try_divide(tp, tp_total))"""
     origin = """named_struct('point_no', 0L, 'threshold', double(NULL),
                              'fpr', try_divide(0, fp_total), 'tpr', try_divide(0, tp_total))"""
-    kept = materialize(corners.drop("positives", "negatives", "next_step"))
     return order.running_sums(kept, {"point_no": F.lit(1)}).selectExpr(
         *by, f"inline(if(point_no = 1, array({origin}, {point}), array({point})))"
     )

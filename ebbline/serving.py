@@ -44,32 +44,39 @@ def production_panel(versions: DataFrame, models: DataFrame, output_dir: str) ->
 
 @dataclass(frozen=True)
 class Release:
-    """The saved classifiers that a registry has in Production, and their versions, by model name."""
+    """Saved classifiers in Production and their versions, by model name, and the names of those that are broken."""
 
     classifiers: Mapping[str, Classifier]
     versions: Mapping[str, int]
+    broken: list[str]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, output_dir: str) -> "Release":
-        """Load each model's highest Production version from the folder's artifacts. There is no fallback.
-
-        The others are written to the table ``skipped_models`` with their problem. It is an error if all are.
-        """
-        served = production_versions(read_table(spark, folder, "model_versions"))
+    def of(cls, served: DataFrame, folder: str) -> "Release":
+        """Those of some versions, one per model, whose classifiers can be loaded from the folder's artifacts."""
+        spark, classifiers, versions, broken = served.sparkSession, {}, {}, []
         saved = small_table(spark, zip(saved_runs(spark, folder)), "run_uuid string")
-        classifiers, versions, broken = {}, {}, []
-        for name, version, run_uuid in served.join(saved, "run_uuid", "semi").select(served.columns).collect():
+        for name, version, run in served.join(saved, "run_uuid", "semi").select(*VERSION_KEY, "run_uuid").collect():
             try:
-                classifiers[name], versions[name] = Classifier.load(spark, model_path(folder, run_uuid)), version
+                classifiers[name], versions[name] = Classifier.load(spark, model_path(folder, run)), version
             except (Py4JJavaError, PySparkException, ValueError, KeyError, TypeError) as error:
                 log.warning("Skipping version %s of model %s, which cannot be loaded: %s", version, name, error)
                 broken.append(name)
-        problem = F.when(F.col("model_name").isin(broken), "cannot be loaded").otherwise("no saved model")
-        is_loaded = F.col("model_name").isin(list(classifiers)).eqNullSafe(True)
+        return cls(classifiers, versions, broken)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, output_dir: str) -> "Release":
+        """Each model's highest Production version in the folder's registry. There is no fallback to a lower one.
+
+        The others are written to the table ``skipped_models`` with their problem. It is an error if all are.
+        """
+        served = production_versions(read_table(spark, folder, "model_versions"))
+        release = cls.of(served, folder)
+        problem = F.when(F.col("model_name").isin(release.broken), "cannot be loaded").otherwise("no saved model")
+        is_loaded = F.col("model_name").isin(list(release.classifiers)).eqNullSafe(True)
         replace_table(served.where(~is_loaded).withColumn("problem", problem), output_dir, "skipped_models")
-        if not classifiers:
+        if not release.classifiers:
             raise NoUsableModel(f"No Production model can be loaded; see skipped_models under {output_dir}.")
-        return cls(classifiers, versions)
+        return release
 
     def score(self, records: DataFrame) -> DataFrame:
         """One row per record and model, with ``model_name``, ``model_version`` and ``probability``."""

@@ -1,6 +1,7 @@
 """Comparing results, building small tables, and brute-force versions of the metrics."""
 
 import math
+import re
 from collections.abc import Callable, Iterable
 from functools import partial
 from pathlib import Path
@@ -110,3 +111,22 @@ def pairwise_auc(labels, scores) -> float | None:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def record_plans(spark: SparkSession, monkeypatch) -> list[str]:
+    """A list that gets the plan of every table that is written or fetched from now on."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action: Callable) -> Callable:
+        return lambda df: plans.append(plan_of(df)) or action(df)
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
+def assert_scalable(plans: Iterable[str]) -> None:
+    """No products and no row-wise Python, and nothing but partial aggregates is gathered into one partition."""
+    for plan in plans:
+        assert not re.search(r"Cartesian|NestedLoop|BatchEvalPython|SinglePartition.*\n(?!.*partial_)", plan), plan

@@ -1,6 +1,5 @@
 """Plans that stay sound on a cluster: hot keys are split, scans are narrow, and scratch space is shared."""
 
-import re
 from types import SimpleNamespace
 
 import pytest
@@ -9,13 +8,16 @@ from ebbline.operators.joins import lookup, lookup_small
 from ebbline.plans import evaluation, monitoring, tracking
 from ebbline.session import shared_folder
 from ebbline.sources.tables import materialize
-from tests.helpers import plan_of, rows_of
+from tests.helpers import assert_scalable, plan_of, record_plans, rows_of
 from tests.test_plans_against_sql import CASES
 
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_no_plan_has_a_single_partition_a_product_or_row_wise_python(spark, tiny, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan_of(query(spark, tiny)))
+def test_no_step_has_a_single_partition_a_product_or_row_wise_python(spark, tiny, monkeypatch, query):
+    earlier_steps = record_plans(spark, monkeypatch)
+    last_step = plan_of(query(spark, tiny))
+    assert "SinglePartition" not in last_step
+    assert_scalable([*earlier_steps, last_step])
 
 
 @pytest.mark.parametrize(
