@@ -65,8 +65,9 @@ def write_tokens(
         ends = doc_ids[[0, -1]].tolist() if len(doc_ids) else [None, None]
         yield [[value] for value in (shard, name, len(index), index["n_ids"].sum(), size, *ends)]
 
-    order = "doc_id", F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    # The last key lets a flood of identical rows spread over several shards.
+    texts, order = texts.withColumn("origin", F.spark_partition_id()), ("doc_id", F.xxhash64("text"), "origin")
     ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     with workspace(spark) as keep:
         shards = keep(map_partitions(ordered, write_shard, _SHARDS))
