@@ -136,6 +136,10 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
     rejected = _verdicts(docs, host, rules).where("NOT kept")
-    notes = materialize(rejected.groupBy("doc").agg(F.collect_set(F.struct("host")).alias("hosts")))
-    own_host = F.struct(F.col(quote(host)).alias("host"))
-    return revise(docs, notes, lambda rows, note: rows.where(note.isNull() | ~F.array_contains(note.hosts, own_host)))
+    on_hosts = F.collect_set(F.when(~F.col("base_failed"), F.col("host"))).alias("on_hosts")
+    notes = materialize(rejected.groupBy("doc").agg(F.bool_or("base_failed").alias("everywhere"), on_hosts))
+
+    def without_rejected(rows: DataFrame, note: Column) -> DataFrame:
+        return rows.where(~(note.everywhere | F.array_contains(note.on_hosts, F.col(quote(host)))).eqNullSafe(True))
+
+    return revise(docs, notes, without_rejected)
