@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from ebbline.jobs import life_cycle, training, tuning
-from ebbline.learning import presets, search
+from ebbline.learning import blocks, forest, presets, search
 from ebbline.learning.classifier import Classifier
 from ebbline.learning.settings import Boosted, Forest, Logistic
 from ebbline.operators import history
@@ -94,6 +94,13 @@ def test_trees_come_close_to_logistic_regression_on_held_out_rows(spark, small,
     assert test.sum() == -(-len(rows) // 5) and ours.prediction.eq(ours.probability > 0.5).all()
 
 
+def test_the_real_forest_is_the_same_from_histograms_over_several_partitions(spark, small, monkeypatch):
+    in_subtrees = by_key(plans.train_forest(spark, small))
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 1500)
+    monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 0)
+    np.testing.assert_allclose(by_key(plans.train_forest(spark, small)).probability, in_subtrees.probability)
+
+
 def test_every_family_relies_on_tenure_or_contract(spark, small, small_trees):
     ranked = plans.feature_importance(spark, small).toPandas()
     assert len(ranked) == 135
