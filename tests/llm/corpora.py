@@ -4,7 +4,6 @@ import random
 import string
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.helpers import run_sql
+
 # Extra columns with the names of working columns and results, and one name that needs quoting.
 CLASHING = (
     "doc host site line place places spans start end length offset ids row node kept score features n odd.`name"
@@ -92,6 +93,4 @@ def library_ids(rows: list[tuple], tokenizer_path: str, end_id: int) -> list[tup
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(sql).fetchall()
+    return list(zip(*run_sql(sql, data_dir).to_pydict().values()))
