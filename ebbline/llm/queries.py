@@ -65,6 +65,11 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maximal repeats of 400 bytes or more, each with all the places where it occurs."""
+    return repeats.repeat_groups(_documents(spark, data_dir))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and the number of documents similar to it."""
     return near_duplicates.jaccard_join(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
