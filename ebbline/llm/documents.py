@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ KEY_TYPE = "struct<id: bigint, fingerprint: bigint>"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+MAX_FILTER_BITS = 1 << 27
+
+_BITS_PER_NOTE = 16
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -40,15 +46,38 @@ def concatenated(parts: Column) -> Column:
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
+def may_be_among(key: Column, notes: DataFrame) -> Column:
+    """True for every key that is the ``doc`` of a stored note, and for few others, by a bitmap of bounded size.
+
+    Texts that fail it need not be shuffled to meet the notes. If the notes would fill the bitmap, all pass.
+    """
+    count = notes.count()
+    if count > MAX_FILTER_BITS:
+        return F.lit(True)
+    bitmap = np.zeros(min(_BITS_PER_NOTE * count, MAX_FILTER_BITS) // 64 + 1, np.int64)
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), F.lit(64)))
+        return F.pmod(F.xxhash64(value), F.lit(len(bitmap))).cast("int"), bit
+
+    word, bit = word_and_bit(F.col("doc"))
+    words, bits = notes.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
+    bitmap[words] = bits
+    word, bit = word_and_bit(key)
+    return F.get(notes.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap]})).scalar(), word).bitwiseAND(bit) != 0
+
+
 def revise(docs: DataFrame, notes: DataFrame, change: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
-    """Call ``change(docs, note)``, where a document's note is its row of ``notes`` by the key ``doc``, or null.
+    """Call ``change(docs, note)``, where a document's note is its row of stored ``notes`` by ``doc``, or null.
 
-    The note travels under an unused name, so the documents may have any other columns. Pass stored notes: Spark
-    then knows their size, and leaves the texts where they are if the notes are small enough to broadcast.
+    The note travels under an unused name, so the documents may have any other columns. Only the documents that
+    may have a note take part in the join.
     """
-    name = f"_note_{uuid.uuid4().hex}"
-    noted = docs.join(notes.select(F.struct("*").alias(name)), document_key() == F.col(name)["doc"], "left")
-    return change(noted, F.col(name)).drop(name)
+    name, may_have_note = f"_note_{uuid.uuid4().hex}", may_be_among(document_key(), notes)
+    packed = notes.select(F.struct("*").alias(name))
+    noted = docs.where(may_have_note).join(packed, document_key() == F.col(name)["doc"], "left")
+    others = docs.where(~may_have_note).withColumn(name, F.lit(None))
+    return change(noted.union(others), F.col(name)).drop(name)
 
 
 def with_text(docs: DataFrame, is_changed: Column, text: Column) -> DataFrame:

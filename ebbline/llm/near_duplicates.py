@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import binary_rows
 from ebbline.llm.components import component_roots
-from ebbline.llm.documents import KEY_TYPE, document_key, revise, text_or_empty
+from ebbline.llm.documents import KEY_TYPE, document_key, may_be_among, revise, text_or_empty
 from ebbline.llm.execution import map_batches, map_groups, workspace
 from ebbline.llm.shingles import SIGNATURE_TYPE, Shingles, Similarity
 from ebbline.operators.joins import lookup
@@ -174,8 +174,8 @@ class _Join:
     def _links(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """For each ``node`` in each tile or clique: ``n_links`` there, and a lower node that it is ``connected`` to."""
         colliding = self.keep(self._with_homes(self.keep(self._collisions(texts)), "lowest"))
-        worded = docs.join(colliding.select("doc", "node", "lowest", "homes"), "doc").drop("doc")
-        words = self.keep(worded.distinct())
+        needed = docs.where(may_be_among(F.col("doc"), colliding))
+        words = self.keep(needed.join(colliding.select("doc", "node", "lowest", "homes"), "doc").drop("doc").distinct())
         labelled = colliding.drop("doc", "homes").join(self._cliques(words), "node", "left").fillna(_NO_CLIQUE)
         housed = self._with_homes(self.keep(labelled), "lowest", "clique")
         members = self.keep(housed.withColumn("home", F.xxhash64("lowest", "clique", _lane("homes"))))

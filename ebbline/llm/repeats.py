@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.documents import concatenated, document_key, let, outside, revise, text_or_empty
+from ebbline.llm.documents import concatenated, document_key, let, may_be_among, outside, revise, text_or_empty
 from ebbline.llm.execution import map_batches, map_groups, workspace
 from ebbline.llm.interval_tree import Repeat, common_prefix, maximal_repeats
 from ebbline.llm.segments import cut_segments
@@ -73,7 +73,8 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
         labels = (row[name].alias(name) for name in ("bucket", "digest", "copies", "anchor"))
         return F.struct(*labels, F.substring(text, row.start + 1, row.size).alias("text"))
 
-    return _fetch(distinct.select("bucket", "digest", "copies", "example.*"), texts, with_bytes).distinct()
+    needed = texts.where(may_be_among(F.col("doc"), segments))
+    return _fetch(distinct.select("bucket", "digest", "copies", "example.*"), needed, with_bytes).distinct()
 
 
 @dataclass(frozen=True)
