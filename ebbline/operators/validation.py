@@ -15,14 +15,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parse(json_column: str, types: Mapping[str, str]) -> Column:
-    """An array of the record and then a struct with the text's checksum; something else if it is no record.
+    """As ``items``, the record between two structs with the text's checksum; something else if it is no record.
 
-    Spark ignores whatever follows a JSON value. Here that would disturb the checksum that comes after it.
+    Spark ignores whatever follows a JSON value. Here that would disturb the checksums. Spark also reads on after
+    some syntax errors within a value, and then sets ``damaged``, as it does for a value of the wrong type.
     """
     text = quote(json_column)
     fields = ", ".join(f"{quote(name)}: {kind}" for name, kind in {**types, "_checksum": "string"}.items())
-    sealed = F.expr(f"""concat('[', {text}, ',{{"_checksum":"', xxhash64({text}), '"}}]')""")
-    return F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
+    seal = f"""'{{"_checksum":"', xxhash64({text}), '"}}'"""
+    sealed = F.expr(f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')""")
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "damaged"}
+    return F.from_json(sealed, f"items array<struct<{fields}>>, damaged string", options)
 
 
 def scan_records(df: DataFrame, json_column: str, types: Mapping[str, str]) -> DataFrame:
@@ -30,10 +33,13 @@ def scan_records(df: DataFrame, json_column: str, types: Mapping[str, str]) -> D
 
     ``is_object`` is false, and every field null, unless the text is exactly one well-formed object.
     """
-    intact = f"size(_json) = 2 AND get(_json, 1)._checksum = string(xxhash64({quote(json_column)}))"
+    as_text, checksum = dict.fromkeys(types, "string"), f"string(xxhash64({quote(json_column)}))"
+    sealed = " AND ".join(f"get(_json.items, {place})._checksum = {checksum}" for place in (0, 2))
+    intact = F.expr(f"_json.damaged IS NULL AND size(_json.items) = 3 AND {sealed}")
+    typed = F.col("_json") if types == as_text else _parse(json_column, types)
     return (
-        df.withColumn("_json", _parse(json_column, types))
-        .withColumn("_record", F.expr(f"if({intact}, _json[0], NULL)"))
+        df.withColumn("_json", _parse(json_column, as_text))
+        .withColumn("_record", F.when(intact, F.get(typed["items"], 1)))
         .selectExpr("*", "_record IS NOT NULL AS is_object", "_record.*")
         .drop("_json", "_record")
     )
@@ -47,7 +53,7 @@ def _only_json_strings(records: DataFrame, json_column: str, names: Sequence[str
     """
     marked = f"concat_ws('|', '', {', '.join(map(quote, names))})"
     in_doubt = F.expr(marked).rlike(r'\|([-0-9\[{"]|true|false)')
-    variants = F.when(in_doubt, F.get(_parse(json_column, dict.fromkeys(names, "variant")), 0))
+    variants = F.when(in_doubt, F.get(_parse(json_column, dict.fromkeys(names, "variant"))["items"], 1))
 
     def if_string(field: str) -> Column:
         return F.expr(f"if(_variants IS NULL OR schema_of_variant(_variants.{field}) = 'STRING', {field}, NULL)")

@@ -31,6 +31,9 @@ EDGE_CASES = [
     '{"inner": {"plan": "a", "months": 3, "fee": 1.5}}',
     "{'plan': 'a', 'months': 3, 'fee': 1.5}",
     '{"plan": "a", "months": 3, "fee": NaN}',
+    '{"plan": "a", "months": 3, "fee": [Infinity]}',
+    '{"fee": [NaN], "plan": "a", "months": 3, "fee": 1}',
+    '{}], "items": [{}, {"plan": "a", "months": 3, "fee": 1}',
     '{"PLAN": "a", "months": 3.5, "fee": 1e999}',
     '{"plan": 1e999, "months": 2147483648, "fee": true}',
     '{"plan": "1", "months": -2147483648, "fee": [1]}',
@@ -90,6 +93,6 @@ def test_filtering_does_not_parse_again(spark):
 
 
 def test_records_become_typed_columns(spark):
-    records = scan_records(numbered(spark, "payload string", ['{"months": 3}', "[]"]), "payload", TYPES)
+    records = scan_records(numbered(spark, "payload string", ['{"fee": [], "months": 3}', "[]"]), "payload", TYPES)
     assert column_of(records, "months") == [3, None]
     assert column_of(records, "is_object") == [True, False]
