@@ -104,8 +104,10 @@ class _Search:
         key = F.struct(F.col("bucket").alias("id"), F.col("digest").alias("fingerprint"))
         as_texts = lookup(distinct, crowded, ["bucket"], "left_semi").select(key.alias("doc"), "copies", "text")
         recut = self._in_texts(self.keep(as_texts), self.min_bytes - (self.min_bytes - anchor_bytes) // _NARROWING)
+        # The covered parts of a segment are joined again before they go out to all its copies.
+        whole = recut.groupBy("doc", "piece").agg(F.min("start").alias("start"), F.expr("max(start + length) AS end"))
         uncrowded = self._scan(lookup(distinct, crowded, ["bucket"], "left_anti"))
-        return uncrowded.union(recut.select("doc.*", "start", "length", "piece"))
+        return uncrowded.union(whole.selectExpr("doc.*", "start", "end - start", "piece"))
 
     def _scan(self, distinct: DataFrame) -> DataFrame:
         min_bytes, report = self.min_bytes, self.report
