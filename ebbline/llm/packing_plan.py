@@ -33,7 +33,7 @@ class Layout(NamedTuple):
 
 
 def _best_pattern(worth: np.ndarray, max_pieces: int) -> np.ndarray:
-    """Of all patterns with up to ``max_pieces`` pieces, the one of most worth, as a count per class.
+    """Of all patterns that fill a sequence with up to ``max_pieces``, the one of most worth, as a count per class.
 
     A piece of class ``c`` takes ``c`` units of room, and class 0 stands for no piece. There are billions of
     patterns, so they are enumerated by halves, keeping only the best half for each amount of room.

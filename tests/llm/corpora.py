@@ -47,7 +47,7 @@ def odd_rows() -> list[tuple]:
         (9007, prose(9007, 90), "odd"),
         (9007, prose(9007, 90), "odd"),
         (9007, prose(9008, 30), "other"),
-        (-9009, "İstanbul ΟΔΟΣ 漢字 😀👍🏽 e\u0301 a\u00a0b\u2028c\u0085d \x00\x1c It'S we'll 12345 <|endoftext|>", "odd"),
+        (-9009, "İl ΟΔΟΣ 漢字 😀👍🏽 e\u0301 a\u00a0b\u2028c\u0085d \x00\x1c It'S we'll 12345 <|endoftext|>", "odd"),
         (2**40, "x" * 5000, "odd"),
     ]
 

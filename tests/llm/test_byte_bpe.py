@@ -65,7 +65,8 @@ def test_a_character_comes_with_its_last_byte():
 
 
 def test_odd_rows_encode_like_the_library_and_decode_again(spark, ranks_path, expected_ids):
-    draw, alphabet = random.Random(0), [*"   \n\t\x0b\x1c\u0085\u00a0\u2003\u3000\u0558aZé漢1²!'", "'s", "'LL", "😀"]
+    draw = random.Random(0)
+    alphabet = [*"   \n\t\x0b\x1c\u0085\u00a0\u2003\u3000\u0558aZé漢1²!'", "'s", "'LL", "😀"]
     rows = [*((n, "".join(draw.choices(alphabet, k=30))) for n in range(500)), *odd_rows()]
     decoded = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), ranks_path), ranks_path, ids_per_step=1)
     assert_rows(decoded, [(row[0], expected_ids(row[1]), row[1] or "") for row in rows])
