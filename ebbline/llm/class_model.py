@@ -14,35 +14,46 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import bytes_of, offsets_of, owners_of
+from ebbline.llm.arrays import binary_array, bytes_of, offsets_of, owners_of
 from ebbline.llm.documents import text_or_empty
-from ebbline.llm.exchange_clustering import BOUNDARY, cluster
+from ebbline.llm.exchange_clustering import BOUNDARY, Tiling, bigram_tiles, class_type, cluster
 from ebbline.llm.execution import map_batches, workspace
 from ebbline.llm.vocabulary import count_values, count_words, frequent_words, lower_words
 from ebbline.operators.joins import lookup
-from ebbline.sources.tables import materialize
+from ebbline.operators.ordering import number_rows
+from ebbline.sources.tables import Keep, materialize
 
 SMOOTHING = 0.1
 
 _ENDING_BYTES = 3
-_PARTIAL_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, words double, classes double, rare array<string>"
+_PARTIAL_SCORES = (
+    "doc_id bigint, n_tokens bigint, n_known bigint, words double, classes binary, "
+    "rare array<struct<word: string, place: int>>"
+)
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """``listed_words`` bounds the counts that are broadcast. Those of all other words are found by a join."""
+    """Every word that occurs ``min_single_count`` times moves alone.
+
+    ``listed_words`` bounds the words that are broadcast. The counts and classes of all others are found by a join.
+    """
 
     classes: int = 48
     passes: int = 12
-    single_words: int = 4096
     min_single_count: int = 20
     ending_groups: int = 1024
     listed_words: int = 250_000
+    tiling: Tiling = Tiling()
 
 
 @dataclass(frozen=True)
 class Units:
-    """Numbers the units: the boundary, the first ``singles`` of the listed words, then the groups of endings."""
+    """Numbers the units: the boundary, the groups of endings, then the first ``singles`` of the listed words.
+
+    Unlisted words that move alone are numbered from ``count`` on, in a table.
+    """
 
     listed: pa.Array
     singles: int
@@ -53,18 +64,21 @@ class Units:
         return 1 + self.singles + self.groups
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its place in the list or else the length of the list."""
+        """Each word's unit as far as the list tells, and its place in the list or else the length of the list."""
         places = pc.index_in(words, self.listed).fill_null(len(self.listed)).to_numpy()
         (data, offsets), ending = bytes_of(words), np.zeros(len(words), np.uint32)
         for back in range(1, _ENDING_BYTES + 1):
             ending = (ending + data[np.maximum(offsets[1:] - back, offsets[:-1])]) * np.uint32(0x9E3779B1)
         group = ((ending >> 12) % self.groups).astype(np.int32)
-        return 1 + np.where(places < self.singles, places, self.singles + group), places
+        return 1 + np.where(places < self.singles, self.groups + places, group), places
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is a stored table of every ``word`` and its count ``n``. All the rest is of bounded size."""
+    """``vocabulary`` is a stored table of every ``word``, its count ``n`` and, if it moved alone, its ``word_class``.
+
+    All the rest is of bounded size.
+    """
 
     vocabulary: DataFrame
     units: Units
@@ -95,19 +109,70 @@ def _bigrams(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.insert(values, offsets[:-1], BOUNDARY), np.insert(values, offsets[1:], BOUNDARY)
 
 
-def _unit_bigrams(texts: DataFrame, units: Units) -> DataFrame:
-    def pairs(batch: pa.RecordBatch) -> pa.Array:
+def _unit_bigrams(
+    texts: DataFrame, units: Units, unlisted: DataFrame, tiling: Tiling, keep: Keep
+) -> tuple[DataFrame, int]:
+    """The tiles of all bigrams, and the number of units. ``unlisted`` numbers the single words that ``units`` lacks.
+
+    Bigrams with a word that may be one of those, going by its length, get their units by joins.
+    """
+    n_unlisted, shortest = unlisted.agg(F.count("*"), F.min(F.octet_length("word"))).first()
+    shared, count = texts.sparkSession.sparkContext.broadcast(units), units.count + n_unlisted
+
+    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+        """Left and right units, and the batch's words. A doubtful word stands as the complement of its place."""
         words, offsets = lower_words(batch["text"])
-        left, right = _bigrams(units.look_up(words)[0], offsets)
-        return pa.array(left.astype(np.int64) * units.count + right)
+        unit, place = shared.value.look_up(words)
+        if n_unlisted:
+            doubtful = np.flatnonzero((place >= shared.value.singles) & (np.diff(bytes_of(words)[1]) >= shortest))
+            unit[doubtful] = ~doubtful
+        return np.stack(_bigrams(unit, offsets)), words
+
+    def settled(batch: pa.RecordBatch) -> np.ndarray:
+        both, _ = pairs(batch)
+        return both[:, (both >= 0).all(axis=0)]
+
+    def unsettled(batch: pa.RecordBatch) -> list:
+        both, words = pairs(batch)
+        both, spelled = both[:, (both < 0).any(axis=0)].astype(np.int64), []
+        for side in both:
+            spelled.append(words.take(pa.array(~side, mask=side >= 0)))
+            side[side < 0] = shared.value.look_up(spelled[-1].drop_null())[0]
+        return [*both, *spelled]
 
-    counts = count_values(texts, pairs, "pair bigint")
-    return counts.selectExpr(f"int(pair div {units.count}) AS left", f"int(pair % {units.count}) AS right", "n")
+    tiles = bigram_tiles(texts, settled, count, tiling)
+    if n_unlisted:
+        rest = map_batches(texts, unsettled, "left bigint, right bigint, left_word string, right_word string")
+        for side in ("left", "right"):
+            found = lookup(keep(rest).withColumnRenamed(f"{side}_word", "word"), unlisted, ["word"], "left")
+            rest = found.withColumn(side, F.coalesce("number", side)).drop("word", "number")
+        tiles = tiles.union(bigram_tiles(rest, lambda batch: [batch["left"], batch["right"]], count, tiling))
+    return tiles, count
 
 
-def _distinct_in_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    counts = count_values(vocabulary.select("word"), lambda batch: units.look_up(batch["word"])[0], "unit int")
-    return np.bincount(*counts.toArrow().columns, units.count)
+def _numbered_singles(singles: DataFrame, units: Units, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each ``word`` that moves alone and the ``number`` of its unit: the listed ones, and all the others."""
+
+    def with_unit(batch: pa.RecordBatch) -> list:
+        return [*batch.columns, units.look_up(batch["word"])[0].astype(np.int64)]
+
+    found = keep(map_batches(singles, with_unit, "word string, n bigint, number bigint"))
+    is_listed = F.col("number") > units.groups
+    unlisted = found.where(~is_listed)
+    if not unlisted.isEmpty():
+        ranked = number_rows(unlisted.withColumn("rarity", -F.col("n")), [], ["rarity", "word"])
+        unlisted = keep(ranked.withColumn("number", F.col("row_no") + units.count - 1))
+    return found.where(is_listed).select("word", "number"), unlisted.select("word", "number")
+
+
+def _distinct_in_class(vocabulary: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> np.ndarray:
+    endings = Units(pa.array([], pa.string()), 0, units.groups)
+
+    def classes_of(batch: pa.RecordBatch) -> pa.Array:
+        return pc.coalesce(batch["word_class"], pa.array(class_of[endings.look_up(batch["word"])[0]]))
+
+    counts = count_values(vocabulary.select("word", "word_class"), classes_of, "word_class int")
+    return np.bincount(*counts.toArrow().columns, classes)
 
 
 def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
@@ -117,41 +182,64 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     """
     texts = docs.select(text_or_empty().alias("text"))
     with workspace(docs.sparkSession) as keep:
-        vocabulary = materialize(count_words(texts))
-        listed = frequent_words(vocabulary, max(settings.listed_words, settings.single_words))
+        counted = keep(count_words(texts))
+        listed = frequent_words(counted, settings.listed_words)
         words, counts = listed["word"].combine_chunks(), listed["n"].to_numpy()
-        singles = min(settings.single_words, int((counts >= settings.min_single_count).sum()))
+        singles = int((counts >= settings.min_single_count).sum())
         units = Units(words.take(np.arange(singles)), singles, settings.ending_groups)
-        bigrams = _unit_bigrams(texts, units)
-        class_of, transitions = cluster(bigrams, units.count, settings.classes, settings.passes, keep)
-    distinct = np.bincount(class_of, _distinct_in_unit(vocabulary, units), settings.classes)
+        moves_alone = F.col("n") >= settings.min_single_count
+        numbered, unlisted = _numbered_singles(counted.where(moves_alone), units, keep)
+        tiles, n_units = _unit_bigrams(texts, units, unlisted, settings.tiling, keep)
+        classes, transitions = cluster(tiles, n_units, settings.classes, settings.passes, settings.tiling, keep)
+        classed = counted.where(moves_alone).join(numbered.union(unlisted).join(classes, "number"), "word")
+        grouped = counted.where(~moves_alone)
+        vocabulary = materialize(classed.drop("number").unionByName(grouped, allowMissingColumns=True))
+        class_of = classes.where(F.col("number") < units.count).toArrow().sort_by("number")["word_class"].to_numpy()
+    distinct = _distinct_in_class(vocabulary, units, class_of, settings.classes)
     distinct[BOUNDARY] = transitions.any()
     return ClassModel(vocabulary, Units(words, singles, units.groups), counts, class_of, transitions, distinct)
 
 
 def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """The sums of each text as if its unlisted words were unseen, and those words as ``rare``."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.units, model.listed_counts))
-    class_of, class_terms, ends = model.class_of_unit, model.class_terms(), model.texts
+    """The sums and the classes of each text as if its unlisted words were unseen, and those words as ``rare``."""
+    class_of, ends = model.class_of_unit.astype(class_type(len(model.transitions))), model.texts
+    shared = docs.sparkSession.sparkContext.broadcast((model.units, model.listed_counts, class_of))
 
     def score(batch: pa.RecordBatch) -> list:
-        (units, counts), (words, offsets) = shared.value, lower_words(batch["text"])
-        unit, place = units.look_up(words)
+        (units, counts, class_of), (words, offsets) = shared.value, lower_words(batch["text"])
+        (unit, place), owners = units.look_up(words), owners_of(offsets)
         is_rare = place == len(counts)
         rare_offsets, n_words = offsets_of(is_rare)[offsets], np.diff(offsets)
+        in_text = pa.array(np.flatnonzero(is_rare) - offsets[owners[is_rare]], pa.int32())
+        rare = pa.StructArray.from_arrays([words.filter(is_rare), in_text], ["word", "place"])
         word_terms = np.log10(np.append(counts, 0) + SMOOTHING)[place]
         return [
             batch["doc_id"],
             n_words + 1,
             n_words - np.diff(rare_offsets) + (ends > 0),
-            np.bincount(owners_of(offsets), word_terms, len(batch)) + np.log10(ends + SMOOTHING),
-            np.add.reduceat(class_terms[_bigrams(class_of[unit], offsets)], offsets[:-1] + np.arange(len(batch))),
-            pa.ListArray.from_arrays(rare_offsets, words.filter(is_rare)),
+            np.bincount(owners, word_terms, len(batch)) + np.log10(ends + SMOOTHING),
+            binary_array(class_of[unit], offsets),
+            pa.ListArray.from_arrays(rare_offsets, rare),
         ]
 
     return map_batches(docs.select("doc_id", text_or_empty().alias("text")), score, _PARTIAL_SCORES)
 
 
+def _with_class_terms(scores: DataFrame, class_terms: np.ndarray) -> DataFrame:
+    """Add the terms of a text's ``classes`` to its ``score``, once unlisted words have their ``own`` classes."""
+
+    def add_terms(batch: pa.RecordBatch) -> list:
+        data, offsets = bytes_of(batch["classes"])
+        classes = data.copy().view(class_type(len(class_terms)))
+        offsets, owners = offsets // classes.itemsize, pc.list_parent_indices(batch["own"]).to_numpy()
+        places, own = (field.to_numpy() for field in batch["own"].flatten().flatten())
+        classes[offsets[owners] + places] = own
+        terms = np.add.reduceat(class_terms[_bigrams(classes, offsets)], offsets[:-1] + np.arange(len(batch)))
+        return [*batch.columns[:4], batch["score"].to_numpy() + terms]
+
+    return map_batches(scores, add_terms, _SCORES)
+
+
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -161,9 +249,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     result. A model that has learned from no rows knows no token, and still gives finite scores.
     """
     partial = materialize(_partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"])
+    rare = lookup(partial.select("row", F.inline("rare")), model.vocabulary, ["word"])
     beyond_unseen = F.sum(F.log10(F.col("n") / SMOOTHING + 1))
-    found = rare.groupBy("row").agg(F.count("*").alias("n_rare"), beyond_unseen.alias("rare_words"))
+    own = F.collect_list(F.when(F.col("word_class").isNotNull(), F.struct("place", "word_class"))).alias("own")
+    found = rare.groupBy("row").agg(F.count("*").alias("n_rare"), beyond_unseen.alias("rare_words"), own)
     words = F.col("words") + F.zeroifnull("rare_words")
     all_shares = float(np.log10(model.tokens + SMOOTHING * (model.distinct_in_class.sum() + 1)))
     scores = partial.join(found, "row", "left").select(
@@ -171,6 +260,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
         (words - F.col("n_tokens") * all_shares).alias("base_score"),
-        (words + F.col("classes")).alias("score"),
+        words.alias("score"),
+        "classes",
+        "own",
     )
-    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    return _with_class_terms(scores, model.class_terms()).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -2,22 +2,63 @@
 
 As in Uszkoreit and Brants (2008), each pass has Spark sum every word's bigrams by the class of the other word, and
 then reconsiders only a part of the words, since their moves do not know of one another.
+
+Bigrams, those sums and the classes are all tables. Words are numbered, and each block of numbers is moved in a task,
+against the counts of transitions between classes. Blocks form pages. A tile holds bigrams of one block's words with
+one page's, so it needs a bounded number of classes however many words there are.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import binary_array, bytes_of, owners_of
-from ebbline.llm.execution import map_batches
-from ebbline.sources.tables import Keep
+from ebbline.llm.execution import Batches, map_batches, map_partitions
+from ebbline.operators.joins import lookup
+from ebbline.session import shuffle_partitions
+from ebbline.sources.tables import Keep, scratch_tables
 
 # This word marks the start and the end of a text. It stays alone in the class of the same number.
 BOUNDARY = 0
 
 _TURNS = 2
 
+# A bigram counts after its left word and before its right one, and once more if they are the same.
+_AFTER, _BEFORE, _DOUBLED, _SIDES = range(4)
+
+# Low numbers are frequent words, so the tiles of the nth block are split into an nth of this many lanes.
+_LANES = 128
+_HELD_COUNTS = 1_000_000
+_COUNTS_PER_ROW = 250_000
+
+_TILE = "block", "page", "lane"
+_PACKED = "size int, keys binary, counts binary"
+_TILES = f"block int, page int, lane int, {_PACKED}"
+_CLASSES = "block int, classes binary"
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How words are dealt out. The classes of up to ``broadcast_words`` go to the tiles without a shuffle."""
+
+    block_words: int = 4096
+    page_blocks: int = 64
+    broadcast_words: int = 8_000_000
+
+    @property
+    def page_words(self) -> int:
+        return self.block_words * self.page_blocks
+
+
+def class_type(classes: int) -> np.dtype:
+    """The type of class numbers in binary columns."""
+    return np.min_scalar_type(classes - 1)
+
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1e-300))
@@ -28,36 +69,88 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
 
 
-def _neighbour_lists(bigrams: DataFrame) -> DataFrame:
-    """Per word and side, where 0 is after it and 1 before it, the words seen there and how often."""
-    after = "struct(left AS word, 0 AS side, right AS other, n)"
-    before = "struct(right AS word, 1 AS side, left AS other, n)"
-    sides = bigrams.selectExpr(f"inline(array({after}, {before}))").repartition("word", "side")
-    lists = sides.groupBy("word", "side").agg(F.collect_list(F.struct("other", "n")).alias("seen"))
-    return lists.selectExpr("word", "side", "seen.other AS others", "seen.n AS counts")
+def _packed(keys: np.ndarray, counts: np.ndarray) -> tuple[int, bytes, bytes]:
+    """The fields of ``_PACKED``, each array in the narrowest type that holds it."""
+    return len(keys), *(part.astype(np.min_scalar_type(int(part.max(initial=0)))).tobytes() for part in (keys, counts))
+
+
+def _unpacked(row: dict) -> list[np.ndarray]:
+    return [np.frombuffer(row[name], f"u{len(row[name]) // row['size']}") for name in ("keys", "counts")]
+
+
+def _columns(rows: Sequence[tuple]) -> list[list]:
+    return [list(column) for column in zip(*rows)]
+
+
+def _groups(batches: Batches, *by: str) -> Iterator[tuple]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*by))
+
+
+def bigram_tiles(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Sequence], words: int, tiling: Tiling) -> DataFrame:
+    """Partial counts, by tile, of the left and right word numbers that ``pairs`` gives for each batch."""
+    pages = -(-words // tiling.page_words)
+
+    def tiles_of(left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
+        same = left[left == right]
+        sides = (left, _AFTER, right), (right, _BEFORE, left), (same, _DOUBLED, same)
+        keys = np.concatenate([(word * _SIDES + side) * words + other for word, side, other in sides])
+        keys, counts = np.unique(keys, return_counts=True)
+        block, line = np.divmod(keys // words, tiling.block_words * _SIDES)
+        page, other = np.divmod(keys % words, tiling.page_words)
+        tiles = (block * pages + page) * _LANES + line // _SIDES % np.maximum(_LANES // (block + 1), 1)
+        order = np.argsort(tiles, kind="stable")
+        tiles, keys, counts = tiles[order], (line * tiling.page_words + other)[order], counts[order]
+        for start, end in pairwise([*np.flatnonzero(np.diff(tiles, prepend=-1)), len(tiles)]):
+            tile, lane = divmod(int(tiles[start]), _LANES)
+            yield *divmod(tile, pages), lane, *_packed(keys[start:end], counts[start:end])
 
+    def count(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            both = np.array(pairs(batch), np.int64)
+            for start in range(0, both.shape[1], _HELD_COUNTS // 2):
+                yield _columns(list(tiles_of(*both[:, start : start + _HELD_COUNTS // 2])))
 
-def _profiles(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """Bigram counts by word, side and class of the other word."""
+    return map_partitions(rows, count, _TILES)
 
-    def sum_by_class(batch: pa.RecordBatch) -> list:
-        cells = owners_of(batch["others"].offsets.to_numpy()) * classes + class_of[batch["others"].flatten()]
-        sums = np.bincount(cells, batch["counts"].flatten(), len(batch) * classes)
-        return [batch["word"], batch["side"], binary_array(sums, np.arange(len(batch) + 1) * classes)]
 
-    found = map_batches(neighbours, sum_by_class, "word int, side int, sums binary").toArrow()
-    profiles, sums = np.zeros((len(class_of), 2, classes)), bytes_of(found["sums"].combine_chunks())[0]
-    profiles[found["word"].to_numpy(), found["side"].to_numpy()] = sums.view(float).reshape(-1, classes)
-    return profiles
+def _merged(tiles: DataFrame) -> DataFrame:
+    """The same counts in few rows. A very large tile may still list a bigram in several, which add up."""
 
+    def added_up(tile: tuple, held: list) -> Iterator[list]:
+        keys, counts = map(np.concatenate, zip(*held))
+        keys, places = np.unique(keys, return_inverse=True)
+        cuts = range(_COUNTS_PER_ROW, len(keys), _COUNTS_PER_ROW)
+        for part in zip(np.split(keys, cuts), np.split(np.bincount(places, counts), cuts)):
+            yield _columns([(*tile, *_packed(*part))])
 
-def _transitions(profiles: np.ndarray, class_of: np.ndarray) -> np.ndarray:
-    return np.eye(profiles.shape[2])[class_of].T @ profiles[:, 0]
+    def merge(batches: Batches) -> Iterator[list]:
+        for tile, rows in _groups(batches, *_TILE):
+            held, size = [], 0
+            for row in rows:
+                if size >= _HELD_COUNTS:
+                    yield from added_up(tile, held)
+                    held, size = [], 0
+                held.append(_unpacked(row))
+                size += row["size"]
+            yield from added_up(tile, held)
 
+    return map_partitions(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE), merge, _TILES)
 
-def exchange(words: range, class_of: np.ndarray, profiles: np.ndarray, doubled: dict[int, int]) -> np.ndarray:
-    """The classes after each of some words has moved to its best one. ``doubled`` counts words next to themselves."""
-    class_of, transitions = class_of.copy(), _transitions(profiles, class_of)
+
+def exchange(
+    words: range,
+    class_of: np.ndarray,
+    profiles: np.ndarray,
+    doubled: dict[int, int],
+    transitions: np.ndarray | None = None,
+) -> np.ndarray:
+    """The classes after each of some words has moved to its best one. ``doubled`` counts words next to themselves.
+
+    ``transitions`` are those of the whole text, and are needed if ``profiles`` has only a part of its words.
+    """
+    if transitions is None:
+        transitions = np.eye(profiles.shape[2])[class_of].T @ profiles[:, _AFTER]
+    class_of, transitions = class_of.copy(), transitions.copy()
     sizes = transitions.sum(axis=1)
 
     def count_in(word_class: int, sign: int) -> None:
@@ -85,19 +178,103 @@ def exchange(words: range, class_of: np.ndarray, profiles: np.ndarray, doubled:
     return class_of
 
 
-def cluster(bigrams: DataFrame, words: int, classes: int, passes: int, keep: Keep) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each of the numbered words, and the exact counts of transitions between those classes.
+@dataclass(frozen=True)
+class _Steps:
+    """The steps of a pass. ``assigned`` is a table of each ``block`` and the ``classes`` of its words."""
+
+    words: int
+    classes: int
+    tiling: Tiling
+
+    @property
+    def blocks(self) -> int:
+        return -(-self.words // self.tiling.block_words)
+
+    def _words_of(self, block: int) -> np.ndarray:
+        return np.arange(block * self.tiling.block_words, min((block + 1) * self.tiling.block_words, self.words))
+
+    def _read(self, classes: bytes) -> np.ndarray:
+        return np.frombuffer(classes, class_type(self.classes))
+
+    def dealt(self, blocks: DataFrame) -> DataFrame:
+        def deal(block: int) -> bytes:
+            words = self._words_of(block)
+            class_of = np.where(words == BOUNDARY, BOUNDARY, 1 + words % (self.classes - 1))
+            return class_of.astype(class_type(self.classes)).tobytes()
+
+        return map_batches(blocks, lambda batch: _columns([(n, deal(n)) for n in batch[0].to_pylist()]), _CLASSES)
+
+    def profiles(self, tiles: DataFrame, assigned: DataFrame) -> DataFrame:
+        """Partial bigram counts by word, side and class of the other word, and each batch's ``transitions``."""
+        classes, tiling = self.classes, self.tiling
+
+        def sum_by_class(batch: pa.RecordBatch) -> list:
+            rows, transitions = [], np.zeros((classes, classes))
+            for tile in batch.to_pylist():
+                keys, counts = _unpacked(tile)
+                line, other = np.divmod(keys.astype(np.int64), tiling.page_words)
+                sums = np.bincount(line * classes + self._read(b"".join(tile["others"]))[other], counts)
+                cells = np.flatnonzero(sums > 0)
+                word, side, beside = np.unravel_index(cells, (tiling.block_words, _SIDES, classes))
+                np.add.at(transitions, (self._read(tile["classes"])[word], beside), sums[cells] * (side == _AFTER))
+                rows.append((tile["block"], *_packed(cells, sums[cells])))
+            return [*_columns(rows), [transitions.ravel(), *[None] * (len(rows) - 1)]]
+
+        in_order = F.sort_array(F.collect_list(F.struct("block", "classes"))).classes.alias("others")
+        pages = assigned.groupBy(F.expr(f"int(block div {tiling.page_blocks})").alias("page")).agg(in_order)
+        if self.words <= tiling.broadcast_words:
+            joined = tiles.join(F.broadcast(assigned), "block").join(F.broadcast(pages), "page")
+        else:
+            joined = lookup(lookup(tiles, assigned, ["block"]), pages, ["page"])
+        return map_batches(joined, sum_by_class, f"block int, {_PACKED}, transitions array<double>")
+
+    def transitions(self, profiles: DataFrame) -> np.ndarray:
+        cells = profiles.select(F.posexplode("transitions")).groupBy("pos").sum("col").toArrow()
+        return np.bincount(*cells.columns, self.classes**2).astype(float).reshape(self.classes, self.classes)
+
+    def moved(self, profiles: DataFrame, assigned: DataFrame, transitions: np.ndarray, turn: int) -> DataFrame:
+        def move(batches: Batches) -> Iterator[list]:
+            for block, rows in _groups(batches, "block"):
+                words = self._words_of(block)
+                sums = np.zeros((len(words), _SIDES, self.classes))
+                for row in rows:
+                    if row["classes"]:
+                        class_of = self._read(row["classes"])
+                    elif row["size"]:
+                        cells, counts = _unpacked(row)
+                        sums.reshape(-1)[cells] += counts
+                first = 1 + turn % _TURNS - int(words[0])
+                movers = range(max(first, first % _TURNS), len(words), _TURNS)
+                doubled = dict(enumerate(sums[:, _DOUBLED].sum(axis=1)))
+                yield [[block], [exchange(movers, class_of, sums[:, :_DOUBLED], doubled, transitions).tobytes()]]
+
+        rows = profiles.drop("transitions").unionByName(assigned, allowMissingColumns=True)
+        by_block = rows.repartitionById(shuffle_partitions(rows.sparkSession), "block")
+        return map_partitions(by_block.sortWithinPartitions("block"), move, _CLASSES)
+
+    def by_word(self, assigned: DataFrame) -> DataFrame:
+        def spread(batches: Batches) -> Iterator[list]:
+            for block, (row,) in _groups(batches, "block"):
+                yield [self._words_of(block), self._read(row["classes"]).astype(np.int32)]
+
+        return map_partitions(assigned, spread, "number bigint, word_class int")
+
+
+def cluster(
+    tiles: DataFrame, words: int, classes: int, passes: int, tiling: Tiling, keep: Keep
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each word's ``number`` and ``word_class``, and the exact counts of transitions between classes.
 
-    ``bigrams`` has ``left``, ``right`` and ``n``. The most likely classes of any pass are returned.
+    ``tiles`` has rows of ``bigram_tiles``. The most likely classes of any pass are returned.
     """
-    neighbours = keep(_neighbour_lists(bigrams))
-    next_to_itself = neighbours.selectExpr("word", "get(counts, int(array_position(others, word)) - 1) AS n")
-    doubled = dict(next_to_itself.where("n IS NOT NULL").collect())
-    class_of = 1 + np.arange(words, dtype=np.int32) % (classes - 1)
-    class_of[BOUNDARY] = BOUNDARY
-    tried = []
+    spark, steps = tiles.sparkSession, _Steps(words, classes, tiling)
+    blocks = spark.range(steps.blocks, numPartitions=-(-steps.blocks // tiling.page_blocks))
+    tiles, assigned, tried = keep(_merged(tiles)), keep(steps.dealt(blocks)), []
     for turn in range(passes):
-        profiles = _profiles(neighbours, class_of, classes)
-        tried.append((class_of, _transitions(profiles, class_of)))
-        class_of = exchange(range(1 + turn % _TURNS, words, _TURNS), class_of, profiles, doubled)
-    return max(tried, key=lambda found: log_likelihood(found[1]))
+        with scratch_tables(spark) as keep_for_pass:
+            profiles = keep_for_pass(steps.profiles(tiles, assigned))
+            tried.append((assigned, steps.transitions(profiles)))
+            if turn + 1 < passes:
+                assigned = keep(steps.moved(profiles, *tried[-1], turn))
+    assigned, transitions = max(tried, key=lambda found: log_likelihood(found[1]))
+    return keep(steps.by_word(assigned)), transitions

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -9,13 +10,13 @@ import pytest
 
 from ebbline.llm import queries
 from ebbline.llm.class_model import ClassSettings, score_documents, train_class_model
-from ebbline.llm.exchange_clustering import exchange, log_likelihood
+from ebbline.llm.exchange_clustering import Tiling, exchange, log_likelihood
 from ebbline.llm.queries_sql import UNIGRAM_SCORES
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, odd_rows, sql_rows
 
 KINDS = [[f"{kind}{n}" for n in range(6)] for kind in ("article", "noun", "verb")]
-SMALL = ClassSettings(classes=4, passes=10, single_words=18, min_single_count=2, ending_groups=5, listed_words=20)
+SMALL = ClassSettings(classes=4, passes=10, min_single_count=2, ending_groups=5, listed_words=20)
 
 
 def sentences(count: int) -> list[tuple]:
@@ -29,7 +30,8 @@ def tokens_of(text: str | None) -> list[bytes | None]:
 
 def classes_of(model, words: list[bytes]) -> dict:
     units, _ = model.units.look_up(pa.array(words, pa.binary()).cast(pa.string()))
-    return dict(zip(words, model.class_of_unit[units].tolist())) | {None: 0}
+    own = {row.word.encode(): row.word_class for row in model.vocabulary.where("word_class IS NOT NULL").collect()}
+    return {word: own.get(word, other) for word, other in zip(words, model.class_of_unit[units].tolist())} | {None: 0}
 
 
 def test_a_move_is_the_best_one_for_its_word():
@@ -53,10 +55,22 @@ def test_clustering_finds_the_kinds_of_words(spark):
     assert perplexity[1] < 7 and perplexity[2] > 1000
 
 
-def test_scores_of_odd_rows_match_brute_force(spark):
+@pytest.mark.parametrize("listed_words", [250_000, 10])
+def test_every_frequent_word_is_classed_by_its_own_bigrams(spark, listed_words):
+    # All these words end alike, so only their neighbours tell the kinds apart. Some are too long to be listed.
+    kinds = [[f"{kind * (70 if n < 5 else 1)}{n}ing" for n in range(2500)] for kind in "ab"]
+    texts = [f"{lead} {word} " * 20 for lead, kind in zip(("the", "to"), kinds) for word in kind]
+    settings = ClassSettings(listed_words=listed_words)
+    model = train_class_model(documents(spark, list(enumerate(texts))), settings)
+    first, second = (set(classes_of(model, [word.encode() for word in kind]).values()) - {0} for kind in kinds)
+    assert first.isdisjoint(second) and model.tokens == 41 * len(texts)
+
+
+@pytest.mark.parametrize("settings", [SMALL, replace(SMALL, passes=3, tiling=Tiling(301, 2, broadcast_words=0))])
+def test_scores_of_odd_rows_match_brute_force(spark, settings):
     training = [*sentences(30), *odd_rows()]
     scored = [*training, (77, "NOUN1 never seen É é")]
-    model = train_class_model(documents(spark, training), SMALL)
+    model = train_class_model(documents(spark, training), settings)
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     class_of = classes_of(model, list({token for row in scored for token in tokens_of(row[1])} - {None}))
     transitions = Counter(pair for row in training for pair in pairwise(map(class_of.get, [None, *tokens_of(row[1])])))
