@@ -10,17 +10,21 @@ CONTEXT_CHARS = 48
 NEIGHBOURS = 3
 DICTIONARY_WORD_LENGTHS = range(3, 13)
 
-# The name of the group that matches is the candidate's kind. The pattern suits both Python and Arrow.
-CANDIDATE = "|".join(
-    (
-        r"(?P<private_key>-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+"
-        r"(?:[A-Za-z0-9+/=\s]{0,24}-----END [A-Z ]*PRIVATE KEY-----)?)",
-        r"://[^\s:/@]{1,64}:(?P<url_password>[^\s/@]{4,256})@",
-        r"(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth)[\w-]{0,24}[\"']?[ \t]*[:=]+>?[ \t]*[\"']?"
-        r"(?:Bearer |Basic )?(?P<assignment>[^\s\"',;]{6,})",
-        r"(?P<token>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{20,})*={0,2})",
-    )
+# In each rule, the one group that matches is the value. The patterns suit both Python and Arrow.
+_PRIVATE_KEY = (
+    r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+"
+    r"(?:[A-Za-z0-9+/=\s]{0,24}-----END [A-Z ]*PRIVATE KEY-----)?)"
 )
+_URL_PASSWORD = r"://[^\s:/@]{1,64}:([^\s/@]{4,256})@"
+_CREDENTIAL_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth)[\w-]*"
+_SCHEME = "(?:Bearer |Basic )?"
+# A quoted value runs past escaped and doubled quotes to the closing one, or else to the end of its line.
+_QUOTED = "|".join(rf"{q}{_SCHEME}((?:\\\S|[^{q}\r\n])(?:\\\S|{q}{q}|[^{q}\r\n]){{5,}})" for q in "\"'")
+_ASSIGNED = rf"[\"']?[ \t]*[:=]+>?[ \t]*(?:{_QUOTED}|{_SCHEME}([^\s\"',;]{{6,}}))"
+_TOKEN = r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{20,})*={0,2})"
+
+# Matches the texts that have any candidate.
+CANDIDATE = "|".join((_PRIVATE_KEY, _URL_PASSWORD, _CREDENTIAL_NAME + _ASSIGNED, _TOKEN))
 
 # Words near a candidate, in its path, or inside it, that speak for or against a live secret.
 CREDENTIAL_WORDS = set(
@@ -54,17 +58,46 @@ FEATURES = (
     "harmless_words_after",
 )
 
-_CANDIDATE = re.compile(CANDIDATE, re.ASCII)
+# By kind, the most specific first. A name matches without a value too, so that a long one is read only once.
+_RULES = {
+    "private_key": re.compile(_PRIVATE_KEY, re.ASCII),
+    "url_password": re.compile(_URL_PASSWORD, re.ASCII),
+    "assignment": re.compile(f"{_CREDENTIAL_NAME}(?:{_ASSIGNED})?", re.ASCII),
+}
+_NAME = re.compile(_CREDENTIAL_NAME, re.ASCII)
+_BARE_TOKEN = re.compile(_TOKEN, re.ASCII)
+_SPELLED_NAME = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})[0-9]*|[_./-])++")
+_UNCLAIMED = re.compile(b"\0+")
 _PLACEHOLDER = re.compile(PLACEHOLDER)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
+def _spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """Each rule reads the whole text and takes what earlier ones left of its values. Tokens are sought in the rest.
+
+    The name in an assignment is no token if it is spelled in words.
+    """
+    claimed, name_ends = bytearray(len(text)), set()
+    for kind, rule in _RULES.items():
+        matches = [match for match in rule.finditer(text) if match.lastindex]
+        if kind == "assignment":
+            name_ends = {_NAME.match(text, match.start()).end() for match in matches}
+        values = (match.span(match.lastindex) for match in matches)
+        for start, end in [part.span() for value in values for part in _UNCLAIMED.finditer(claimed, *value)]:
+            claimed[start:end] = b"\1" * (end - start)
+            yield start, end, kind
+    for rest in _UNCLAIMED.finditer(claimed):
+        for token in _BARE_TOKEN.finditer(text, *rest.span()):
+            name = token[0].rstrip("=")
+            if not (token.start() + len(name) in name_ends and _SPELLED_NAME.fullmatch(name)):
+                yield *token.span(), "token"
+
+
 def find_candidates(text: str) -> Iterator[tuple[int, int, str, str, str, str]]:
     """Start, end, kind, value, and the text before and after on the same line. Candidates never overlap."""
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastgroup)
+    for start, end, kind in sorted(_spans(text)):
         before = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2]
-        yield start, end, match.lastgroup, text[start:end], before, text[end : end + CONTEXT_CHARS].partition("\n")[0]
+        yield start, end, kind, text[start:end], before, text[end : end + CONTEXT_CHARS].partition("\n")[0]
 
 
 def dictionary_coverage(value: str, dictionary: Set[str]) -> float:

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 
@@ -35,6 +36,37 @@ def test_features_of_a_candidate():
     assert dictionary_coverage("", {"table"}) == 0 and dictionary_coverage("TableTab", {"table", "tab"}) == 1
 
 
+@pytest.mark.parametrize(
+    "line, kind, value",
+    [
+        # These credentials are made up for the test.
+        ("SPRING_DATASOURCE_PASSWORD={}", "assignment", "x7Kq2mZp"),
+        ("POSTGRES_ADMIN_PASSWORD: {} next", "assignment", "x7Kq2m"),
+        ("PASSWORD_OF_THE_MAIN_REPORTING_DATABASE={}", "assignment", "x7Kq2mZp"),
+        ('password = "{}", user = "somebody"', "assignment", "x7, Kq;2m 'Zp"),
+        ('"secret": "{}" next', "assignment", r"x7Kq2m\"Zp\\"),
+        ("pwd='{}' next", "assignment", "x7''Kq 2mZp"),
+        ("pwd='{}\r\nnext", "assignment", "x7 Kq2mZp"),
+        ("AUTH_URL=postgres://app:{}@db.invalid", "url_password", "x7Kq2mZp"),
+        ('KEY="{}"', "private_key", f"-----BEGIN PRIVATE KEY-----\n{noise(0, MIXED, 64)}\n-----END PRIVATE KEY-----"),
+    ],
+)
+def test_the_whole_value_is_a_candidate(line, kind, value):
+    found = list(find_candidates(line.format(value)))
+    assert (kind, value) in [candidate[2:4] for candidate in found]
+    assert all(first[1] <= second[0] for first, second in pairwise(found))
+
+
+def test_short_values_of_long_names_and_quoted_values_are_masked_whole(spark, model):
+    def rows_with(short: str, quoted: str) -> list[tuple]:
+        lines = f"SPRING_DATASOURCE_PASSWORD={short}", f"POSTGRES_ADMIN_PASSWORD={short}", f'password="{quoted}" next'
+        return list(enumerate(lines))
+
+    # These passwords are made up for the test.
+    docs = documents(spark, rows_with("x7Kq2mZp4R", "x7K, q2m;Zp4R"))
+    assert_rows(redact_secrets(docs, model=model).select("doc_id", "text"), rows_with(MASK, MASK))
+
+
 def test_accuracy_on_held_out_lines_of_other_forms(spark, model):
     secrets, others = [], []
     for n in range(40):
