@@ -17,7 +17,7 @@ from ebbline.learning.cross_validation import cross_validate
 from ebbline.learning.mllib import cross_validate_estimator, train_mllib_model
 from ebbline.learning.panel import score_all_models
 from ebbline.learning.settings import Boosted, Forest, Logistic, settings_for
-from ebbline.learning.trees import tree_keys
+from ebbline.learning.trees import BinnedRows, Routes, tree_keys
 from ebbline.operators.encoding import Encoding, learn_vocabulary
 from ebbline.operators.scoring import NoUsableModel
 from ebbline.sources.tables import materialize
@@ -252,6 +252,32 @@ def test_models_do_not_depend_on_the_partitioning(spark, train, classifiers, mon
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_boosted_folds_share_their_passes_and_equal_those_trained_alone(train, monkeypatch):
+    def count_and_run(*arguments):
+        passes.append(arguments)
+        return blocks.run_pass(*arguments)
+
+    settings, passes = replace(SMALL["boosted"], n_estimators=5), []
+    with training_rows(train.withColumn("fold", F.expr("int(id % 3)")), "id", LAYOUT) as folded:
+        alone = [fit_models(folded.without_fold(fold), [settings])[0] for fold in range(3)]
+        monkeypatch.setattr(boosting, "MAX_COPIED_FIELDS", 0)
+        for together, expected in zip(boosting.fit_boosted(folded, [settings], range(3)), alone, strict=True):
+            np.testing.assert_array_equal(together.nodes, expected.nodes)
+    monkeypatch.setattr(boosting, "run_pass", count_and_run)
+    cross_validate(train, "id", LAYOUT, [settings], k=3)
+    assert len(passes) == settings.n_estimators * settings.max_depth
+
+
+@pytest.mark.parametrize("size", [0, 1, 64, 1999])
+def test_rows_routed_as_bits_reach_the_same_nodes(rows, size):
+    (model,) = fit_models(rows, [Forest(1, 11, max_bins=300)])
+    routes, bins = Routes.of(model.nodes, model.binning), BinnedRows(model.binning.apply(X_TEST[:size]))
+    for levels in (0, 3, 8, 11):
+        expected = [walk(model, row, 0, levels) for row in X_TEST[:size]]
+        assert routes.reach(bins, 0, levels).tolist() == expected
+        assert routes.reach(bins, 0, levels, np.arange(0, size, 3)).tolist() == expected[::3]
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, classifiers, monkeypatch):
     def lose_cache_and_run(*arguments):
         for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
