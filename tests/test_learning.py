@@ -1,3 +1,4 @@
+from collections import Counter
 from dataclasses import replace
 from functools import reduce
 
@@ -234,6 +235,20 @@ def test_a_stored_forest_scores_saves_and_validates_like_one_in_memory(spark, tr
     assert [row[4] for row in aucs] == pytest.approx([row[4] for row in expected_aucs], abs=1e-4)
 
 
+def test_a_stored_forest_is_used_without_fetching_its_subtrees(train, classifiers, monkeypatch):
+    held = classifiers["forest"]
+    for name, value in {"MAX_SUBTREE_ROWS": 500, "CROWN_DEPTH": 2, "ROWS_PER_PART": 7000}.items():
+        monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(stored_forest, "MAX_HELD_BYTES", 0)
+    monkeypatch.setattr(stored_forest, "ROWS_PER_LANE", 900)
+    monkeypatch.setattr(stored_forest.StoredForest, "pieces", lambda _: pytest.fail("The subtrees were fetched."))
+    stored = train_classifier(train, "id", LAYOUT, held.settings)
+    odd = train.selectExpr("id", "if(id = 0, NULL, x) AS x", *INPUTS[1:]).union(train.select("id", *INPUTS))
+    assert Counter(stored.transform(odd).collect()) == Counter(held.transform(odd).collect())
+    assert stored.transform(odd.limit(0)).isEmpty()
+    np.testing.assert_allclose(stored.model.importances(), held.model.importances())
+
+
 @pytest.mark.parametrize(
     "limits",
     [{}, {"MAX_FETCHED_BYTES": 0, "MAX_INLINED_BYTES": 0, "FAN_IN": 2}],
