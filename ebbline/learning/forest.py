@@ -49,6 +49,10 @@ CROWN_DEPTH = 12
 # About the most rows in the subtrees of one task, counting a row once for each tree.
 ROWS_PER_PART = 2_000_000
 
+# A task holds the histograms of a whole pass, so a wide level is cut into questions and takes several passes.
+BYTES_PER_QUESTION = 2 << 20
+QUESTIONS_PER_PASS = 16
+
 # A node that is yet to be split.
 _OPEN = np.dtype([("node", "i8"), ("tree", "i4"), ("key", "u8"), ("depth", "i4"), ("rows", "f8")])
 
@@ -85,9 +89,8 @@ class _Crown(NamedTuple):
     routes: Routes
     tree_keys: np.ndarray
 
-    def members_by_tree(self, block: Block, opened: np.ndarray) -> Iterator[_Members]:
-        place_of, bins = _places(opened, len(self.routes.left)), BinnedRows(block.inputs)
-        depth = int(opened["depth"].max())
+    def members_by_tree(self, block: Block, bins: BinnedRows, opened: np.ndarray) -> Iterator[_Members]:
+        place_of, depth = _places(opened, len(self.routes.left)), int(opened["depth"].max())
         for tree in np.unique(opened["tree"]):
             copies = bootstrap_copies(self.tree_keys[tree], block.draws)
             rows = np.flatnonzero(copies > 0)
@@ -97,7 +100,7 @@ class _Crown(NamedTuple):
             yield _Members(rows, places, copies.take(rows))
 
     def members(self, block: Block, opened: np.ndarray) -> _Members:
-        return _Members(*map(np.concatenate, zip(*self.members_by_tree(block, opened))))
+        return _Members(*map(np.concatenate, zip(*self.members_by_tree(block, BinnedRows(block.inputs), opened))))
 
 
 def _places(opened: np.ndarray, nodes: int) -> np.ndarray:
@@ -169,8 +172,8 @@ class _Level:
         bins = self.rules.binning.bins_per_input
         return int(3 * 8 * len(self.opened) * math.isqrt(len(bins)) * bins.mean())
 
-    def summarize(self, block: Block) -> np.ndarray:
-        return self.count(block, self.crown.members_by_tree(block, self.opened))
+    def summarize(self, rows: tuple[Block, BinnedRows]) -> np.ndarray:
+        return self.count(rows[0], self.crown.members_by_tree(*rows, self.opened))
 
     def count(self, block: Block, members: Iterable[_Members]) -> np.ndarray:
         """Negatives, positives and distinct rows for each open node, input tried and bin."""
@@ -234,11 +237,27 @@ class _Grove:
     def crown(self) -> _Crown:
         return _Crown(Routes.of(self.table.nodes, self.rules.binning), self.keys)
 
-    def grow(self, splits: _Splits) -> None:
-        children = self.rules.grow(self.table, self.opened, splits)
+    def next_level(self) -> list[_Level]:
+        """Hand out the open nodes in questions of bounded size."""
+        opened, self.opened, crown = self.opened, self.opened[:0], self.crown()
+        count = min(len(opened), math.ceil(_Level(self.rules, opened).summary_bytes() / BYTES_PER_QUESTION))
+        return [_Level(self.rules, some, crown) for some in np.array_split(opened, count)]
+
+    def grow(self, opened: np.ndarray, splits: _Splits) -> None:
+        children = self.rules.grow(self.table, opened, splits)
         is_small = (children["rows"] <= MAX_SUBTREE_ROWS) & (children["depth"] >= CROWN_DEPTH)
         self.table.update(children["node"][is_small], value=0)
-        self.opened, self.set_aside = children[~is_small], np.concatenate([self.set_aside, children[is_small]])
+        self.opened = np.concatenate([self.opened, children[~is_small]])
+        self.set_aside = np.concatenate([self.set_aside, children[is_small]])
+
+
+def _grow_crowns(groves: list[_Grove], blocks: RDD) -> None:
+    rows = blocks.mapPartitions(long_blocks).map(lambda block: (block, BinnedRows(block.inputs)))
+    while waiting := [(grove, level) for grove in groves if len(grove.opened) for level in grove.next_level()]:
+        for first in range(0, len(waiting), QUESTIONS_PER_PASS):
+            owners, levels = zip(*waiting[first : first + QUESTIONS_PER_PASS])
+            for grove, level, splits in zip(owners, levels, run_pass(rows, levels)):
+                grove.grow(level.opened, splits)
 
 
 class _Handover(NamedTuple):
@@ -314,10 +333,7 @@ def _grow_forest(rows: TrainingRows, candidates: Sequence[Forest]) -> TreeEnsemb
         for first in range(0, len(keys), TREES_PER_GROVE):
             rules = _Rules(_covering([s for s in candidates if s.n_estimators > first]), binning, class_weights)
             groves.append(_Grove(rules, keys[first : first + TREES_PER_GROVE], sum(rows.class_sizes())))
-        while growing := [grove for grove in groves if len(grove.opened)]:
-            levels = [_Level(grove.rules, grove.opened, grove.crown()) for grove in growing]
-            for grove, splits in zip(growing, run_pass(blocks.mapPartitions(long_blocks), levels)):
-                grove.grow(splits)
+        _grow_crowns(groves, blocks)
         firsts = list(accumulate((len(grove.table.nodes) for grove in groves), initial=0))
         roots = [first + tree for first, grove in zip(firsts, groves) for tree in range(len(grove.keys))]
         crowns = TreeEnsemble(np.concatenate([grove.table.nodes for grove in groves]), binning, roots, cover.max_depth)

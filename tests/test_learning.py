@@ -293,6 +293,19 @@ def test_rows_routed_as_bits_reach_the_same_nodes(rows, size):
         assert routes.reach(bins, 0, levels, np.arange(0, size, 3)).tolist() == expected[::3]
 
 
+def test_wide_levels_of_a_forest_take_several_passes_of_bounded_size(rows, classifiers, monkeypatch):
+    def measure_and_run(cached, questions):
+        held.append(sum(question.summary_bytes() for question in questions))
+        return blocks.run_pass(cached, questions)
+
+    held, limits = [], {"MAX_SUBTREE_ROWS": 0, "BYTES_PER_QUESTION": 50_000, "QUESTIONS_PER_PASS": 3}
+    for name, value in {**limits, "run_pass": measure_and_run}.items():
+        monkeypatch.setattr(forest, name, value)
+    (model,) = fit_models(rows, [SMALL["forest"]])
+    np.testing.assert_array_equal(model.predict(X_TEST), classifiers["forest"].model.predict(X_TEST))
+    assert len(held) > SMALL["forest"].max_depth and max(held) < 155_000
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, classifiers, monkeypatch):
     def lose_cache_and_run(*arguments):
         for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
