@@ -4,6 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from ebbline.learning import mllib
+from ebbline.learning.settings import Forest
+from ebbline.operators.encoding import Encoding
 from ebbline.operators.joins import lookup, lookup_small
 from ebbline.plans import evaluation, monitoring, tracking
 from ebbline.session import shared_folder
@@ -57,6 +60,20 @@ def test_only_a_table_within_the_limit_is_broadcast(hot_join):
     assert rows_of(within) == rows_of(beyond)
 
 
+def test_mllib_gets_every_row_in_tasks_of_bounded_size(spark, monkeypatch):
+    def measure_and_fit(pipeline, df):
+        sizes.extend(df.rdd.glom().map(len).collect())
+        return fit(pipeline, df)
+
+    sizes, fit = [], mllib.Pipeline.fit
+    monkeypatch.setattr(mllib, "MAX_ROWS_PER_TASK", 110)
+    monkeypatch.setattr(mllib.Pipeline, "fit", measure_and_fit)
+    rows = spark.range(1000, numPartitions=1).selectExpr("id % 10 AS x", "int(id % 10 > 4) AS label")
+    model = mllib.train_mllib_model(rows, Encoding.of_numbers(["x"]), Forest(3, 2))
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert model.transform(rows).where("prediction != label").isEmpty()
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
