@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ebbline.llm import queries
+from ebbline.llm import queries, repeats
 from ebbline.llm.interval_tree import maximal_repeats
 from ebbline.llm.repeats import remove_repeats, repeat_groups
 from tests.helpers import assert_rows
@@ -90,6 +90,19 @@ def test_groups_are_maximal_and_complete_and_cover_what_is_removed(spark):
         assert covered[doc_id] == {place for span in spans for place in range(*span)}
 
 
+def test_only_texts_with_a_repeat_are_joined_to_extend_it(spark, monkeypatch):
+    def count_and_join(wanted, texts):
+        joined.append(texts.count())
+        return join(wanted, texts)
+
+    joined, join, copied = [], repeats._with_texts, random.Random(0).randbytes(300).hex()
+    monkeypatch.setattr(repeats, "_with_texts", count_and_join)
+    others = [(n, random.Random(n).randbytes(100).hex()) for n in range(4, 400)]
+    found = repeat_groups(documents(spark, [(1, copied), (2, copied), (3, copied[:400]), *others]), 40).collect()
+    assert_rows([row[1:] for row in found], [(2, 1, 0, 600), (2, 2, 0, 600), *((3, n, 0, 400) for n in (1, 2, 3))])
+    assert len(joined) == 3 and max(joined) < 60
+
+
 def test_the_query_on_the_sample(spark, tiny):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
