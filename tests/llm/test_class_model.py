@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbline.llm import queries
+from ebbline.llm import class_model, queries
 from ebbline.llm.class_model import ClassSettings, score_documents, train_class_model
 from ebbline.llm.exchange_clustering import Tiling, exchange, log_likelihood
 from ebbline.llm.queries_sql import UNIGRAM_SCORES
@@ -66,6 +66,21 @@ def test_every_frequent_word_is_classed_by_its_own_bigrams(spark, listed_words):
     assert first.isdisjoint(second) and model.tokens == 41 * len(texts)
 
 
+def test_bigrams_of_rare_words_stay_out_of_the_joins(spark, monkeypatch):
+    def count_and_join(rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    joined, join = [], class_model.lookup
+    texts = [*(f"the rarity{n}" for n in range(2000)), "the cat", "the cat"]
+    docs, settings = documents(spark, list(enumerate(texts))), replace(SMALL, passes=2)
+    all_listed = train_class_model(docs, settings)
+    monkeypatch.setattr(class_model, "lookup", count_and_join)
+    model = train_class_model(docs, replace(settings, listed_words=1))
+    assert 4 <= max(joined) < 200
+    np.testing.assert_array_equal(model.transitions, all_listed.transitions)
+
+
 @pytest.mark.parametrize("settings", [SMALL, replace(SMALL, passes=3, tiling=Tiling(301, 2, broadcast_words=0))])
 def test_scores_of_odd_rows_match_brute_force(spark, settings):
     training = [*sentences(30), *odd_rows()]
