@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from ebbline.learning import blocks, logistic, packed_scores
-from ebbline.learning.settings import Logistic
+from ebbline.learning import blocks, boosting, cross_validation, logistic, packed_scores
+from ebbline.learning.settings import Boosted, Logistic
 from ebbline.operators.encoding import Encoding
 from ebbline.session import ship_package
 from tests.helpers import pairwise_auc
@@ -34,3 +34,21 @@ def test_packed_scores_give_the_exact_auc_with_ties(spark, monkeypatch, per_rang
     table = spark.createDataFrame([*rows, packed_scores.pack(3, 1, labels * 0, smooth)], packed_scores.SCHEMA)
     found = [row.roc_auc for row in sorted(packed_scores.roc_aucs(table, 3000).collect())]
     assert found == pytest.approx([*(pairwise_auc(labels, own) for own in scores), None], abs=1e-12)
+
+
+def test_a_boosted_search_holds_few_models_at_once_and_gives_the_same_aucs(spark, monkeypatch):
+    def count_and_score(validation, models, keep):
+        held.append(len(models))
+        return score(validation, models, keep)
+
+    table = spark.range(600).selectExpr("id", "sin(id) AS x", "int(sin(id) > cos(id * id)) AS label")
+    candidates = [Boosted(2, 2), Boosted(5, 1), Boosted(5, 2)]
+    score, held = cross_validation.CrossValidation._scores, []
+    with cross_validation.cross_validation(table, "id", Encoding.of_numbers(["x"]), k=2) as validation:
+        expected = validation.fold_aucs(candidates)
+        for name, value in {"MAX_COPIED_FIELDS": 0, "PASSES_PER_REFRESH": 2, "REFRESHES_PER_CHECKPOINT": 2}.items():
+            monkeypatch.setattr(boosting, name, value)
+        monkeypatch.setattr(cross_validation, "MAX_SCORED_BYTES", 0)
+        monkeypatch.setattr(cross_validation.CrossValidation, "_scores", count_and_score)
+        assert validation.fold_aucs(candidates) == expected
+    assert sorted(held) == [1, 1, 2, 2]
