@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ebbline.learning import blocks, boosting, cross_validation, logistic, packed_scores
-from ebbline.learning.settings import Boosted, Logistic
+from ebbline.learning import blocks, boosting, cross_validation, forest, logistic, packed_scores, stored_forest
+from ebbline.learning.settings import Boosted, Forest, Logistic
 from ebbline.operators.encoding import Encoding
 from ebbline.session import ship_package
 from tests.helpers import pairwise_auc
@@ -52,3 +53,16 @@ def test_a_boosted_search_holds_few_models_at_once_and_gives_the_same_aucs(spark
         monkeypatch.setattr(cross_validation.CrossValidation, "_scores", count_and_score)
         assert validation.fold_aucs(candidates) == expected
     assert sorted(held) == [1, 1, 2, 2]
+
+
+def test_a_deep_tree_keeps_only_a_small_top_in_memory(spark, monkeypatch):
+    coins = {f"coin{n}": F.expr(f"shiftright(xxhash64(id, 1), {n}) & 1") for n in range(25)}
+    table = spark.range(20_000).selectExpr("id", "int(id % 2) AS label").withColumns(coins)
+    with blocks.training_rows(table, "id", Encoding.of_numbers(coins)) as rows:
+        (whole,) = forest.fit_forests(rows, [Forest(1, 20)])
+        monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 5000)
+        monkeypatch.setattr(stored_forest, "MAX_HELD_BYTES", 0)
+        (stored,) = forest.fit_forests(rows, [Forest(1, 20)])
+    inputs = np.random.default_rng(0).integers(0, 2, (500, 25)).astype(float)
+    np.testing.assert_array_equal(stored.predict(inputs), whole.predict(inputs))
+    assert len(stored.nodes) < 1024 < len(whole.nodes) / 8
