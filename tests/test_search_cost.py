@@ -1,11 +1,15 @@
 """Searches stay exact while they save work: fits start near their optimum, and scores travel as arrays."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ebbline.learning import blocks, boosting, cross_validation, forest, logistic, packed_scores, stored_forest
+from ebbline.learning.binning import Bundles
 from ebbline.learning.settings import Boosted, Forest, Logistic
+from ebbline.learning.trees import BinnedRows, BundledRows
 from ebbline.operators.encoding import Encoding
 from ebbline.session import ship_package
 from tests.helpers import pairwise_auc
@@ -66,3 +70,14 @@ def test_a_deep_tree_keeps_only_a_small_top_in_memory(spark, monkeypatch):
     inputs = np.random.default_rng(0).integers(0, 2, (500, 25)).astype(float)
     np.testing.assert_array_equal(stored.predict(inputs), whole.predict(inputs))
     assert len(stored.nodes) < 1024 < len(whole.nodes) / 8
+
+
+@pytest.mark.parametrize("kind, widest", [("u1", 255), ("u2", 300)])
+def test_bundled_rows_are_split_without_being_unpacked(monkeypatch, kind, widest):
+    monkeypatch.setattr(Bundles, "unpack", lambda *_: pytest.fail("The rows were unpacked."))
+    sizes, bundles = [20, 3, 2, 1, widest], Bundles([((0, 0, 20), (1, 5, 3), (2, 7, 2), (3, 8, 1)), ((4, 0, widest),)])
+    bins = np.random.default_rng(0).integers(0, sizes, (333, 5)).astype(kind)
+    plain, bundled = BinnedRows(bins), BundledRows(bundles, bundles.pack(bins))
+    for field, size in enumerate(sizes):
+        for split in [*product([field], [0], range(size)), *product([field], range(size), [0, np.iinfo(kind).max])]:
+            np.testing.assert_array_equal(bundled.going_right(split), plain.going_right(split))
