@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -32,7 +32,9 @@ from ebbline.learning.trees import (
     NodeTable,
     Routes,
     TreeEnsemble,
+    gather,
     pick_features,
+    row_offsets,
     row_tickets,
     scramble,
     tree_keys,
@@ -69,9 +71,35 @@ _COPY = float(1 << 26)
 # Few enough for the arrays to stay in the processor's cache.
 _MEMBERS_AT_ONCE = 1 << 14
 
+# Up to this many inputs, indicators get a bin of their own once, instead of at each node that tries them.
+MAX_SPELLED_INPUTS = 96
+
+# Inputs are counted jointly while a cell's number and the label fit a byte, and cells are far fewer than members.
+_JOINT_CELLS = 128
+_MEMBERS_PER_CELL = 4
+
 
 def bootstrap_copies(tree_key: np.uint64, draws: np.ndarray) -> np.ndarray:
-    return _COPIES.take(row_tickets(tree_key, draws))
+    return gather(_COPIES, row_tickets(tree_key, draws))
+
+
+class _Rows(NamedTuple):
+    """A block with its ``bins`` for routing, and for counting its bins ``by_input`` unless those are too many."""
+
+    block: Block
+    bins: BinnedRows
+    by_input: np.ndarray | None
+
+    @classmethod
+    def of(cls, binning: Binning, block: Block) -> "_Rows":
+        bins, (field, code) = BinnedRows(block.inputs), binning.inputs
+        if not code.any():
+            return cls(block, bins, bins.by_row)
+        if len(field) > MAX_SPELLED_INPUTS:
+            return cls(block, bins, None)
+        by_input = bins.by_row.take(field, axis=1, mode="wrap")
+        by_input -= code.astype(by_input.dtype)
+        return cls(block, bins, np.minimum(by_input, (binning.bins_per_input - 1).astype(by_input.dtype), out=by_input))
 
 
 class _Members(NamedTuple):
@@ -97,10 +125,11 @@ class _Crown(NamedTuple):
         for tree in np.unique(opened["tree"]):
             copies = bootstrap_copies(self.tree_keys[tree], block.draws)
             rows = np.flatnonzero(copies > 0)
-            places = place_of.take(self.routes.reach(bins, tree, depth, rows))
+            places = self.routes.reach(bins, tree, depth, rows, place_of)
             if places.min(initial=0) < 0:
-                rows, places = rows[places >= 0], places[places >= 0]
-            yield _Members(rows, places, copies.take(rows))
+                inside = np.flatnonzero(places >= 0)
+                rows, places = gather(rows, inside), gather(places, inside)
+            yield _Members(rows, places, gather(copies, rows))
 
     def members(self, block: Block, opened: np.ndarray) -> _Members:
         return _Members(*map(np.concatenate, zip(*self.members_by_tree(block, BinnedRows(block.inputs), opened))))
@@ -175,23 +204,63 @@ class _Level:
         bins = self.rules.binning.bins_per_input
         return int(3 * 8 * len(self.opened) * math.isqrt(len(bins)) * bins.mean())
 
-    def summarize(self, rows: tuple[Block, BinnedRows]) -> np.ndarray:
-        return self.count(rows[0], self.crown.members_by_tree(*rows, self.opened))
-
-    def count(self, block: Block, members: Iterable[_Members]) -> np.ndarray:
-        """Negatives, positives and distinct rows for each open node, input tried and bin."""
-        (features, starts, sizes), inputs, kind = self._layout, self.rules.binning.inputs, block.inputs.dtype
-        per_try = inputs.field[features], inputs.code[features].astype(kind), (sizes - 1).astype(kind), starts
-        tries, sums = list(zip(*(np.ascontiguousarray(column.T) for column in per_try))), np.zeros((2, sizes.sum()))
-        for rows, places, copies in (few for own in members for few in own.slices()):
+    @cached_property
+    def _tries(self) -> tuple[np.ndarray, ...]:
+        """``_layout`` with a line for each try, where every node tries its inputs with fewer bins first."""
+        order = self._layout[2].argsort(axis=1, stable=True)
+        return tuple(column.take(order.T + row_offsets(order)) for column in self._layout)
+
+    def summarize(self, rows: _Rows) -> np.ndarray:
+        members = self.crown.members_by_tree(rows.block, rows.bins, self.opened)
+        return self.count(rows, members, rows.bins.count * len(np.unique(self.opened["tree"])))
+
+    def _sums_by_field(self, block: Block, members: Iterable[_Members]) -> np.ndarray:
+        (features, starts, sizes), inputs, kind = self._tries, self.rules.binning.inputs, block.inputs.dtype
+        tries = list(zip(inputs.field[features], inputs.code[features].astype(kind), (sizes - 1).astype(kind), starts))
+        sums = np.zeros((2, sizes.sum()))
+        for rows, places, copies in members:
             offsets, weights = rows * block.inputs.shape[1], copies * _COPY + 1
-            class_start = block.labels.take(rows) * np.intp(sums.shape[1])
+            class_start = gather(block.labels, rows) * np.intp(sums.shape[1])
             for columns in tries:
-                field, code, last_bin, cells = (column.take(places, mode="wrap") for column in columns)
+                field, code, last_bin, cells = (gather(column, places) for column in columns)
                 field += offsets
                 cells += class_start
-                cells += np.minimum(block.inputs.take(field, mode="wrap") - code, last_bin)
+                cells += np.minimum(gather(block.inputs, field) - code, last_bin)
+                np.add.at(sums.ravel(), cells, weights)
+        return sums
+
+    def _sums_by_input(self, source: _Rows, members: Iterable[_Members], joint_cells: float) -> np.ndarray:
+        """The first tries are counted in one step, in a table of at most ``joint_cells`` per node and class."""
+        (features, starts, sizes), bins = self._tries, source.by_input
+        features, sums, widest = features.astype(np.intp), np.zeros((2, sizes.sum())), sizes.max(axis=1)
+        shape = widest[widest.cumprod(dtype=float) <= joint_cells].tolist()
+        joint = np.zeros((2, *shape, len(self.opened)))
+        for rows, places, copies in members:
+            offsets, weights, labels = rows * bins.shape[1], copies * _COPY + 1, gather(source.block.labels, rows)
+            tried, cells = (gather(bins, gather(own, places) + offsets) for own in features), labels
+            for size in shape:
+                cells = cells * size + next(tried)
+            if shape:
+                np.add.at(joint.ravel(), cells * np.intp(len(self.opened)) + places, weights)
+            class_start = labels * np.intp(sums.shape[1])
+            for first, own in zip(starts[len(shape) :], tried):
+                cells = gather(first, places)
+                cells += class_start
+                cells += own
                 np.add.at(sums.ravel(), cells, weights)
+        for size, first, own in zip(shape, starts, sizes):
+            bin_numbers, places = np.nonzero(np.arange(size)[:, None] < own)
+            alone = joint.reshape(2, size, -1, len(self.opened)).sum(axis=2)
+            sums[:, first[places] + bin_numbers], joint = alone[:, bin_numbers, places], joint.sum(axis=1)
+        return sums
+
+    def count(self, rows: _Rows, members: Iterable[_Members], most: int) -> np.ndarray:
+        """Negatives, positives and distinct rows for each open node, input tried and bin, of up to ``most`` members."""
+        slices = (few for own in members for few in own.slices())
+        if rows.by_input is None:
+            sums = self._sums_by_field(rows.block, slices)
+        else:
+            sums = self._sums_by_input(rows, slices, min(_JOINT_CELLS, most / len(self.opened) / _MEMBERS_PER_CELL))
         drawn = np.floor(sums / _COPY)
         return np.vstack([drawn, (sums - drawn * _COPY).sum(axis=0)])
 
@@ -217,15 +286,15 @@ class _Level:
 def _subtrees(rules: _Rules, crown: _Crown, opened: np.ndarray, block: Block) -> np.ndarray:
     """The finished subtrees of some open nodes, from a block with all their rows. Their roots come first."""
     members, table, opened = crown.members(block, opened), NodeTable(len(opened)), opened.copy()
-    opened["node"] = np.arange(len(opened))
+    opened["node"], rows = np.arange(len(opened)), _Rows.of(rules.binning, block)
     while len(opened):
         level, parents = _Level(rules, opened), opened["node"]
-        opened = rules.grow(table, opened, level.conclude(level.count(block, [members])))
+        opened = rules.grow(table, opened, level.conclude(level.count(rows, [members], len(members.rows))))
         onward = Routes.of(table.nodes[parents], rules.binning)._replace(left=parents + table.nodes["jump"][parents])
         reached = onward.descend(block.inputs, members.rows * block.inputs.shape[1], members.places, 1)
-        places = _places(opened, len(table.nodes)).take(reached)
+        places = gather(_places(opened, len(table.nodes)), reached)
         inside = np.flatnonzero(places >= 0)
-        members = _Members(members.rows.take(inside), places.take(inside), members.copies.take(inside))
+        members = _Members(gather(members.rows, inside), gather(places, inside), gather(members.copies, inside))
     return table.nodes
 
 
@@ -256,7 +325,7 @@ class _Grove:
 
 
 def _grow_crowns(groves: list[_Grove], blocks: RDD) -> None:
-    rows = blocks.mapPartitions(long_blocks).map(lambda block: (block, BinnedRows(block.inputs)))
+    rows = blocks.mapPartitions(long_blocks).map(partial(_Rows.of, groves[0].rules.binning))
     while waiting := [(grove, level) for grove in groves if len(grove.opened) for level in grove.next_level()]:
         for first in range(0, len(waiting), QUESTIONS_PER_PASS):
             owners, levels = zip(*waiting[first : first + QUESTIONS_PER_PASS])

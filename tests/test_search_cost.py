@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.learning import blocks, boosting, cross_validation, forest, logistic, packed_scores, stored_forest
-from ebbline.learning.binning import Bundles
+from ebbline.learning.binning import Binning, Bundles
 from ebbline.learning.settings import Boosted, Forest, Logistic
-from ebbline.learning.trees import BinnedRows, BundledRows
+from ebbline.learning.trees import BinnedRows, BundledRows, tree_keys
 from ebbline.operators.encoding import Encoding
 from ebbline.session import ship_package
 from tests.helpers import pairwise_auc
@@ -81,3 +81,25 @@ def test_bundled_rows_are_split_without_being_unpacked(monkeypatch, kind, widest
     for field, size in enumerate(sizes):
         for split in [*product([field], [0], range(size)), *product([field], range(size), [0, np.iinfo(kind).max])]:
             np.testing.assert_array_equal(bundled.going_right(split), plain.going_right(split))
+
+
+@pytest.fixture(scope="module")
+def mixed_rows(spark):
+    """Rows with numbers of many and of few bins, and with indicators."""
+    numbers = {"x": "sin(id)", "few": "id % 3", "flag": "id % 2"}
+    others = {"a": "string(id % 5)", "b": "string(id % 7)", "label": "int(sin(id) + id % 5 / 4 > cos(id * id))"}
+    table = spark.range(3000).withColumns({name: F.expr(sql) for name, sql in (numbers | others).items()})
+    layout = Encoding.of_numbers(numbers) + Encoding.of_indicators({"a": list("01234"), "b": list("12345")})
+    with blocks.training_rows(table, "id", layout) as rows:
+        yield rows
+
+
+def test_few_inputs_are_counted_jointly_and_give_the_same_subtrees(mixed_rows, monkeypatch):
+    binning, (block,) = Binning.of(mixed_rows, 32), mixed_rows.blocks.collect()
+    grove = forest._Grove(forest._Rules(Forest(4), binning, np.ones(2)), tree_keys(42, 4), len(block.labels))
+    arguments = grove.rules, grove.crown(), grove.set_aside, block._replace(inputs=binning.apply(block.inputs))
+    with monkeypatch.context() as patch:
+        patch.setattr(forest, "MAX_SPELLED_INPUTS", 0)
+        expected = forest._subtrees(*arguments)
+    monkeypatch.setattr(forest._Level, "_sums_by_field", lambda *_: pytest.fail("Inputs were counted one by one."))
+    np.testing.assert_array_equal(forest._subtrees(*arguments), expected)
