@@ -2,7 +2,8 @@
 
 The top of a tree, its crown, grows one level per pass: tasks count their rows into a histogram per open node,
 and Spark adds the histograms up. Further down, nodes are many and small. Their rows are shuffled to tasks that
-take a bounded number each and finish the subtrees there. Both ways choose the same splits.
+take a bounded number each and finish the subtrees there. Both ways choose the same splits. In the first levels,
+histograms cover all fields, so only the smaller child of a split is counted, and the other is its parent less that.
 
 Unlike MLlib's forest this has a minimum size for splitting a node, and its draws depend only on row keys and
 node paths. So a tree cut back to fewer levels or larger nodes is the tree that those settings would have grown,
@@ -11,10 +12,10 @@ and one forest serves many candidates of a search.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +23,14 @@ from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from ebbline.learning import stored_forest
-from ebbline.learning.binning import Binning, binned
+from ebbline.learning.binning import Binning, Bundles, binned
 from ebbline.learning.blocks import Block, TrainingRows, long_blocks, run_pass
 from ebbline.learning.settings import Forest
 from ebbline.learning.stored_forest import PARTS_SCHEMA, Part, StoredForest, graft
 from ebbline.learning.trees import (
     TICKETS,
     BinnedRows,
+    BundledRows,
     NodeTable,
     Routes,
     TreeEnsemble,
@@ -58,12 +60,20 @@ ROWS_PER_PART = 2_000_000
 BYTES_PER_QUESTION = 2 << 20
 QUESTIONS_PER_PASS = 16
 
+# So many levels have few enough nodes for histograms of all fields, if those have at most so many bins in all.
+TALLIED_LEVELS = 9
+MAX_TALLIED_BINS = 512
+
+# Each block fills and folds such histograms of its own, so blocks are this long there.
+TALLIED_BLOCK_ROWS = 150_000
+
 # A node that is yet to be split.
 _OPEN = np.dtype([("node", "i8"), ("tree", "i4"), ("key", "u8"), ("depth", "i4"), ("rows", "f8")])
 
 # How often a row is in a bootstrap sample, by its ticket: the quantiles of a Poisson distribution with mean 1.
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(12)])
 _COPIES = _POISSON_CDF.searchsorted((np.arange(TICKETS) + 0.5) / TICKETS).astype("u1")
+_FIRST_DRAWN_TICKET = int(_COPIES.searchsorted(1))
 
 # A row counts as its copies times this, plus one, so that one sum holds both copies and distinct rows.
 _COPY = float(1 << 26)
@@ -83,6 +93,12 @@ def bootstrap_copies(tree_key: np.uint64, draws: np.ndarray) -> np.ndarray:
     return gather(_COPIES, row_tickets(tree_key, draws))
 
 
+def _counts(sums: np.ndarray) -> np.ndarray:
+    """Negatives, positives and distinct rows, from a line of sums for each class."""
+    drawn = np.floor(sums / _COPY)
+    return np.concatenate([drawn, (sums - drawn * _COPY).sum(axis=0, keepdims=True)])
+
+
 class _Rows(NamedTuple):
     """A block with its ``bins`` for routing, and for counting its bins ``by_input`` unless those are too many."""
 
@@ -258,11 +274,19 @@ class _Level:
         """Negatives, positives and distinct rows for each open node, input tried and bin, of up to ``most`` members."""
         slices = (few for own in members for few in own.slices())
         if rows.by_input is None:
-            sums = self._sums_by_field(rows.block, slices)
-        else:
-            sums = self._sums_by_input(rows, slices, min(_JOINT_CELLS, most / len(self.opened) / _MEMBERS_PER_CELL))
-        drawn = np.floor(sums / _COPY)
-        return np.vstack([drawn, (sums - drawn * _COPY).sum(axis=0)])
+            return _counts(self._sums_by_field(rows.block, slices))
+        joint_cells = min(_JOINT_CELLS, most / len(self.opened) / _MEMBERS_PER_CELL)
+        return _counts(self._sums_by_input(rows, slices, joint_cells))
+
+    def pick(self, tallies: np.ndarray) -> np.ndarray:
+        """What ``count`` adds up to, from the open nodes' counts in each bin of each field."""
+        (features, starts, sizes), binning = self._layout, self.rules.binning
+        segment, first_cells = np.arange(sizes.size).repeat(sizes.ravel()), Bundles.of(binning).first_cells()
+        field, code = (column[features.take(segment)] for column in binning.inputs)
+        place, bins = segment // sizes.shape[1], np.arange(len(segment)) - starts.take(segment)
+        picked = tallies[:, place, first_cells[field] + np.where(code > 0, code, bins)]
+        whole = tallies[:, :, first_cells[0] : first_cells[0] + binning.bins_per_field[0]].sum(axis=2)
+        return np.where(code * bins > 0, whole[:, place] - picked, picked).astype(float)
 
     def conclude(self, total: np.ndarray) -> _Splits:
         features, starts, sizes = self._layout
@@ -283,6 +307,41 @@ class _Level:
         return _Splits(node_counts, place[best], features.take(segment[best]), limits, children)
 
 
+class _Tally(NamedTuple):
+    """The question of the counts in each bin of each field for some nodes of one level, which ascend by tree."""
+
+    bundles: Bundles
+    crown: _Crown
+    counted: np.ndarray
+
+    @staticmethod
+    def bytes_per_node(bundles: Bundles) -> int:
+        return 3 * 8 * sum(size for _, _, size in chain(*bundles.members))
+
+    @staticmethod
+    def rows_of(bundles: Bundles, block: Block) -> tuple[Block, np.ndarray, BundledRows]:
+        packed = bundles.pack(block.inputs)
+        return block, packed, BundledRows(bundles, packed)
+
+    def summary_bytes(self) -> int:
+        return len(self.counted) * self.bytes_per_node(self.bundles)
+
+    def summarize(self, opened: tuple[Block, np.ndarray, BundledRows]) -> np.ndarray:
+        (block, packed, bins), routes, sums = opened, self.crown.routes, []
+        place_of, depth = _places(self.counted, len(routes.left)).astype("i4"), int(self.counted["depth"][0])
+        for tree, first, count in zip(*np.unique(self.counted["tree"], return_index=True, return_counts=True)):
+            tickets = row_tickets(self.crown.tree_keys[tree], block.draws)
+            places = routes.reach(bins, tree, depth, marks=place_of)
+            rows = np.flatnonzero((places >= 0) & (tickets >= _FIRST_DRAWN_TICKET))
+            groups = 2 * (gather(places, rows) - first) + gather(block.labels, rows)
+            weights = gather(_COPIES, gather(tickets, rows)) * _COPY + 1
+            sums.append(self.bundles.histograms(packed.take(rows, axis=1, mode="wrap"), groups, 2 * count, weights))
+        return _counts(np.vstack(sums).reshape(len(self.counted), 2, -1).swapaxes(0, 1))
+
+    def conclude(self, total: np.ndarray) -> np.ndarray:
+        return total.astype(np.min_scalar_type(int(total.max())))
+
+
 def _subtrees(rules: _Rules, crown: _Crown, opened: np.ndarray, block: Block) -> np.ndarray:
     """The finished subtrees of some open nodes, from a block with all their rows. Their roots come first."""
     members, table, opened = crown.members(block, opened), NodeTable(len(opened)), opened.copy()
@@ -323,14 +382,52 @@ class _Grove:
         self.opened = np.concatenate([self.opened, children[~is_small]])
         self.set_aside = np.concatenate([self.set_aside, children[is_small]])
 
+    def tallied_levels(self, bundles: Bundles) -> Generator[list[_Tally], np.ndarray, None]:
+        """Yields the questions of each of the first levels, to be sent their answers side by side, and last none."""
+        counted, others, above = self.opened, self.opened[:0], None
+        size = max(1, BYTES_PER_QUESTION // _Tally.bytes_per_node(bundles))
+        while len(self.opened) and self.opened["depth"][0] < TALLIED_LEVELS:
+            level, self.opened, crown = _Level(self.rules, self.opened), self.opened[:0], self.crown()
+            tallies = yield [_Tally(bundles, crown, counted[n : n + size]) for n in range(0, len(counted), size)]
+            places = _places(np.concatenate([counted, others]), len(self.table.nodes))[level.opened["node"]]
+            tallies = tallies if above is None else np.hstack([tallies, above - tallies]).take(places, axis=1)
+            splits = level.conclude(level.pick(tallies))
+            self.grow(level.opened, splits)
+            counted, others, above = level.opened[splits.places], level.opened[splits.places], tallies[:, splits.places]
+            left = counted["node"] + self.table.nodes["jump"][counted["node"]]
+            smaller = splits.child_counts[2].argmin(axis=1)
+            counted["node"], counted["depth"], others["node"] = left + smaller, counted["depth"] + 1, left + 1 - smaller
+            del tallies
+        del above
+        yield []
+
+
+def _answers(rows: RDD, questions: Sequence[_Level | _Tally]) -> Iterator:
+    for first in range(0, len(questions), QUESTIONS_PER_PASS):
+        yield from run_pass(rows, questions[first : first + QUESTIONS_PER_PASS])
+
+
+def _grow_by_tallies(groves: list[_Grove], bundles: Bundles, blocks: RDD) -> None:
+    """Grow the first levels, of as many groves at a time as have room for their widest level in one pass."""
+    rows = blocks.mapPartitions(partial(long_blocks, size=TALLIED_BLOCK_ROWS)).map(partial(_Tally.rows_of, bundles))
+    widest = TREES_PER_GROVE * 2 ** (TALLIED_LEVELS - 1) * _Tally.bytes_per_node(bundles)
+    at_once = max(1, QUESTIONS_PER_PASS * BYTES_PER_QUESTION // widest)
+    for first in range(0, len(groves), at_once):
+        growths = (grove.tallied_levels(bundles) for grove in groves[first : first + at_once])
+        asked = {growth: next(growth) for growth in growths}
+        while asked := {growth: own for growth, own in asked.items() if own}:
+            answers = _answers(rows, list(chain(*asked.values())))
+            asked = {growth: growth.send(np.hstack([*islice(answers, len(own))])) for growth, own in asked.items()}
+
 
 def _grow_crowns(groves: list[_Grove], blocks: RDD) -> None:
-    rows = blocks.mapPartitions(long_blocks).map(partial(_Rows.of, groves[0].rules.binning))
+    binning = groves[0].rules.binning
+    if binning.bins_per_field.sum() <= MAX_TALLIED_BINS:
+        _grow_by_tallies(groves, Bundles.of(binning), blocks)
+    rows = blocks.mapPartitions(long_blocks).map(partial(_Rows.of, binning))
     while waiting := [(grove, level) for grove in groves if len(grove.opened) for level in grove.next_level()]:
-        for first in range(0, len(waiting), QUESTIONS_PER_PASS):
-            owners, levels = zip(*waiting[first : first + QUESTIONS_PER_PASS])
-            for grove, level, splits in zip(owners, levels, run_pass(rows, levels)):
-                grove.grow(level.opened, splits)
+        for (grove, level), splits in zip(waiting, _answers(rows, [level for _, level in waiting])):
+            grove.grow(level.opened, splits)
 
 
 class _Handover(NamedTuple):

@@ -103,3 +103,20 @@ def test_few_inputs_are_counted_jointly_and_give_the_same_subtrees(mixed_rows, m
         expected = forest._subtrees(*arguments)
     monkeypatch.setattr(forest._Level, "_sums_by_field", lambda *_: pytest.fail("Inputs were counted one by one."))
     np.testing.assert_array_equal(forest._subtrees(*arguments), expected)
+
+
+def test_a_forests_first_levels_count_one_child_of_each_split(mixed_rows, monkeypatch):
+    def note_and_run(rows, questions):
+        counted.extend(node for question in questions for node in question.counted["node"])
+        return blocks.run_pass(rows, questions)
+
+    settings, counted = Forest(6, 7, min_samples_leaf=3, class_weight="balanced"), []
+    monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(forest, "MAX_TALLIED_BINS", 0)
+        (expected,) = forest.fit_forests(mixed_rows, [settings])
+    monkeypatch.setattr(forest, "run_pass", note_and_run)
+    (model,) = forest.fit_forests(mixed_rows, [settings])
+    np.testing.assert_array_equal(model.nodes, expected.nodes)
+    splits, children = model.nodes[model.nodes["jump"] > 0], model.nodes[counted[settings.n_estimators :]]
+    assert 0 < children["rows"].sum() < splits["rows"].sum() / 2
