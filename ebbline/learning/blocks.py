@@ -6,12 +6,14 @@ half the fixed cost of a DataFrame one, which is why training is the only part o
 DataFrame API. A row holds one number per field of its encoding, however many indicators there are.
 """
 
+import gc
 import math
 import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 from types import SimpleNamespace
 from typing import Any, NamedTuple, Protocol
 
@@ -177,6 +179,16 @@ class Question(Protocol):
     def conclude(self, total: np.ndarray) -> Any: ...
 
 
+@cache
+def _settle_worker() -> None:
+    """Once per Python process, exempt what it has loaded so far from the search for garbage.
+
+    That search follows every task, and walking NumPy, pandas and Arrow takes longer than many a pass's own work.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def run_pass(blocks: RDD, questions: Sequence[Question]) -> list:
     """Answer all the questions in one pass over the blocks.
 
@@ -187,6 +199,7 @@ def run_pass(blocks: RDD, questions: Sequence[Question]) -> list:
     asked = blocks.context.broadcast(questions) if is_large else SimpleNamespace(value=questions)
 
     def summarize(partition: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        _settle_worker()
         totals = {}
         for block in partition:
             for number, question in enumerate(asked.value):

@@ -1,6 +1,8 @@
 """Searches stay exact while they save work: fits start near their optimum, and scores travel as arrays."""
 
+import gc
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -65,7 +67,7 @@ def test_a_deep_tree_keeps_only_a_small_top_in_memory(spark, monkeypatch):
     with blocks.training_rows(table, "id", Encoding.of_numbers(coins)) as rows:
         (whole,) = forest.fit_forests(rows, [Forest(1, 20)])
         monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 5000)
-        monkeypatch.setattr(stored_forest, "MAX_HELD_BYTES", 0)
+        monkeypatch.setattr(stored_forest, "MAX_HELD_BYTES", 1)
         (stored,) = forest.fit_forests(rows, [Forest(1, 20)])
     inputs = np.random.default_rng(0).integers(0, 2, (500, 25)).astype(float)
     np.testing.assert_array_equal(stored.predict(inputs), whole.predict(inputs))
@@ -120,3 +122,10 @@ def test_a_forests_first_levels_count_one_child_of_each_split(mixed_rows, monkey
     np.testing.assert_array_equal(model.nodes, expected.nodes)
     splits, children = model.nodes[model.nodes["jump"] > 0], model.nodes[counted[settings.n_estimators :]]
     assert 0 < children["rows"].sum() < splits["rows"].sum() / 2
+
+
+def test_a_pass_exempts_its_workers_modules_from_the_search_for_garbage(spark):
+    ship_package(spark)
+    frozen = spark.sparkContext.parallelize([0], 1).map(lambda _: gc.get_freeze_count())
+    (in_worker,) = blocks.run_pass(frozen, [SimpleNamespace(summarize=np.array, conclude=int)])
+    assert gc.get_freeze_count() < 10_000 < in_worker
