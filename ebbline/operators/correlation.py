@@ -20,6 +20,13 @@ _MOMENTS = """column_a string, column_b string, n double, comoment double,
               mean_b double, squares_b double, low_b double, high_b double"""
 
 
+def _lowest(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each column's least value over the rows that also have each other. Rows without gaps are searched only once."""
+    whole = present.all(axis=0)
+    shared, rest = values.compress(whole, axis=1).min(axis=1, initial=np.inf), values[:, ~whole]
+    return np.minimum(shared, [np.fmin.reduce(rest, 1, where=b, initial=np.inf) for b in present[:, ~whole]]).T
+
+
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In each matrix here, cell [a, b] describes column a over the rows that also have column b."""
     names, totals, low, high = [], 0.0, np.inf, -np.inf
@@ -31,8 +38,7 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             names, origin = batch.schema.names, np.ma.median(np.ma.masked_invalid(values), axis=1).filled(0)
         ones, shifted = present.astype(float), np.where(present, values - origin[:, None], 0)
         totals += np.array([ones @ ones.T, shifted @ ones.T, shifted**2 @ ones.T, shifted @ shifted.T])
-        low = np.minimum(low, np.array([np.fmin.reduce(values, 1, where=b, initial=np.inf) for b in present]).T)
-        high = np.maximum(high, np.array([np.fmax.reduce(values, 1, where=b, initial=-np.inf) for b in present]).T)
+        low, high = np.minimum(low, _lowest(values, present)), np.maximum(high, -_lowest(-values, present))
     if not names:
         return
     n, sums, squares, products = totals
