@@ -14,7 +14,8 @@ from ebbline import recipes
 from ebbline.functions.numbers import plain_number
 from ebbline.jobs import steps
 from ebbline.jobs.monitoring import log_trial_batches
-from ebbline.learning.classifier import Classifier, train_classifiers
+from ebbline.learning.blocks import training_rows
+from ebbline.learning.classifier import Classifier, fit_classifiers
 from ebbline.learning.panel import score_all_models
 from ebbline.learning.presets import BASELINES, SPACES
 from ebbline.learning.settings import UNLIMITED_DEPTH, Forest, check_families
@@ -83,7 +84,9 @@ def deploy_best_trials(
     }
     settings = {name: replace(BASELINES[experiments[name]], **params[name]) for name in trials}
     prepared, loaded = recipes.prep_ordinal(read_table(spark, input_dir, "subscribers")), {}
-    for name, classifier in train_classifiers(prepared.train, KEY, prepared.encoding, settings).items():
+    with training_rows(prepared.train, KEY, prepared.encoding) as training:
+        classifiers, n_train = fit_classifiers(spark, training, settings), training.size()
+    for name, classifier in classifiers.items():
         classifier.save(spark, model_path(output_dir, trials[name].run_uuid))
         loaded[name] = Classifier.load(spark, model_path(output_dir, trials[name].run_uuid))
 
@@ -92,7 +95,7 @@ def deploy_best_trials(
     scores = materialize(scored.select("model_name", "batch_no", "label", "probability"))
     of_trial = {"experiment_name": F.col("model_name"), "run_uuid": run_of[F.col("model_name")]}
     log_trial_batches(scores.withColumns(of_trial), output_dir)
-    results, n_train = steps.evaluations(scores), prepared.train.count()
+    results = steps.evaluations(scores)
     rows = [
         (name, experiments[name], trial.run_uuid, trial.mean_cv_auc, json.dumps(params[name]), n_train)
         + tuple(results[name][figure] for figure in ("n_rows", *CELLS, "roc_auc"))

@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import accumulate, chain, islice
+from itertools import accumulate, chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -60,11 +60,15 @@ DEEP_TREE_CROWN_DEPTH = 9
 # About the most rows in the subtrees of one task, counting a row once for each tree.
 ROWS_PER_PART = 2_000_000
 
+# The most rows in one record of the shuffle to those tasks. A sender holds about a thousand records.
+ROWS_PER_RECORD = 8_000
+
 # A task holds the histograms of a whole pass, so a wide level is cut into questions and takes several passes.
 BYTES_PER_QUESTION = 2 << 20
 QUESTIONS_PER_PASS = 16
 
 # So many levels have few enough nodes for histograms of all fields, if those have at most so many bins in all.
+# Deeper levels qualify while they are no wider.
 TALLIED_LEVELS = 10
 MAX_TALLIED_BINS = 512
 
@@ -137,19 +141,28 @@ class _Crown(NamedTuple):
     routes: Routes
     tree_keys: np.ndarray
 
-    def members_by_tree(self, block: Block, bins: BinnedRows, opened: np.ndarray) -> Iterator[_Members]:
+    def members_by_tree(self, draws: np.ndarray, bins: BinnedRows, opened: np.ndarray) -> Iterator[_Members]:
         place_of, depth = _places(opened, len(self.routes.left)), int(opened["depth"].max())
         for tree in np.unique(opened["tree"]):
-            copies = bootstrap_copies(self.tree_keys[tree], block.draws)
-            rows = np.flatnonzero(copies > 0)
-            places = self.routes.reach(bins, tree, depth, rows, place_of)
-            if places.min(initial=0) < 0:
-                inside = np.flatnonzero(places >= 0)
-                rows, places = gather(rows, inside), gather(places, inside)
-            yield _Members(rows, places, gather(copies, rows))
+            trace, key = self.routes.trace(bins, tree, depth, place_of, place_of >= 0), self.tree_keys[tree]
+            if found := [(rows, trace.marks_of(rows), copies) for rows, copies in _drawn(key, draws, trace)]:
+                yield _Members(*map(np.concatenate, zip(*found)))
+
+    def sorted_members(self, block: Block, bundles: Bundles, opened: np.ndarray) -> tuple[Block, _Members]:
+        """All members, in a block of their own where each node's are neighbours and so share the processor's cache."""
+        by_tree = self.members_by_tree(block.draws, BundledRows(bundles, bundles.pack(block.inputs)), opened)
+        rows, places, copies = map(np.concatenate, zip(*by_tree))
+        order = places.astype(np.min_scalar_type(len(opened))).argsort(stable=True)
+        members = _Members(np.arange(len(order)), gather(places, order), gather(copies, order))
+        return block.at(gather(rows, order)), members
 
-    def members(self, block: Block, opened: np.ndarray) -> _Members:
-        return _Members(*map(np.concatenate, zip(*self.members_by_tree(block, BinnedRows(block.inputs), opened))))
+
+def _drawn(tree_key: np.uint64, draws: np.ndarray, trace: Trace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers and copies of the wanted rows that a tree has drawn, a few at a time."""
+    for few in in_slices(trace.among):
+        tickets = row_tickets(tree_key, of_rows(draws, few))
+        drawn = np.flatnonzero(tickets >= _FIRST_DRAWN_TICKET)
+        yield narrowed(few, drawn), gather(_COPIES, gather(tickets, drawn))
 
 
 def _places(opened: np.ndarray, nodes: int) -> np.ndarray:
@@ -228,7 +241,7 @@ class _Level:
         return tuple(column.take(order.T + row_offsets(order)) for column in self._layout)
 
     def summarize(self, rows: _Rows) -> np.ndarray:
-        members = self.crown.members_by_tree(rows.block, rows.bins, self.opened)
+        members = self.crown.members_by_tree(rows.block.draws, rows.bins, self.opened)
         return self.count(rows, members, rows.bins.count * len(np.unique(self.opened["tree"])))
 
     def _sums_by_field(self, block: Block, members: Iterable[_Members]) -> np.ndarray:
@@ -309,7 +322,7 @@ class _Level:
 
 
 class _PackedRows(NamedTuple):
-    """A long block as it is cached for tallies, with its bins ``packed`` in bundles."""
+    """Rows as they are cached for tallies and sent to subtrees, with their bins ``packed`` in bundles."""
 
     bundles: Bundles
     packed: np.ndarray
@@ -327,11 +340,14 @@ class _PackedRows(NamedTuple):
 
     def sample(self, tree_key: np.uint64, groups: Trace) -> Iterator[tuple[np.ndarray, ...]]:
         """The packed bins, groups and weights of the wanted rows that a tree has drawn. Labels add to the groups."""
-        for few in in_slices(groups.among):
-            tickets = row_tickets(tree_key, of_rows(self.draws, few))
-            drawn = np.flatnonzero(tickets >= _FIRST_DRAWN_TICKET)
-            rows, weights = narrowed(few, drawn), gather(_COPIES, gather(tickets, drawn)) * _COPY + 1
-            yield of_rows(self.packed, rows), groups.marks_of(rows) + gather(self.labels, rows), weights
+        for rows, copies in _drawn(tree_key, self.draws, groups):
+            yield of_rows(self.packed, rows), groups.marks_of(rows) + gather(self.labels, rows), copies * _COPY + 1
+
+    def at(self, rows: np.ndarray) -> "_PackedRows":
+        return _PackedRows(self.bundles, *(of_rows(column, rows) for column in self[1:]))
+
+    def unpacked(self) -> Block:
+        return Block(self.bundles.unpack(self.packed), self.labels, np.zeros_like(self.labels), self.draws)
 
 
 class _Tally(NamedTuple):
@@ -363,17 +379,21 @@ class _Tally(NamedTuple):
 
 def _subtrees(rules: _Rules, crown: _Crown, opened: np.ndarray, block: Block) -> np.ndarray:
     """The finished subtrees of some open nodes, from a block with all their rows. Their roots come first."""
-    members, table, opened = crown.members(block, opened), NodeTable(len(opened)), opened.copy()
+    block, members = crown.sorted_members(block, Bundles.of(rules.binning), opened)
+    table, opened, slices = NodeTable(len(opened)), opened.copy(), list(members.slices())
     opened["node"], rows = np.arange(len(opened)), _Rows.of(rules.binning, block)
-    while len(opened):
+    del members
+    while True:
         level, parents = _Level(rules, opened), opened["node"]
-        opened = rules.grow(table, opened, level.conclude(level.count(rows, [members], len(members.rows))))
+        counts = level.count(rows, slices, sum(len(few.rows) for few in slices))
+        if not len(opened := rules.grow(table, opened, level.conclude(counts))):
+            return table.nodes
         onward = Routes.of(table.nodes[parents], rules.binning)._replace(left=parents + table.nodes["jump"][parents])
-        reached = onward.descend(block.inputs, members.rows * block.inputs.shape[1], members.places, 1)
-        places = gather(_places(opened, len(table.nodes)), reached)
-        inside = np.flatnonzero(places >= 0)
-        members = _Members(gather(members.rows, inside), gather(places, inside), gather(members.copies, inside))
-    return table.nodes
+        place_of = _places(opened, len(table.nodes))
+        for number, few in enumerate(slices):
+            places = gather(place_of, onward.descend(block.inputs, few.rows * block.inputs.shape[1], few.places, 1))
+            inside = np.flatnonzero(places >= 0)
+            slices[number] = _Members(gather(few.rows, inside), gather(places, inside), gather(few.copies, inside))
 
 
 class _Grove:
@@ -405,7 +425,7 @@ class _Grove:
         """Yields the questions of each of the first levels, to be sent their answers side by side, and last none."""
         counted, others, above = self.opened, self.opened[:0], None
         size = max(1, BYTES_PER_QUESTION // _Tally.bytes_per_node(bundles))
-        while len(self.opened) and self.opened["depth"][0] < TALLIED_LEVELS:
+        while len(self.opened) and len(counted) <= len(self.keys) * 2 ** (TALLIED_LEVELS - 2):
             level, self.opened, crown = _Level(self.rules, self.opened), self.opened[:0], self.crown()
             tallies = yield [_Tally(bundles, crown, counted[n : n + size]) for n in range(0, len(counted), size)]
             places = _places(np.concatenate([counted, others]), len(self.table.nodes))[level.opened["node"]]
@@ -416,6 +436,8 @@ class _Grove:
             left = counted["node"] + self.table.nodes["jump"][counted["node"]]
             smaller = splits.child_counts[2].argmin(axis=1)
             counted["node"], counted["depth"], others["node"] = left + smaller, counted["depth"] + 1, left + 1 - smaller
+            needed = np.isin([counted["node"], others["node"]], self.opened["node"]).any(axis=0)
+            counted, others, above = counted[needed], others[needed], above[:, needed]
             del tallies
         del above
         yield []
@@ -460,16 +482,25 @@ class _Handover(NamedTuple):
     first_tree: int
     first_node: int
 
-    def deal(self, block: Block) -> Iterator[tuple[int, Block]]:
-        rows, places, _ = self.crown.members(block, self.opened)
-        visits = np.sort(self.parts[places] * len(block.labels) + rows)
-        parts, rows = np.divmod(visits[np.diff(visits, prepend=-1) > 0], len(block.labels))
-        firsts = np.flatnonzero(np.diff(parts, prepend=-1))
-        return zip(parts[firsts].tolist(), map(block.where, np.split(rows, firsts[1:])))
-
-    def finish(self, part: int, blocks: Iterable[Block]) -> Part:
+    def _visits(self, source: _PackedRows, bins: BundledRows) -> Iterator[tuple[int, np.ndarray]]:
+        """For each tree, its parts in ascending order, and the rows that reach each."""
+        part_of = self.parts.astype(np.min_scalar_type(self.parts[-1]))
+        for rows, places, _ in self.crown.members_by_tree(source.draws, bins, self.opened):
+            parts = gather(part_of, places)
+            rows, sizes = gather(rows, parts.argsort(stable=True)), np.bincount(parts)
+            reached = np.flatnonzero(sizes)
+            yield from zip(reached.tolist(), np.split(rows, sizes[reached].cumsum()[:-1]))
+
+    def deal(self, source: _PackedRows, bins: BundledRows) -> Iterator[tuple[int, _PackedRows]]:
+        for part, visits in groupby(self._visits(source, bins), lambda visit: visit[0]):
+            by_tree = [rows for _, rows in visits]
+            rows = by_tree[0] if len(by_tree) == 1 else np.flatnonzero(np.bincount(np.concatenate(by_tree)))
+            for first in range(0, len(rows), ROWS_PER_RECORD):
+                yield part, source.at(rows[first : first + ROWS_PER_RECORD])
+
+    def finish(self, part: int, dealt: Iterable[_PackedRows]) -> Part:
         own = self.opened[self.parts == part]
-        nodes = _subtrees(self.rules, self.crown, own, Block.joined(blocks))
+        nodes = _subtrees(self.rules, self.crown, own, Block.joined(map(_PackedRows.unpacked, dealt)))
         trees, leaves = self.first_tree + np.unique(own["tree"]), self.first_node + own["node"]
         return Part(part, nodes.nbytes, trees.tolist(), leaves.tolist(), nodes.tobytes())
 
@@ -485,15 +516,19 @@ def _handovers(groves: list[_Grove], first_nodes: Sequence[int]) -> Iterator[_Ha
 
 def _with_subtrees(crowns: TreeEnsemble, handovers: list[_Handover], blocks: RDD) -> TreeEnsemble:
     """The whole forest: in memory if its size allows, else with its subtrees in a table."""
-    shared = blocks.context.broadcast(handovers)
+    shared, bundles = blocks.context.broadcast(handovers), Bundles.of(crowns.binning)
+
+    def deal(own: Iterator[Block]) -> Iterator[tuple[int, _PackedRows]]:
+        for opened in map(_PackedRows.opened, _PackedRows.of(bundles, own)):
+            for handover in shared.value:
+                yield from handover.deal(*opened)
 
-    def finish(part: int, dealt: Iterator[tuple[int, Block]]) -> list[Part]:
+    def finish(part: int, dealt: Iterator[tuple[int, _PackedRows]]) -> list[Part]:
         handover = next(handover for handover in shared.value if part <= handover.parts[-1])
         own = [block for _, block in dealt]
         return [handover.finish(part, own)] if own else []
 
-    dealt = blocks.flatMap(lambda block: (pair for handover in shared.value for pair in handover.deal(block)))
-    gathered = dealt.partitionBy(int(handovers[-1].parts[-1]) + 1, int)
+    gathered = blocks.mapPartitions(deal).partitionBy(int(handovers[-1].parts[-1]) + 1, int)
     with cached(gathered.mapPartitionsWithIndex(finish)) as parts:
         try:
             if parts.map(lambda part: part.size).sum() <= stored_forest.MAX_HELD_BYTES:

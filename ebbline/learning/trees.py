@@ -20,8 +20,9 @@ TICKETS = 1 << 16
 _TOP_LEVELS = 8
 _REMEMBERED_SPLITS = 1024
 
-# Long blocks repay a few steps for each node, so they go this far as sets of bits.
-_TRACED_LEVELS = 10
+# Long blocks repay a few steps for each node, so they go as sets of bits through trees up to this size.
+_TRACED_LEVELS = 16
+_TRACED_LEAVES = 1024
 
 # Few enough for the arrays to stay in the processor's cache.
 ROWS_AT_ONCE = 1 << 14
@@ -212,6 +213,15 @@ class Routes(NamedTuple):
         nodes = self.descend(rows.by_row, offsets, gather(ends, paths), levels - top)
         return nodes if marks is None else gather(marks, nodes)
 
+    def is_traceable(self, root: int, levels: int) -> bool:
+        if 1 << levels <= _TRACED_LEAVES or levels > _TRACED_LEVELS:
+            return levels <= _TRACED_LEVELS
+        ends = np.array([root])
+        for _ in range(levels):
+            onward = self.left[ends]
+            ends = np.concatenate([onward, onward[onward != ends] + 1])
+        return len(ends) <= _TRACED_LEAVES
+
     def trace(
         self, rows: BinnedRows, root: int, levels: int, marks: np.ndarray, wanted: np.ndarray | None = None
     ) -> Trace:
@@ -219,7 +229,7 @@ class Routes(NamedTuple):
 
         The walk is depth first, so that only one set of bits per level is in use at a time.
         """
-        if levels > _TRACED_LEVELS:
+        if not self.is_traceable(root, levels):
             nodes = self.reach(rows, root, levels)
             return Trace(nodes, marks, rows.count if wanted is None else np.flatnonzero(gather(wanted, nodes)))
         turns, found = np.zeros((levels, rows.words), "u8"), np.zeros(rows.words, "u8")

@@ -99,3 +99,22 @@ def test_a_linear_model_is_scored_after_the_trees_and_keeps_its_place(spark, tab
     assert [row.model_name for row in scored.take(2)] == list(models)
     after_trees, _, before_trees = plan_of(scored).partition("ArrowEvalPython")
     assert "EXP(" in after_trees and "EXP(" not in before_trees
+
+
+def test_a_deep_forest_tallies_its_large_nodes_and_deals_packed_rows(rows, block, monkeypatch):
+    def note_and_finish(crowns, handovers, binned):
+        handed.extend(handovers)
+        return finish(crowns, handovers, binned)
+
+    (expected,), finish, handed = forest.fit_forests(rows, [Forest(4, 15)]), forest._with_subtrees, []
+    for name, value in {"MAX_SUBTREE_ROWS": 60, "ROWS_PER_PART": 1500, "_with_subtrees": note_and_finish}.items():
+        monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(forest._Grove, "next_level", lambda _: pytest.fail("Both children were counted."))
+    (model,) = forest.fit_forests(rows, [Forest(4, 15)])
+    np.testing.assert_array_equal(model.predict(block.inputs), expected.predict(block.inputs))
+
+    monkeypatch.setattr(forest, "ROWS_PER_RECORD", 100)
+    binned = block._replace(inputs=model.binning.apply(block.inputs))
+    (source,) = forest._PackedRows.of(Bundles.of(model.binning), [binned])
+    records = [record for _, record in handed[0].deal(*source.opened())]
+    assert max(record.packed.nbytes for record in records) == 300
