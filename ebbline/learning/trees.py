@@ -187,6 +187,15 @@ class Routes(NamedTuple):
             nodes = left + (gather(bins, offsets + field) - code > limit)
         return nodes
 
+    def top(self, root: int, levels: int) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+        """The splits of a tree's first levels, filled up to a complete tree, and the node where each path ends."""
+        splits, ends = [], np.array([root])
+        for _ in range(min(levels, _TOP_LEVELS)):
+            *columns, onward = (column.take(ends) for column in self)
+            splits += zip(*(column.tolist() for column in columns))
+            ends = np.concatenate([onward, onward + (onward != ends)])
+        return splits, ends
+
     def reach(
         self, rows: BinnedRows, root: int, levels: int, among: np.ndarray | None = None, marks: np.ndarray | None = None
     ) -> np.ndarray:
@@ -194,18 +203,26 @@ class Routes(NamedTuple):
 
         With ``marks``, one for each node, a row gets the mark of its node instead of the number.
         """
-        top, ends, paths = min(levels, _TOP_LEVELS), np.array([root]), np.zeros(rows.count, "u1")
-        members = np.empty((1 << top, rows.words), "u8")
-        members[0] = np.iinfo("u8").max
-        for _ in range(top):
-            *splits, onward = (column.take(ends) for column in self)
-            left, right = members[: len(ends)], members[len(ends) : 2 * len(ends)]
-            sides = map(rows.going_right, zip(*(column.tolist() for column in splits)))
-            np.concatenate(list(sides), out=right.ravel())
+        splits, ends = self.top(root, levels)
+        sides = np.concatenate([rows.everyone, *map(rows.going_right, splits)]).reshape(len(ends), rows.words)
+        return self.reach_by(sides, ends, rows, levels, among, marks)
+
+    def reach_by(
+        self,
+        sides: np.ndarray,
+        ends: np.ndarray,
+        rows: BinnedRows,
+        levels: int,
+        among: np.ndarray | None = None,
+        marks: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """``reach`` for a known ``top``. It uses up the ``sides``: all rows, then those going right at each split."""
+        top, paths = min(levels, _TOP_LEVELS), np.zeros(rows.count, "u1")
+        for width in (1 << level for level in range(top)):
+            left, right = sides[:width], sides[width : 2 * width]
             right &= left
             left ^= right
-            paths += rows.flags(np.bitwise_or.reduce(right)) * len(ends)
-            ends = np.concatenate([onward, onward + (onward != ends)])
+            paths += rows.flags(np.bitwise_or.reduce(right)) * width
         paths = paths if among is None else gather(paths, among)
         if levels == top:
             return gather(ends if marks is None else marks[ends], paths)
@@ -298,9 +315,25 @@ class TreeEnsemble:
     def _routes_and_values(self) -> tuple[Routes, np.ndarray]:
         return Routes.of(self.nodes, self.binning, self.min_rows), self.nodes["value"].astype(float)
 
+    @cached_property
+    def _tops(self) -> tuple[list[tuple[int, int, int]], list[tuple[np.ndarray, np.ndarray]]]:
+        """A bounded number of distinct splits, and the tops of the first trees, which name those by numbers from 1."""
+        numbers, tops = {}, []
+        for root in self.roots:
+            if len(numbers) > _REMEMBERED_SPLITS:
+                break
+            splits, ends = self._routes_and_values[0].top(root, self.depth)
+            tops.append((np.array([0, *(numbers.setdefault(split, len(numbers) + 1) for split in splits)], "u2"), ends))
+        return list(numbers), tops
+
     def predict(self, fields: np.ndarray) -> np.ndarray:
-        (routes, values), rows = self._routes_and_values, BinnedRows(self.binning.apply(fields))
-        total = sum(routes.reach(rows, root, self.depth, marks=values) for root in self.roots)
+        (routes, values), (splits, tops) = self._routes_and_values, self._tops
+        rows, total = BinnedRows(self.binning.apply(fields)), np.zeros(len(fields))
+        sides = np.array([rows.everyone, *map(rows.going_right, splits)])
+        for numbers, ends in tops:
+            total += routes.reach_by(sides.take(numbers, axis=0), ends, rows, self.depth, marks=values)
+        for root in self.roots[len(tops) :]:
+            total += routes.reach(rows, root, self.depth, marks=values)
         return total / len(self.roots) if self.base_margin is None else sigmoid(self.base_margin + total)
 
     def pieces(self) -> Iterator[tuple[float, "TreeEnsemble"]]:

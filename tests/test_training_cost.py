@@ -118,3 +118,19 @@ def test_a_deep_forest_tallies_its_large_nodes_and_deals_packed_rows(rows, block
     (source,) = forest._PackedRows.of(Bundles.of(model.binning), [binned])
     records = [record for _, record in handed[0].deal(*source.opened())]
     assert max(record.packed.nbytes for record in records) == 300
+
+
+@pytest.mark.parametrize("remembered", [1024, 20])
+def test_scoring_lays_out_the_tops_of_trees_once_for_all_batches(rows, block, monkeypatch, remembered):
+    def note_and_lay_out(routes, root, levels):
+        laid_out.append(root)
+        return top(routes, root, levels)
+
+    (model,), top, laid_out = forest.fit_forests(rows, [Forest(5, 10)]), Routes.top, []
+    routes, bins = Routes.of(model.nodes, model.binning), model.binning.apply(block.inputs)
+    leaves = [routes.descend(bins, row_offsets(bins), root, 10) for root in model.roots]
+    monkeypatch.setattr(Routes, "top", note_and_lay_out)
+    monkeypatch.setattr(trees, "_REMEMBERED_SPLITS", remembered)
+    scores = np.concatenate([model.predict(batch) for batch in np.split(block.inputs, [0, 1, 1000])])
+    np.testing.assert_array_equal(scores, sum(model.nodes["value"][own].astype(float) for own in leaves) / 5)
+    assert laid_out.count(model.roots[0]) == 1
